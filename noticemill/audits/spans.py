@@ -16,7 +16,7 @@ def segment_conflicts(spark: SparkSession, source_dir: str, settings: Settings =
     """List active members whose enrollment row names another segment than their spans and transactions do."""
     return (
         enrollment_with_segments(Sources(spark, source_dir), settings)
-        .where("own_segment <> segment_id")
+        .where("has_span AND own_segment <> segment_id")
         .selectExpr(*MEMBER_PLAN, "own_segment", "segment_id AS resolved_segment", "segment_source")
     )
 

@@ -1,6 +1,5 @@
 """The files that a run hands over: mailing files, error files and the two reports."""
 
-from collections.abc import Mapping
 from contextlib import ExitStack
 from functools import partial
 
@@ -8,14 +7,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemill.errors import CountMismatchError
 from noticemill.plans.keys import MEMBER, PLAN, PLAN_SEGMENT
 from noticemill.plans.vendor import VENDOR_FIELDS, build_routed_records
 from noticemill.reports.mailing import count_mailed
 from noticemill.reports.responses import unconfirmed_records
 from noticemill.session import concurrently
 from noticemill.settings import DEFAULTS, Settings
-from noticemill.sinks.named_files import FileSet, Layout, StagedFiles, read_files, staged, write_files
+from noticemill.sinks.named_files import FileSet, Layout, StagedFiles, check_counts, read_files, staged, write_files
 from noticemill.sinks.workspace import Workspace
 from noticemill.sources.tables import Sources
 
@@ -78,7 +76,7 @@ class Delivery:
         sets = {"mailing": self.mailing(routed), "error": self.errors(routed), "summary": self.summary(counts)}
         with ExitStack() as stack:
             pending = {kind: stack.enter_context(staged(files)) for kind, files in {**sets, **further_sets}.items()}
-            steps = (partial(_write_and_count, files) for files in pending.values())
+            steps = (partial(_write_and_verify, files) for files in pending.values())
             due, *counted = concurrently(spark, partial(self._due_per_file, counts), *steps)
             written = dict(zip(pending, counted))
             check_counts(due, written["mailing"])
@@ -100,20 +98,9 @@ class Delivery:
         return self._workspace.file_folder(kind, self._settings.run_date)
 
 
-def _write_and_count(files: StagedFiles) -> dict[str, int]:
+def _write_and_verify(files: StagedFiles) -> dict[str, int]:
     files.write()
-    return files.record_counts()
-
-
-def check_counts(due: Mapping[str, int], written: Mapping[str, int]) -> None:
-    """Raise unless every mailing file holds as many records as the summary says."""
-    wrong = [
-        f"{name} has {written.get(name, 0)} records instead of {due.get(name, 0)}"
-        for name in sorted({*due, *written})
-        if due.get(name) != written.get(name)
-    ]
-    if wrong:
-        raise CountMismatchError("; ".join(wrong))
+    return files.verify()
 
 
 def mailing_files(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

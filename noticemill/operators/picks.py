@@ -12,29 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _candidate(by: Sequence[str], carry: Sequence[str]) -> str:
-    return f"struct({', '.join(dict.fromkeys([*by, *carry]))})"
-
-
 def latest(by: Sequence[str], carry: Sequence[str] = (), where: str | None = None) -> Column:
     """Aggregate: the ``by`` and ``carry`` columns, as a struct, of the row that ranks highest on ``by``.
 
     Only rows that meet the SQL condition ``where`` compete; the result is null if none does.
     """
-    return F.expr(f"max({_candidate(by, carry)})" + (f" FILTER (WHERE {where})" if where else ""))
+    candidate = f"struct({', '.join(dict.fromkeys([*by, *carry]))})"
+    return F.expr(f"max({candidate}) FILTER (WHERE {where})" if where else f"max({candidate})")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     """For each key, the row that ranks highest on ``by``."""
-    return _pick("max", rows, key, by)
-
-
-def first_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """For each key, the row that ranks lowest on ``by``."""
-    return _pick("min", rows, key, by)
-
-
-def _pick(extreme: str, rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     carry = [column for column in rows.columns if column not in key]
-    picks = rows.groupBy(*key).agg(F.expr(f"{extreme}({_candidate(by, carry)}) AS pick"))
+    picks = rows.groupBy(*key).agg(latest(by, carry).alias("pick"))
     return picks.selectExpr(*(column if column in key else f"pick.{column}" for column in rows.columns))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from noticemill.functions.codes import record_id
 from noticemill.plans.keys import MEMBER, PLAN_SEGMENT, SERVICE_AREA
-from noticemill.plans.lists import letter_materials, service_areas
+from noticemill.plans.lists import affected_plans, clean_inclusion_rows, letter_materials
 from noticemill.plans.locations import counties
 from noticemill.plans.members import BASE_COLUMNS, build_member_base
 from noticemill.settings import DEFAULTS, Settings
@@ -45,7 +45,8 @@ def in_scope(base: DataFrame, areas: DataFrame, settings: Settings) -> DataFrame
 
 def members_in_scope(sources: Sources, settings: Settings) -> DataFrame:
     """The members of the extract, for uses that do not need their materials."""
-    return in_scope(build_member_base(sources, settings), service_areas(sources["inclusion"]), settings)
+    areas = clean_inclusion_rows(sources["inclusion"])
+    return in_scope(build_member_base(sources, settings, affected_plans(areas)), areas, settings)
 
 
 def with_letters(members: DataFrame, materials: DataFrame, states: DataFrame, settings: Settings) -> DataFrame:
@@ -99,19 +100,26 @@ def extract_with_switches(spark: SparkSession, source_dir: str, settings: Settin
     )
 
 
-def demographic_county_extract(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build the extract by its earlier rules: the county from demographics alone, and no default material."""
-    sources = Sources(spark, source_dir)
+def with_earlier_rules(base: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
+    """From member base rows to the earlier extract: the county from demographics alone, and no default material."""
     county = counties(sources["county_codes"])
-    base = build_member_base(sources, settings).drop(*county.columns).withColumn("scc_code", F.col("scc1"))
-    listed = in_scope(base, service_areas(sources["inclusion"]), settings).drop("scc_code")
+    by_demographics = base.drop(*county.columns).withColumn("scc_code", F.col("scc1"))
+    listed = in_scope(by_demographics, clean_inclusion_rows(sources["inclusion"]), settings).drop("scc_code")
     located = listed.join(county, F.expr("scc1 = scc_code"), "left")
     extract = _with_material(located, letter_materials(sources["materials"]), "state_key = upper(county_state_name)")
-    later_columns = ("span_start", "span_end", "county_state_name")
     return extract.withColumns(
         {
             "language_text": F.col("language_code"),
             "physical_state": F.col("phy_state"),
             "record_id": record_id("member_id", settings.run_date),
         }
-    ).selectExpr(*(column for column in EXTRACT_COLUMNS if column not in later_columns))
+    )
+
+
+def demographic_county_extract(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Build the extract by its earlier rules: the county from demographics alone, and no default material."""
+    sources = Sources(spark, source_dir)
+    base = build_member_base(sources, settings, affected_plans(clean_inclusion_rows(sources["inclusion"])))
+    later_columns = ("span_start", "span_end", "county_state_name")
+    columns = [column for column in EXTRACT_COLUMNS if column not in later_columns]
+    return with_earlier_rules(base, sources, settings).selectExpr(*columns)

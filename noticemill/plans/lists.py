@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from noticemill.functions.codes import county_code, package_code, segment_code
 from noticemill.functions.text import cleaned
-from noticemill.operators.picks import first_per_key
 from noticemill.plans.keys import PLAN_SEGMENT, SERVICE_AREA
 from noticemill.sources.schemas import TABLES
 from noticemill.sources.tables import Sources, text_table
@@ -41,9 +40,9 @@ def service_areas(inclusion: DataFrame) -> DataFrame:
     )
 
 
-def affected_plans(inclusion: DataFrame) -> DataFrame:
-    """The distinct ``plan_id`` and ``pbp`` that are listed for any segment and county."""
-    return clean_inclusion_rows(inclusion).selectExpr("contract_id AS plan_id", "pbp").distinct()
+def affected_plans(areas: DataFrame) -> DataFrame:
+    """The ``plan_id`` and ``pbp`` of cleaned inclusion rows, repeats included, for use in a semi join."""
+    return areas.selectExpr("contract_id AS plan_id", "pbp")
 
 
 def with_material_key(materials: DataFrame) -> DataFrame:
@@ -57,13 +56,13 @@ def letter_materials(materials: DataFrame) -> DataFrame:
     """One material per plan segment and state. Each plan segment's first state ``is_default``."""
     trimmed = materials.withColumns({column: cleaned(column) for column in TABLES["materials"]})
     keyed = with_material_key(trimmed.where("contract_id <> '' AND pbp <> ''"))
-    chosen = first_per_key(
-        keyed.selectExpr(*MATERIAL_KEY, *MATERIAL_VALUES),
-        MATERIAL_KEY,
-        ["material_id", "replacement_id", "record_type", "state_name", "year_num"],
+    preference = ("material_id", "replacement_id", "record_type", "state_name", "year_num")
+    by_state = Window.partitionBy(*PLAN_SEGMENT).orderBy("state_key", *preference)
+    return (
+        keyed.withColumn("state_before", F.lag("state_key").over(by_state))
+        .where("state_before IS DISTINCT FROM state_key")
+        .selectExpr(*MATERIAL_KEY, *MATERIAL_VALUES, "state_before IS NULL AS is_default")
     )
-    by_state = Window.partitionBy(*PLAN_SEGMENT).orderBy("state_key")
-    return chosen.withColumn("is_default", F.row_number().over(by_state) == 1)
 
 
 def inclusion_list(spark: SparkSession, source_dir: str, *, rows: ListRows | None = None) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from noticemill.functions.codes import first_segment
 from noticemill.functions.text import labelled
 from noticemill.plans.enrollment import of_mailed_source, pick_enrollment
-from noticemill.plans.keys import MEMBER, MEMBER_PLAN
+from noticemill.plans.keys import MEMBER
 from noticemill.plans.locations import address_pairs, counties, with_county_code
-from noticemill.plans.segments import resolve_segments
+from noticemill.plans.segments import all_facts, with_plan_segment
 from noticemill.settings import DEFAULTS, Settings
 from noticemill.sources.tables import Sources
 
@@ -52,16 +52,25 @@ def with_required_rows(enrollment: DataFrame, sources: Sources, settings: Settin
     )
 
 
-def enrollment_with_segments(sources: Sources, settings: Settings) -> DataFrame:
-    """The current enrollments with their ``own_segment`` and, where spans exist, the resolved one."""
-    enrollment = pick_enrollment(sources["members"], settings)
-    own = enrollment.withColumn("own_segment", first_segment("segment_id")).drop("segment_id")
-    return own.join(resolve_segments(sources), MEMBER_PLAN, "left")
+def enrollment_with_segments(sources: Sources, settings: Settings, plans: DataFrame | None = None) -> DataFrame:
+    """The current enrollments with their ``own_segment`` and the ``segment_id`` that spans and transactions give.
 
-
-def describe_members(sources: Sources, settings: Settings) -> DataFrame:
-    """Every active member with the base columns and the working columns behind them, complete or not."""
-    members = with_required_rows(enrollment_with_segments(sources, settings), sources, settings)
+    ``plans``, rows of ``plan_id`` and ``pbp``, narrows the result to their members. The history of
+    other plans is then dropped as it is read, before anything is shuffled.
+    """
+    enrollment, facts = pick_enrollment(sources["members"], settings), all_facts(sources)
+    if plans is not None:
+        enrollment = enrollment.join(plans, ["plan_id", "pbp"], "left_semi")
+        # Segment spans name no package, so they stay if their contract does.
+        concerns_plan = F.expr("plan_id = listed_plan AND (pbp IS NULL OR pbp = listed_pbp)")
+        facts = facts.join(plans.toDF("listed_plan", "listed_pbp"), concerns_plan, "left_semi")
+    resolved = with_plan_segment(enrollment.withColumnRenamed("segment_id", "own_segment"), facts)
+    return resolved.withColumn("own_segment", first_segment("own_segment"))
+
+
+def describe_members(sources: Sources, settings: Settings, plans: DataFrame | None = None) -> DataFrame:
+    """Every active member, or every one in ``plans``, with the base columns and the working columns behind them."""
+    members = with_required_rows(enrollment_with_segments(sources, settings, plans), sources, settings)
     return (
         with_county_code(members, sources["enrollment_spans"])
         .join(address_pairs(sources["addresses"], settings), MEMBER, "left")
@@ -69,7 +78,7 @@ def describe_members(sources: Sources, settings: Settings) -> DataFrame:
         .withColumns(
             {
                 "contract_id": F.col("plan_id"),
-                "segment_id": F.coalesce("segment_id", "own_segment"),
+                "segment_id": F.expr("if(has_span, segment_id, own_segment)"),
                 "language_text": F.expr("coalesce(language_code, 'ENG')"),
                 "alternate_format": labelled("accessibility_format", ALTERNATE_FORMATS),
             }
@@ -77,9 +86,9 @@ def describe_members(sources: Sources, settings: Settings) -> DataFrame:
     )
 
 
-def build_member_base(sources: Sources, settings: Settings) -> DataFrame:
+def build_member_base(sources: Sources, settings: Settings, plans: DataFrame | None = None) -> DataFrame:
     """The rows of :func:`describe_members` that have demographics, a known status and a known plan."""
-    return describe_members(sources, settings).where(HAS_REQUIRED_ROWS)
+    return describe_members(sources, settings, plans).where(HAS_REQUIRED_ROWS)
 
 
 def member_base(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

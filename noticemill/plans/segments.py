@@ -8,18 +8,19 @@ that is not blank among
 3. the accepted enrollment transaction dated last inside the package span,
 
 and otherwise '000'. Spans and transactions are brought into one shape, called facts here, and
-sorted along a timeline per member and contract. No span is ever paired with another.
+reduced to the latest of each kind per day, so that even a catch-all member has no more of them than
+the calendar allows. Where each member brings one package span, that span is joined to the facts.
+Where a member may bring many, spans and facts are sorted along a timeline instead of being paired.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noticemill.functions.codes import first_segment
 from noticemill.functions.rules import Rule, first_match
-from noticemill.operators.intervals import match_points
-from noticemill.operators.picks import latest_per_key
+from noticemill.operators.picks import latest, latest_per_key
 from noticemill.operators.skew import HotKeys
 from noticemill.plans.keys import MEMBER, MEMBER_PLAN
 from noticemill.sources.tables import Sources
@@ -29,6 +30,9 @@ TIMELINE = [MEMBER, "plan_id"]
 # Status 5 is accepted. Code 61 enrolls; code 80 reinstates when its reply is 287.
 ACCEPTED_ENROLLMENT = "trans_status = 5 AND (trans_code = '61' OR (trans_code = '80' AND reply_codes = '287'))"
 
+# The kinds of fact that can name a segment, strongest first, each with the struct column that holds it.
+EVIDENCE = {"SEGC": "segc", "SEGD": "segd", "TXN": "txn"}
+
 
 def package_spans(spans: DataFrame) -> DataFrame:
     """The package spans, with their value named ``pbp``."""
@@ -63,44 +67,97 @@ def span_facts(spans: DataFrame) -> DataFrame:
 
 def transaction_facts(txns: DataFrame) -> DataFrame:
     """The accepted enrollment transactions that name a plan and a date, as facts."""
-    usable = accepted_enrollments(txns).where("plan_id IS NOT NULL AND pbp IS NOT NULL AND day IS NOT NULL")
-    return usable.selectExpr(
+    usable = f"{ACCEPTED_ENROLLMENT} AND plan_id IS NOT NULL AND pbp_id IS NOT NULL AND effective_date IS NOT NULL"
+    return txns.where(usable).selectExpr(
         *TIMELINE,
         "'TXN' AS kind",
-        "pbp",
-        "day AS start_date",
-        "day AS end_date",
+        "pbp_id AS pbp",
+        "effective_date AS start_date",
+        "effective_date AS end_date",
         "txn_id AS row_id",
         "segment_id AS segment",
     )
 
 
+def all_facts(sources: Sources) -> DataFrame:
+    """The facts of all spans and transactions."""
+    return span_facts(sources["enrollment_spans"]).union(transaction_facts(sources["enrollment_txns"]))
+
+
 def decisive_facts(facts: DataFrame) -> DataFrame:
     """Keep the latest package span per plan and, of each other kind, the latest fact per day.
 
-    No other fact can decide a current segment, now or after more arrive. What is left of a member
-    is bounded by plans times calendar days, even for a catch-all key with a third of all spans.
+    No other fact can decide a current segment, now or after more arrive.
     """
     dated = facts.selectExpr("*", "if(kind = 'PBP', NULL, start_date) AS day")
     return latest_per_key(dated, [*TIMELINE, "kind", "pbp", "day"], ["start_date", "end_date", "row_id"]).drop("day")
 
 
-def resolve_facts(facts: DataFrame) -> DataFrame:
-    """The segment of each member's latest package span per plan."""
-    return _with_segments(decisive_facts(facts), TIMELINE).selectExpr(
-        *MEMBER_PLAN, "start_date AS span_start", "end_date AS span_end", "segment_id", "segment_source"
+def _verdict() -> dict[str, Column]:
+    """``segment_id`` and ``segment_source`` of a row that has its span's evidence in the struct columns."""
+    segments = {kind: f"{column}.segment" for kind, column in EVIDENCE.items()}
+    source = first_match([Rule(f"trim({segment}) <> ''", kind) for kind, segment in segments.items()], "DEFAULT")
+    return {"segment_id": first_segment(*segments.values()), "segment_source": source}
+
+
+def with_plan_segment(members: DataFrame, facts: DataFrame) -> DataFrame:
+    """Resolve the segment of one plan per member: the ``plan_id`` and ``pbp`` of their row in ``members``.
+
+    Adds ``has_span``, ``span_start``, ``span_end``, ``segment_id`` and ``segment_source``.
+    """
+    spans = (
+        facts.where("kind = 'PBP'")
+        .groupBy(*MEMBER_PLAN)
+        .agg(latest(["start_date", "end_date"]))
+        .toDF("span_member", "span_plan", "span_pbp", "span")
+    )
+    days = (
+        facts.where("kind <> 'PBP'")
+        .groupBy(*MEMBER_PLAN, "start_date")
+        .agg(*(latest(["row_id"], ["segment"], f"kind = '{kind}'") for kind in EVIDENCE))
+        .toDF("day_member", "day_plan", "day_pbp", "day", *EVIDENCE.values())
+    )
+    # IS TRUE keeps the plan out of the join keys, so that the rows stay partitioned by member alone.
+    of_plan = f"{MEMBER} = span_member AND (plan_id = span_plan AND pbp = span_pbp) IS TRUE"
+    of_span = f"""
+        {MEMBER} = day_member AND (plan_id = day_plan AND pbp = coalesce(day_pbp, pbp)) IS TRUE
+        AND (day = span.start_date OR day BETWEEN span.start_date AND span.end_date)"""
+    can_anchor = "segc IS NOT NULL OR (segd IS NOT NULL AND day = span.start_date)"
+    carried = [column for column in (*members.columns, "span") if column != MEMBER]
+    resolved = (
+        members.join(spans, F.expr(of_plan), "left")
+        .join(days, F.expr(of_span), "left")
+        .groupBy(MEMBER)
+        .agg(
+            *(F.expr(f"any_value({column}) AS {column}") for column in carried),
+            latest(["day"], ["segc", "segd"], can_anchor).alias("anchor"),
+            latest(["day"], ["txn"], "txn IS NOT NULL").alias("last"),
+        )
+    )
+    # A span that has no end, or ends before it starts, contains nothing, but a SEGD span can start with it.
+    evidence = resolved.selectExpr(
+        *members.columns,
+        "span IS NOT NULL AS has_span",
+        "span.start_date AS span_start",
+        "span.end_date AS span_end",
+        "if(anchor.day <= span.end_date, anchor.segc, NULL) AS segc",
+        "anchor.segd",
+        "if(last.day <= span.end_date, last.txn, NULL) AS txn",
     )
+    return evidence.withColumns(_verdict()).drop(*EVIDENCE.values())
 
 
-def resolve_segments(sources: Sources) -> DataFrame:
-    """:func:`resolve_facts` over all spans and transactions."""
-    return resolve_facts(span_facts(sources["enrollment_spans"]).union(transaction_facts(sources["enrollment_txns"])))
+def resolve_facts(facts: DataFrame) -> DataFrame:
+    """The segment of each member's latest package span in every plan."""
+    return _sweep(decisive_facts(facts), TIMELINE).selectExpr(
+        *MEMBER_PLAN, "start_date AS span_start", "end_date AS span_end", "segment_id", "segment_source"
+    )
 
 
-def _with_segments(facts: DataFrame, timeline: Sequence[str]) -> DataFrame:
-    """The package spans among ``facts``, with ``segment_id``, ``segment_source`` and their ``segd`` fact."""
+def _sweep(facts: DataFrame, timeline: Sequence[str]) -> DataFrame:
+    """The package spans among ``facts``, with their evidence, ``segment_id`` and ``segment_source``."""
 
-    def last(kind: str, fields: str, window_key: Sequence[str], as_of: str):
+    def last(kind: str, fields: str, window_key: Sequence[str], as_of: str) -> Column:
         seen = F.expr(f"max(if(kind = '{kind}', struct(start_date AS day, row_id, {fields}), NULL))")
         return seen.over(Window.partitionBy(*window_key).orderBy(as_of))
 
@@ -114,68 +171,27 @@ def _with_segments(facts: DataFrame, timeline: Sequence[str]) -> DataFrame:
         .withColumn("txn", last("TXN", "segment", [*timeline, "pbp"], "end_date"))
         .where("kind = 'PBP'")
     )
-    inside = swept.withColumns(
-        {
-            "segc": F.expr("if(segc.day >= start_date, segc, NULL)"),
-            "segd": F.expr("if(segc.day >= start_date, segc.segd, segd)"),
-            "txn": F.expr("if(txn.day >= start_date, txn, NULL)"),
-        }
-    )
-    precedence = {"SEGC": "segc.segment", "SEGD": "segd.segment", "TXN": "txn.segment"}
-    source = first_match([Rule(f"trim({value}) <> ''", kind) for kind, value in precedence.items()], "DEFAULT")
-    return inside.withColumns({"segment_id": first_segment(*precedence.values()), "segment_source": source})
+    inside = {
+        "segc": F.expr("if(segc.day >= start_date, segc, NULL)"),
+        "segd": F.expr("if(segc.day >= start_date, segc.segd, segd)"),
+        "txn": F.expr("if(txn.day >= start_date, txn, NULL)"),
+    }
+    return swept.withColumns(inside).withColumns(_verdict())
 
 
 def segment_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Work out each member's current segment in every plan they have had, and where it came from."""
-    return resolve_segments(Sources(spark, source_dir))
+    return resolve_facts(all_facts(Sources(spark, source_dir)))
 
 
 def segment_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resolve the segment of every package span, not only the latest, to show a member's past segments."""
     sources = Sources(spark, source_dir)
-    spans = sources["enrollment_spans"]
-    packages = package_spans(spans).withColumn("kind", F.lit("PBP"))
-    evidence = span_facts(spans).where("kind <> 'PBP'").union(transaction_facts(sources["enrollment_txns"]))
+    packages = package_spans(sources["enrollment_spans"]).withColumn("kind", F.lit("PBP"))
+    evidence = decisive_facts(all_facts(sources).where("kind <> 'PBP'"))
 
     hot = HotKeys(packages, TIMELINE)
-    facts = hot.scatter(packages.distinct(), "span_id").unionByName(
-        hot.replicate(decisive_facts(evidence)), allowMissingColumns=True
-    )
-    return _with_segments(facts, [*TIMELINE, "slice"]).selectExpr(
+    facts = hot.scatter(packages.distinct(), "span_id").unionByName(hot.replicate(evidence), allowMissingColumns=True)
+    return _sweep(facts, [*TIMELINE, "slice"]).selectExpr(
         "span_id", *MEMBER_PLAN, "start_date", "end_date", "segd.row_id AS segd_span_id", "segment_id", "segment_source"
     )
-
-
-def span_segc_match(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the SEGC spans that start inside each package span and name the latest.
-
-    More than one means that the member changed segment while staying in the plan.
-    """
-    spans = Sources(spark, source_dir)["enrollment_spans"]
-    segcs = spans.where("span_type = 'SEGC'").selectExpr(*TIMELINE, "start_date AS day", "span_id", "span_value")
-    return match_points(package_spans(spans).drop("pbp"), segcs, TIMELINE, "span_id", "span_id").selectExpr(
-        "span_id",
-        *TIMELINE,
-        "match_count AS segc_count",
-        "last_match.span_id AS segc_span_id",
-        "last_match.day AS segc_start",
-        "last_match.span_value AS segc_value",
-    )
-
-
-def span_transaction_match(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the accepted enrollment transactions inside each package span and name the latest.
-
-    A span without one has no transaction to vouch for it.
-    """
-    sources = Sources(spark, source_dir)
-    spans, txns = package_spans(sources["enrollment_spans"]), accepted_enrollments(sources["enrollment_txns"])
-    return match_points(spans, txns, MEMBER_PLAN, "span_id", "txn_id").selectExpr(
-        "span_id",
-        MEMBER,
-        "match_count AS txn_count",
-        "last_match.txn_id",
-        "last_match.day AS txn_date",
-        "last_match.segment_id AS txn_segment",
-    )

@@ -10,7 +10,7 @@ from noticemill.operators.picks import latest, latest_per_key
 from noticemill.operators.step_masks import first_step, range_mask, with_masks, with_steps
 from noticemill.plans.enrollment import ENROLLMENT_ORDER, of_mailed_source, pick_enrollment
 from noticemill.plans.keys import MEMBER, MEMBER_PLAN
-from noticemill.plans.lists import affected_plans
+from noticemill.plans.lists import affected_plans, clean_inclusion_rows
 from noticemill.plans.segments import package_spans
 from noticemill.settings import DEFAULTS, Settings
 from noticemill.sources.tables import Sources
@@ -86,7 +86,7 @@ def daily_run_backfill(spark: SparkSession, source_dir: str, settings: Settings
     return (
         picks.withColumn("days", F.expr("mask & ~coalesce(claimed, 0) & (in_year | if(word = 0, 1, 0))"))
         .where("days <> 0")
-        .join(affected_plans(sources["inclusion"]), ["plan_id", "pbp"], "left_semi")
+        .join(affected_plans(clean_inclusion_rows(sources["inclusion"])), ["plan_id", "pbp"], "left_semi")
         .withColumn("first_day", F.date_add(F.lit(settings.initial_run_date), first_step("days")))
         .groupBy(*MEMBER_PLAN)
         .agg(

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from noticemill.functions.rules import Rule, first_match
 from noticemill.operators.compare import differences
-from noticemill.plans.extract import build_extract, demographic_county_extract, members_in_scope
+from noticemill.plans.extract import in_scope, members_in_scope, with_earlier_rules, with_letters
 from noticemill.plans.keys import MEMBER, PLAN, PLAN_SEGMENT, SERVICE_AREA
-from noticemill.plans.lists import clean_inclusion_rows, service_areas
+from noticemill.plans.lists import affected_plans, clean_inclusion_rows, letter_materials, service_areas
 from noticemill.plans.members import build_member_base
 from noticemill.settings import DEFAULTS, Settings
+from noticemill.sinks.workspace import Workspace
 from noticemill.sources.inbox import body_lines, parse_inclusion_uploads
 from noticemill.sources.tables import Sources
 
 
 def _with_member_count(areas: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
-    counts = build_member_base(sources, settings).groupBy(*SERVICE_AREA).count()
+    counts = build_member_base(sources, settings, affected_plans(areas)).groupBy(*SERVICE_AREA).count()
     return areas.join(counts, SERVICE_AREA, "left").selectExpr(*areas.columns, "coalesce(count, 0) AS member_count")
 
 
@@ -68,7 +69,7 @@ def inclusion_row_matches(spark: SparkSession, source_dir: str, settings: Settin
     sources = Sources(spark, source_dir)
     listings = clean_inclusion_rows(sources["inclusion"])
     return (
-        build_member_base(sources, settings)
+        build_member_base(sources, settings, affected_plans(listings))
         .select(MEMBER, *SERVICE_AREA)
         .join(listings, SERVICE_AREA)
         .selectExpr(MEMBER, *SERVICE_AREA, "state_code AS listed_state", "county_name AS listed_county")
@@ -90,8 +91,19 @@ def extract_changes(spark: SparkSession, source_dir: str, settings: Settings = D
 
 
 def extract_variant_comparison(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show who gains, loses or changes a letter in going from the extract's earlier rules to its current ones."""
-    old = demographic_county_extract(spark, source_dir, settings)
-    new = build_extract(Sources(spark, source_dir), settings)
+    """Show who gains, loses or changes a letter in going from the extract's earlier rules to its current ones.
+
+    Both sets of rules start from the same members, who are therefore worked out once and set down.
+    """
+    sources = Sources(spark, source_dir)
+    areas = clean_inclusion_rows(sources["inclusion"])
+    members = build_member_base(sources, settings, affected_plans(areas)).selectExpr(
+        *(MEMBER, "member_id", "status_code", "language_code", *SERVICE_AREA),
+        *("scc1", "phy_state", "county_state", "county_state_name"),
+    )
+    base = Workspace(spark).save("member_base", members)
+    old = with_earlier_rules(base, sources, settings)
+    materials = letter_materials(sources["materials"])
+    new = with_letters(in_scope(base, areas, settings), materials, sources["county_codes"], settings)
     compared = ["scc_code", "physical_state", "material_id"]
     return differences(old, new, MEMBER, compared, only_old="removed", only_new="added")

@@ -11,7 +11,12 @@ from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The file system that holds ``path``."""
+    """The file system that holds ``path``.
+
+    Attributes:
+        is_mounted: Whether it is the machine's own file tree, which on a cluster means a mounted share.
+        can_concat: Whether it can join files by itself, as HDFS does by relinking their blocks.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
@@ -19,8 +24,14 @@ class FileSystem:
         self._hadoop = context._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
         store = self._path(path).getFileSystem(context._jsc.hadoopConfiguration())
+        self.is_mounted = store.getUri().getScheme() == "file"
         # The raw local file system leaves checksum files behind, so delivered files can be edited by hand.
-        self._store = store.getRawFileSystem() if store.getUri().getScheme() == "file" else store
+        self._store = store.getRawFileSystem() if self.is_mounted else store
+        self.can_concat = self._store.hasPathCapability(self._path(path), "fs.capability.paths.concat")
+
+    def mounted_path(self, path: str) -> str:
+        """The name under which the operating system knows a path of a mounted file system."""
+        return self._store.pathToFile(self._path(path)).getPath()
 
     def size(self, path: str) -> int:
         """The length of a file in bytes."""
@@ -52,14 +63,13 @@ class FileSystem:
         overwrite = self._array(option, [option.OVERWRITE])
         self._hadoop.FileUtil.rename(self._store, self._path(source), self._path(target), overwrite)
 
-    def can_concat(self, path: str) -> bool:
-        """Whether the storage can join files by itself, as HDFS does by relinking their blocks."""
-        return self._store.hasPathCapability(self._path(path), "fs.capability.paths.concat")
-
     def concat(self, parts: Sequence[str], target: str) -> None:
-        """Join ``parts``, in order, into the new file ``target`` in the same folder."""
+        """Turn ``parts``, in order, into the new file ``target``. They are first moved beside it, as HDFS demands."""
         self._store.create(self._path(target), False).close()
-        self._store.concat(self._path(target), self._array(self._path, [self._path(part) for part in parts]))
+        moved = [f"{target}-{number}" for number in range(len(parts))]
+        for part, beside_target in zip(parts, moved):
+            self.rename(part, beside_target)
+        self._store.concat(self._path(target), self._array(self._path, [self._path(part) for part in moved]))
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:

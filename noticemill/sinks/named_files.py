@@ -1,23 +1,35 @@
 """Delimited text files under exact names, as outside parties expect them.
 
-Spark writes the records into a hidden staging folder, spread evenly over all tasks, so a file that
-holds a third of them is encoded by a third of the cluster. The storage then joins each file's parts
-and the file is renamed into place: a name that readers can see always stands for a complete file.
+Spark writes the records into a staging folder. A large file is written as several parts by several
+tasks, so one that holds a third of the records keeps a third of the cluster busy, and the parts are
+then joined. Last, each file is renamed into place: a name that readers can see always stands for a
+complete file. Only one name and count per file ever leaves the executors.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticemill.errors import CountMismatchError
 from noticemill.session import shuffle_partitions
 from noticemill.sinks.filesystem import FileSystem
+from noticemill.sinks.joining import can_join, join_parts
+
+log = logging.getLogger(__name__)
+
+# Parts are cut to a quarter of an average task, so that they hash evenly, but are never tiny.
+PARTS_PER_TASK = 4
+MIN_PART_RECORDS = 20_000
 
 
 @dataclass(frozen=True)
@@ -52,103 +64,129 @@ class FileSet:
     """The files that one folder should hold.
 
     Attributes:
-        records: The layout's columns and the columns in ``order``. Unless ``single_name`` is
-            given, ``file_name`` says where each record goes.
-        order: Columns, never null, that tell the records of a file apart and sort them.
+        records: The layout's columns and the columns in ``identity``. Unless ``single_name`` is
+            given, ``file_name`` says where each record goes. They are read twice, so they should
+            come from a saved table.
+        identity: Columns, never null, that tell the records of a file apart. They give the records
+            an order that is the same on every attempt.
         single_name: Name of the set's only file, which is written even without records.
     """
 
     folder: str
     layout: Layout
     records: DataFrame
-    order: Sequence[str]
+    identity: Sequence[str]
     single_name: str | None = None
 
 
 class StagedFiles:
-    """A file set on its way through a staging folder: write it, count it if need be, publish it."""
+    """A file set on its way through a staging folder: write it, verify it if need be, publish it."""
 
     def __init__(self, file_set: FileSet, files: FileSystem, staging: str):
         self._set = file_set
         self._spark = file_set.records.sparkSession
         self._files = files
+        self._staging = staging
         self._parts = f"{staging}/parts"
+        self._counts: dict[str, int] = {}
 
     def write(self) -> None:
         """Write the parts of all files. Nothing is visible yet."""
-        lines = self._lines()
-        tasks = shuffle_partitions(self._spark)
-        if self._files.can_concat(self._parts):
-            lines = lines.repartitionByRange(tasks, "file_name", "position")
-        else:
-            lines = lines.repartition(tasks, "file_name")
-        writer = lines.sortWithinPartitions("file_name", "position").drop("position").write
-        writer.partitionBy("file_name").csv(self._parts, lineSep="\n", **self._set.layout.csv_options)
-
-    def record_counts(self) -> dict[str, int]:
-        """The records of each file, counted by reading its parts back."""
-        layout = self._set.layout
-        schema = f"{layout.schema}, file_name string"
-        lines = self._spark.read.csv(self._parts, schema, multiLine=True, lineSep="\n", **layout.csv_options)
-        return {name: line_count - 1 for name, line_count in lines.groupBy("file_name").count().collect()}
+        records, name = self._set.records, self._set.single_name
+        if name:
+            records = records.withColumn("file_name", F.lit(name))
+        self._counts = ({name: 0} if name else {}) | dict(records.groupBy("file_name").count().collect())
+        if not self._counts:
+            return
+        lines = self._body(records).unionByName(self._headers(), allowMissingColumns=True)
+        tasks = min(shuffle_partitions(self._spark), sum(self._part_counts().values()))
+        writer = lines.repartition(tasks, "part").sortWithinPartitions("part", "position").drop("position").write
+        writer.partitionBy("part").csv(self._parts, lineSep="\n", **self._set.layout.csv_options)
+
+    def verify(self) -> dict[str, int]:
+        """Read the parts back, raise unless they hold as many records as were given, and return the counts."""
+        if self._counts:
+            layout = self._set.layout
+            schema = f"{layout.schema}, part string"
+            lines = self._spark.read.csv(self._parts, schema, multiLine=True, lineSep="\n", **layout.csv_options)
+            per_file = lines.groupBy(F.expr("substr(part, instr(part, '-') + 1)")).agg(F.count("*") - 1)
+            check_counts(self._counts, dict(per_file.collect()))
+        return self._counts
 
     def publish(self) -> None:
         """Move the files into place.
 
         Files of an earlier attempt are replaced by name. Those that have no successor are kept for
-        the record under ``_superseded``, since they may have been fetched already.
+        the record in ``_superseded``, beside the folder, since they may have been fetched already.
         """
         folder = self._set.folder
+        self._files.make_folder(folder)
         earlier = set(self._files.glob(folder, "[!_.]*"))
         assembled = self._assemble()
         for name, path in assembled.items():
             move = self._files.replace if name in earlier else self._files.rename
             move(path, f"{folder}/{name}")
-        archive = f"{folder}/_superseded/{uuid.uuid4().hex}"
+        parent, _, folder_name = folder.rpartition("/")
+        archive = f"{parent}/_superseded/{folder_name}-{uuid.uuid4().hex}"
         for name in earlier - assembled.keys():
             self._files.make_folder(archive)
             self._files.rename(f"{folder}/{name}", f"{archive}/{name}")
-
-    def _lines(self) -> DataFrame:
-        """The records as text, and per file a row of headings whose null position sorts it first."""
-        records, headings = self._set.records, self._set.layout.headings
-        if self._set.single_name:
-            records = records.withColumn("file_name", F.lit(self._set.single_name))
-            names = self._spark.sql("SELECT :name AS file_name", {"name": self._set.single_name})
-        else:
-            names = records.select("file_name").distinct()
-        body = records.selectExpr(
-            "file_name",
-            f"struct({', '.join(self._set.order)}) AS position",
-            *(f"string({column}) AS {column}" for column in headings),
+        log.info("published %d records in %d files in %s", sum(self._counts.values()), len(assembled), folder)
+
+    def _part_counts(self) -> dict[str, int]:
+        if not can_join(self._files):
+            return dict.fromkeys(self._counts, 1)
+        all_parts = PARTS_PER_TASK * shuffle_partitions(self._spark)
+        part_records = max(sum(self._counts.values()) / all_parts, MIN_PART_RECORDS)
+        return {name: max(ceil(count / part_records), 1) for name, count in self._counts.items()}
+
+    def _body(self, records: DataFrame) -> DataFrame:
+        """The records as text, each with its ``part``, named ``<number>-<file name>``, and its ``position`` there."""
+        # At most PARTS_PER_TASK files per task are large enough to be cut, which bounds this map.
+        large = [F.lit(item) for name, parts in self._part_counts().items() if parts > 1 for item in (name, parts)]
+        number = F.lit(0)
+        if large:
+            parts = F.coalesce(F.try_element_at(F.create_map(large), "file_name"), F.lit(1))
+            number = F.pmod(F.xxhash64(*self._set.identity), parts)
+        return records.withColumn("part", F.concat_ws("-", number, "file_name")).selectExpr(
+            "part",
+            f"struct({', '.join(self._set.identity)}) AS position",
+            *(f"string({column}) AS {column}" for column in self._set.layout.headings),
         )
-        header = names.withColumns({column: F.lit(heading) for column, heading in headings.items()})
-        return body.unionByName(header, allowMissingColumns=True)
+
+    def _headers(self) -> DataFrame:
+        """A row of headings for the first part of each file. It has no position, so it sorts first."""
+        headings = {column: [heading] * len(self._counts) for column, heading in self._set.layout.headings.items()}
+        return self._spark.createDataFrame(pa.table({"part": [f"0-{name}" for name in self._counts], **headings}))
 
     def _assemble(self) -> dict[str, str]:
         """One staged file per name. Names keep Spark's escaping, so none can point out of the folder."""
-        parts_by_folder = defaultdict(list)
-        for part in self._files.glob(self._parts, "file_name=*/part-*"):
-            parts_by_folder[part.partition("/")[0]].append(f"{self._parts}/{part}")
-        assembled = {}
-        for folder, parts in parts_by_folder.items():
-            whole = parts[0]
-            if len(parts) > 1:
-                whole = f"{self._parts}/{folder}/whole"
-                self._files.concat(sorted(parts, key=_task_number), whole)
-            assembled[folder.removeprefix("file_name=")] = whole
-        return assembled
-
-
-def _task_number(part: str) -> int:
-    return int(part.rpartition("/")[2].split("-")[1])
+        numbered = defaultdict(list)
+        for path in self._files.glob(self._parts, "part=*/part-*"):
+            number, _, name = path.partition("/")[0].removeprefix("part=").partition("-")
+            numbered[name].append((int(number), f"{self._parts}/{path}"))
+        parts = {name: [path for _, path in sorted(of_name)] for name, of_name in numbered.items()}
+        wholes = {name: f"{self._staging}/joined/{name}/whole" for name in parts if len(parts[name]) > 1}
+        join_parts(self._spark, self._files, {whole: parts[name] for name, whole in wholes.items()})
+        return {name: wholes.get(name, of_name[0]) for name, of_name in parts.items()}
+
+
+def check_counts(due: Mapping[str, int], written: Mapping[str, int]) -> None:
+    """Raise unless every file holds as many records as are due in it."""
+    wrong = [
+        f"{name} has {written.get(name, 0)} records instead of {due.get(name, 0)}"
+        for name in sorted({*due, *written})
+        if due.get(name) != written.get(name)
+    ]
+    if wrong:
+        raise CountMismatchError("; ".join(wrong))
 
 
 @contextmanager
 def staged(file_set: FileSet) -> Iterator[StagedFiles]:
-    """Give the file set a staging folder for the length of the block."""
+    """Give the file set a staging folder, beside its own, for the length of the block."""
     files = FileSystem(file_set.records.sparkSession, file_set.folder)
-    with files.staging_folder(file_set.folder) as staging:
+    with files.staging_folder(file_set.folder.rpartition("/")[0]) as staging:
         yield StagedFiles(file_set, files, staging)
 
 

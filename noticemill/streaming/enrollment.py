@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from noticemill.functions.dates import leading_day
 from noticemill.plans.enrollment import active_rows, latest_active_rows
 from noticemill.plans.keys import MEMBER, MEMBER_PLAN, PLAN
-from noticemill.plans.lists import affected_plans
+from noticemill.plans.lists import affected_plans, clean_inclusion_rows
 from noticemill.plans.segments import TIMELINE, decisive_facts, resolve_facts, span_facts, transaction_facts
 from noticemill.settings import DEFAULTS, Settings
 from noticemill.streaming.runner import StreamRun, first_arrivals
@@ -34,7 +34,7 @@ def stream_new_enrollees(spark: SparkSession, source_dir: str, settings: Setting
     enrollees = first_arrivals(
         active_rows(run.arrivals("members"), settings)
         .where(F.year(leading_day("current_eff_date")) == settings.run_date.year)
-        .join(affected_plans(run.sources["inclusion"]), ["plan_id", "pbp"], "left_semi")
+        .join(affected_plans(clean_inclusion_rows(run.sources["inclusion"])), ["plan_id", "pbp"], "left_semi")
         .selectExpr(MEMBER, "plan_id AS contract_id", "pbp")
     )
     sent = run.sources["sent_letters"].select(MEMBER, *PLAN).distinct()
