@@ -13,13 +13,13 @@ from noticemill.sources.tables import Sources
 DELIVERY_FIELDS = ("address1", "city", "state_code", "zip")
 
 
-def hidden_address_audit(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def hidden_address_audit(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find addresses that the extract misses because a newer row of another source system hides them.
 
     The ``own_source_addresses`` setting makes the extract use them.
     """
     return (
-        Sources(spark, source_dir)["addresses"]
+        Sources(spark, source)["addresses"]
         .where(IS_PHYSICAL_OR_MAILING)
         .withColumn("is_own", F.col("src_data_key") == settings.source_system)
         .groupBy(MEMBER, "address_use")
@@ -38,12 +38,12 @@ def hidden_address_audit(spark: SparkSession, source_dir: str, settings: Setting
     )
 
 
-def remail_after_move(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def remail_after_move(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find members whose mailing address has changed since their last letter, which may not have reached them.
 
     A change of case or of outer spaces is no move.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     letters = sources["sent_letters"].groupBy(MEMBER).agg(F.expr("max(file_date) AS last_file_date"))
     # One address per member and day of storage is all that either pick can need.
     daily = (

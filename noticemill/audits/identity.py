@@ -40,9 +40,9 @@ def linked_members(sources: Sources) -> DataFrame:
     )
 
 
-def member_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+def member_identity_groups(spark: SparkSession, source: str) -> DataFrame:
     """Group the member keys that chains of shared card ids or beneficiary numbers tie to one person."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     return (
         _identifiers(sources)
         .select(MEMBER)
@@ -52,12 +52,12 @@ def member_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def people_with_several_letters(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def people_with_several_letters(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find people whom the mailing would write to more than once, under different member keys.
 
     Letters for more than one plan segment contradict each other, so ``plan_segment_count`` ranks the cases.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     return (
         build_routed_records(sources, settings)
         .where("route = 'mail'")

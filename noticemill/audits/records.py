@@ -14,21 +14,21 @@ from noticemill.settings import DEFAULTS, Settings
 from noticemill.sources.tables import Sources
 
 
-def field_format_violations(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def field_format_violations(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the vendor fields whose value breaks its format. An empty value is missing, not malformed."""
     malformed = {field: F.expr(f"if({breaks_format(field)}, {field}, NULL)") for field in FIELD_FORMATS}
     return (
-        vendor_records(spark, source_dir, settings)
+        vendor_records(spark, source, settings)
         .withColumns(malformed)
         .unpivot(MEMBER, list(malformed), "field_name", "field_value")
         .where("field_value IS NOT NULL")
     )
 
 
-def record_id_collisions(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def record_id_collisions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find record ids that several members share, so that one mail date would confirm them all."""
     return (
-        members_in_scope(Sources(spark, source_dir), settings)
+        members_in_scope(Sources(spark, source), settings)
         .where("member_id IS NOT NULL")
         .groupBy(record_id("member_id", settings.run_date).alias("record_id"))
         .agg(
@@ -41,9 +41,9 @@ def record_id_collisions(spark: SparkSession, source_dir: str, settings: Setting
     )
 
 
-def state_mismatch_report(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def state_mismatch_report(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List members in scope whose address lies in another state than their county or their inclusion row."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     areas = service_areas(sources["inclusion"]).selectExpr(*SERVICE_AREA, "state_code AS listed_state")
     return (
         build_extract(sources, settings)
@@ -57,9 +57,9 @@ def state_mismatch_report(spark: SparkSession, source_dir: str, settings: Settin
     )
 
 
-def material_coverage_gaps(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def material_coverage_gaps(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the members without a usable letter material per plan segment and state, as a to-do list."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     stocked = letter_materials(sources["materials"]).where("is_default").selectExpr(*PLAN_SEGMENT, "true AS is_stocked")
     gaps = (
         Rule("is_stocked IS NULL", "no_plan_material"),

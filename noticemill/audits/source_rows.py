@@ -10,7 +10,7 @@ from noticemill.errors import BadDateError
 from noticemill.functions.dates import date_problem, leading_day
 from noticemill.functions.rules import Rule, first_match
 from noticemill.operators.picks import latest, latest_per_key
-from noticemill.plans.enrollment import DATE_TEXTS, ENROLLMENT_ORDER, active_rows, pick_enrollment
+from noticemill.plans.enrollment import DATE_TEXTS, ENROLLMENT_ORDER, NO_END, active_rows, pick_enrollment
 from noticemill.plans.keys import MEMBER
 from noticemill.plans.locations import IS_PHYSICAL, IS_PHYSICAL_OR_MAILING
 from noticemill.plans.members import HAS_REQUIRED_ROWS, with_required_rows
@@ -18,9 +18,6 @@ from noticemill.settings import DEFAULTS, Settings
 from noticemill.sinks.workspace import Workspace
 from noticemill.sources.tables import Sources
 
-# The source system's date for an enrollment that has no end.
-NO_END = "DATE '2199-12-31'"
-
 # The source columns that feed required mailing fields.
 PROFILED_COLUMNS = {
     "members": ("member_id", "plan_id", "pbp", "segment_id"),
@@ -50,21 +47,21 @@ def refuse_bad_dates(found: DataFrame) -> None:
         )
 
 
-def bad_date_quarantine(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def bad_date_quarantine(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save the enrollment rows whose date text cannot be read as the table ``bad_date_quarantine``.
 
     Such rows otherwise drop out of a run unnoticed. With ``strict_dates`` the job fails after saving them.
     """
-    found = bad_dates(Sources(spark, source_dir)["members"])
+    found = bad_dates(Sources(spark, source)["members"])
     quarantined = Workspace(spark, settings.output_dir).save("bad_date_quarantine", found)
     if settings.strict_dates:
         refuse_bad_dates(quarantined)
     return quarantined
 
 
-def source_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def source_quality_profile(spark: SparkSession, source: str) -> DataFrame:
     """Count nulls, blanks and stray spaces in the columns that feed required fields, with one scan per table."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
 
     def measures(table: str, column: str) -> str:
         return f"""struct(
@@ -83,9 +80,9 @@ def source_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return reduce(DataFrame.union, profiles).selectExpr("inline(profile)")
 
 
-def dropped_member_audit(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dropped_member_audit(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the active members whom the extract drops without a word, for lack of a demographic, status or plan row."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     members = with_required_rows(pick_enrollment(sources["members"], settings), sources, settings)
     return members.where(f"({HAS_REQUIRED_ROWS}) IS NULL").selectExpr(
         *(MEMBER, "member_id", "plan_id", "pbp", "status_code"),
@@ -93,7 +90,7 @@ def dropped_member_audit(spark: SparkSession, source_dir: str, settings: Setting
     )
 
 
-def disenrollment_review(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def disenrollment_review(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how active members' enrollments end, and whose pick would change if open-ended rows counted.
 
     The business rule asks for members without a future disenrollment. By default the extract keeps
@@ -103,7 +100,7 @@ def disenrollment_review(spark: SparkSession, source_dir: str, settings: Setting
     term_kinds = (Rule("pick.term_date IS NULL", "no_term"), Rule(f"term_day >= {NO_END}", "open"))
     changes = (Rule("dated IS NULL", "added"), Rule("dated.enrollment_id <> pick.enrollment_id", "other_row"))
     return (
-        active_rows(Sources(spark, source_dir)["members"], replace(settings, keep_open_ended=True))
+        active_rows(Sources(spark, source)["members"], replace(settings, keep_open_ended=True))
         .groupBy(MEMBER)
         .agg(
             latest(ENROLLMENT_ORDER, carry).alias("pick"),
@@ -118,9 +115,9 @@ def disenrollment_review(spark: SparkSession, source_dir: str, settings: Setting
     )
 
 
-def latest_pick_ties(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def latest_pick_ties(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find members whose enrollment, address or county is decided by row id because the dates tie."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     enrollments = active_rows(sources["members"], settings).selectExpr(
         "'enrollment' AS pick_name", MEMBER, "current_eff_date", "date(NULL) AS start_date", "enrollment_id AS row_id"
     )

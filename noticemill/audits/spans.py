@@ -12,18 +12,18 @@ from noticemill.settings import DEFAULTS, Settings
 from noticemill.sources.tables import Sources
 
 
-def segment_conflicts(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def segment_conflicts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List active members whose enrollment row names another segment than their spans and transactions do."""
     return (
-        enrollment_with_segments(Sources(spark, source_dir), settings)
+        enrollment_with_segments(Sources(spark, source), settings)
         .where("has_span AND own_segment <> segment_id")
         .selectExpr(*MEMBER_PLAN, "own_segment", "segment_id AS resolved_segment", "segment_source")
     )
 
 
-def transactions_without_span(spark: SparkSession, source_dir: str) -> DataFrame:
+def transactions_without_span(spark: SparkSession, source: str) -> DataFrame:
     """Find accepted enrollments that no package span covers, a cause of pending members without a span."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     txns = accepted_enrollments(sources["enrollment_txns"]).drop("segment_id")
     reasons = (Rule("day IS NULL", "no_date"), Rule("NOT has_interval", "no_plan_span"))
     return (
@@ -34,20 +34,20 @@ def transactions_without_span(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def span_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+def span_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """Find package spans that begin while an earlier one of the member still runs, which means double coverage."""
-    spans = package_spans(Sources(spark, source_dir)["enrollment_spans"]).drop("plan_id", "pbp")
+    spans = package_spans(Sources(spark, source)["enrollment_spans"]).drop("plan_id", "pbp")
     overlap_days = F.datediff(F.least("end_date", "covered_until"), "start_date") + 1
     return overlapping_intervals(spans, [MEMBER], "span_id").withColumn("overlap_days", overlap_days)
 
 
-def heavy_span_members(spark: SparkSession, source_dir: str, *, min_percent: float = 1.0) -> DataFrame:
+def heavy_span_members(spark: SparkSession, source: str, *, min_percent: float = 1.0) -> DataFrame:
     """Find the catch-all member keys that hold an outsized share of the spans, before they are mailed as people.
 
     The counts are exact.
     """
-    counts = Sources(spark, source_dir)["enrollment_spans"].groupBy(MEMBER).agg(F.expr("count(*) AS span_estimate"))
-    total = Sources(spark, source_dir)["enrollment_spans"].agg(F.count("*")).scalar()
+    counts = Sources(spark, source)["enrollment_spans"].groupBy(MEMBER).agg(F.expr("count(*) AS span_estimate"))
+    total = Sources(spark, source)["enrollment_spans"].agg(F.count("*")).scalar()
     return counts.withColumn("total_spans", total).where(
         F.col("span_estimate") * 100 >= F.col("total_spans") * min_percent
     )

@@ -111,7 +111,7 @@ def release_corrections(sources: Sources, lines: DataFrame, settings: Settings)
 
 
 def corrected_error_release(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, corrected_dir: str
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, *, corrected_dir: str
 ) -> DataFrame:
     """Read hand-corrected error files, validate them again and release the repaired records into the next mailing.
 
@@ -120,7 +120,7 @@ def corrected_error_release(
     span, so such a line is released only if its comment has been cleared.
     """
     lines = read_files(spark, corrected_dir, error_layout(settings))
-    return release_corrections(Sources(spark, source_dir), lines, settings)
+    return release_corrections(Sources(spark, source), lines, settings)
 
 
 def apply_released_corrections(routed: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:

@@ -103,35 +103,35 @@ def _write_and_verify(files: StagedFiles) -> dict[str, int]:
     return files.verify()
 
 
-def mailing_files(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def mailing_files(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the print vendor's mailing files, one per plan segment, and return their records as read back."""
     workspace = Workspace(spark, settings.output_dir)
-    routed = build_routed_records(Sources(spark, source_dir), settings).selectExpr(*ROUTED_COLUMNS)
+    routed = build_routed_records(Sources(spark, source), settings).selectExpr(*ROUTED_COLUMNS)
     files = Delivery(workspace, settings).mailing(workspace.save("mailing_records", routed.where("route = 'mail'")))
     write_files(files)
     return read_files(spark, files.folder, files.layout)
 
 
-def error_files(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def error_files(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the records that lack required data to error files for correction, and return them as read back."""
     workspace = Workspace(spark, settings.output_dir)
-    routed = build_routed_records(Sources(spark, source_dir), settings).selectExpr(*ROUTED_COLUMNS)
+    routed = build_routed_records(Sources(spark, source), settings).selectExpr(*ROUTED_COLUMNS)
     files = Delivery(workspace, settings).errors(workspace.save("error_records", routed.where("route = 'error'")))
     write_files(files)
     return read_files(spark, files.folder, files.layout)
 
 
-def summary_report(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def summary_report(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the number of mailing records per plan segment, by which membership and letters are reconciled."""
     workspace = Workspace(spark, settings.output_dir)
-    counts = workspace.save("summary", count_mailed(build_routed_records(Sources(spark, source_dir), settings)))
+    counts = workspace.save("summary", count_mailed(build_routed_records(Sources(spark, source), settings)))
     write_files(Delivery(workspace, settings).summary(counts))
     return counts
 
 
-def missing_mail_date_report(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def missing_mail_date_report(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the list of sent records for which the vendor has reported no mail date, so they can be chased."""
     workspace = Workspace(spark, settings.output_dir)
-    unconfirmed = workspace.save("missing_mail_dates", unconfirmed_records(Sources(spark, source_dir)))
+    unconfirmed = workspace.save("missing_mail_dates", unconfirmed_records(Sources(spark, source)))
     write_files(Delivery(workspace, settings).missing_mail_dates(unconfirmed))
     return unconfirmed

@@ -18,18 +18,25 @@ from noticemill.sinks.workspace import Workspace
 from noticemill.sources.tables import Sources
 
 
-def mailing_extract(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def mailing_extract(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save each active member of a listed plan segment and county as the table ``mailing_extract``.
 
     A row has everything that a letter needs: addresses, county, materials and a record id.
     """
-    extract = build_extract(Sources(spark, source_dir), settings).selectExpr(*EXTRACT_COLUMNS)
+    extract = build_extract(Sources(spark, source), settings).selectExpr(*EXTRACT_COLUMNS)
     return Workspace(spark, settings.output_dir).save("mailing_extract", extract)
 
 
-def classify_extract(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Save the extract, then label each saved row as valid, fallout, missing material or not to be reported."""
-    return classify(mailing_extract(spark, source_dir, settings), settings)
+def classify_extract(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, *, rebuild: bool = True
+) -> DataFrame:
+    """Label each row of the saved extract as valid, fallout, missing material or not to be reported.
+
+    The extract is built and saved first. Without ``rebuild``, the one in ``output_dir`` is used as it is.
+    """
+    if rebuild:
+        return classify(mailing_extract(spark, source, settings), settings)
+    return classify(Workspace(spark, settings.output_dir).load("mailing_extract"), settings)
 
 
 def _save_tables(spark: SparkSession, database: str, tables: Mapping[str, DataFrame]) -> None:
@@ -60,13 +67,13 @@ def complete_extract(spark: SparkSession, database: str, settings: Settings) ->
     )
 
 
-def hybrid_extract(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def hybrid_extract(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the extract in two stages, so that a change to the lists needs no second visit to the source tables.
 
     It differs from ``mailing_extract`` in one column: a member who lives in their county's state has
     that state's name as ``plan_state`` even if no material matches.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     database = open_database(spark, settings.database)
     concurrently(spark, partial(stage_members, sources, database, settings), partial(stage_lists, sources, database))
     return complete_extract(spark, database, settings)

@@ -8,24 +8,45 @@ from pyspark.sql import functions as F
 from noticemill.plans.keys import PLAN_SEGMENT
 from noticemill.session import concurrently
 from noticemill.settings import DEFAULTS, Settings
+from noticemill.sinks.filesystem import FileSystem
 from noticemill.sinks.workspace import Workspace
 from noticemill.sources.inbox import (
+    FEEDS,
     LINE_KEY,
     body_lines,
     parse_inclusion_uploads,
     parse_mail_dates,
     parse_material_uploads,
+    read_delivered_files,
 )
 from noticemill.sources.schemas import TABLES
 from noticemill.sources.tables import Sources
 
 
-def load_inclusion_csv(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def receive_files(spark: SparkSession, source: str, *, inbox_dir: str, feed: str) -> DataFrame:
+    """Add the text files in ``inbox_dir`` to the source folder's ``inbox_lines``, where loads and streams find them.
+
+    ``feed`` is 'maildates', 'inclusion' or 'materials'. Lines that the table holds are skipped, so
+    the folder need not be emptied and a stopped call can be repeated. Returns the lines per file.
+    """
+    if feed not in FEEDS:
+        raise ValueError(f"feed must be one of {', '.join(FEEDS)}, not {feed!r}")
+    sources = Sources(spark, source)
+    table = sources.path("inbox_lines")
+    lines = read_delivered_files(spark, inbox_dir, feed)
+    unseen = lines
+    if FileSystem(spark, table).is_folder(table):
+        unseen = lines.join(sources["inbox_lines"], list(LINE_KEY), "left_anti")
+    unseen.write.mode("append").parquet(table)
+    return lines.groupBy("file_name").agg(F.expr("count(*) AS line_count"))
+
+
+def load_inclusion_csv(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load uploaded inclusion files with their leading zeros restored, and set aside lines that do not fit.
 
     Saves ``inclusion_uploads`` and ``inclusion_upload_quarantine``, and returns the lines of both.
     """
-    lines = parse_inclusion_uploads(body_lines(Sources(spark, source_dir)["inbox_lines"], "inclusion").distinct())
+    lines = parse_inclusion_uploads(body_lines(Sources(spark, source)["inbox_lines"], "inclusion").distinct())
     fitting = lines.where("accepted").select(*LINE_KEY, "accepted", *TABLES["inclusion"])
     others = lines.where("NOT accepted").select(*LINE_KEY, "accepted", "line_text")
     workspace = Workspace(spark, settings.output_dir)
@@ -37,15 +58,15 @@ def load_inclusion_csv(spark: SparkSession, source_dir: str, settings: Settings
     return accepted.unionByName(quarantined.drop("line_text"), allowMissingColumns=True)
 
 
-def load_materials_csv(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def load_materials_csv(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load uploaded materials files, however ragged, into the eight text columns of ``material_uploads``."""
-    lines = parse_material_uploads(body_lines(Sources(spark, source_dir)["inbox_lines"], "materials").distinct())
+    lines = parse_material_uploads(body_lines(Sources(spark, source)["inbox_lines"], "materials").distinct())
     return Workspace(spark, settings.output_dir).save("material_uploads", lines.select(*LINE_KEY, *TABLES["materials"]))
 
 
-def materials_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def materials_load_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count each materials upload's rows, rows with a year, complete rows and plan segments, to check the load."""
-    inbox = Sources(spark, source_dir)["inbox_lines"]
+    inbox = Sources(spark, source)["inbox_lines"]
     # Headers stay in, uncounted, so that a file with nothing else still shows up.
     lines = inbox.where("feed = 'materials'").select(*LINE_KEY, "line_text").distinct()
     filled = " AND ".join(f"{column} <> ''" for column in TABLES["materials"] if column != "year_num")
@@ -62,12 +83,12 @@ def materials_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def load_mail_dates(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def load_mail_dates(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the vendor's answers to the table ``mail_dates`` as typed rows, marking those that cannot be used.
 
     Lines that the table already holds are skipped, so a file can be delivered twice.
     """
-    lines = parse_mail_dates(body_lines(Sources(spark, source_dir)["inbox_lines"], "maildates").distinct()).selectExpr(
+    lines = parse_mail_dates(body_lines(Sources(spark, source)["inbox_lines"], "maildates").distinct()).selectExpr(
         *LINE_KEY, "date(received_at) AS received_day", "record_id", "mail_date", "line_status"
     )
     table = Workspace(spark, settings.output_dir).batch_table("mail_dates", lines.schema)

@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemill.operators.picks import latest
-from noticemill.plans.lists import MATERIAL_KEY, MATERIAL_VALUES, letter_materials, with_material_key
+from noticemill.plans.lists import MATERIAL_KEY, MATERIAL_VALUES
+from noticemill.plans.uploads import IS_INCOMPLETE_MATERIAL, apply_material_changes, listed_materials, material_changes
 from noticemill.session import concurrently
 from noticemill.settings import DEFAULTS, Settings
 from noticemill.sinks.workspace import Workspace
@@ -17,8 +17,6 @@ from noticemill.sources.tables import Sources
 TRACKING_SCHEMA = "record_id string, file_date date, first_mail_date date, last_mail_date date, response_lines bigint"
 MERGED_LINES_SCHEMA = "file_name string, line_no bigint, record_id string, mail_date date"
 
-UPLOAD_ORDER = ("received_at", "source_file", "line_no")
-
 
 class MailDateTracker:
     """The table ``mail_tracking``: per record id, when it was sent and what the vendor has answered.
@@ -83,14 +81,14 @@ class MailDateTracker:
 
 
 def ledger_mail_date_merge(
-    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, *, deliveries: int = 2
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, *, deliveries: int = 2
 ) -> DataFrame:
     """Merge the vendor's mail dates into the stored tracking table of sent records, and return that table.
 
     The backlog is worked off in ``deliveries`` equal periods of receipt, each committed on its own.
     Lines merged by an earlier call are not counted again.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     tracker = MailDateTracker(Workspace(spark, settings.output_dir))
     answers = sources["inbox_lines"].where("feed = 'maildates'").withColumn("day", F.expr("date(received_at)"))
     _, (first_day, last_day) = concurrently(
@@ -103,35 +101,21 @@ def ledger_mail_date_merge(
     return tracker.read()
 
 
-def materials_upsert(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def materials_upsert(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Apply uploaded materials files to the stored table ``materials``; the latest upload of each key wins.
 
     Every stored row remembers the upload line that set it, so files can be applied again or out of
     order. Lines that lack a plan, state or material go to ``material_upload_quarantine``.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     workspace = Workspace(spark, settings.output_dir)
-    lines = parse_material_uploads(body_lines(sources["inbox_lines"], "materials").distinct())
-    is_incomplete = F.expr("'' IN (contract_id, pbp, state_name, material_id)")
-    changes = (
-        with_material_key(lines.where(~is_incomplete))
-        .withColumnRenamed("file_name", "source_file")
-        .selectExpr(*MATERIAL_KEY, *MATERIAL_VALUES, *UPLOAD_ORDER, "false AS was_listed")
-    )
-
+    changes = material_changes(sources["inbox_lines"])
     table = workspace.keyed_table("materials", changes.schema, MATERIAL_KEY)
     version = table.next_version()
-    if version == 0:
-        stored = letter_materials(sources["materials"]).drop("is_default").withColumn("was_listed", F.lit(True))
-    else:
-        stored = table.read()
-    merged = (
-        changes.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*MATERIAL_KEY)
-        .agg(latest(UPLOAD_ORDER, MATERIAL_VALUES).alias("winner"), F.expr("bool_or(was_listed) AS was_listed"))
-        .select(*MATERIAL_KEY, "winner.*", "was_listed")
-    )
-    set_aside = lines.where(is_incomplete).select(*LINE_KEY, "line_text")
+    merged = apply_material_changes(table.read() if version else listed_materials(sources["materials"]), changes)
+
+    lines = parse_material_uploads(body_lines(sources["inbox_lines"], "materials"))
+    set_aside = lines.where(IS_INCOMPLETE_MATERIAL).select(*LINE_KEY, "line_text").distinct()
     concurrently(
         spark, partial(table.replace, version, merged), partial(workspace.save, "material_upload_quarantine", set_aside)
     )

@@ -1,5 +1,6 @@
 """The two entry points of a campaign: the initial mailing and the daily run that follows it."""
 
+import logging
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -14,14 +15,17 @@ from noticemill.jobs.ledger import Ledger, day_number
 from noticemill.plans.classification import classify
 from noticemill.plans.enrollment import of_mailed_source
 from noticemill.plans.extract import EXTRACT_INPUTS, build_extract
-from noticemill.plans.keys import LETTER, MEMBER
+from noticemill.plans.keys import MEMBER
 from noticemill.plans.vendor import build_routed_records, route_records
+from noticemill.reports.mailing import without_letter
 from noticemill.reports.responses import unconfirmed_records
 from noticemill.session import concurrently
 from noticemill.settings import DEFAULTS, Settings
 from noticemill.sinks.workspace import Workspace
 from noticemill.sources.tables import Sources
 
+log = logging.getLogger(__name__)
+
 OUTBOX_SCHEMA = ", ".join(f"{column} {'bigint' if column == MEMBER else 'string'}" for column in ROUTED_COLUMNS)
 
 
@@ -31,14 +35,14 @@ def _check_inputs(sources: Sources, settings: Settings, *further_tables: str) ->
         refuse_bad_dates(bad_dates(of_mailed_source(sources["members"], settings)))
 
 
-def mailing_run(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def mailing_run(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the initial mailing: source tables in; vendor files, error files and both reports out.
 
     Everything for the vendor comes from one saved table, ``classified_extract``, so the files and
     the summary cannot disagree. The mailed members enter the ledger last. Every step replaces its
     own earlier output, so a stopped run is simply started again. Returns one row per file written.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     _check_inputs(sources, settings, "sent_letters", "inbox_lines")
     workspace = Workspace(spark, settings.output_dir)
     classified, unconfirmed = concurrently(
@@ -58,11 +62,10 @@ def due_records(sources: Sources, workspace: Workspace, settings: Settings) -> D
     routed = apply_released_corrections(build_routed_records(sources, settings), workspace, settings)
     is_new = F.year("eff_day") == settings.run_date.year
     candidates = routed.where("route <> 'withheld'").where(is_new | F.col("is_released"))
-    sent = Ledger(workspace).letters().select(*LETTER).distinct()
-    return candidates.join(sent, LETTER, "left_anti").selectExpr(*ROUTED_COLUMNS)
+    return without_letter(candidates, Ledger(workspace).letters()).selectExpr(*ROUTED_COLUMNS)
 
 
-def daily_new_mailing(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_new_mailing(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Send letters to the members who enrolled this year and have had none for their plan segment.
 
     The day's records are fixed in the table ``outbox`` before any file is written, and enter the
@@ -70,7 +73,7 @@ def daily_new_mailing(spark: SparkSession, source_dir: str, settings: Settings =
     run, on whatever day that is, so a letter goes out once even if the sources have moved on.
     Returns the rows added to the ledger for the run date: none if that day was already complete.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     _check_inputs(sources, settings, "sent_letters")
     workspace = Workspace(spark, settings.output_dir)
     outbox = workspace.batch_table("outbox", OUTBOX_SCHEMA)
@@ -85,8 +88,10 @@ def daily_new_mailing(spark: SparkSession, source_dir: str, settings: Settings =
     complete = ledger.run_dates()
     unfinished = {date.fromisoformat(str(batch)) for batch in outbox.batches()} - complete
     for day in sorted(unfinished):
+        log.warning("finishing the run of %s, which stopped before its letters were in the ledger", day)
         send(day)
     if settings.run_date in complete:
+        log.info("the run of %s is already complete", settings.run_date)
         return ledger.letters([])
     if settings.run_date not in unfinished:
         outbox.write(day_number(settings.run_date), due_records(sources, workspace, settings))

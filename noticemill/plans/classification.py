@@ -57,12 +57,12 @@ def classify(extract: DataFrame, settings: Settings) -> DataFrame:
     return extract.withColumn("comments", comment(settings)).selectExpr("comments", *EXTRACT_COLUMNS)
 
 
-def classify_voided_ids(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def classify_voided_ids(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show whose comment changes if not-enrolled members are withheld only when their card id is voided."""
     narrow = comment(replace(settings, withhold_only_voided_ids=True))
     broad = comment(replace(settings, withhold_only_voided_ids=False))
     return (
-        build_extract(Sources(spark, source_dir), settings)
+        build_extract(Sources(spark, source), settings)
         .withColumns({"comments": narrow, "broad_comments": broad})
         .selectExpr(MEMBER, "member_id", "current_status", "comments", "comments <> broad_comments AS comment_changed")
     )

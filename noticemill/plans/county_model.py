@@ -75,13 +75,13 @@ def predict(model: DataFrame, examples: DataFrame) -> DataFrame:
     return examples.join(answers, PLACE, "left")
 
 
-def county_suggestion_model(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def county_suggestion_model(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Suggest a county from the physical address, for members whom a missing or unknown code keeps from a letter.
 
     ``data_split`` is 'train', 'test' or 'unlabelled'. Every row gets a suggestion, so comparing it
     with ``known_scc`` on the 'test' rows gives the model's accuracy.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     homes = of_mailed_source(pick_addresses(sources["addresses"].where(IS_PHYSICAL), settings), settings)
     places = homes.select(
         MEMBER,
@@ -94,7 +94,7 @@ def county_suggestion_model(spark: SparkSession, source_dir: str, settings: Sett
         CASE WHEN known_scc IS NULL THEN 'unlabelled'
              WHEN {MEMBER} % {HOLDOUT_EVERY} = 0 THEN 'test'
              ELSE 'train' END AS data_split"""
-    labelled = member_county(spark, source_dir, settings).join(places, MEMBER).join(known, "scc_code", "left")
+    labelled = member_county(spark, source, settings).join(places, MEMBER).join(known, "scc_code", "left")
     examples = Workspace(spark).save("county_examples", labelled.selectExpr(MEMBER, split, "known_scc", *PLACE))
     model = fit(examples.where("data_split = 'train'"))
     return predict(model, examples).select(MEMBER, "data_split", "known_scc", "suggested_scc")

@@ -14,6 +14,9 @@ ENROLLMENT_ORDER = ("current_eff_date", "enrollment_id")
 ENROLLMENT_COLUMNS = (MEMBER, "enrollment_id", "member_id", "plan_id", "pbp", "segment_id", "status_code")
 DATE_TEXTS = ("current_eff_date", "term_date")
 
+# The source system's date for an enrollment that has no end.
+NO_END = "DATE '2199-12-31'"
+
 
 def of_mailed_source(rows: DataFrame, settings: Settings) -> DataFrame:
     """The rows of the source system whose members are mailed."""
@@ -40,6 +43,6 @@ def pick_enrollment(members: DataFrame, settings: Settings) -> DataFrame:
     return latest_active_rows(members, settings).withColumns(days).drop(*DATE_TEXTS)
 
 
-def current_enrollment(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def current_enrollment(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pick the one current enrollment row of each active member, which the whole mailing starts from."""
-    return pick_enrollment(Sources(spark, source_dir)["members"], settings)
+    return pick_enrollment(Sources(spark, source)["members"], settings)

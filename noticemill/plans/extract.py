@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.functions.codes import record_id
+from noticemill.plans.enrollment import NO_END
 from noticemill.plans.keys import MEMBER, PLAN_SEGMENT, SERVICE_AREA
 from noticemill.plans.lists import affected_plans, clean_inclusion_rows, letter_materials
 from noticemill.plans.locations import counties
@@ -27,6 +28,11 @@ ENROLLED_OR_PENDING = ("1", "2")
 
 LIVES_IN_COUNTY_STATE = "coalesce(phy_state = county_state, false)"
 
+# Which of a plan segment's materials a member gets. A member whose address lies in their county's
+# state gets that state's or none at all. Anyone else's address is not to be trusted, so they get the default.
+OF_COUNTY_STATE = "state_key = upper(county_state_name)"
+OF_STATE_OR_DEFAULT = f"if({LIVES_IN_COUNTY_STATE}, {OF_COUNTY_STATE}, is_default)"
+
 
 def passes_switches(settings: Settings) -> Column:
     """Whether a member passes the optional filters. They judge the current enrollment, never an older one."""
@@ -35,6 +41,10 @@ def passes_switches(settings: Settings) -> Column:
         passes &= ~F.col("pbp").startswith(EMPLOYER_GROUP_PREFIX)
     if settings.status_whitelist is not None:
         passes &= F.col("status_code").isin(*settings.status_whitelist)
+    if settings.exclude_future_disenrollments:
+        passes &= F.expr(f"term_day IS NULL OR term_day >= {NO_END}")
+    if settings.require_address_in_state:
+        passes &= F.expr(LIVES_IN_COUNTY_STATE)
     return passes
 
 
@@ -52,16 +62,13 @@ def members_in_scope(sources: Sources, settings: Settings) -> DataFrame:
 def with_letters(members: DataFrame, materials: DataFrame, states: DataFrame, settings: Settings) -> DataFrame:
     """Add each member's record id, letter material and the state that the letter is worded for.
 
-    A member whose address lies in their county's state gets that state's material or none at all.
-    For everyone else the address is not to be trusted, so they get their plan segment's default
-    material and its state. ``states`` pairs ``state_code`` with ``state_name``.
+    ``states`` pairs ``state_code`` with ``state_name``.
     """
     state_codes = states.groupBy(F.expr("upper(state_name) AS state_key")).agg(
         F.expr("min(state_code) AS material_state")
     )
-    choice = f"if({LIVES_IN_COUNTY_STATE}, state_key = upper(county_state_name), is_default)"
     return (
-        _with_material(members, materials, choice)
+        with_material(members, materials)
         .join(state_codes, "state_key", "left")
         .withColumns(
             {
@@ -72,7 +79,7 @@ def with_letters(members: DataFrame, materials: DataFrame, states: DataFrame, se
     )
 
 
-def _with_material(members: DataFrame, materials: DataFrame, choice: str) -> DataFrame:
+def with_material(members: DataFrame, materials: DataFrame, choice: str = OF_STATE_OR_DEFAULT) -> DataFrame:
     """Add the one material of the member's plan segment that meets the SQL condition ``choice``, if any does."""
     offered = materials.selectExpr(
         *(f"{column} AS material_{column}" for column in PLAN_SEGMENT),
@@ -88,25 +95,42 @@ def build_extract(sources: Sources, settings: Settings) -> DataFrame:
     return with_letters(members_in_scope(sources, settings), materials, sources["county_codes"], settings)
 
 
-def extract_with_switches(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def extract_with_switches(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Preview the extract without employer-group plans and with whitelisted statuses only.
 
     Unless the settings bring a whitelist, it holds the codes for enrolled and pending.
     """
     whitelist = ENROLLED_OR_PENDING if settings.status_whitelist is None else settings.status_whitelist
     switched = replace(settings, exclude_employer_groups=True, status_whitelist=whitelist)
-    return build_extract(Sources(spark, source_dir), switched).selectExpr(
+    return build_extract(Sources(spark, source), switched).selectExpr(
         MEMBER, "member_id", "status_code", "current_status", *SERVICE_AREA, "record_id", "material_id"
     )
 
 
+def extract_by_written_rules(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Build the extract as the business rules word it, where the customary extract departs from them.
+
+    Enrollments without a term date count and those with a future disenrollment do not; the member
+    must live in their county's state; and no other source system can hide an address.
+    """
+    written = replace(
+        settings,
+        keep_open_ended=True,
+        exclude_future_disenrollments=True,
+        require_address_in_state=True,
+        own_source_addresses=True,
+    )
+    return build_extract(Sources(spark, source), written).selectExpr(*EXTRACT_COLUMNS)
+
+
 def with_earlier_rules(base: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
     """From member base rows to the earlier extract: the county from demographics alone, and no default material."""
     county = counties(sources["county_codes"])
-    by_demographics = base.drop(*county.columns).withColumn("scc_code", F.col("scc1"))
-    listed = in_scope(by_demographics, clean_inclusion_rows(sources["inclusion"]), settings).drop("scc_code")
-    located = listed.join(county, F.expr("scc1 = scc_code"), "left")
-    extract = _with_material(located, letter_materials(sources["materials"]), "state_key = upper(county_state_name)")
+    located = base.drop(*county.columns).join(county, F.expr("scc1 = scc_code"), "left")
+    # The list is matched on the code as entered, even where the county table does not know it.
+    areas = clean_inclusion_rows(sources["inclusion"]).withColumnRenamed("scc_code", "scc1")
+    listed = located.where(passes_switches(settings)).join(areas, [*PLAN_SEGMENT, "scc1"], "left_semi")
+    extract = with_material(listed, letter_materials(sources["materials"]), OF_COUNTY_STATE)
     return extract.withColumns(
         {
             "language_text": F.col("language_code"),
@@ -116,9 +140,9 @@ def with_earlier_rules(base: DataFrame, sources: Sources, settings: Settings) ->
     )
 
 
-def demographic_county_extract(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def demographic_county_extract(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the extract by its earlier rules: the county from demographics alone, and no default material."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     base = build_member_base(sources, settings, affected_plans(clean_inclusion_rows(sources["inclusion"])))
     later_columns = ("span_start", "span_end", "county_state_name")
     columns = [column for column in EXTRACT_COLUMNS if column not in later_columns]

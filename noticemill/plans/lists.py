@@ -65,21 +65,21 @@ def letter_materials(materials: DataFrame) -> DataFrame:
     )
 
 
-def inclusion_list(spark: SparkSession, source_dir: str, *, rows: ListRows | None = None) -> DataFrame:
+def inclusion_list(spark: SparkSession, source: str, *, rows: ListRows | None = None) -> DataFrame:
     """Clean the list of plan segments and counties in scope and offer it as the view ``inclusion_list``.
 
     ``rows``, a DataFrame or literal rows, replaces the stored list, for trying out a draft.
     """
-    given = Sources(spark, source_dir)["inclusion"] if rows is None else text_table(spark, "inclusion", rows)
+    given = Sources(spark, source)["inclusion"] if rows is None else text_table(spark, "inclusion", rows)
     service_areas(given).createOrReplaceTempView("inclusion_list")
     return spark.table("inclusion_list")
 
 
-def material_list(spark: SparkSession, source_dir: str, *, rows: ListRows | None = None) -> DataFrame:
+def material_list(spark: SparkSession, source: str, *, rows: ListRows | None = None) -> DataFrame:
     """Reduce the materials to one per plan segment and state and offer them as the view ``material_list``.
 
     ``rows``, a DataFrame or literal rows, replaces the stored list, for trying out a draft.
     """
-    given = Sources(spark, source_dir)["materials"] if rows is None else text_table(spark, "materials", rows)
+    given = Sources(spark, source)["materials"] if rows is None else text_table(spark, "materials", rows)
     letter_materials(given).createOrReplaceTempView("material_list")
     return spark.table("material_list")

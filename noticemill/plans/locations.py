@@ -82,14 +82,14 @@ def state_pairs(county_codes: DataFrame) -> DataFrame:
     return county_codes.select("state_code", "state_name").distinct()
 
 
-def current_addresses(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def current_addresses(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pick each member's latest physical and mailing address and compose its ZIP+4."""
-    return pick_addresses(Sources(spark, source_dir)["addresses"], settings)
+    return pick_addresses(Sources(spark, source)["addresses"], settings)
 
 
-def member_county(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def member_county(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find each member's county, which decides whether a service area cut affects them."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     members = of_mailed_source(sources["member_info"], settings).groupBy(MEMBER).agg(F.expr("max(scc1) AS scc1"))
     return (
         with_county_code(members, sources["enrollment_spans"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from noticemill.functions.codes import first_segment
 from noticemill.functions.text import labelled
 from noticemill.plans.enrollment import of_mailed_source, pick_enrollment
-from noticemill.plans.keys import MEMBER
+from noticemill.plans.keys import MEMBER, SERVICE_AREA
 from noticemill.plans.locations import address_pairs, counties, with_county_code
 from noticemill.plans.segments import all_facts, with_plan_segment
 from noticemill.settings import DEFAULTS, Settings
@@ -91,9 +91,17 @@ def build_member_base(sources: Sources, settings: Settings, plans: DataFrame | N
     return describe_members(sources, settings, plans).where(HAS_REQUIRED_ROWS)
 
 
-def member_base(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def with_member_count(
+    areas: DataFrame, sources: Sources, settings: Settings, plans: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``member_count`` of the base to rows of plan segments and counties, all of which lie in ``plans``."""
+    counts = build_member_base(sources, settings, plans).groupBy(*SERVICE_AREA).count()
+    return areas.join(counts, SERVICE_AREA, "left").selectExpr(*areas.columns, "coalesce(count, 0) AS member_count")
+
+
+def member_base(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Assemble every active member with demographics, status, plan, segment, addresses and county.
 
     This is the half of the extract that needs neither of the hand-kept lists.
     """
-    return build_member_base(Sources(spark, source_dir), settings).selectExpr(*BASE_COLUMNS)
+    return build_member_base(Sources(spark, source), settings).selectExpr(*BASE_COLUMNS)

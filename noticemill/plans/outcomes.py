@@ -38,9 +38,9 @@ def trace_members(sources: Sources, settings: Settings) -> DataFrame:
     return route_records(classified).select(MEMBER, "as_stored.*", outcome.alias("outcome"))
 
 
-def member_outcomes(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def member_outcomes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Say for every active member whether they get a letter or what stops it, for answering enquiries.
 
     ``outcome`` is 'no_demographics', 'no_status', 'no_plan', 'not_listed', 'withheld', 'error' or 'mail'.
     """
-    return trace_members(Sources(spark, source_dir), settings).drop("segment_id")
+    return trace_members(Sources(spark, source), settings).drop("segment_id")

@@ -179,14 +179,14 @@ def _sweep(facts: DataFrame, timeline: Sequence[str]) -> DataFrame:
     return swept.withColumns(inside).withColumns(_verdict())
 
 
-def segment_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+def segment_resolution(spark: SparkSession, source: str) -> DataFrame:
     """Work out each member's current segment in every plan they have had, and where it came from."""
-    return resolve_facts(all_facts(Sources(spark, source_dir)))
+    return resolve_facts(all_facts(Sources(spark, source)))
 
 
-def segment_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def segment_history(spark: SparkSession, source: str) -> DataFrame:
     """Resolve the segment of every package span, not only the latest, to show a member's past segments."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     packages = package_spans(sources["enrollment_spans"]).withColumn("kind", F.lit("PBP"))
     evidence = decisive_facts(all_facts(sources).where("kind <> 'PBP'"))
 

@@ -8,12 +8,12 @@ from noticemill.plans.segments import TIMELINE, accepted_enrollments, package_sp
 from noticemill.sources.tables import Sources
 
 
-def span_segc_match(spark: SparkSession, source_dir: str) -> DataFrame:
+def span_segc_match(spark: SparkSession, source: str) -> DataFrame:
     """Count the SEGC spans that start inside each package span and name the latest.
 
     More than one means that the member changed segment while staying in the plan.
     """
-    spans = Sources(spark, source_dir)["enrollment_spans"]
+    spans = Sources(spark, source)["enrollment_spans"]
     segcs = spans.where("span_type = 'SEGC'").selectExpr(*TIMELINE, "start_date AS day", "span_id", "span_value")
     return match_points(package_spans(spans).drop("pbp"), segcs, TIMELINE, "span_id", "span_id").selectExpr(
         "span_id",
@@ -25,12 +25,12 @@ def span_segc_match(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def span_transaction_match(spark: SparkSession, source_dir: str) -> DataFrame:
+def span_transaction_match(spark: SparkSession, source: str) -> DataFrame:
     """Count the accepted enrollment transactions inside each package span and name the latest.
 
     A span without one has no transaction to vouch for it.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     spans, txns = package_spans(sources["enrollment_spans"]), accepted_enrollments(sources["enrollment_txns"])
     return match_points(spans, txns, MEMBER_PLAN, "span_id", "txn_id").selectExpr(
         "span_id",

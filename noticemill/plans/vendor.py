@@ -97,13 +97,13 @@ def build_routed_records(sources: Sources, settings: Settings) -> DataFrame:
     return route_records(build_extract(sources, settings).withColumn("comments", comment(settings)))
 
 
-def vendor_records(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def vendor_records(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Shape every extract row into the 22 fields that the print vendor takes."""
-    extract = build_extract(Sources(spark, source_dir), settings)
+    extract = build_extract(Sources(spark, source), settings)
     return with_vendor_fields(extract).selectExpr(MEMBER, *VENDOR_FIELDS)
 
 
-def row_routing(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def row_routing(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Name all required fields that each extract row lacks, and route it to 'mail', 'error' or 'withheld'."""
-    routed = build_routed_records(Sources(spark, source_dir), settings)
+    routed = build_routed_records(Sources(spark, source), settings)
     return routed.selectExpr(*LETTER, "comments", "missing_fields", "route")

@@ -27,10 +27,15 @@ def count_mailed(routed: DataFrame) -> DataFrame:
     return routed.where("route = 'mail'").groupBy(*PLAN_SEGMENT).agg(F.expr("count(*) AS member_count"))
 
 
-def print_orders(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def without_letter(records: DataFrame, letters: DataFrame) -> DataFrame:
+    """The records whose member has no letter for their plan segment."""
+    return records.join(letters.select(*LETTER).distinct(), LETTER, "left_anti")
+
+
+def print_orders(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell the vendor how many letters to print per template, material, insert and language."""
     return (
-        build_routed_records(Sources(spark, source_dir), settings)
+        build_routed_records(Sources(spark, source), settings)
         .where("route = 'mail'")
         .groupBy("record_type", "material_id", "replacement_id", "language_name")
         .agg(F.expr("count(*) AS letter_count"), F.expr("count_if(alternate_format <> '') AS alternate_format_count"))
@@ -38,17 +43,17 @@ def print_orders(spark: SparkSession, source_dir: str, settings: Settings = DEFA
     )
 
 
-def fallout_summary(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fallout_summary(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each plan's extract rows by route and comment, to show where corrections are needed."""
-    routed = build_routed_records(Sources(spark, source_dir), settings)
+    routed = build_routed_records(Sources(spark, source), settings)
     counts = routed.groupBy(*PLAN, "route", "comments").agg(F.expr("count(*) AS member_count"))
     plan_total = F.sum("member_count").over(Window.partitionBy(*PLAN))
     return counts.withColumn("plan_share", F.col("member_count") / plan_total)
 
 
-def extract_funnel(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def extract_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the members left after each stage of the extract, to explain the size of the mailing."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     in_source = F.bool_or(F.col("src_data_key") == settings.source_system).alias("in_source")
     everyone = sources["members"].groupBy(MEMBER).agg(in_source).select("in_source")
     tallied = everyone.unionByName(trace_members(sources, settings).select("outcome"), allowMissingColumns=True)
@@ -71,12 +76,12 @@ def extract_funnel(spark: SparkSession, source_dir: str, settings: Settings = DE
     )
 
 
-def count_reconciliation(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def count_reconciliation(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reconcile the members due with the letters sent per plan segment, so that nobody due is missed.
 
     Equal totals can hide a swap of members, which ``due_not_sent`` reveals.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     due = build_routed_records(sources, settings).where("route = 'mail'").selectExpr(*LETTER, "true AS is_due")
     sent = sources["sent_letters"].selectExpr(*LETTER, "false AS is_due")
     return (
@@ -93,9 +98,21 @@ def count_reconciliation(spark: SparkSession, source_dir: str, settings: Setting
     )
 
 
-def letters_no_longer_due(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def missed_members(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the members who are due a letter for their plan segment and have had none.
+
+    The daily run only writes to this year's enrollees, so where ``daily_run_sends`` is false the
+    member stays without a letter unless someone steps in.
+    """
+    sources = Sources(spark, source)
+    due = build_routed_records(sources, settings).where("route = 'mail'").select(*LETTER, "member_id", "eff_day")
+    is_new = F.year("eff_day").eqNullSafe(settings.run_date.year)
+    return without_letter(due, sources["sent_letters"]).withColumn("daily_run_sends", is_new)
+
+
+def letters_no_longer_due(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List letters already sent that today's extract would not send, since they may need a retraction."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     letters = sources["sent_letters"].groupBy(*LETTER).agg(F.expr("max(file_date) AS last_file_date"))
     segment = f"struct({', '.join(PLAN_SEGMENT)})"
     today = trace_members(sources, settings).selectExpr(MEMBER, f"{segment} AS todays_segment", "outcome")
@@ -112,10 +129,10 @@ def letters_no_longer_due(spark: SparkSession, source_dir: str, settings: Settin
     )
 
 
-def duplicate_letters(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_letters(spark: SparkSession, source: str) -> DataFrame:
     """Find members who were sent more than one letter for the same plan segment."""
     return (
-        Sources(spark, source_dir)["sent_letters"]
+        Sources(spark, source)["sent_letters"]
         .groupBy(*LETTER)
         .agg(
             F.expr("count(DISTINCT record_id, file_date) AS letter_count"),

@@ -19,9 +19,9 @@ from noticemill.sources.tables import Sources
 SKETCH_BITS = 14
 
 
-def new_enrollment_kinds(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def new_enrollment_kinds(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell this year's enrollments apart as new members, moves into another plan, or renewals."""
-    members = Sources(spark, source_dir)["members"]
+    members = Sources(spark, source)["members"]
     current = pick_enrollment(members, settings).where(F.year("eff_day") == settings.run_date.year)
     history = (
         of_mailed_source(members, settings)
@@ -48,7 +48,7 @@ def new_enrollment_kinds(spark: SparkSession, source_dir: str, settings: Setting
     )
 
 
-def daily_run_backfill(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_run_backfill(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replay every run from the initial one to the run date, to find when members first showed up in an affected plan.
 
     Each day sees only the rows stored before it. After the initial run, only enrollments of that
@@ -57,7 +57,7 @@ def daily_run_backfill(spark: SparkSession, source_dir: str, settings: Settings
     """
     if settings.run_date < settings.initial_run_date:
         raise ValueError("run_date lies before initial_run_date")
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     last_run = F.lit((settings.run_date - settings.initial_run_date).days)
 
     def run_number(day: Column) -> Column:
@@ -97,7 +97,7 @@ def daily_run_backfill(spark: SparkSession, source_dir: str, settings: Settings
     )
 
 
-def monthly_membership(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_membership(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each plan's members on the first of every month, as a yardstick for mailing counts.
 
     A member's covered months are merged as a mask, and members with the same mask are counted
@@ -108,7 +108,7 @@ def monthly_membership(spark: SparkSession, source_dir: str, settings: Settings
     def month_number(day: Column) -> Column:
         return (F.year(day) - F.year(origin)) * 12 + F.month(day) - F.month(origin)
 
-    spans = package_spans(Sources(spark, source_dir)["enrollment_spans"]).drop("span_id").dropna()
+    spans = package_spans(Sources(spark, source)["enrollment_spans"]).drop("span_id").dropna()
     covered = spans.select(
         *MEMBER_PLAN,
         (month_number(F.date_sub(F.greatest("start_date", F.lit(settings.history_start)), 1)) + 1).alias("first_month"),
@@ -129,20 +129,20 @@ def monthly_membership(spark: SparkSession, source_dir: str, settings: Settings
     )
 
 
-def coverage_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+def coverage_periods(spark: SparkSession, source: str) -> DataFrame:
     """Merge package spans into unbroken periods, to tell continuing members from those who left and returned."""
-    spans = package_spans(Sources(spark, source_dir)["enrollment_spans"]).dropna()
+    spans = package_spans(Sources(spark, source)["enrollment_spans"]).dropna()
     return merge_intervals(spans, MEMBER_PLAN, "span_id").withColumnRenamed("interval_count", "span_count")
 
 
-def approx_county_members(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_county_members(spark: SparkSession, source: str) -> DataFrame:
     """Estimate how many people each contract has ever had in each county, to size possible service area cuts.
 
     The row with a null county is the contract's total, merged from its counties' sketches so that a
     person who moved counts once.
     """
     return (
-        Sources(spark, source_dir)["enrollment_spans"]
+        Sources(spark, source)["enrollment_spans"]
         .where("span_type = 'SCC' AND plan_id <> '' AND span_value <> '' AND hic <> ''")
         .groupBy("plan_id", F.expr("span_value AS scc_code"))
         .agg(F.hll_sketch_agg("hic", SKETCH_BITS).alias("people"))

@@ -24,9 +24,9 @@ def unconfirmed_records(sources: Sources) -> DataFrame:
     return answered.where("mail_date IS NULL").select("member_id", "record_id")
 
 
-def outbound_file_status(spark: SparkSession, source_dir: str) -> DataFrame:
+def outbound_file_status(spark: SparkSession, source: str) -> DataFrame:
     """Show for each file sent to the vendor how many of its records were mailed and how long that took."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     statuses = (Rule("missing_count = 0", "complete"), Rule("mailed_count = 0", "unanswered"))
     return (
         sources["sent_letters"]
@@ -47,9 +47,9 @@ def outbound_file_status(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def approx_mail_lag_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_mail_lag_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate per contract the median and the tail of the days that the vendor takes to mail a letter."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     quantiles = F.percentile_approx(F.datediff("mail_date", "file_date"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         sources["sent_letters"]
@@ -62,9 +62,9 @@ def approx_mail_lag_quantiles(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def unknown_mail_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+def unknown_mail_responses(spark: SparkSession, source: str) -> DataFrame:
     """List the ids that the vendor answered but was never sent, with the id that differs only in case."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     sent = sources["sent_letters"].select("record_id")
     spellings = sent.groupBy(F.expr("upper(record_id) AS folded")).agg(F.expr("min(record_id) AS probable_record_id"))
     return (

@@ -10,43 +10,22 @@ from noticemill.operators.compare import differences
 from noticemill.plans.extract import in_scope, members_in_scope, with_earlier_rules, with_letters
 from noticemill.plans.keys import MEMBER, PLAN, PLAN_SEGMENT, SERVICE_AREA
 from noticemill.plans.lists import affected_plans, clean_inclusion_rows, letter_materials, service_areas
-from noticemill.plans.members import build_member_base
+from noticemill.plans.members import build_member_base, with_member_count
 from noticemill.settings import DEFAULTS, Settings
 from noticemill.sinks.workspace import Workspace
-from noticemill.sources.inbox import body_lines, parse_inclusion_uploads
 from noticemill.sources.tables import Sources
 
 
-def _with_member_count(areas: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
-    counts = build_member_base(sources, settings, affected_plans(areas)).groupBy(*SERVICE_AREA).count()
-    return areas.join(counts, SERVICE_AREA, "left").selectExpr(*areas.columns, "coalesce(count, 0) AS member_count")
-
-
-def service_area_membership(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def service_area_membership(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fill in the number of members of every plan segment and county on the inclusion list."""
-    sources = Sources(spark, source_dir)
-    return _with_member_count(service_areas(sources["inclusion"]).drop("listed_rows"), sources, settings)
-
-
-def inclusion_upload_impact(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the members whom each proposed addition to the inclusion list would bring in, before it is approved.
-
-    One row per plan segment and county that an upload names and the list lacks.
-    """
-    sources = Sources(spark, source_dir)
-    uploads = parse_inclusion_uploads(body_lines(sources["inbox_lines"], "inclusion")).where("accepted")
-    proposed = (
-        clean_inclusion_rows(uploads)
-        .groupBy(*SERVICE_AREA)
-        .agg(F.expr("count(DISTINCT file_name) AS upload_count"), F.expr("date(min(received_at)) AS first_proposed"))
-        .join(service_areas(sources["inclusion"]), SERVICE_AREA, "left_anti")
-    )
-    return _with_member_count(proposed, sources, settings)
+    sources = Sources(spark, source)
+    areas = service_areas(sources["inclusion"]).drop("listed_rows")
+    return with_member_count(areas, sources, settings, affected_plans(clean_inclusion_rows(sources["inclusion"])))
 
 
-def excluded_members(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def excluded_members(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the active members whom the inclusion list leaves out, with the first part of their key that it lacks."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     areas = service_areas(sources["inclusion"])
     plans = areas.select(*PLAN).distinct().withColumn("plan_listed", F.lit(True))
     segments = areas.select(*PLAN_SEGMENT).distinct().withColumn("segment_listed", F.lit(True))
@@ -64,9 +43,9 @@ def excluded_members(spark: SparkSession, source_dir: str, settings: Settings =
     )
 
 
-def inclusion_row_matches(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def inclusion_row_matches(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pair members with every inclusion row that lists them, to show whom the list's repeats would double."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     listings = clean_inclusion_rows(sources["inclusion"])
     return (
         build_member_base(sources, settings, affected_plans(listings))
@@ -76,12 +55,12 @@ def inclusion_row_matches(spark: SparkSession, source_dir: str, settings: Settin
     )
 
 
-def extract_changes(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def extract_changes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show who has entered, left or moved within the scope between the initial mailing and the run date.
 
     The earlier scope is rebuilt from the rows that had been stored by then.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     then = settings.initial_run_date
     old = members_in_scope(sources.stored_before(then), replace(settings, run_date=then))
     new = members_in_scope(sources, settings)
@@ -90,15 +69,15 @@ def extract_changes(spark: SparkSession, source_dir: str, settings: Settings = D
     )
 
 
-def extract_variant_comparison(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def extract_variant_comparison(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show who gains, loses or changes a letter in going from the extract's earlier rules to its current ones.
 
     Both sets of rules start from the same members, who are therefore worked out once and set down.
     """
-    sources = Sources(spark, source_dir)
+    sources = Sources(spark, source)
     areas = clean_inclusion_rows(sources["inclusion"])
     members = build_member_base(sources, settings, affected_plans(areas)).selectExpr(
-        *(MEMBER, "member_id", "status_code", "language_code", *SERVICE_AREA),
+        *(MEMBER, "member_id", "status_code", "term_day", "language_code", *SERVICE_AREA),
         *("scc1", "phy_state", "county_state", "county_state_name"),
     )
     base = Workspace(spark).save("member_base", members)

@@ -40,6 +40,21 @@ class Warehouse:
         return options
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """What to copy from the warehouse into the catalog.
+
+    Attributes:
+        query: The statement, in the warehouse's dialect. It may end in a semicolon or a comment.
+        table: Name of the copy.
+        split_by: Numeric or date column by which a large result is fetched in parallel.
+    """
+
+    query: str = "SELECT * FROM enrollment_txns;"
+    table: str = "enrollment_txns"
+    split_by: str | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
     """Dates, switches and locations of a run. The defaults describe the campaign for plan year 2026.
@@ -51,6 +66,8 @@ class Settings:
         source_system: The source system whose members are mailed.
         exclude_employer_groups: Leave out employer-group plans, whose package starts with 8.
         status_whitelist: Keep only members with these status codes; None keeps all.
+        exclude_future_disenrollments: Leave out members whose current enrollment has an end date.
+        require_address_in_state: Leave out members whose physical address is not in their county's state.
         withhold_only_voided_ids: Withhold a not-enrolled member only if their card id ends in XX.
         keep_open_ended: Count an enrollment without a term date as active.
         own_source_addresses: Pick addresses among the mailed source's rows only, so that a newer
@@ -64,6 +81,7 @@ class Settings:
             folder under ``spark.checkpoint.dir`` on every call.
         database: Catalog database for jobs that publish tables by name. None takes a new one.
         warehouse: Connection to the outside warehouse, if there is one.
+        snapshot: The query that ``warehouse_snapshot`` copies.
     """
 
     run_date: date = date(2025, 10, 1)
@@ -73,6 +91,8 @@ class Settings:
 
     exclude_employer_groups: bool = False
     status_whitelist: tuple[str, ...] | None = None
+    exclude_future_disenrollments: bool = False
+    require_address_in_state: bool = False
     withhold_only_voided_ids: bool = False
     keep_open_ended: bool = False
     own_source_addresses: bool = False
@@ -86,24 +106,31 @@ class Settings:
     output_dir: str | None = None
     database: str | None = None
     warehouse: Warehouse | None = None
+    snapshot: Snapshot = Snapshot()
 
     def __post_init__(self) -> None:
         for name in ("run_date", "initial_run_date", "history_start"):
             if type(getattr(self, name)) is not date:
                 raise ValueError(f"{name} must be a date without a time, not {getattr(self, name)!r}")
+        if isinstance(self.status_whitelist, str):
+            raise ValueError("status_whitelist is a list of codes, not one text")
         for code in (self.source_system, *(self.status_whitelist or ())):
             if not isinstance(code, str):
                 raise ValueError(f"source systems and status codes are text, not {code!r}")
 
     @classmethod
-    def from_toml(cls, path: str | Path) -> Settings:
-        """Read settings from a TOML file whose keys are the attribute names."""
-        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        if "warehouse" in values:
-            values["warehouse"] = Warehouse(**values["warehouse"])
-        if "status_whitelist" in values:
-            values["status_whitelist"] = tuple(values["status_whitelist"])
-        return cls(**values)
+    def from_toml(cls, path: str | Path, **fallbacks: object) -> Settings:
+        """Read settings from a TOML file whose keys are the attribute names. ``fallbacks`` replace the defaults."""
+        values = {**fallbacks, **tomllib.loads(Path(path).read_text(encoding="utf-8"))}
+        try:
+            for name, section in (("warehouse", Warehouse), ("snapshot", Snapshot)):
+                if name in values:
+                    values[name] = section(**values[name])
+            if isinstance(values.get("status_whitelist"), list):
+                values["status_whitelist"] = tuple(values["status_whitelist"])
+            return cls(**values)
+        except TypeError as error:
+            raise ValueError(f"{path} does not fit the settings: {error}") from error
 
 
 DEFAULTS = Settings()

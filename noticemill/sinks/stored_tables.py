@@ -6,6 +6,7 @@ one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,19 @@ from noticemill.operators.picks import latest_per_key
 from noticemill.session import cached
 from noticemill.sinks.filesystem import FileSystem
 
+log = logging.getLogger(__name__)
+
 # After this many batches of changes a keyed table is written whole again, which keeps reads cheap.
 CHANGES_PER_SNAPSHOT = 16
 
+COMPLETE_MARKER = "_SUCCESS"
+
+
+def write_marked(rows: DataFrame, folder: str) -> None:
+    """Write a table's folder anew and mark it complete, even on a cluster that has such markers switched off."""
+    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    log.info("wrote %s", folder)
+
 
 class BatchTable:
     """An append-only table with one ``batch=<number>`` folder per batch."""
@@ -30,14 +41,13 @@ class BatchTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, or of those ``before`` one, ascending."""
-        markers = self._files.glob(self._path, "batch=*/_SUCCESS")
-        numbers = (int(marker.removeprefix("batch=").removesuffix("/_SUCCESS")) for marker in markers)
+        markers = self._files.glob(self._path, f"batch=*/{COMPLETE_MARKER}")
+        numbers = (int(marker.removeprefix("batch=").partition("/")[0]) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store ``rows`` as the given batch, in place of an earlier attempt at it."""
-        writer = rows.selectExpr(*self._schema.names).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self.folder(batch))
+        write_marked(rows.selectExpr(*self._schema.names), self.folder(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""

@@ -8,8 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from noticemill.errors import JobError
 from noticemill.session import scratch_folder
-from noticemill.sinks.stored_tables import BatchTable, KeyedTable
+from noticemill.sinks.filesystem import FileSystem
+from noticemill.sinks.stored_tables import COMPLETE_MARKER, BatchTable, KeyedTable, write_marked
 
 
 class Workspace:
@@ -36,9 +38,16 @@ class Workspace:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Save ``rows`` as a table, in place of an earlier run's, and return the saved table."""
-        rows.write.mode("overwrite").parquet(self.table_path(name))
+        write_marked(rows, self.table_path(name))
         return self.spark.read.schema(rows.schema).parquet(self.table_path(name))
 
+    def load(self, name: str) -> DataFrame:
+        """A table that an earlier run saved completely."""
+        path = self.table_path(name)
+        if not FileSystem(self.spark, path).glob(path, COMPLETE_MARKER):
+            raise JobError(f"no complete table {name} is saved in {self.root}")
+        return self.spark.read.parquet(path)
+
     def batch_table(self, name: str, schema: StructType | str) -> BatchTable:
         """Open an append-only table, which need not exist yet."""
         return BatchTable(self.spark, self.table_path(name), schema)

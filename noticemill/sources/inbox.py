@@ -14,6 +14,7 @@ from noticemill.functions.delimited import cell_text, raw_cells
 from noticemill.functions.text import non_blank
 from noticemill.sources.schemas import TABLES
 
+FEEDS = ("maildates", "inclusion", "materials")
 LINE_KEY = ("file_name", "line_no")
 
 

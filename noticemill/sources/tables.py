@@ -14,33 +14,49 @@ from noticemill.errors import SchemaError
 from noticemill.session import concurrently
 from noticemill.sources.schemas import TABLES, schema_of
 
+CATALOG_PREFIX = "catalog:"
+
 
 class Sources:
-    """The tables stored as ``<source_dir>/<name>.parquet``, each a file or a folder of files.
+    """The tables of a ``source``, which is a folder or, written as ``catalog:<database>``, a catalog database.
 
-    ``sources["members"]`` reads one with its declared schema. A table that lives elsewhere, in a
-    catalog or in the warehouse, can be passed as a DataFrame under its name.
+    In a folder each table is ``<name>.parquet``, a file or a folder of files. ``sources["members"]``
+    reads one with its declared schema. A DataFrame passed under a table's name stands in for it.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, **tables: DataFrame):
+    def __init__(self, spark: SparkSession, source: str, **tables: DataFrame):
         self.spark = spark
-        self._source_dir = str(source_dir).rstrip("/")
+        self._source = str(source).rstrip("/")
+        self._in_catalog = self._source.startswith(CATALOG_PREFIX)
         self._tables = tables
 
     def path(self, table: str) -> str:
-        """Where the table is stored."""
-        return f"{self._source_dir}/{table}.parquet"
+        """Where a folder's table is stored."""
+        if self._in_catalog:
+            raise ValueError(f"this job works on the files of {table}, so its source must be a folder")
+        return f"{self._source}/{table}.parquet"
+
+    def as_stored(self, table: str) -> DataFrame:
+        """The table with whatever columns and types it has."""
+        if table in self._tables:
+            return self._tables[table]
+        if self._in_catalog:
+            return self.spark.table(f"{self._source.removeprefix(CATALOG_PREFIX)}.{table}")
+        return self.spark.read.parquet(self.path(table))
 
     def __getitem__(self, table: str) -> DataFrame:
         if table in self._tables:
             return self._tables[table]
+        if self._in_catalog:
+            declared = (f"CAST({column} AS {kind}) AS {column}" for column, kind in TABLES[table].items())
+            return self.as_stored(table).selectExpr(*declared)
         return self.spark.read.schema(schema_of(table)).parquet(self.path(table))
 
     def stored_before(self, day: date) -> Sources:
         """The tables as they stood on the morning of ``day``. Rows that do not say when they were stored stay."""
         known = F.isnull("date_created") | (F.col("date_created").cast("date") < day)
         history = {table: self[table].where(known) for table, columns in TABLES.items() if "date_created" in columns}
-        return Sources(self.spark, self._source_dir, **{**self._tables, **history})
+        return Sources(self.spark, self._source, **{**self._tables, **history})
 
     def check(self, tables: Iterable[str]) -> None:
         """Raise one error that names everything wrong with the tables' columns.
@@ -55,7 +71,7 @@ class Sources:
 
     def _problems(self, table: str) -> list[str]:
         try:
-            stored = self._tables[table] if table in self._tables else self.spark.read.parquet(self.path(table))
+            stored = self.as_stored(table)
         except AnalysisException as error:
             return [f"{table} cannot be read ({error.getCondition()})"]
         # Parquet's two kinds of timestamp both read as the declared one.

@@ -12,25 +12,25 @@ from noticemill.settings import DEFAULTS, Settings
 from noticemill.streaming.runner import StreamRun, first_arrivals
 
 
-def stream_current_enrollment(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_current_enrollment(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep ``current_enrollment``, each active member's newest enrollment row, current as rows arrive.
 
     The stream's state is the best row per member, so a batch rewrites only the members it mentions.
     The run date is part of that state: use a new ``output_dir`` for a new one.
     """
-    run = StreamRun("current_enrollment", spark, source_dir, settings)
+    run = StreamRun("current_enrollment", spark, source, settings)
     picks = latest_active_rows(run.arrivals("members"), settings)
     table = run.workspace.keyed_table("current_enrollment", picks.schema, [MEMBER])
     run.drain(picks, lambda changed, batch: table.upsert(batch, changed))
     return table.read()
 
 
-def stream_new_enrollees(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_new_enrollees(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Add members to ``letter_queue`` as their enrollments of this year into an affected plan arrive.
 
     A member is queued once per plan, and not at all if they have had a letter for it.
     """
-    run = StreamRun("new_enrollees", spark, source_dir, settings)
+    run = StreamRun("new_enrollees", spark, source, settings)
     enrollees = first_arrivals(
         active_rows(run.arrivals("members"), settings)
         .where(F.year(leading_day("current_eff_date")) == settings.run_date.year)
@@ -43,13 +43,13 @@ def stream_new_enrollees(spark: SparkSession, source_dir: str, settings: Setting
     return queue.read()
 
 
-def stream_segment_resolution(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_segment_resolution(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep ``resolved_segments`` current as spans arrive, in any order, against a fixed set of transactions.
 
     A segment span may matter only once a later package span arrives, so each batch's decisive facts
     are kept in ``span_facts``. A batch resolves again just the members and contracts it mentions.
     """
-    run = StreamRun("segment_resolution", spark, source_dir, settings)
+    run = StreamRun("segment_resolution", spark, source, settings)
     txns = run.workspace.save("transaction_facts", decisive_facts(transaction_facts(run.sources["enrollment_txns"])))
     facts = run.workspace.batch_table("span_facts", txns.schema)
     segments = run.workspace.keyed_table("resolved_segments", resolve_facts(txns).schema, MEMBER_PLAN)

@@ -15,12 +15,12 @@ SENT_SUMMARY_SCHEMA = (
 )
 
 
-def stream_mail_dates(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_mail_dates(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Take in the vendor's mail dates as they arrive, storing each usable line once in ``usable_mail_dates``.
 
     The other response lines go to ``mail_date_quarantine`` with their text and what is wrong with them.
     """
-    run = StreamRun("mail_dates", spark, source_dir, settings)
+    run = StreamRun("mail_dates", spark, source, settings)
     lines = parse_mail_dates(first_arrivals(body_lines(run.arrivals("inbox_lines"), "maildates")))
     usable = run.workspace.batch_table("usable_mail_dates", lines.select(*LINE_KEY, "record_id", "mail_date").schema)
     quarantine = run.workspace.batch_table("mail_date_quarantine", lines.drop("record_id", "mail_date").schema)
@@ -34,35 +34,37 @@ def stream_mail_dates(spark: SparkSession, source_dir: str, settings: Settings =
     return usable.read()
 
 
-def stream_missing_mail_dates(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_missing_mail_dates(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep ``open_records``, the sent records without a mail date, current as letters and answers arrive.
 
-    An answer can arrive before its letter is logged, so all confirmed ids are kept, in ``confirmed_records``.
+    An answer can arrive before its letter is logged, so the stream's state remembers every confirmed
+    id. A batch learns from it about the ids it mentions, and touches nothing but the open list.
     """
-    run = StreamRun("missing_mail_dates", spark, source_dir, settings)
+    run = StreamRun("missing_mail_dates", spark, source, settings)
     key = ["member_id", "record_id"]
     letters = run.arrivals("sent_letters").select(*key, "file_date")
     answers = parse_mail_dates(body_lines(run.arrivals("inbox_lines"), "maildates")).where("line_status = 'ok'")
-    confirmed = run.workspace.batch_table("confirmed_records", "record_id string")
+    mentions = letters.selectExpr("record_id", "false AS is_answer").union(answers.selectExpr("record_id", "true"))
+    confirmed = mentions.groupBy("record_id").agg(F.expr("bool_or(is_answer) AS is_confirmed")).where("is_confirmed")
     open_records = run.workspace.keyed_table("open_records", letters.schema, key)
 
     def store(news: DataFrame, batch: int) -> None:
-        confirmed.write(batch, news.where("is_answer").select("record_id").distinct())
-        waiting = open_records.read(before=batch).unionByName(news.where("is_answer IS NULL").drop("is_answer"))
-        unanswered = waiting.join(confirmed.read(), "record_id", "left_anti")
-        open_records.replace(batch, unanswered.groupBy(*key).agg(F.expr("min(file_date) AS file_date")))
+        with cached(news):
+            logged = open_records.read(before=batch).union(news.where("is_confirmed IS NULL").select(*letters.columns))
+            waiting = logged.groupBy(*key).agg(F.expr("min(file_date) AS file_date"))
+            open_records.replace(batch, waiting.join(news.where("is_confirmed"), "record_id", "left_anti"))
 
-    run.drain(letters.unionByName(answers.selectExpr("record_id", "true AS is_answer"), allowMissingColumns=True), store)
+    run.drain(letters.unionByName(confirmed, allowMissingColumns=True), store)
     return open_records.read().withColumn("days_open", F.datediff(F.lit(settings.run_date), "file_date"))
 
 
-def stream_sent_summary(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_sent_summary(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep ``sent_summary``, the distinct members and record ids per file date and plan segment, current.
 
     The state has one entry per member or id rather than a set per group, so a huge plan is spread
     over all tasks, and each batch adds only those it has not seen to the stored counts.
     """
-    run = StreamRun("sent_summary", spark, source_dir, settings)
+    run = StreamRun("sent_summary", spark, source, settings)
     counted = f"stack(2, {MEMBER}, NULL, NULL, record_id) AS ({MEMBER}, record_id)"
     summary = run.workspace.keyed_table("sent_summary", SENT_SUMMARY_SCHEMA, SENT_GROUP)
 

@@ -17,14 +17,14 @@ from noticemill.sources.tables import Sources
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 # A table that is a single file is cut into files of about this size.
-PIECE_BYTES = 8 * 2**20
+PIECE_BYTES = 2 * 2**20
 
 
 class StreamRun:
     """One call of the stream ``name``: its sources, its output folder and its checkpoint."""
 
-    def __init__(self, name: str, spark: SparkSession, source_dir: str, settings: Settings):
-        self.sources = Sources(spark, source_dir)
+    def __init__(self, name: str, spark: SparkSession, source: str, settings: Settings):
+        self.sources = Sources(spark, source)
         self.workspace = Workspace(spark, settings.output_dir)
         self._spark = spark
         self._path = self.workspace.stream_path(name)
