@@ -13,5 +13,5 @@ class BadDateError(JobError):
     """Strict mode met enrollment date text that cannot be read."""
 
 
-class CountMismatchError(JobError):
-    """The records that were written are not as many as those that were due."""
+class MismatchError(JobError):
+    """The records that were written are not those that were due."""

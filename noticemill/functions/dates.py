@@ -1,4 +1,4 @@
-"""Dates that arrive as text."""
+"""Dates: reading them from text, and ranking them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,3 +27,9 @@ def date_problem(column: str) -> Column:
         .when(F.col(column).rlike(f"^{DAY_PATTERN}"), "impossible_date")
         .otherwise("wrong_format")
     )
+
+
+def date_pair_rank(first: str, second: str) -> Column:
+    """A bigint that orders rows by two dates, null lowest. Unlike a struct, it fits a hash aggregate's buffer."""
+    high, low = (f"coalesce(bigint(unix_date({column})), {-(2**31)}L)" for column in (first, second))
+    return F.expr(f"shiftleft({high}, 32) | ({low} + {2**31}L)")

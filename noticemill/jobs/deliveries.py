@@ -13,7 +13,7 @@ from noticemill.reports.mailing import count_mailed
 from noticemill.reports.responses import unconfirmed_records
 from noticemill.session import concurrently
 from noticemill.settings import DEFAULTS, Settings
-from noticemill.sinks.named_files import FileSet, Layout, StagedFiles, check_counts, read_files, staged, write_files
+from noticemill.sinks.named_files import FileSet, Layout, check_files, staged, write_files
 from noticemill.sinks.workspace import Workspace
 from noticemill.sources.tables import Sources
 
@@ -76,10 +76,10 @@ class Delivery:
         sets = {"mailing": self.mailing(routed), "error": self.errors(routed), "summary": self.summary(counts)}
         with ExitStack() as stack:
             pending = {kind: stack.enter_context(staged(files)) for kind, files in {**sets, **further_sets}.items()}
-            steps = (partial(_write_and_verify, files) for files in pending.values())
+            steps = (files.write for files in pending.values())
             due, *counted = concurrently(spark, partial(self._due_per_file, counts), *steps)
             written = dict(zip(pending, counted))
-            check_counts(due, written["mailing"])
+            check_files(due, written["mailing"])
             for files in pending.values():
                 files.publish()
 
@@ -98,27 +98,29 @@ class Delivery:
         return self._workspace.file_folder(kind, self._settings.run_date)
 
 
-def _write_and_verify(files: StagedFiles) -> dict[str, int]:
-    files.write()
-    return files.verify()
-
-
 def mailing_files(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write the print vendor's mailing files, one per plan segment, and return their records as read back."""
+    """Write the print vendor's mailing files, one per plan segment, and return their records.
+
+    The files are read back and checked against the table ``mailing_records`` before they get their names.
+    """
     workspace = Workspace(spark, settings.output_dir)
-    routed = build_routed_records(Sources(spark, source), settings).selectExpr(*ROUTED_COLUMNS)
-    files = Delivery(workspace, settings).mailing(workspace.save("mailing_records", routed.where("route = 'mail'")))
+    mailed = build_routed_records(Sources(spark, source), settings).where("route = 'mail'")
+    records = workspace.save("mailing_records", mailed.selectExpr(MEMBER, *VENDOR_FIELDS, "route"))
+    files = Delivery(workspace, settings).mailing(records)
     write_files(files)
-    return read_files(spark, files.folder, files.layout)
+    return files.records.selectExpr("file_name", *VENDOR_FIELDS)
 
 
 def error_files(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write the records that lack required data to error files for correction, and return them as read back."""
+    """Write the records that lack required data to error files for correction, and return them.
+
+    The files are read back and checked against the table ``error_records`` before they get their names.
+    """
     workspace = Workspace(spark, settings.output_dir)
-    routed = build_routed_records(Sources(spark, source), settings).selectExpr(*ROUTED_COLUMNS)
-    files = Delivery(workspace, settings).errors(workspace.save("error_records", routed.where("route = 'error'")))
+    faulty = build_routed_records(Sources(spark, source), settings).where("route = 'error'")
+    files = Delivery(workspace, settings).errors(workspace.save("error_records", faulty.selectExpr(*ROUTED_COLUMNS)))
     write_files(files)
-    return read_files(spark, files.folder, files.layout)
+    return files.records.selectExpr("file_name", *ERROR_FIELDS)
 
 
 def summary_report(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

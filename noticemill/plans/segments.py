@@ -8,9 +8,10 @@ that is not blank among
 3. the accepted enrollment transaction dated last inside the package span,
 
 and otherwise '000'. Spans and transactions are brought into one shape, called facts here, and
-reduced to the latest of each kind per day, so that even a catch-all member has no more of them than
-the calendar allows. Where each member brings one package span, that span is joined to the facts.
-Where a member may bring many, spans and facts are sorted along a timeline instead of being paired.
+reduced to one per kind, day and segment, so that even a catch-all member has no more of them than
+the calendar and the code lists allow. Where one plan per member is asked for, the member is joined
+to its facts. Where a member may bring many spans, spans and facts are sorted along a timeline
+instead of being paired.
 """
 
 from collections.abc import Sequence
@@ -19,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noticemill.functions.codes import first_segment
+from noticemill.functions.dates import date_pair_rank
 from noticemill.functions.rules import Rule, first_match
-from noticemill.operators.picks import latest, latest_per_key
 from noticemill.operators.skew import HotKeys
 from noticemill.plans.keys import MEMBER, MEMBER_PLAN
 from noticemill.sources.tables import Sources
@@ -30,7 +31,7 @@ TIMELINE = [MEMBER, "plan_id"]
 # Status 5 is accepted. Code 61 enrolls; code 80 reinstates when its reply is 287.
 ACCEPTED_ENROLLMENT = "trans_status = 5 AND (trans_code = '61' OR (trans_code = '80' AND reply_codes = '287'))"
 
-# The kinds of fact that can name a segment, strongest first, each with the struct column that holds it.
+# The kinds of fact that can name a segment, strongest first, each with the column that holds what it names.
 EVIDENCE = {"SEGC": "segc", "SEGD": "segd", "TXN": "txn"}
 
 
@@ -85,66 +86,66 @@ def all_facts(sources: Sources) -> DataFrame:
 
 
 def decisive_facts(facts: DataFrame) -> DataFrame:
-    """Keep the latest package span per plan and, of each other kind, the latest fact per day.
+    """Keep the latest package span per plan and, of each other kind, the latest fact per day and segment.
 
-    No other fact can decide a current segment, now or after more arrive.
+    No other fact can decide a current segment, now or after more arrive. All text is part of the
+    grouping key, which lets Spark aggregate by hashing instead of sorting the whole history.
     """
-    dated = facts.selectExpr("*", "if(kind = 'PBP', NULL, start_date) AS day")
-    return latest_per_key(dated, [*TIMELINE, "kind", "pbp", "day"], ["start_date", "end_date", "row_id"]).drop("day")
+    return (
+        facts.selectExpr("*", "if(kind = 'PBP', NULL, start_date) AS day")
+        .groupBy(*TIMELINE, "kind", "pbp", "day", "segment")
+        .agg(
+            F.expr("max(start_date) AS start_date"),
+            F.max_by("end_date", date_pair_rank("start_date", "end_date")).alias("end_date"),
+            F.expr("max(row_id) AS row_id"),
+        )
+        .selectExpr(*facts.columns)
+    )
 
 
 def _verdict() -> dict[str, Column]:
-    """``segment_id`` and ``segment_source`` of a row that has its span's evidence in the struct columns."""
-    segments = {kind: f"{column}.segment" for kind, column in EVIDENCE.items()}
-    source = first_match([Rule(f"trim({segment}) <> ''", kind) for kind, segment in segments.items()], "DEFAULT")
-    return {"segment_id": first_segment(*segments.values()), "segment_source": source}
+    """``segment_id`` and ``segment_source`` of a row that has the ``EVIDENCE`` columns of its span."""
+    source = first_match([Rule(f"trim({column}) <> ''", kind) for kind, column in EVIDENCE.items()], "DEFAULT")
+    return {"segment_id": first_segment(*EVIDENCE.values()), "segment_source": source}
 
 
 def with_plan_segment(members: DataFrame, facts: DataFrame) -> DataFrame:
     """Resolve the segment of one plan per member: the ``plan_id`` and ``pbp`` of their row in ``members``.
 
-    Adds ``has_span``, ``span_start``, ``span_end``, ``segment_id`` and ``segment_source``.
+    Adds ``has_span``, ``span_start``, ``span_end``, ``segment_id`` and ``segment_source``. The join,
+    the windows and the aggregate share one shuffle and one sort, by member.
     """
-    spans = (
-        facts.where("kind = 'PBP'")
-        .groupBy(*MEMBER_PLAN)
-        .agg(latest(["start_date", "end_date"]))
-        .toDF("span_member", "span_plan", "span_pbp", "span")
-    )
-    days = (
-        facts.where("kind <> 'PBP'")
-        .groupBy(*MEMBER_PLAN, "start_date")
-        .agg(*(latest(["row_id"], ["segment"], f"kind = '{kind}'") for kind in EVIDENCE))
-        .toDF("day_member", "day_plan", "day_pbp", "day", *EVIDENCE.values())
-    )
+    enrolled = members.selectExpr(f"{MEMBER} AS member", "struct(*) AS enrollment")
     # IS TRUE keeps the plan out of the join keys, so that the rows stay partitioned by member alone.
-    of_plan = f"{MEMBER} = span_member AND (plan_id = span_plan AND pbp = span_pbp) IS TRUE"
-    of_span = f"""
-        {MEMBER} = day_member AND (plan_id = day_plan AND pbp = coalesce(day_pbp, pbp)) IS TRUE
-        AND (day = span.start_date OR day BETWEEN span.start_date AND span.end_date)"""
-    can_anchor = "segc IS NOT NULL OR (segd IS NOT NULL AND day = span.start_date)"
-    carried = [column for column in (*members.columns, "span") if column != MEMBER]
-    resolved = (
-        members.join(spans, F.expr(of_plan), "left")
-        .join(days, F.expr(of_span), "left")
-        .groupBy(MEMBER)
+    of_plan = f"member = {MEMBER} AND (plan_id = enrollment.plan_id AND (pbp IS NULL OR pbp = enrollment.pbp)) IS TRUE"
+
+    def last_day_inside(kind: str) -> str:
+        inside = f"kind = '{kind}' AND start_date >= span.start_date AND start_date <= span.end_date"
+        return f"max(if({inside}, start_date, NULL)) OVER (PARTITION BY member) AS {EVIDENCE[kind]}_day"
+
+    def segment_on(day: str, kind: str) -> Column:
+        on_day = f"kind = '{kind}' AND start_date = {day}"
+        return F.expr(f"max_by(segment, row_id) FILTER (WHERE {on_day}) AS {EVIDENCE[kind]}")
+
+    return (
+        enrolled.join(decisive_facts(facts), F.expr(of_plan), "left")
+        .selectExpr("*", "max(if(kind = 'PBP', struct(start_date, end_date), NULL)) OVER (PARTITION BY member) AS span")
+        .selectExpr("*", last_day_inside("SEGC"), last_day_inside("TXN"))
+        .groupBy("member")
         .agg(
-            *(F.expr(f"any_value({column}) AS {column}") for column in carried),
-            latest(["day"], ["segc", "segd"], can_anchor).alias("anchor"),
-            latest(["day"], ["txn"], "txn IS NOT NULL").alias("last"),
+            F.expr("any_value(enrollment) AS enrollment"),
+            F.expr("any_value(span) AS span"),
+            segment_on("segc_day", "SEGC"),
+            segment_on("coalesce(segc_day, span.start_date)", "SEGD"),
+            segment_on("txn_day", "TXN"),
+        )
+        .withColumns(_verdict())
+        .selectExpr(
+            *(f"member AS {MEMBER}" if column == MEMBER else f"enrollment.{column}" for column in members.columns),
+            *("span IS NOT NULL AS has_span", "span.start_date AS span_start", "span.end_date AS span_end"),
+            *("segment_id", "segment_source"),
         )
     )
-    # A span that has no end, or ends before it starts, contains nothing, but a SEGD span can start with it.
-    evidence = resolved.selectExpr(
-        *members.columns,
-        "span IS NOT NULL AS has_span",
-        "span.start_date AS span_start",
-        "span.end_date AS span_end",
-        "if(anchor.day <= span.end_date, anchor.segc, NULL) AS segc",
-        "anchor.segd",
-        "if(last.day <= span.end_date, last.txn, NULL) AS txn",
-    )
-    return evidence.withColumns(_verdict()).drop(*EVIDENCE.values())
 
 
 def resolve_facts(facts: DataFrame) -> DataFrame:
@@ -171,12 +172,14 @@ def _sweep(facts: DataFrame, timeline: Sequence[str]) -> DataFrame:
         .withColumn("txn", last("TXN", "segment", [*timeline, "pbp"], "end_date"))
         .where("kind = 'PBP'")
     )
-    inside = {
-        "segc": F.expr("if(segc.day >= start_date, segc, NULL)"),
-        "segd": F.expr("if(segc.day >= start_date, segc.segd, segd)"),
-        "txn": F.expr("if(txn.day >= start_date, txn, NULL)"),
+    anchored_segd = "if(segc.day >= start_date, segc.segd, segd)"
+    evidence = {
+        "segc": F.expr("if(segc.day >= start_date, segc.segment, NULL)"),
+        "segd": F.expr(f"{anchored_segd}.segment"),
+        "txn": F.expr("if(txn.day >= start_date, txn.segment, NULL)"),
+        "segd_span_id": F.expr(f"{anchored_segd}.row_id"),
     }
-    return swept.withColumns(inside).withColumns(_verdict())
+    return swept.withColumns(evidence).withColumns(_verdict())
 
 
 def segment_resolution(spark: SparkSession, source: str) -> DataFrame:
@@ -193,5 +196,5 @@ def segment_history(spark: SparkSession, source: str) -> DataFrame:
     hot = HotKeys(packages, TIMELINE)
     facts = hot.scatter(packages.distinct(), "span_id").unionByName(hot.replicate(evidence), allowMissingColumns=True)
     return _sweep(facts, [*TIMELINE, "slice"]).selectExpr(
-        "span_id", *MEMBER_PLAN, "start_date", "end_date", "segd.row_id AS segd_span_id", "segment_id", "segment_source"
+        "span_id", *MEMBER_PLAN, "start_date", "end_date", "segd_span_id", "segment_id", "segment_source"
     )

@@ -21,8 +21,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
         self._gateway = context._gateway
-        self._hadoop = context._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         store = self._path(path).getFileSystem(context._jsc.hadoopConfiguration())
         self.is_mounted = store.getUri().getScheme() == "file"
         # The raw local file system leaves checksum files behind, so delivered files can be edited by hand.
@@ -53,36 +52,37 @@ class FileSystem:
         self._store.mkdirs(self._path(path))
 
     def rename(self, source: str, target: str) -> None:
-        """Give a file a name that is still free."""
+        """Give a file or folder a name that is still free."""
         if not self._store.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
-    def replace(self, source: str, target: str) -> None:
-        """Give a file the name of its earlier version."""
-        option = getattr(self._hadoop, "Options$Rename")
-        overwrite = self._array(option, [option.OVERWRITE])
-        self._hadoop.FileUtil.rename(self._store, self._path(source), self._path(target), overwrite)
+    def supersede(self, folder: str, successor: str) -> None:
+        """Give the complete folder ``successor`` the name ``folder``.
+
+        What an earlier run left under that name may have been fetched or read already, so it is kept
+        for the record in ``_superseded`` beside it.
+        """
+        if self.is_folder(folder):
+            parent, _, name = folder.rpartition("/")
+            self.make_folder(f"{parent}/_superseded")
+            self.rename(folder, f"{parent}/_superseded/{name}-{uuid.uuid4().hex}")
+        self.rename(successor, folder)
 
     def concat(self, parts: Sequence[str], target: str) -> None:
         """Turn ``parts``, in order, into the new file ``target``. They are first moved beside it, as HDFS demands."""
         self._store.create(self._path(target), False).close()
-        moved = [f"{target}-{number}" for number in range(len(parts))]
-        for part, beside_target in zip(parts, moved):
-            self.rename(part, beside_target)
-        self._store.concat(self._path(target), self._array(self._path, [self._path(part) for part in moved]))
+        moved = self._gateway.new_array(self._path, len(parts))
+        for number, part in enumerate(parts):
+            self.rename(part, f"{target}-{number}")
+            moved[number] = self._path(f"{target}-{number}")
+        self._store.concat(self._path(target), moved)
 
     @contextmanager
-    def staging_folder(self, parent: str) -> Iterator[str]:
-        """A new, hidden folder under ``parent`` that lasts as long as the block."""
-        folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+    def staging_folder(self, beside: str) -> Iterator[str]:
+        """A new, hidden folder ``beside`` another, which lasts as long as the block."""
+        folder = f"{beside.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
         self.make_folder(folder)
         try:
             yield folder
         finally:
             self._store.delete(self._path(folder), True)
-
-    def _array(self, java_class: object, items: Sequence[object]) -> object:
-        array = self._gateway.new_array(java_class, len(items))
-        for position, item in enumerate(items):
-            array[position] = item
-        return array

@@ -19,7 +19,7 @@ def can_join(files: FileSystem) -> bool:
 
 
 def join_parts(spark: SparkSession, files: FileSystem, parts_by_target: Mapping[str, Sequence[str]]) -> None:
-    """Create each target from its parts, in order. A target's folder must not exist yet."""
+    """Create each target from its parts, in order."""
     if files.can_concat:
         for target, parts in parts_by_target.items():
             files.concat(parts, target)
@@ -36,7 +36,6 @@ def _copy_into_place(spark: SparkSession, files: FileSystem, parts_by_target: Ma
     for target, parts in parts_by_target.items():
         whole, sources = files.mounted_path(target), [files.mounted_path(part) for part in parts]
         *offsets, size = accumulate(map(os.path.getsize, sources), initial=0)
-        os.makedirs(os.path.dirname(whole))
         with open(whole, "xb") as created:
             created.truncate(size)
         copies += [{"part": part, "whole": whole, "offset": offset} for part, offset in zip(sources, offsets)]

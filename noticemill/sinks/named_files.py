@@ -1,26 +1,26 @@
 """Delimited text files under exact names, as outside parties expect them.
 
 Spark writes the records into a staging folder. A large file is written as several parts by several
-tasks, so one that holds a third of the records keeps a third of the cluster busy, and the parts are
-then joined. Last, each file is renamed into place: a name that readers can see always stands for a
-complete file. Only one name and count per file ever leaves the executors.
+tasks, so one that holds a third of the records keeps a third of the cluster busy. The parts are read
+back and checked, then joined. Last, the whole folder is renamed into place, so readers see one
+run's complete files or none. Only a name, a count and a checksum per file ever leave the executors.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemill.errors import CountMismatchError
+from noticemill.errors import MismatchError
 from noticemill.session import shuffle_partitions
 from noticemill.sinks.filesystem import FileSystem
 from noticemill.sinks.joining import can_join, join_parts
@@ -79,59 +79,75 @@ class FileSet:
     single_name: str | None = None
 
 
+class Tally(NamedTuple):
+    """What a file holds, whatever the order of its records."""
+
+    records: int = 0
+    checksum: int = 0
+
+
 class StagedFiles:
-    """A file set on its way through a staging folder: write it, verify it if need be, publish it."""
+    """A file set on its way through a staging folder: first write it, then publish it."""
 
     def __init__(self, file_set: FileSet, files: FileSystem, staging: str):
         self._set = file_set
         self._spark = file_set.records.sparkSession
         self._files = files
-        self._staging = staging
         self._parts = f"{staging}/parts"
+        self._assembled = f"{staging}/files"
         self._counts: dict[str, int] = {}
 
-    def write(self) -> None:
-        """Write the parts of all files. Nothing is visible yet."""
+    def write(self) -> dict[str, int]:
+        """Write the parts of all files, still out of sight, and return the number of records per file.
+
+        Raises unless the parts, read back, hold the very records that were given.
+        """
         records, name = self._set.records, self._set.single_name
         if name:
             records = records.withColumn("file_name", F.lit(name))
-        self._counts = ({name: 0} if name else {}) | dict(records.groupBy("file_name").count().collect())
-        if not self._counts:
-            return
-        lines = self._body(records).unionByName(self._headers(), allowMissingColumns=True)
-        tasks = min(shuffle_partitions(self._spark), sum(self._part_counts().values()))
-        writer = lines.repartition(tasks, "part").sortWithinPartitions("part", "position").drop("position").write
-        writer.partitionBy("part").csv(self._parts, lineSep="\n", **self._set.layout.csv_options)
-
-    def verify(self) -> dict[str, int]:
-        """Read the parts back, raise unless they hold as many records as were given, and return the counts."""
+        given = self._tallies(records)
+        self._counts = ({name: 0} if name else {}) | {file: tally.records for file, tally in given.items()}
         if self._counts:
-            layout = self._set.layout
-            schema = f"{layout.schema}, part string"
-            lines = self._spark.read.csv(self._parts, schema, multiLine=True, lineSep="\n", **layout.csv_options)
-            per_file = lines.groupBy(F.expr("substr(part, instr(part, '-') + 1)")).agg(F.count("*") - 1)
-            check_counts(self._counts, dict(per_file.collect()))
+            self._write_parts(records)
+            check_files(given, self._tallies(self._read_parts(), header_rows=1))
         return self._counts
 
     def publish(self) -> None:
-        """Move the files into place.
+        """Join the parts and put the files in place of those of an earlier attempt."""
+        self._files.make_folder(self._assembled)
+        large = {}
+        for name, parts in self._parts_by_file().items():
+            if len(parts) == 1:
+                self._files.rename(parts[0], f"{self._assembled}/{name}")
+            else:
+                large[f"{self._assembled}/{name}"] = parts
+        join_parts(self._spark, self._files, large)
+        self._files.supersede(self._set.folder, self._assembled)
+        log.info("%s holds %d records in %d files", self._set.folder, sum(self._counts.values()), len(self._counts))
+
+    def _tallies(self, rows: DataFrame, header_rows: int = 0) -> dict[str, Tally]:
+        """The tally of each ``file_name`` that has more rows than its ``header_rows``."""
+        headings = self._set.layout.headings
+        cells = ", ".join(f"coalesce(string({column}), '')" for column in headings)
+        # CSV readers skip a byte order mark at the start of a part, where the joined file keeps it.
+        line = F.expr(f"trim(LEADING '\ufeff' FROM concat_ws('|', {cells}))")
+        header = F.lit("|".join(headings.values()))
+        per_file = rows.groupBy("file_name").agg(
+            F.count("*") - header_rows, F.sum(F.hash(line).cast("decimal(18)")) - F.hash(header) * header_rows
+        )
+        return {name: Tally(count, int(checksum)) for name, count, checksum in per_file.collect() if count}
 
-        Files of an earlier attempt are replaced by name. Those that have no successor are kept for
-        the record in ``_superseded``, beside the folder, since they may have been fetched already.
-        """
-        folder = self._set.folder
-        self._files.make_folder(folder)
-        earlier = set(self._files.glob(folder, "[!_.]*"))
-        assembled = self._assemble()
-        for name, path in assembled.items():
-            move = self._files.replace if name in earlier else self._files.rename
-            move(path, f"{folder}/{name}")
-        parent, _, folder_name = folder.rpartition("/")
-        archive = f"{parent}/_superseded/{folder_name}-{uuid.uuid4().hex}"
-        for name in earlier - assembled.keys():
-            self._files.make_folder(archive)
-            self._files.rename(f"{folder}/{name}", f"{archive}/{name}")
-        log.info("published %d records in %d files in %s", sum(self._counts.values()), len(assembled), folder)
+    def _write_parts(self, records: DataFrame) -> None:
+        lines = self._body(records).unionByName(self._headers(), allowMissingColumns=True)
+        tasks = min(shuffle_partitions(self._spark), sum(self._part_counts().values()))
+        writer = lines.repartition(tasks, "part").sortWithinPartitions("part", "position").drop("position").write
+        writer.partitionBy("part").csv(self._parts, lineSep="\n", **self._set.layout.csv_options)
+
+    def _read_parts(self) -> DataFrame:
+        layout = self._set.layout
+        schema = f"{layout.schema}, part string"
+        lines = self._spark.read.csv(self._parts, schema, multiLine=True, lineSep="\n", **layout.csv_options)
+        return lines.withColumn("file_name", F.expr("substr(part, instr(part, '-') + 1)"))
 
     def _part_counts(self) -> dict[str, int]:
         if not can_join(self._files):
@@ -159,39 +175,36 @@ class StagedFiles:
         headings = {column: [heading] * len(self._counts) for column, heading in self._set.layout.headings.items()}
         return self._spark.createDataFrame(pa.table({"part": [f"0-{name}" for name in self._counts], **headings}))
 
-    def _assemble(self) -> dict[str, str]:
-        """One staged file per name. Names keep Spark's escaping, so none can point out of the folder."""
+    def _parts_by_file(self) -> dict[str, list[str]]:
+        """Each file's parts, in order. Names keep Spark's escaping, so none can point out of the folder."""
         numbered = defaultdict(list)
         for path in self._files.glob(self._parts, "part=*/part-*"):
             number, _, name = path.partition("/")[0].removeprefix("part=").partition("-")
             numbered[name].append((int(number), f"{self._parts}/{path}"))
-        parts = {name: [path for _, path in sorted(of_name)] for name, of_name in numbered.items()}
-        wholes = {name: f"{self._staging}/joined/{name}/whole" for name in parts if len(parts[name]) > 1}
-        join_parts(self._spark, self._files, {whole: parts[name] for name, whole in wholes.items()})
-        return {name: wholes.get(name, of_name[0]) for name, of_name in parts.items()}
+        return {name: [path for _, path in sorted(parts)] for name, parts in numbered.items()}
 
 
-def check_counts(due: Mapping[str, int], written: Mapping[str, int]) -> None:
-    """Raise unless every file holds as many records as are due in it."""
+def check_files(due: Mapping[str, object], written: Mapping[str, object]) -> None:
+    """Raise unless every file holds what is due in it, as a count or as a tally."""
     wrong = [
-        f"{name} has {written.get(name, 0)} records instead of {due.get(name, 0)}"
+        f"{name} holds {written.get(name, 'nothing')} instead of {due.get(name, 'nothing')}"
         for name in sorted({*due, *written})
         if due.get(name) != written.get(name)
     ]
     if wrong:
-        raise CountMismatchError("; ".join(wrong))
+        raise MismatchError("; ".join(wrong))
 
 
 @contextmanager
 def staged(file_set: FileSet) -> Iterator[StagedFiles]:
     """Give the file set a staging folder, beside its own, for the length of the block."""
     files = FileSystem(file_set.records.sparkSession, file_set.folder)
-    with files.staging_folder(file_set.folder.rpartition("/")[0]) as staging:
+    with files.staging_folder(beside=file_set.folder) as staging:
         yield StagedFiles(file_set, files, staging)
 
 
 def write_files(file_set: FileSet) -> None:
-    """Write and publish a file set in one go."""
+    """Write, check and publish a file set in one go."""
     with staged(file_set) as files:
         files.write()
         files.publish()
@@ -200,7 +213,7 @@ def write_files(file_set: FileSet) -> None:
 def read_files(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """The records of the files in ``folder``, with their ``file_name``. Empty cells are empty text.
 
-    Cells may hold line breaks, so Spark cannot split a file and reads each in one task.
+    Cells may hold line breaks, so Spark cannot split a file. That suits files that people have edited by hand.
     """
     records = spark.read.csv(folder, layout.schema, header=True, multiLine=True, **layout.csv_options)
     # Spark reports the name as part of a URL, on top of the escaping that it was written with.

@@ -25,8 +25,18 @@ COMPLETE_MARKER = "_SUCCESS"
 
 
 def write_marked(rows: DataFrame, folder: str) -> None:
-    """Write a table's folder anew and mark it complete, even on a cluster that has such markers switched off."""
-    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    """Write a table's folder and mark it complete, even on a cluster that has such markers switched off.
+
+    An earlier version stays in place until the new one is complete, so a failed write loses nothing.
+    """
+    files = FileSystem(rows.sparkSession, folder)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    if files.is_folder(folder):
+        with files.staging_folder(beside=folder) as staging:
+            writer.parquet(f"{staging}/rows")
+            files.supersede(folder, f"{staging}/rows")
+    else:
+        writer.parquet(folder)
     log.info("wrote %s", folder)
 
 
