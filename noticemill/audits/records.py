@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from noticemill.functions.codes import record_id
 from noticemill.functions.rules import Rule, first_match
 from noticemill.functions.text import labelled
+from noticemill.plans.classification import status_comment
 from noticemill.plans.extract import LIVES_IN_COUNTY_STATE, build_extract, members_in_scope
 from noticemill.plans.keys import MEMBER, PLAN_SEGMENT, SERVICE_AREA
 from noticemill.plans.lists import letter_materials, service_areas
-from noticemill.plans.vendor import FIELD_FORMATS, TEMPLATES, breaks_format, vendor_records
+from noticemill.plans.vendor import FIELD_FORMATS, TEMPLATES, breaks_format, build_routed_records, vendor_records
 from noticemill.settings import DEFAULTS, Settings
 from noticemill.sources.tables import Sources
 
@@ -57,6 +58,19 @@ def state_mismatch_report(spark: SparkSession, source: str, settings: Settings =
     )
 
 
+def masked_status_audit(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List members whose status forbids a letter but whose comment comes from an earlier rule.
+
+    After a state mismatch they are mailed all the same; after missing data, clerks correct them in vain.
+    """
+    return (
+        build_routed_records(Sources(spark, source), settings)
+        .withColumn("masked_comment", status_comment(settings))
+        .where("NOT startswith(masked_comment, 'Valid') AND masked_comment <> comments")
+        .select(MEMBER, "member_id", "current_status", "comments", "route", "masked_comment")
+    )
+
+
 def material_coverage_gaps(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the members without a usable letter material per plan segment and state, as a to-do list."""
     sources = Sources(spark, source)

@@ -1,4 +1,4 @@
-"""Blank and null handling for hand-entered text."""
+"""Text: blanks and nulls, labels and escapes."""
 
 from collections.abc import Mapping
 
@@ -30,3 +30,8 @@ def labelled(column: str, labels: Mapping[object, str]) -> Column:
     """The label of a code; empty for null and for codes that have none."""
     table = F.create_map(*(F.lit(item) for pair in labels.items() for item in pair))
     return F.coalesce(F.try_element_at(table, column), F.lit(""))
+
+
+def percent_decoded(column: str) -> Column:
+    """The text with escapes such as ``%20`` undone. Spark reports file names with them."""
+    return F.expr(f"coalesce(try_url_decode(replace({column}, '+', '%2B')), {column})")

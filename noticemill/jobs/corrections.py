@@ -7,8 +7,8 @@ from noticemill.functions.codes import county_code, package_code, record_id, seg
 from noticemill.functions.rules import Rule, first_match
 from noticemill.functions.text import cleaned, empty_field_names
 from noticemill.jobs.deliveries import error_layout
-from noticemill.jobs.ledger import Ledger
-from noticemill.plans.classification import PENDING_WITHOUT_SPAN
+from noticemill.jobs.ledger import known_letters
+from noticemill.plans.classification import PENDING_WITHOUT_SPAN, status_comment
 from noticemill.plans.keys import LETTER, MEMBER, PLAN_SEGMENT
 from noticemill.plans.vendor import FIELD_FORMATS, REQUIRED_FIELDS, VENDOR_FIELDS, breaks_format, build_routed_records
 from noticemill.settings import DEFAULTS, Settings
@@ -24,11 +24,11 @@ BY_NAME = [*PLAN_SEGMENT, "scc_code", "first_name", "last_name"]
 # The first reason that applies keeps a line from being released.
 OBSTACLES = (
     Rule("held IS NULL", "unknown_member"),
-    Rule("held.route = 'withheld'", "withheld"),
+    Rule("startswith(held.standing, 'Do not report')", "withheld"),
     Rule("was_sent", "already_sent"),
     Rule("missing_fields <> ''", "incomplete"),
     Rule("malformed_fields <> ''", "malformed"),
-    Rule(f"comments = '{PENDING_WITHOUT_SPAN}'", "awaiting_span"),
+    Rule(f"held.standing = '{PENDING_WITHOUT_SPAN}'", "awaiting_span"),
 )
 
 
@@ -39,22 +39,21 @@ def _released_records(workspace: Workspace) -> KeyedTable:
 
 def _tidy(lines: DataFrame, settings: Settings) -> DataFrame:
     """Undo what a spreadsheet does to codes, and derive the record id afresh instead of trusting a typed one."""
-    columns = [*VENDOR_FIELDS, "comments"]
     repaired = {
         "pbp": package_code("pbp"),
         "segment_id": segment_code("segment_id"),
         "scc_code": county_code("scc_code"),
         "record_id": F.when(F.col("member_id") == "", "").otherwise(record_id("member_id", settings.run_date)),
     }
-    tidied = lines.withColumns({column: cleaned(column) for column in columns}).withColumns(repaired)
-    return tidied.groupBy(*columns).agg(F.expr("min(file_name) AS file_name"))
+    tidied = lines.withColumns({field: cleaned(field) for field in VENDOR_FIELDS}).withColumns(repaired)
+    return tidied.groupBy(*VENDOR_FIELDS).agg(F.expr("min(file_name) AS file_name"))
 
 
 def _with_held_record(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``held``: the record that a line corrects, or null if none or several could be meant."""
 
     def sole_holders(key: list[str], name: str) -> DataFrame:
-        record = f"struct({MEMBER}, route, {', '.join(FIELD_FORMATS)})"
+        record = f"struct({MEMBER}, standing, {', '.join(FIELD_FORMATS)})"
         return records.groupBy(*key).agg(F.expr(f"if(count(*) = 1, max({record}), NULL) AS {name}"))
 
     held = """
@@ -100,9 +99,10 @@ def _without_conflicts(judged: DataFrame) -> DataFrame:
 def release_corrections(sources: Sources, lines: DataFrame, settings: Settings) -> DataFrame:
     """Judge corrected error-file lines, queue those that pass for the next daily run, and return the verdicts."""
     workspace, scratch = Workspace(sources.spark, settings.output_dir), Workspace(sources.spark)
-    identifying = dict.fromkeys([MEMBER, "route", *BY_CARD, *BY_NAME, *FIELD_FORMATS])
-    records = scratch.save("records", build_routed_records(sources, settings).selectExpr(*identifying))
-    letters = sources["sent_letters"].unionByName(Ledger(workspace).letters())
+    routed = build_routed_records(sources, settings).withColumn("standing", status_comment(settings))
+    identifying = dict.fromkeys([MEMBER, "standing", *BY_CARD, *BY_NAME, *FIELD_FORMATS])
+    records = scratch.save("records", routed.selectExpr(*identifying))
+    letters = known_letters(sources, workspace)
     verdicts = _without_conflicts(scratch.save("judged", judge_corrections(lines, records, letters, settings)))
 
     queue = _released_records(workspace)
@@ -116,8 +116,8 @@ def corrected_error_release(
     """Read hand-corrected error files, validate them again and release the repaired records into the next mailing.
 
     ``outcome`` is 'released', or else 'unknown_member', 'withheld', 'already_sent', 'incomplete',
-    'malformed', 'awaiting_span' or 'conflicting'. No field can repair a pending member without a
-    span, so such a line is released only if its comment has been cleared.
+    'malformed', 'awaiting_span' or 'conflicting'. No field can repair an enrollment status, so
+    'withheld' and 'awaiting_span' last until the source system changes it.
     """
     lines = read_files(spark, corrected_dir, error_layout(settings))
     return release_corrections(Sources(spark, source), lines, settings)
@@ -126,7 +126,8 @@ def corrected_error_release(
 def apply_released_corrections(routed: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
     """Add ``is_released`` to routed records, and turn the released ones that are still in error into mailing records.
 
-    Where the source has been repaired in the meantime, its values win over the typed ones.
+    The source has the last word: its values win if it has been repaired in the meantime, and a
+    release lapses if the member's status no longer allows a letter.
     """
     queue = _released_records(workspace)
     if queue.next_version() == 0:
@@ -134,8 +135,9 @@ def apply_released_corrections(routed: DataFrame, workspace: Workspace, settings
     released = queue.read().withColumn("record_id", record_id("member_id", settings.run_date))
     fields = [field for field in VENDOR_FIELDS if field not in LETTER]
     corrections = released.select(*LETTER, F.struct(*fields, F.lit("mail").alias("route")).alias("correction"))
+    is_released = F.isnotnull("correction") & status_comment(settings).startswith("Valid")
     applied = {
-        column: F.expr(f"if(route = 'error' AND correction IS NOT NULL, correction.{column}, {column})")
+        column: F.expr(f"if(route = 'error' AND is_released, correction.{column}, {column})")
         for column in (*fields, "route")
     }
-    return routed.join(corrections, LETTER, "left").withColumns({**applied, "is_released": F.isnotnull("correction")})
+    return routed.join(corrections, LETTER, "left").withColumn("is_released", is_released).withColumns(applied)

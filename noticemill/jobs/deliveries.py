@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticemill.jobs.preflight import check_inputs
 from noticemill.plans.keys import MEMBER, PLAN, PLAN_SEGMENT
 from noticemill.plans.vendor import VENDOR_FIELDS, build_routed_records
 from noticemill.reports.mailing import count_mailed
@@ -103,8 +104,9 @@ def mailing_files(spark: SparkSession, source: str, settings: Settings = DEFAULT
 
     The files are read back and checked against the table ``mailing_records`` before they get their names.
     """
-    workspace = Workspace(spark, settings.output_dir)
-    mailed = build_routed_records(Sources(spark, source), settings).where("route = 'mail'")
+    sources, workspace = Sources(spark, source), Workspace(spark, settings.output_dir)
+    check_inputs(sources, settings)
+    mailed = build_routed_records(sources, settings).where("route = 'mail'")
     records = workspace.save("mailing_records", mailed.selectExpr(MEMBER, *VENDOR_FIELDS, "route"))
     files = Delivery(workspace, settings).mailing(records)
     write_files(files)
@@ -116,8 +118,9 @@ def error_files(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 
     The files are read back and checked against the table ``error_records`` before they get their names.
     """
-    workspace = Workspace(spark, settings.output_dir)
-    faulty = build_routed_records(Sources(spark, source), settings).where("route = 'error'")
+    sources, workspace = Sources(spark, source), Workspace(spark, settings.output_dir)
+    check_inputs(sources, settings)
+    faulty = build_routed_records(sources, settings).where("route = 'error'")
     files = Delivery(workspace, settings).errors(workspace.save("error_records", faulty.selectExpr(*ROUTED_COLUMNS)))
     write_files(files)
     return files.records.selectExpr("file_name", *ERROR_FIELDS)

@@ -9,6 +9,7 @@ from noticemill.jobs.deliveries import vendor_file_name
 from noticemill.settings import Settings
 from noticemill.sinks.workspace import Workspace
 from noticemill.sources.schemas import schema_of
+from noticemill.sources.tables import Sources
 
 HISTORY_BATCH = 0
 
@@ -42,3 +43,8 @@ class Ledger:
     def letters(self, run_dates: list[date] | None = None) -> DataFrame:
         """All letters, or those that the given runs entered."""
         return self._table.read(None if run_dates is None else [day_number(day) for day in run_dates])
+
+
+def known_letters(sources: Sources, workspace: Workspace) -> DataFrame:
+    """The ledger's letters and the source's, which may have gained some since the ledger was opened. Rows repeat."""
+    return sources["sent_letters"].unionByName(Ledger(workspace).letters())

@@ -8,39 +8,18 @@ from pyspark.sql import functions as F
 from noticemill.plans.keys import PLAN_SEGMENT
 from noticemill.session import concurrently
 from noticemill.settings import DEFAULTS, Settings
-from noticemill.sinks.filesystem import FileSystem
 from noticemill.sinks.workspace import Workspace
 from noticemill.sources.inbox import (
-    FEEDS,
     LINE_KEY,
     body_lines,
     parse_inclusion_uploads,
     parse_mail_dates,
     parse_material_uploads,
-    read_delivered_files,
 )
 from noticemill.sources.schemas import TABLES
 from noticemill.sources.tables import Sources
 
 
-def receive_files(spark: SparkSession, source: str, *, inbox_dir: str, feed: str) -> DataFrame:
-    """Add the text files in ``inbox_dir`` to the source folder's ``inbox_lines``, where loads and streams find them.
-
-    ``feed`` is 'maildates', 'inclusion' or 'materials'. Lines that the table holds are skipped, so
-    the folder need not be emptied and a stopped call can be repeated. Returns the lines per file.
-    """
-    if feed not in FEEDS:
-        raise ValueError(f"feed must be one of {', '.join(FEEDS)}, not {feed!r}")
-    sources = Sources(spark, source)
-    table = sources.path("inbox_lines")
-    lines = read_delivered_files(spark, inbox_dir, feed)
-    unseen = lines
-    if FileSystem(spark, table).is_folder(table):
-        unseen = lines.join(sources["inbox_lines"], list(LINE_KEY), "left_anti")
-    unseen.write.mode("append").parquet(table)
-    return lines.groupBy("file_name").agg(F.expr("count(*) AS line_count"))
-
-
 def load_inclusion_csv(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load uploaded inclusion files with their leading zeros restored, and set aside lines that do not fit.
 

@@ -1,0 +1,14 @@
+"""What a job checks before it writes anything for the vendor."""
+
+from noticemill.audits.source_rows import bad_dates, refuse_bad_dates
+from noticemill.plans.enrollment import of_mailed_source
+from noticemill.plans.extract import EXTRACT_INPUTS
+from noticemill.settings import Settings
+from noticemill.sources.tables import Sources
+
+
+def check_inputs(sources: Sources, settings: Settings, *further_tables: str) -> None:
+    """Raise if a table of the extract, or a further one, lacks a column, or if strict mode meets a bad date."""
+    sources.check([*EXTRACT_INPUTS, *further_tables])
+    if settings.strict_dates:
+        refuse_bad_dates(bad_dates(of_mailed_source(sources["members"], settings)))

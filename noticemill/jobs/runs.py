@@ -8,13 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemill.audits.source_rows import bad_dates, refuse_bad_dates
 from noticemill.jobs.corrections import apply_released_corrections
 from noticemill.jobs.deliveries import ROUTED_COLUMNS, Delivery
-from noticemill.jobs.ledger import Ledger, day_number
+from noticemill.jobs.ledger import Ledger, day_number, known_letters
+from noticemill.jobs.preflight import check_inputs
 from noticemill.plans.classification import classify
-from noticemill.plans.enrollment import of_mailed_source
-from noticemill.plans.extract import EXTRACT_INPUTS, build_extract
+from noticemill.plans.extract import build_extract
 from noticemill.plans.keys import MEMBER
 from noticemill.plans.vendor import build_routed_records, route_records
 from noticemill.reports.mailing import without_letter
@@ -29,12 +28,6 @@ log = logging.getLogger(__name__)
 OUTBOX_SCHEMA = ", ".join(f"{column} {'bigint' if column == MEMBER else 'string'}" for column in ROUTED_COLUMNS)
 
 
-def _check_inputs(sources: Sources, settings: Settings, *further_tables: str) -> None:
-    sources.check([*EXTRACT_INPUTS, *further_tables])
-    if settings.strict_dates:
-        refuse_bad_dates(bad_dates(of_mailed_source(sources["members"], settings)))
-
-
 def mailing_run(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the initial mailing: source tables in; vendor files, error files and both reports out.
 
@@ -43,7 +36,7 @@ def mailing_run(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
     own earlier output, so a stopped run is simply started again. Returns one row per file written.
     """
     sources = Sources(spark, source)
-    _check_inputs(sources, settings, "sent_letters", "inbox_lines")
+    check_inputs(sources, settings, "sent_letters", "inbox_lines")
     workspace = Workspace(spark, settings.output_dir)
     classified, unconfirmed = concurrently(
         spark,
@@ -62,7 +55,7 @@ def due_records(sources: Sources, workspace: Workspace, settings: Settings) -> D
     routed = apply_released_corrections(build_routed_records(sources, settings), workspace, settings)
     is_new = F.year("eff_day") == settings.run_date.year
     candidates = routed.where("route <> 'withheld'").where(is_new | F.col("is_released"))
-    return without_letter(candidates, Ledger(workspace).letters()).selectExpr(*ROUTED_COLUMNS)
+    return without_letter(candidates, known_letters(sources, workspace)).selectExpr(*ROUTED_COLUMNS)
 
 
 def daily_new_mailing(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -74,7 +67,7 @@ def daily_new_mailing(spark: SparkSession, source: str, settings: Settings = DEF
     Returns the rows added to the ledger for the run date: none if that day was already complete.
     """
     sources = Sources(spark, source)
-    _check_inputs(sources, settings, "sent_letters")
+    check_inputs(sources, settings, "sent_letters")
     workspace = Workspace(spark, settings.output_dir)
     outbox = workspace.batch_table("outbox", OUTBOX_SCHEMA)
     ledger = Ledger(workspace)

@@ -26,20 +26,13 @@ FALLOUT_COLUMNS = {
 PENDING_WITHOUT_SPAN = "Fallout, member status pending with effective date in future with no span"
 
 
-def comment(settings: Settings) -> Column:
-    """The comment of an extract row. People and routing both read these texts, so their wording is fixed."""
+def _status_rules(settings: Settings) -> list[Rule]:
     not_enrolled = "current_status = 'Not Enrolled'"
     if settings.withhold_only_voided_ids:
         not_enrolled += " AND endswith(member_id, 'XX')"
     pending = "current_status = 'Pending'"
     run_date = f"DATE '{settings.run_date.isoformat()}'"
-    rules = [
-        Rule(
-            "physical_state <> county_state",
-            F.format_string("Valid, Physical Address State %s, SCC State %s", "physical_state", "county_state"),
-        ),
-        *(Rule(f"{column} IS NULL", f"Fallout, no {wording}") for column, wording in FALLOUT_COLUMNS.items()),
-        Rule("material_id IS NULL", "BOM, Missing Data"),
+    return [
         Rule(not_enrolled, "Do not report, not enrolled"),
         Rule(
             f"{pending} AND span_start IS NULL AND eff_day < {run_date}",
@@ -47,11 +40,29 @@ def comment(settings: Settings) -> Column:
         ),
         Rule(f"{pending} AND span_start IS NULL AND eff_day >= {run_date}", PENDING_WITHOUT_SPAN),
         Rule(pending, "Valid, status pending and effectivedate in future with span"),
+    ]
+
+
+def comment(settings: Settings) -> Column:
+    """The comment of an extract row. People and routing both read these texts, so their wording is fixed."""
+    rules = [
+        Rule(
+            "physical_state <> county_state",
+            F.format_string("Valid, Physical Address State %s, SCC State %s", "physical_state", "county_state"),
+        ),
+        *(Rule(f"{column} IS NULL", f"Fallout, no {wording}") for column, wording in FALLOUT_COLUMNS.items()),
+        Rule("material_id IS NULL", "BOM, Missing Data"),
+        *_status_rules(settings),
         Rule("scc_code IS NULL", "Fallout, no SCC"),
     ]
     return first_match(rules, otherwise="Valid")
 
 
+def status_comment(settings: Settings) -> Column:
+    """The comment that a row's enrollment status alone earns. In :func:`comment`, earlier rules can mask it."""
+    return first_match(_status_rules(settings), otherwise="Valid")
+
+
 def classify(extract: DataFrame, settings: Settings) -> DataFrame:
     """The ``comments`` of each row, followed by the extract's columns."""
     return extract.withColumn("comments", comment(settings)).selectExpr("comments", *EXTRACT_COLUMNS)

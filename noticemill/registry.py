@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from noticemill.audits import addresses, identity, records, source_rows, spans
-from noticemill.jobs import corrections, deliveries, extracts, loads, merges, runs, transfers
+from noticemill.audits import addresses, counties, identity, records, source_rows, spans
+from noticemill.jobs import corrections, deliveries, extracts, feeds, loads, merges, runs, transfers
 from noticemill.plans import (
     classification,
     county_model,
@@ -35,6 +35,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         deliveries.summary_report,
         deliveries.missing_mail_date_report,
         corrections.corrected_error_release,
+        feeds.export_ledger,
     ),
     "The extract": (
         extracts.mailing_extract,
@@ -61,7 +62,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         lists.material_list,
     ),
     "Delivered files": (
-        loads.receive_files,
+        feeds.receive_files,
         loads.load_inclusion_csv,
         loads.load_materials_csv,
         loads.materials_load_counts,
@@ -115,9 +116,11 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         addresses.hidden_address_audit,
         addresses.remail_after_move,
         county_model.county_suggestion_model,
+        counties.members_lost_to_county_codes,
         records.field_format_violations,
         records.record_id_collisions,
         records.state_mismatch_report,
+        records.masked_status_audit,
         records.material_coverage_gaps,
         identity.member_identity_groups,
         identity.people_with_several_letters,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import date
 from pathlib import Path
 
@@ -109,14 +109,14 @@ class Settings:
     snapshot: Snapshot = Snapshot()
 
     def __post_init__(self) -> None:
-        for name in ("run_date", "initial_run_date", "history_start"):
-            if type(getattr(self, name)) is not date:
-                raise ValueError(f"{name} must be a date without a time, not {getattr(self, name)!r}")
-        if isinstance(self.status_whitelist, str):
-            raise ValueError("status_whitelist is a list of codes, not one text")
-        for code in (self.source_system, *(self.status_whitelist or ())):
-            if not isinstance(code, str):
-                raise ValueError(f"source systems and status codes are text, not {code!r}")
+        # A quoted 'false' would switch a rule on, and a time of day would shift the date comparisons.
+        for setting in fields(self):
+            value, kind = getattr(self, setting.name), type(setting.default)
+            if setting.default is not None and type(value) is not kind:
+                raise ValueError(f"{setting.name} must be of type {kind.__name__}, not {value!r}")
+        codes = self.status_whitelist
+        if isinstance(codes, str) or not all(isinstance(code, str) for code in codes or ()):
+            raise ValueError(f"status_whitelist must be a list of texts, not {codes!r}")
 
     @classmethod
     def from_toml(cls, path: str | Path, **fallbacks: object) -> Settings:

@@ -36,6 +36,14 @@ class FileSystem:
         """The length of a file in bytes."""
         return self._store.getFileStatus(self._path(path)).getLen()
 
+    def modified(self, path: str) -> int:
+        """When a file was last changed, in milliseconds since 1970."""
+        return self._store.getFileStatus(self._path(path)).getModificationTime()
+
+    def is_file(self, path: str) -> bool:
+        """Whether there is a single file at ``path``."""
+        return self._store.isFile(self._path(path))
+
     def is_folder(self, path: str) -> bool:
         """Whether there is a folder at ``path``."""
         return self._store.isDirectory(self._path(path))

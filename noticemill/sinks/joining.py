@@ -20,7 +20,8 @@ def can_join(files: FileSystem) -> bool:
 
 def join_parts(spark: SparkSession, files: FileSystem, parts_by_target: Mapping[str, Sequence[str]]) -> None:
     """Create each target from its parts, in order."""
-    if files.can_concat:
+    # Hadoop offers to concatenate mounted files too, but would copy them all through this process.
+    if not files.is_mounted:
         for target, parts in parts_by_target.items():
             files.concat(parts, target)
     elif parts_by_target:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.errors import MismatchError
+from noticemill.functions.text import percent_decoded
 from noticemill.session import shuffle_partitions
 from noticemill.sinks.filesystem import FileSystem
 from noticemill.sinks.joining import can_join, join_parts
@@ -53,6 +54,7 @@ class Layout:
         return {
             "sep": self.separator,
             "escape": '"',
+            "charToEscapeQuoteEscaping": '"',
             "emptyValue": "",
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
@@ -216,9 +218,4 @@ def read_files(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     Cells may hold line breaks, so Spark cannot split a file. That suits files that people have edited by hand.
     """
     records = spark.read.csv(folder, layout.schema, header=True, multiLine=True, **layout.csv_options)
-    # Spark reports the name as part of a URL, on top of the escaping that it was written with.
-    name = "_metadata.file_name"
-    for _ in range(2):
-        name = f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
-    cells = (f"coalesce({column}, '') AS {column}" for column in layout.headings)
-    return records.selectExpr(f"{name} AS file_name", *cells)
+    return records.select(percent_decoded("_metadata.file_name").alias("file_name"), "*").fillna("")

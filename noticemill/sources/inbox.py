@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from noticemill.functions.codes import county_code, package_code, segment_code
 from noticemill.functions.dates import exact_day
 from noticemill.functions.delimited import cell_text, raw_cells
-from noticemill.functions.text import non_blank
+from noticemill.functions.text import non_blank, percent_decoded
 from noticemill.sources.schemas import TABLES
 
 FEEDS = ("maildates", "inclusion", "materials")
@@ -38,7 +38,8 @@ def read_delivered_files(spark: SparkSession, path: str, feed: str) -> DataFrame
     return (
         lines.withColumn("line_in_split", F.row_number().over(Window.partitionBy(*split).orderBy("position")))
         .join(offsets, split)
-        .withColumns({"line_no": F.expr("lines_before + line_in_split"), "feed": F.lit(feed)})
+        .withColumn("line_no", F.expr("lines_before + line_in_split"))
+        .withColumns({"file_name": percent_decoded("file_name"), "feed": F.lit(feed)})
         .select(*TABLES["inbox_lines"])
     )
 

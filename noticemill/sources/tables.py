@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -17,6 +18,14 @@ from noticemill.sources.schemas import TABLES, schema_of
 CATALOG_PREFIX = "catalog:"
 
 
+@contextmanager
+def _reading(table: str) -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as error:
+        raise SchemaError(f"{table} cannot be read ({error.getCondition()})") from error
+
+
 class Sources:
     """The tables of a ``source``, which is a folder or, written as ``catalog:<database>``, a catalog database.
 
@@ -40,9 +49,10 @@ class Sources:
         """The table with whatever columns and types it has."""
         if table in self._tables:
             return self._tables[table]
-        if self._in_catalog:
-            return self.spark.table(f"{self._source.removeprefix(CATALOG_PREFIX)}.{table}")
-        return self.spark.read.parquet(self.path(table))
+        with _reading(table):
+            if self._in_catalog:
+                return self.spark.table(f"{self._source.removeprefix(CATALOG_PREFIX)}.{table}")
+            return self.spark.read.parquet(self.path(table))
 
     def __getitem__(self, table: str) -> DataFrame:
         if table in self._tables:
@@ -50,7 +60,8 @@ class Sources:
         if self._in_catalog:
             declared = (f"CAST({column} AS {kind}) AS {column}" for column, kind in TABLES[table].items())
             return self.as_stored(table).selectExpr(*declared)
-        return self.spark.read.schema(schema_of(table)).parquet(self.path(table))
+        with _reading(table):
+            return self.spark.read.schema(schema_of(table)).parquet(self.path(table))
 
     def stored_before(self, day: date) -> Sources:
         """The tables as they stood on the morning of ``day``. Rows that do not say when they were stored stay."""
@@ -72,8 +83,8 @@ class Sources:
     def _problems(self, table: str) -> list[str]:
         try:
             stored = self.as_stored(table)
-        except AnalysisException as error:
-            return [f"{table} cannot be read ({error.getCondition()})"]
+        except SchemaError as error:
+            return [str(error)]
         # Parquet's two kinds of timestamp both read as the declared one.
         actual = {column: "timestamp_ntz" if kind == "timestamp" else kind for column, kind in stored.dtypes}
         return [

@@ -6,6 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticemill.session import shuffle_partitions
 from noticemill.settings import Settings
 from noticemill.sinks.filesystem import FileSystem
 from noticemill.sinks.stored_tables import BatchTable
@@ -16,8 +17,8 @@ from noticemill.sources.tables import Sources
 # A backlog is worked off in this many batches, or in more if they would exceed the file limit.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
-# A table that is a single file is cut into files of about this size.
-PIECE_BYTES = 2 * 2**20
+# A table that is a single file is cut into one piece per batch and task, but into none much smaller than this.
+MIN_PIECE_BYTES = 2 * 2**20
 
 
 class StreamRun:
@@ -30,15 +31,10 @@ class StreamRun:
         self._path = self.workspace.stream_path(name)
 
     def arrivals(self, table: str) -> DataFrame:
-        """A source table as a stream. A folder is watched in place; a single file is cut up once."""
+        """A source table as a stream. A folder is watched in place."""
         folder, schema = self.sources.path(table), schema_of(table)
-        files = FileSystem(self._spark, folder)
-        if not files.is_folder(folder):
-            pieces = BatchTable(self._spark, f"{self._path}/{table}", schema)
-            if not pieces.batches():
-                per_batch = ceil(files.size(folder) / PIECE_BYTES / BACKLOG_BATCHES)
-                pieces.write(0, self.sources[table].repartition(per_batch * BACKLOG_BATCHES))
-            folder = pieces.folder(0)
+        if FileSystem(self._spark, folder).is_file(folder):
+            folder = self._as_folder(table)
         backlog = len(self._spark.read.schema(schema).parquet(folder).inputFiles())
         files_per_batch = min(max(ceil(backlog / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
         return self._spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -56,6 +52,19 @@ class StreamRun:
         finally:
             query.stop()
 
+    def _as_folder(self, table: str) -> str:
+        """A stream cannot watch a single file, so each version of it is cut into pieces in a folder.
+
+        The rows that a new version shares with the last one come again, which every stream tolerates.
+        """
+        path, copies = self.sources.path(table), f"{self._path}/{table}"
+        files = FileSystem(self._spark, path)
+        versions, version = BatchTable(self._spark, copies, schema_of(table)), files.modified(path)
+        if version not in versions.batches():
+            tasks = min(ceil(files.size(path) / MIN_PIECE_BYTES / BACKLOG_BATCHES), shuffle_partitions(self._spark))
+            versions.write(version, self.sources[table].repartition(tasks * BACKLOG_BATCHES))
+        return f"{copies}/batch=*"
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch that first brings it.
