@@ -28,6 +28,10 @@ def by_key(rows, key, *columns):
     return values
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def open_tables(source, **replacements):
     """A DuckDB connection with the source's tables as views. A replacement is a query over ``stored``."""
     database = duckdb.connect()
@@ -54,6 +58,7 @@ def assert_matches_sql(result, job, source):
 
 def read_folder(folder, separator="\t"):
     """Every file of a folder as the rows that an ordinary CSV reader sees."""
+    csv.field_size_limit(2**30)
     files = {}
     for path in Path(folder).iterdir():
         with path.open(encoding="utf-8", newline="") as text:
@@ -61,6 +66,12 @@ def read_folder(folder, separator="\t"):
     return files
 
 
+def mailed_cards(settings):
+    """The card ids in the mailing files of each day."""
+    days = Path(settings.output_dir, "files", "mailing").glob("[0-9]*")
+    return {day.name: sorted(line[0] for lines in read_folder(day).values() for line in lines[1:]) for day in days}
+
+
 def file_contents(folder):
     """The bytes of all files below a folder, by relative path."""
     return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}

@@ -14,8 +14,11 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            # On tiny tables, optimising compilation and large memory pages cost more time than they save.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

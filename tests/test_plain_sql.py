@@ -1,33 +1,30 @@
-"""Every job whose result SQL can state returns exactly the rows of that statement."""
+"""Every job whose result SQL can state returns exactly the rows of that statement, by a plan that can be spread out."""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from noticemill.plain_sql import has_plain_sql
 from noticemill.registry import JOBS
 from tests.builder import Tables
-from tests.checks import assert_matches_sql
-
-STATED_JOBS = [name for name in JOBS if has_plain_sql(name)]
-
-# The jobs that write, count or iterate, and so could trip over having nothing to work on.
-JOBS_THAT_ACT = (
-    *("mailing_run", "daily_new_mailing", "mailing_files", "hybrid_extract", "load_mail_dates", "materials_upsert"),
-    *("ledger_mail_date_merge", "staged_publish", "extract_funnel", "source_quality_profile", "segment_history"),
-    *("member_identity_groups", "stream_segment_resolution", "stream_missing_mail_dates", "stream_sent_summary"),
-)
+from tests.checks import assert_matches_sql, physical_plan
 
+UNSCALABLE_OPERATORS = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|collect_list|collect_set|GlobalLimit"
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_tables(spark, sample, name):
-    assert_matches_sql(JOBS[name](spark, sample), name, sample)
 
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory):
+    return Tables().write(tmp_path_factory.mktemp("empty"))
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_hostile_tables(spark, hostile, name):
-    assert assert_matches_sql(JOBS[name](spark, hostile), name, hostile) > 0, "the tables should give it work"
 
+@pytest.mark.parametrize("name", [name for name in JOBS if has_plain_sql(name)])
+def test_on_sample_hostile_and_empty_tables(spark, sample, hostile, empty, name):
+    def check(source):
+        result = JOBS[name](spark.newSession(), source)
+        assert re.findall(UNSCALABLE_OPERATORS, physical_plan(result)) == []
+        return assert_matches_sql(result, name, source)
 
-@pytest.mark.parametrize("name", JOBS_THAT_ACT)
-def test_on_empty_tables(spark, tmp_path, name):
-    source = Tables().write(tmp_path)
-    assert_matches_sql(JOBS[name](spark, source), name, source)
+    with ThreadPoolExecutor() as pool:
+        _, hostile_rows, _ = pool.map(check, [sample, hostile, empty])
+    assert hostile_rows > 0, "the hostile tables should give every job work"
