@@ -28,4 +28,5 @@ def members_lost_to_county_codes(spark: SparkSession, source: str, settings: Set
         .withColumn("scc_code", F.col("suggested_scc"))
         .join(county, "scc_code")
     )
-    return in_scope(relocated, areas, settings).select(MEMBER, "member_id", *PLAN_SEGMENT, "stored_scc", "suggested_scc")
+    probably_due = in_scope(relocated, areas, settings)
+    return probably_due.select(MEMBER, "member_id", *PLAN_SEGMENT, "stored_scc", "suggested_scc")

@@ -41,7 +41,11 @@ def linked_members(sources: Sources) -> DataFrame:
 
 
 def member_identity_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Group the member keys that chains of shared card ids or beneficiary numbers tie to one person."""
+    """Group the member keys that chains of shared card ids or beneficiary numbers tie to one person.
+
+    One row per member key. ``person_key`` is the smallest key of its group, and a key without links is
+    a group of one.
+    """
     sources = Sources(spark, source)
     return (
         _identifiers(sources)

@@ -16,7 +16,11 @@ from noticemill.sources.tables import Sources
 
 
 def field_format_violations(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the vendor fields whose value breaks its format. An empty value is missing, not malformed."""
+    """List the vendor fields whose value breaks its format. An empty value is missing, not malformed.
+
+    One row per member and field, whatever the member's route. Card id, ZIP code, states, and plan and
+    county codes are checked.
+    """
     malformed = {field: F.expr(f"if({breaks_format(field)}, {field}, NULL)") for field in FIELD_FORMATS}
     return (
         vendor_records(spark, source, settings)
@@ -43,7 +47,11 @@ def record_id_collisions(spark: SparkSession, source: str, settings: Settings =
 
 
 def state_mismatch_report(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List members in scope whose address lies in another state than their county or their inclusion row."""
+    """List members in scope whose address lies in another state than their county or their inclusion row.
+
+    A missing address state counts as both mismatches. Members with a ``county_mismatch`` get their plan
+    segment's default material.
+    """
     sources = Sources(spark, source)
     areas = service_areas(sources["inclusion"]).selectExpr(*SERVICE_AREA, "state_code AS listed_state")
     return (
@@ -72,7 +80,11 @@ def masked_status_audit(spark: SparkSession, source: str, settings: Settings = D
 
 
 def material_coverage_gaps(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the members without a usable letter material per plan segment and state, as a to-do list."""
+    """Count the members without a usable letter material per plan segment and state, as a to-do list.
+
+    ``gap_kind`` is the first that applies of 'no_plan_material', 'no_state_material', 'empty_value' and
+    'unknown_record_type'.
+    """
     sources = Sources(spark, source)
     stocked = letter_materials(sources["materials"]).where("is_default").selectExpr(*PLAN_SEGMENT, "true AS is_stocked")
     gaps = (

@@ -51,6 +51,8 @@ def bad_date_quarantine(spark: SparkSession, source: str, settings: Settings = D
     """Save the enrollment rows whose date text cannot be read as the table ``bad_date_quarantine``.
 
     Such rows otherwise drop out of a run unnoticed. With ``strict_dates`` the job fails after saving them.
+
+    ``problem`` is 'blank', 'impossible_date' or 'wrong_format'. A null date is absent, not bad.
     """
     found = bad_dates(Sources(spark, source)["members"])
     quarantined = Workspace(spark, settings.output_dir).save("bad_date_quarantine", found)
@@ -60,7 +62,10 @@ def bad_date_quarantine(spark: SparkSession, source: str, settings: Settings = D
 
 
 def source_quality_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Count nulls, blanks and stray spaces in the columns that feed required fields, with one scan per table."""
+    """Count nulls, blanks and stray spaces in the columns that feed required fields, with one scan per table.
+
+    One row per table and column. All rows count, of every source system and with their repeats.
+    """
     sources = Sources(spark, source)
 
     def measures(table: str, column: str) -> str:
@@ -95,6 +100,9 @@ def disenrollment_review(spark: SparkSession, source: str, settings: Settings =
 
     The business rule asks for members without a future disenrollment. By default the extract keeps
     those who have one and drops those who have no term date at all; this shows both groups.
+
+    ``term_kind`` is 'no_term', 'open' or 'future_disenrollment'. ``pick_change`` is 'added',
+    'other_row' or 'same'.
     """
     carry = ["plan_id", "pbp", "term_date"]
     term_kinds = (Rule("pick.term_date IS NULL", "no_term"), Rule(f"term_day >= {NO_END}", "open"))
@@ -116,7 +124,11 @@ def disenrollment_review(spark: SparkSession, source: str, settings: Settings =
 
 
 def latest_pick_ties(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find members whose enrollment, address or county is decided by row id because the dates tie."""
+    """Find members whose enrollment, address or county is decided by row id because the dates tie.
+
+    One row per member and ``pick_name``: 'enrollment', 'physical_address', 'mailing_address' or
+    'county_span'. A repeated row makes no tie.
+    """
     sources = Sources(spark, source)
     enrollments = active_rows(sources["members"], settings).selectExpr(
         "'enrollment' AS pick_name", MEMBER, "current_eff_date", "date(NULL) AS start_date", "enrollment_id AS row_id"
@@ -124,8 +136,9 @@ def latest_pick_ties(spark: SparkSession, source: str, settings: Settings = DEFA
     address_kind = f"if({IS_PHYSICAL}, 'physical_address', 'mailing_address')"
     addresses = sources["addresses"].where(IS_PHYSICAL_OR_MAILING)
     county_spans = sources["enrollment_spans"].where("span_type = 'SCC'")
-    contenders = enrollments.union(addresses.selectExpr(address_kind, MEMBER, "NULL", "start_date", "address_id")).union(
-        county_spans.selectExpr("'county_span'", MEMBER, "NULL", "start_date", "span_id")
+    contenders = (
+        enrollments.union(addresses.selectExpr(address_kind, MEMBER, "NULL", "start_date", "address_id"))
+        .union(county_spans.selectExpr("'county_span'", MEMBER, "NULL", "start_date", "span_id"))
     )
 
     pick, order = ["pick_name", MEMBER], ["current_eff_date", "start_date"]

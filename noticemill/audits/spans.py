@@ -13,7 +13,11 @@ from noticemill.sources.tables import Sources
 
 
 def segment_conflicts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List active members whose enrollment row names another segment than their spans and transactions do."""
+    """List active members whose enrollment row names another segment than their spans and transactions do.
+
+    The mailing goes by the ``resolved_segment``, even where that is only the default of a span without
+    segment data.
+    """
     return (
         enrollment_with_segments(Sources(spark, source), settings)
         .where("has_span AND own_segment <> segment_id")
@@ -22,7 +26,11 @@ def segment_conflicts(spark: SparkSession, source: str, settings: Settings = DEF
 
 
 def transactions_without_span(spark: SparkSession, source: str) -> DataFrame:
-    """Find accepted enrollments that no package span covers, a cause of pending members without a span."""
+    """Find accepted enrollments that no package span covers, a cause of pending members without a span.
+
+    ``gap_reason`` is 'no_date', 'no_plan_span' if the member has no span in that plan at all, or
+    'outside_spans'.
+    """
     sources = Sources(spark, source)
     txns = accepted_enrollments(sources["enrollment_txns"]).drop("segment_id")
     reasons = (Rule("day IS NULL", "no_date"), Rule("NOT has_interval", "no_plan_span"))
@@ -35,7 +43,11 @@ def transactions_without_span(spark: SparkSession, source: str) -> DataFrame:
 
 
 def span_overlaps(spark: SparkSession, source: str) -> DataFrame:
-    """Find package spans that begin while an earlier one of the member still runs, which means double coverage."""
+    """Find package spans that begin while an earlier one of the member still runs, which means double coverage.
+
+    Spans of all plans compete. ``covered_until`` is the last day of the earlier spans, and
+    ``overlap_days`` counts the days shared with them.
+    """
     spans = package_spans(Sources(spark, source)["enrollment_spans"]).drop("plan_id", "pbp")
     overlap_days = F.datediff(F.least("end_date", "covered_until"), "start_date") + 1
     return overlapping_intervals(spans, [MEMBER], "span_id").withColumn("overlap_days", overlap_days)
@@ -46,8 +58,9 @@ def heavy_span_members(spark: SparkSession, source: str, *, min_percent: float =
 
     The counts are exact.
     """
-    counts = Sources(spark, source)["enrollment_spans"].groupBy(MEMBER).agg(F.expr("count(*) AS span_estimate"))
-    total = Sources(spark, source)["enrollment_spans"].agg(F.count("*")).scalar()
+    spans = Sources(spark, source)["enrollment_spans"]
+    counts = spans.groupBy(MEMBER).agg(F.expr("count(*) AS span_estimate"))
+    total = spans.agg(F.count("*")).scalar()
     return counts.withColumn("total_spans", total).where(
         F.col("span_estimate") * 100 >= F.col("total_spans") * min_percent
     )

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from noticemill.errors import JobError
-from noticemill.registry import GROUPS, JOBS, Job
+from noticemill.registry import GROUPS, JOBS, Job, destination_setting
 from noticemill.session import build_session
 from noticemill.settings import Settings
 
@@ -29,7 +29,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--source", required=True, help="folder of the source tables, or catalog:DATABASE")
     run.add_argument("--config", metavar="FILE", help="TOML file with the campaign's settings")
     run.add_argument("--output-dir", help="the campaign's shared output folder, unless the settings name it")
-    run.add_argument("--run-date", type=date.fromisoformat, help="yyyy-mm-dd; by default the settings' date, else today")
+    run.add_argument("--database", help="the catalog database to publish in, unless the settings name it")
+    run.add_argument("--run-date", type=date.fromisoformat, help="yyyy-mm-dd; else the settings' date, else today")
     run.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="an option of this job")
     run.add_argument("--save", metavar="PATH", help="save the result as Parquet in this new folder")
     run.add_argument("--show", type=int, default=0, metavar="ROWS", help="print this many rows of the result")
@@ -41,15 +42,15 @@ def _options_of(job: Job) -> dict[str, inspect.Parameter]:
     return {name: parameter for name, parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
 
 
-def _settings(arguments: argparse.Namespace) -> Settings:
+def _settings(job: Job, arguments: argparse.Namespace) -> Settings:
     today = date.today()
     settings = Settings.from_toml(arguments.config, run_date=today) if arguments.config else Settings(run_date=today)
-    settings = replace(
-        settings, run_date=arguments.run_date or settings.run_date, output_dir=arguments.output_dir or settings.output_dir
-    )
-    # A run that started from an empty folder would find no ledger and send every letter again.
-    if settings.output_dir is None:
-        raise ValueError("name the campaign's output folder with --output-dir or in the settings")
+    overrides = {name: getattr(arguments, name) for name in ("run_date", "output_dir", "database")}
+    settings = replace(settings, **{name: value for name, value in overrides.items() if value})
+    # A daily run that started from a scratch folder, say, would find no ledger and send its letters again.
+    destination = destination_setting(job)
+    if destination and not getattr(settings, destination):
+        raise ValueError(f"{job.__name__} needs --{destination.replace('_', '-')}, or {destination} in the settings")
     return settings
 
 
@@ -68,7 +69,7 @@ def _job_arguments(job: Job, arguments: argparse.Namespace) -> dict[str, object]
         if option.default is option.empty and name not in given:
             raise ValueError(f"{job.__name__} needs --option {name}=...")
     if "settings" in inspect.signature(job).parameters:
-        given["settings"] = _settings(arguments)
+        given["settings"] = _settings(job, arguments)
     return given
 
 

@@ -17,14 +17,12 @@ WHITE_SPACE = (
 )
 
 
-def raw_cells(line_column: str) -> Column:
-    """Split a line at the commas outside quoted cells. An unclosed quote ends with the line."""
-    return F.expr(f"""regexp_extract_all(',' || {line_column}, r',((?:"{_QUOTED_TEXT})?+[^,]*+)', 1)""")
+def cells(line_column: str) -> Column:
+    """A line's cells, unquoted and stripped of white space. An unclosed quote ends with the line."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line_column), F.lit(f',((?:"{_QUOTED_TEXT})?+[^,]*+)'), 1)
+    return F.transform(raw, lambda cell: F.btrim(_unquoted(cell), F.lit(WHITE_SPACE)))
 
 
-def cell_text(cells_column: str, position: int) -> Column:
-    """One of the :func:`raw_cells`, unquoted and stripped of white space; empty if the line is shorter."""
-    cell = f"coalesce(get({cells_column}, {position}), '')"
-    parts = f"""r'(?s)^"({_QUOTED_TEXT})"?(.*)'"""
-    unquoted = f"""replace(regexp_extract({cell}, {parts}, 1), '""', '"') || regexp_extract({cell}, {parts}, 2)"""
-    return F.btrim(F.expr(f"""if(startswith({cell}, '"'), {unquoted}, {cell})"""), F.lit(WHITE_SPACE))
+def _unquoted(cell: Column) -> Column:
+    inside, after = (F.regexp_extract(cell, f'(?s)^"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)

@@ -22,8 +22,14 @@ def joined(*columns: str) -> Column:
 
 
 def empty_field_names(*columns: str) -> Column:
-    """The names of the columns that hold an empty text, in order, separated by semicolons."""
-    return F.concat_ws(";", *(F.expr(f"CASE {column} WHEN '' THEN '{column}' END") for column in columns))
+    """The names of the columns that hold an empty text, in order, separated by semicolons.
+
+    One test per column would be fused with the joins and filters around it into a method too long
+    for the JVM to compile. Spark keeps an expression with a lambda out of that method.
+    """
+    values, names = ", ".join(columns), ", ".join(f"'{column}'" for column in columns)
+    empty = f"zip_with(array({values}), array({names}), (value, name) -> if(value = '', name, NULL))"
+    return F.expr(f"array_join({empty}, ';')")
 
 
 def labelled(column: str, labels: Mapping[object, str]) -> Column:

@@ -73,7 +73,7 @@ class Delivery:
         from a saved table.
         """
         spark = self._workspace.spark
-        counts = count_mailed(routed)
+        counts = self._workspace.save(f"summaries/{self._stamp}", count_mailed(routed))
         sets = {"mailing": self.mailing(routed), "error": self.errors(routed), "summary": self.summary(counts)}
         with ExitStack() as stack:
             pending = {kind: stack.enter_context(staged(files)) for kind, files in {**sets, **further_sets}.items()}
@@ -127,7 +127,10 @@ def error_files(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 
 
 def summary_report(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write the number of mailing records per plan segment, by which membership and letters are reconciled."""
+    """Write the number of mailing records per plan segment, by which membership and letters are reconciled.
+
+    One dated CSV file, written even if it is empty. Error and withheld records do not count.
+    """
     workspace = Workspace(spark, settings.output_dir)
     counts = workspace.save("summary", count_mailed(build_routed_records(Sources(spark, source), settings)))
     write_files(Delivery(workspace, settings).summary(counts))
@@ -135,7 +138,11 @@ def summary_report(spark: SparkSession, source: str, settings: Settings = DEFAUL
 
 
 def missing_mail_date_report(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write the list of sent records for which the vendor has reported no mail date, so they can be chased."""
+    """Write the list of sent records for which the vendor has reported no mail date, so they can be chased.
+
+    One dated CSV file with a line per card id and record id. Only an answer with exactly that record id
+    and a real date confirms a record.
+    """
     workspace = Workspace(spark, settings.output_dir)
     unconfirmed = workspace.save("missing_mail_dates", unconfirmed_records(Sources(spark, source)))
     write_files(Delivery(workspace, settings).missing_mail_dates(unconfirmed))

@@ -67,13 +67,19 @@ def complete_extract(spark: SparkSession, database: str, settings: Settings) ->
     )
 
 
-def hybrid_extract(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def hybrid_extract(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, *, rebuild: bool = True
+) -> DataFrame:
     """Build the extract in two stages, so that a change to the lists needs no second visit to the source tables.
 
+    Without ``rebuild``, only the lists are read again, and ``member_base`` and ``state_pairs`` are
+    taken from the database as an earlier call or a ``warehouse_snapshot`` left them.
+
     It differs from ``mailing_extract`` in one column: a member who lives in their county's state has
     that state's name as ``plan_state`` even if no material matches.
     """
     sources = Sources(spark, source)
     database = open_database(spark, settings.database)
-    concurrently(spark, partial(stage_members, sources, database, settings), partial(stage_lists, sources, database))
+    first_stage = [partial(stage_members, sources, database, settings)] if rebuild else []
+    concurrently(spark, *first_stage, partial(stage_lists, sources, database))
     return complete_extract(spark, database, settings)

@@ -44,7 +44,10 @@ def load_materials_csv(spark: SparkSession, source: str, settings: Settings = DE
 
 
 def materials_load_counts(spark: SparkSession, source: str) -> DataFrame:
-    """Count each materials upload's rows, rows with a year, complete rows and plan segments, to check the load."""
+    """Count each materials upload's rows, rows with a year, complete rows and plan segments, to check the load.
+
+    One row per file. A row is complete if no cell but the year is empty.
+    """
     inbox = Sources(spark, source)["inbox_lines"]
     # Headers stay in, uncounted, so that a file with nothing else still shows up.
     lines = inbox.where("feed = 'materials'").select(*LINE_KEY, "line_text").distinct()

@@ -66,7 +66,8 @@ class MailDateTracker:
         return version + 1
 
     def _add(self, version: int, news: DataFrame) -> None:
-        touched = self._tracking.read(before=version).join(news.select("record_id").distinct(), "record_id", "left_semi")
+        mentioned = news.select("record_id").distinct()
+        touched = self._tracking.read(before=version).join(mentioned, "record_id", "left_semi")
         merged = (
             touched.unionByName(news)
             .groupBy("record_id")
@@ -88,6 +89,8 @@ def ledger_mail_date_merge(
     The backlog is worked off in ``deliveries`` equal periods of receipt, each committed on its own.
     Lines merged by an earlier call are not counted again.
     """
+    if deliveries < 1:
+        raise ValueError("deliveries must be at least 1")
     sources = Sources(spark, source)
     tracker = MailDateTracker(Workspace(spark, settings.output_dir))
     answers = sources["inbox_lines"].where("feed = 'maildates'").withColumn("day", F.expr("date(received_at)"))
@@ -105,7 +108,8 @@ def materials_upsert(spark: SparkSession, source: str, settings: Settings = DEFA
     """Apply uploaded materials files to the stored table ``materials``; the latest upload of each key wins.
 
     Every stored row remembers the upload line that set it, so files can be applied again or out of
-    order. Lines that lack a plan, state or material go to ``material_upload_quarantine``.
+    order. Lines that lack a plan, state or material go to ``material_upload_quarantine``. The result
+    has the columns of the source's ``materials``, so that it can take that table's place once approved.
     """
     sources = Sources(spark, source)
     workspace = Workspace(spark, settings.output_dir)

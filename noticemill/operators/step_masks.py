@@ -21,7 +21,7 @@ def range_mask(first: str, last: str) -> Column:
 
 
 def with_masks(rows: DataFrame, first: str, last: str) -> DataFrame:
-    """Replace the step numbers ``first`` and ``last``, counted from 0, by one ``word`` and ``mask`` per word touched."""
+    """Replace the steps ``first`` and ``last``, counted from 0, by one ``word`` and ``mask`` per word touched."""
     words = F.expr(f"explode(sequence(int({first} DIV {STEPS_PER_WORD}), int({last} DIV {STEPS_PER_WORD})))")
     touched = rows.where(f"{first} <= {last}").withColumn("word", words)
     return touched.withColumn("mask", range_mask(first, last)).drop(first, last)

@@ -69,7 +69,10 @@ def classify(extract: DataFrame, settings: Settings) -> DataFrame:
 
 
 def classify_voided_ids(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Show whose comment changes if not-enrolled members are withheld only when their card id is voided."""
+    """Show whose comment changes if not-enrolled members are withheld only when their card id is voided.
+
+    A voided card id ends in XX. The ``withhold_only_voided_ids`` setting applies this rule to the runs.
+    """
     narrow = comment(replace(settings, withhold_only_voided_ids=True))
     broad = comment(replace(settings, withhold_only_voided_ids=False))
     return (

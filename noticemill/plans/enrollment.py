@@ -44,5 +44,9 @@ def pick_enrollment(members: DataFrame, settings: Settings) -> DataFrame:
 
 
 def current_enrollment(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Pick the one current enrollment row of each active member, which the whole mailing starts from."""
+    """Pick the one current enrollment row of each active member, which the whole mailing starts from.
+
+    A row is active if it belongs to the mailed source system and ends after the run date. The latest
+    effective date wins, then the highest row id.
+    """
     return pick_enrollment(Sources(spark, source)["members"], settings)

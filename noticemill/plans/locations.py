@@ -43,7 +43,9 @@ def address_pairs(addresses: DataFrame, settings: Settings) -> DataFrame:
             latest(ADDRESS_ORDER, fields, IS_MAILING).alias("mail"),
         )
     )
-    usable = {use: F.when(F.col(f"{use}.src_data_key") == settings.source_system, F.col(use)) for use in ("phy", "mail")}
+    usable = {
+        use: F.when(F.col(f"{use}.src_data_key") == settings.source_system, F.col(use)) for use in ("phy", "mail")
+    }
     return picks.withColumns(usable).selectExpr(
         MEMBER,
         "phy.address1 AS phy_address1",
@@ -83,12 +85,20 @@ def state_pairs(county_codes: DataFrame) -> DataFrame:
 
 
 def current_addresses(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Pick each member's latest physical and mailing address and compose its ZIP+4."""
+    """Pick each member's latest physical and mailing address and compose its ZIP+4.
+
+    One row per member and ``address_use``: '1' is physical and '2' mailing. The latest start date wins,
+    even a future one, then the highest row id.
+    """
     return pick_addresses(Sources(spark, source)["addresses"], settings)
 
 
 def member_county(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find each member's county, which decides whether a service area cut affects them."""
+    """Find each member's county, which decides whether a service area cut affects them.
+
+    The code is that of the latest county span, or the demographic ``scc1`` if that gives none. The
+    names are null for a code that the county table lacks.
+    """
     sources = Sources(spark, source)
     members = of_mailed_source(sources["member_info"], settings).groupBy(MEMBER).agg(F.expr("max(scc1) AS scc1"))
     return (

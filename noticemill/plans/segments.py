@@ -183,7 +183,11 @@ def _sweep(facts: DataFrame, timeline: Sequence[str]) -> DataFrame:
 
 
 def segment_resolution(spark: SparkSession, source: str) -> DataFrame:
-    """Work out each member's current segment in every plan they have had, and where it came from."""
+    """Work out each member's current segment in every plan they have had, and where it came from.
+
+    One row per member and plan, for its latest package span. ``segment_source`` is 'SEGC' or 'SEGD' for
+    a segment span, 'TXN' for an enrollment transaction, or 'DEFAULT' if none names a segment.
+    """
     return resolve_facts(all_facts(Sources(spark, source)))
 
 

@@ -24,7 +24,7 @@ UPLOAD_ORDER = ("received_at", "source_file", "line_no")
 
 
 def material_changes(inbox: DataFrame) -> DataFrame:
-    """The uploaded materials lines that name a plan, a state and a material, with their place in the order of uploads."""
+    """The uploaded materials lines that name a plan, a state and a material, with their place among the uploads."""
     lines = parse_material_uploads(body_lines(inbox, "materials")).where(f"NOT {IS_INCOMPLETE_MATERIAL}")
     keyed = with_material_key(lines).withColumnRenamed("file_name", "source_file")
     return keyed.selectExpr(*MATERIAL_KEY, *MATERIAL_VALUES, *UPLOAD_ORDER, "false AS was_listed")
@@ -36,7 +36,7 @@ def listed_materials(materials: DataFrame) -> DataFrame:
 
 
 def apply_material_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The list after the changes. Each row keeps the place of the line that set it, so the latest upload always wins."""
+    """The list after the changes. Each row keeps the place of the line that set it, so the latest upload wins."""
     return (
         changes.unionByName(stored, allowMissingColumns=True)
         .groupBy(*MATERIAL_KEY)

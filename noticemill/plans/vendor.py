@@ -76,7 +76,8 @@ def with_vendor_fields(extract: DataFrame) -> DataFrame:
         "language_name": F.expr("if(upper(trim(language_text)) IN ('SPA', 'SPANISH'), 'SPANISH', 'ENGLISH')"),
         "record_type": labelled("record_type", TEMPLATES),
     }
-    return extract.withColumns({field: derived[field] if field in derived else cleaned(field) for field in VENDOR_FIELDS})
+    copied = {field: cleaned(field) for field in VENDOR_FIELDS if field not in derived}
+    return extract.withColumns(derived | copied)
 
 
 def route_records(classified: DataFrame) -> DataFrame:
@@ -98,12 +99,20 @@ def build_routed_records(sources: Sources, settings: Settings) -> DataFrame:
 
 
 def vendor_records(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Shape every extract row into the 22 fields that the print vendor takes."""
+    """Shape every extract row into the 22 fields that the print vendor takes.
+
+    Fields are trimmed and never null. The second and third address lines are joined, the language is
+    SPANISH or ENGLISH, and the record type names the letter template.
+    """
     extract = build_extract(Sources(spark, source), settings)
     return with_vendor_fields(extract).selectExpr(MEMBER, *VENDOR_FIELDS)
 
 
 def row_routing(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Name all required fields that each extract row lacks, and route it to 'mail', 'error' or 'withheld'."""
+    """Name all required fields that each extract row lacks, and route it to 'mail', 'error' or 'withheld'.
+
+    A row is withheld if its comment says not to report it, and in error if it fell out, has no material
+    or has any ``missing_fields``.
+    """
     routed = build_routed_records(Sources(spark, source), settings)
     return routed.selectExpr(*LETTER, "comments", "missing_fields", "route")

@@ -136,3 +136,11 @@ GROUPS: dict[str, tuple[Job, ...]] = {
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in GROUPS.values() for job in jobs}
+
+
+def destination_setting(job: Job) -> str | None:
+    """The setting that says where a job leaves its work for later runs; None for a job that only answers."""
+    if job in (extracts.hybrid_extract, *GROUPS["Warehouse and catalog"]):
+        return "database"
+    keeps_output = job.__module__.startswith(("noticemill.jobs.", "noticemill.streaming."))
+    return "output_dir" if keeps_output or job is source_rows.bad_date_quarantine else None

@@ -33,7 +33,11 @@ def without_letter(records: DataFrame, letters: DataFrame) -> DataFrame:
 
 
 def print_orders(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Tell the vendor how many letters to print per template, material, insert and language."""
+    """Tell the vendor how many letters to print per template, material, insert and language.
+
+    ``alternate_format_count`` of them are wanted in Braille, in large print or on CD. The return
+    address comes from the settings.
+    """
     return (
         build_routed_records(Sources(spark, source), settings)
         .where("route = 'mail'")
@@ -44,7 +48,10 @@ def print_orders(spark: SparkSession, source: str, settings: Settings = DEFAULTS
 
 
 def fallout_summary(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count each plan's extract rows by route and comment, to show where corrections are needed."""
+    """Count each plan's extract rows by route and comment, to show where corrections are needed.
+
+    ``plan_share`` is the group's share of all the plan's rows, withheld ones included.
+    """
     routed = build_routed_records(Sources(spark, source), settings)
     counts = routed.groupBy(*PLAN, "route", "comments").agg(F.expr("count(*) AS member_count"))
     plan_total = F.sum("member_count").over(Window.partitionBy(*PLAN))
@@ -52,7 +59,11 @@ def fallout_summary(spark: SparkSession, source: str, settings: Settings = DEFAU
 
 
 def extract_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the members left after each stage of the extract, to explain the size of the mailing."""
+    """Count the members left after each stage of the extract, to explain the size of the mailing.
+
+    The stages are 'all', 'source', 'active', 'demographics', 'status', 'plan', 'included', 'reported'
+    (not withheld) and 'mailed'. ``lost_count`` is the loss since the stage before.
+    """
     sources = Sources(spark, source)
     in_source = F.bool_or(F.col("src_data_key") == settings.source_system).alias("in_source")
     everyone = sources["members"].groupBy(MEMBER).agg(in_source).select("in_source")
@@ -111,7 +122,11 @@ def missed_members(spark: SparkSession, source: str, settings: Settings = DEFAUL
 
 
 def letters_no_longer_due(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List letters already sent that today's extract would not send, since they may need a retraction."""
+    """List letters already sent that today's extract would not send, since they may need a retraction.
+
+    One row per member and plan segment. ``lapse_reason`` is the first that applies of 'not_active',
+    'source_data_missing', 'other_plan', 'not_listed' and 'withheld'.
+    """
     sources = Sources(spark, source)
     letters = sources["sent_letters"].groupBy(*LETTER).agg(F.expr("max(file_date) AS last_file_date"))
     segment = f"struct({', '.join(PLAN_SEGMENT)})"
@@ -130,7 +145,10 @@ def letters_no_longer_due(spark: SparkSession, source: str, settings: Settings =
 
 
 def duplicate_letters(spark: SparkSession, source: str) -> DataFrame:
-    """Find members who were sent more than one letter for the same plan segment."""
+    """Find members who were sent more than one letter for the same plan segment.
+
+    Letters differ in record id or file date; a ledger row that is merely repeated is one letter.
+    """
     return (
         Sources(spark, source)["sent_letters"]
         .groupBy(*LETTER)

@@ -20,7 +20,11 @@ SKETCH_BITS = 14
 
 
 def new_enrollment_kinds(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Tell this year's enrollments apart as new members, moves into another plan, or renewals."""
+    """Tell this year's enrollments apart as new members, moves into another plan, or renewals.
+
+    ``enrollment_kind`` is 'new_member' without an earlier enrollment, 'renewal' if the previous one was
+    in the same plan, and otherwise 'new_enrollment'.
+    """
     members = Sources(spark, source)["members"]
     current = pick_enrollment(members, settings).where(F.year("eff_day") == settings.run_date.year)
     history = (
@@ -130,7 +134,11 @@ def monthly_membership(spark: SparkSession, source: str, settings: Settings = DE
 
 
 def coverage_periods(spark: SparkSession, source: str) -> DataFrame:
-    """Merge package spans into unbroken periods, to tell continuing members from those who left and returned."""
+    """Merge package spans into unbroken periods, to tell continuing members from those who left and returned.
+
+    One row per member, plan and period. Spans that overlap or follow on the next day merge; one
+    uncovered day splits them.
+    """
     spans = package_spans(Sources(spark, source)["enrollment_spans"]).dropna()
     return merge_intervals(spans, MEMBER_PLAN, "span_id").withColumnRenamed("interval_count", "span_count")
 

@@ -25,7 +25,11 @@ def unconfirmed_records(sources: Sources) -> DataFrame:
 
 
 def outbound_file_status(spark: SparkSession, source: str) -> DataFrame:
-    """Show for each file sent to the vendor how many of its records were mailed and how long that took."""
+    """Show for each file sent to the vendor how many of its records were mailed and how long that took.
+
+    A lag runs from the file date to a record's first mail date; ``early_count`` counts the negative
+    ones. ``file_status`` is 'complete', 'partial' or 'unanswered'.
+    """
     sources = Sources(spark, source)
     statuses = (Rule("missing_count = 0", "complete"), Rule("mailed_count = 0", "unanswered"))
     return (
@@ -48,7 +52,11 @@ def outbound_file_status(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_mail_lag_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate per contract the median and the tail of the days that the vendor takes to mail a letter."""
+    """Estimate per contract the median and the tail of the days that the vendor takes to mail a letter.
+
+    Records without a mail date are left out. ``mailed_count`` is exact, and each quantile is a lag that
+    occurs.
+    """
     sources = Sources(spark, source)
     quantiles = F.percentile_approx(F.datediff("mail_date", "file_date"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (

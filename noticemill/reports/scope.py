@@ -17,14 +17,22 @@ from noticemill.sources.tables import Sources
 
 
 def service_area_membership(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fill in the number of members of every plan segment and county on the inclusion list."""
+    """Fill in the number of members of every plan segment and county on the inclusion list.
+
+    Members count whatever their status or missing data. An area without any shows 0, which often means
+    a mistyped code.
+    """
     sources = Sources(spark, source)
     areas = service_areas(sources["inclusion"]).drop("listed_rows")
     return with_member_count(areas, sources, settings, affected_plans(clean_inclusion_rows(sources["inclusion"])))
 
 
 def excluded_members(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the active members whom the inclusion list leaves out, with the first part of their key that it lacks."""
+    """List the active members whom the inclusion list leaves out, with the first part of their key that it lacks.
+
+    ``exclusion_reason`` is 'plan', 'segment', 'no_county' for a member without a county code, or
+    'county'.
+    """
     sources = Sources(spark, source)
     areas = service_areas(sources["inclusion"])
     plans = areas.select(*PLAN).distinct().withColumn("plan_listed", F.lit(True))
@@ -59,6 +67,8 @@ def extract_changes(spark: SparkSession, source: str, settings: Settings = DEFAU
     """Show who has entered, left or moved within the scope between the initial mailing and the run date.
 
     The earlier scope is rebuilt from the rows that had been stored by then.
+
+    ``change_kind`` is 'entered', 'left' or 'changed'.
     """
     sources = Sources(spark, source)
     then = settings.initial_run_date
@@ -73,6 +83,8 @@ def extract_variant_comparison(spark: SparkSession, source: str, settings: Setti
     """Show who gains, loses or changes a letter in going from the extract's earlier rules to its current ones.
 
     Both sets of rules start from the same members, who are therefore worked out once and set down.
+
+    ``change_kind`` is 'added', 'removed' or 'changed'.
     """
     sources = Sources(spark, source)
     areas = clean_inclusion_rows(sources["inclusion"])

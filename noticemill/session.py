@@ -26,7 +26,7 @@ SESSION_OPTIONS = {
     # The extract alone generates more classes than the default cache holds, and most jobs share them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
-    # The JVM never compiles a longer method, and classifying and routing a record in one would exceed it.
+    # The JVM never compiles a longer method, so a stage that would need one is better left unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from noticemill.functions.codes import county_code, package_code, segment_code
 from noticemill.functions.dates import exact_day
-from noticemill.functions.delimited import cell_text, raw_cells
+from noticemill.functions.delimited import cells
 from noticemill.functions.text import non_blank, percent_decoded
 from noticemill.sources.schemas import TABLES
 
@@ -91,5 +91,5 @@ def parse_material_uploads(lines: DataFrame) -> DataFrame:
 
 
 def _with_cells(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
-    texts = {column: cell_text("cells", position) for position, column in enumerate(columns)}
-    return lines.withColumn("cells", raw_cells("line_text")).withColumns(texts)
+    texts = {column: F.expr(f"coalesce(get(cells, {position}), '')") for position, column in enumerate(columns)}
+    return lines.withColumn("cells", cells("line_text")).withColumns(texts)

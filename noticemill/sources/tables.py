@@ -30,7 +30,8 @@ class Sources:
     """The tables of a ``source``, which is a folder or, written as ``catalog:<database>``, a catalog database.
 
     In a folder each table is ``<name>.parquet``, a file or a folder of files. ``sources["members"]``
-    reads one with its declared schema. A DataFrame passed under a table's name stands in for it.
+    reads one with its declared schema. Its files are listed once, so all parts of a job see the same
+    ones. A DataFrame passed under a table's name stands in for it.
     """
 
     def __init__(self, spark: SparkSession, source: str, **tables: DataFrame):
@@ -38,6 +39,7 @@ class Sources:
         self._source = str(source).rstrip("/")
         self._in_catalog = self._source.startswith(CATALOG_PREFIX)
         self._tables = tables
+        self._opened = dict(tables)
 
     def path(self, table: str) -> str:
         """Where a folder's table is stored."""
@@ -55,8 +57,11 @@ class Sources:
             return self.spark.read.parquet(self.path(table))
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table in self._tables:
-            return self._tables[table]
+        if table not in self._opened:
+            self._opened[table] = self._open(table)
+        return self._opened[table]
+
+    def _open(self, table: str) -> DataFrame:
         if self._in_catalog:
             declared = (f"CAST({column} AS {kind}) AS {column}" for column, kind in TABLES[table].items())
             return self.as_stored(table).selectExpr(*declared)

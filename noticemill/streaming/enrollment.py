@@ -44,13 +44,18 @@ def stream_new_enrollees(spark: SparkSession, source: str, settings: Settings =
 
 
 def stream_segment_resolution(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep ``resolved_segments`` current as spans arrive, in any order, against a fixed set of transactions.
+    """Keep ``resolved_segments`` current as spans arrive, in any order.
 
     A segment span may matter only once a later package span arrives, so each batch's decisive facts
     are kept in ``span_facts``. A batch resolves again just the members and contracts it mentions.
+    The transactions are those that the first call found.
     """
     run = StreamRun("segment_resolution", spark, source, settings)
-    txns = run.workspace.save("transaction_facts", decisive_facts(transaction_facts(run.sources["enrollment_txns"])))
+    given = decisive_facts(transaction_facts(run.sources["enrollment_txns"]))
+    fixed = run.workspace.batch_table("transaction_facts", given.schema)
+    if not fixed.batches():
+        fixed.write(0, given)
+    txns = fixed.read()
     facts = run.workspace.batch_table("span_facts", txns.schema)
     segments = run.workspace.keyed_table("resolved_segments", resolve_facts(txns).schema, MEMBER_PLAN)
 

@@ -58,7 +58,8 @@ def hostile_tables(seed, members=240):
 def _add_lookups(dice, tables):
     for code, description in (("1", "Enrolled"), ("2", "Pending"), ("3", "Not Enrolled"), ("4", None)):
         tables.add("member_status", status_code=code, status_description=description)
-    for code, state, name in (("01001", "AA", "Alpha"), ("02001", "BB", "Béta"), ("09001", "A0", "ALPHA"), ("", None, None)):
+    counties = (("01001", "AA", "Alpha"), ("02001", "BB", "Béta"), ("09001", "A0", "ALPHA"), ("", None, None))
+    for code, state, name in counties:
         tables.add("county_codes", scc_code=code, county_name=dice.text("Alder"), state_code=state, state_name=name)
     for contract in CONTRACTS:
         for package in PACKAGES:
@@ -168,7 +169,8 @@ def _add_letters_and_files(dice, tables, keys):
 
     def answer():
         record = dice.choice(tables.rows["sent_letters"])["record_id"]
-        day = dice.mostly(["2025-09-08", " 2025-08-30 ", "2025-09-25"], ["", "2025-9-8", "2025-09-31", "2025-09-08 x"], 0.7)
+        unusable = ["", "2025-9-8", "2025-09-31", "2025-09-08 x"]
+        day = dice.mostly(["2025-09-08", " 2025-08-30 ", "2025-09-25"], unusable, 0.7)
         cells = [dice.mostly([record], [record.lower(), f" {record} ", "", "stray"]), day, "extra"]
         return "\t".join(cells[: dice.mostly([2], [0, 1, 3])])
 
@@ -186,6 +188,6 @@ def _add_letters_and_files(dice, tables, keys):
     for feed, line in feeds.items():
         for number, length in enumerate((1, 60, 90, 90)):
             received = datetime(2025, 9, dice.choice([10, 28]), 23, 59)
+            file = {"file_name": f"{feed}_{number}.txt", "feed": feed, "received_at": received}
             for line_no in range(1, length + 1):
-                name = f"{feed}_{number}.txt"
-                tables.add("inbox_lines", file_name=name, line_no=line_no, feed=feed, received_at=received, line_text=line())
+                tables.add("inbox_lines", **file, line_no=line_no, line_text=line())

@@ -31,7 +31,7 @@ def test_the_command_line_overrides_the_settings_file(spark, campaign, tmp_path,
     campaign.member(1)
     campaign.member(2, src_data_key="340", term_date="2024-06-30")
     config, result = tmp_path / "campaign.toml", str(tmp_path / "result")
-    config.write_text(f"source_system = '340'\nrun_date = 2025-01-01\noutput_dir = '{tmp_path}/out'")
+    config.write_text("source_system = '340'\nrun_date = 2025-01-01")
     arguments = ["--source", campaign.source(), "--config", str(config), "--run-date", "2024-03-01", "--save", result]
     assert main(["run", "current_enrollment", *arguments]) == 0
     assert "current_enrollment: 1 rows" in capsys.readouterr().out
@@ -48,7 +48,9 @@ def test_options_take_the_type_of_their_default(spark, campaign, capsys):
 @pytest.mark.parametrize(
     "arguments, complaint",
     [
-        (["daily_new_mailing"], "output folder"),
+        (["daily_new_mailing"], "needs --output-dir"),
+        (["stream_mail_dates"], "needs --output-dir"),
+        (["staged_publish"], "needs --database"),
         (["classify_extract", "--option", "rebuild=no"], "true or false"),
         (["span_overlaps", "--option", "colour=red"], "no option 'colour'"),
         (["receive_files", "--option", "feed=materials"], "needs --option inbox_dir"),

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from noticemill.errors import JobError
-from noticemill.jobs.extracts import classify_extract, complete_extract, hybrid_extract, mailing_extract, stage_lists
+from noticemill.jobs.extracts import classify_extract, hybrid_extract, mailing_extract
 from noticemill.plain_sql import plain_sql
 from noticemill.plans.classification import classify
 from noticemill.plans.enrollment import current_enrollment
@@ -15,7 +15,6 @@ from noticemill.plans.lists import inclusion_list, material_list
 from noticemill.plans.outcomes import member_outcomes
 from noticemill.plans.vendor import row_routing, vendor_records
 from noticemill.settings import Settings
-from noticemill.sources.tables import Sources
 from tests.checks import assert_same_rows, bag, by_key, open_tables
 
 MEMBER = "mem_cod_num"
@@ -187,28 +186,35 @@ def test_a_saved_extract_is_replaced_and_can_be_classified_later(spark, campaign
     mailing_extract(spark, campaign.source(), settings)
     campaign.member(2)
     mailing_extract(spark, campaign.source(), settings)
-    assert by_key(classify_extract(spark, "unused", settings, rebuild=False), MEMBER, "comments") == {1: "Valid", 2: "Valid"}
+    classified = classify_extract(spark, "unused", settings, rebuild=False)
+    assert by_key(classified, MEMBER, "comments") == {1: "Valid", 2: "Valid"}
 
 
-def test_new_lists_need_no_second_visit_to_the_source_tables(spark, campaign, settings):
+def test_new_lists_need_no_second_visit_to_the_source_tables(spark, campaign, settings, tmp_path):
     settings = replace(settings, database="two_stages")
     campaign.member(1)
     campaign.member(2, info={"scc1": "02001"})
     assert hybrid_extract(spark, campaign.source(), settings).count() == 1
 
     campaign.add("inclusion", scc_code="02001")
-    stage_lists(Sources(spark, campaign.source()), "two_stages")
-    extract = complete_extract(spark, "two_stages", settings)
+    lists_only = campaign.write(tmp_path / "lists", without=campaign.rows.keys() - {"inclusion", "materials"})
+    extract = hybrid_extract(spark, lists_only, settings, rebuild=False)
     assert extract.count() == 2
     assert all("two_stages" in path for path in extract.inputFiles())
 
 
 def test_lists_can_be_given_as_literal_rows_and_queried_by_name(spark):
-    draft = [("X1", "3", None, "AA", "Alder ", "8000"), ("X1 ", "003", "0", "", None, "08000"), ("X1", "3", "", "", "", "")]
+    draft = [
+        ("X1", "3", None, "AA", "Alder ", "8000"),
+        ("X1 ", "003", "0", "", None, "08000"),
+        ("X1", "3", "", "", "", ""),
+    ]
     inclusion_list(spark, "unused", rows=draft)
-    assert bag(spark.sql("SELECT * FROM inclusion_list").collect()) == bag([("X1", "003", "000", "08000", "AA", "Alder", 2)])
+    listed = spark.sql("SELECT * FROM inclusion_list")
+    assert bag(listed.collect()) == bag([("X1", "003", "000", "08000", "AA", "Alder", 2)])
 
-    materials = [(None, "MAPD", "X1", "3", "", state, letter, "R") for state, letter in (("b", "2"), ("B", "1"), ("C", "0"))]
+    letters = {"b": "2", "B": "1", "C": "0"}
+    materials = [(None, "MAPD", "X1", "3", "", state, letter, "R") for state, letter in letters.items()]
     material_list(spark, "unused", rows=materials)
     chosen = spark.sql("SELECT state_key, material_id, is_default FROM material_list")
     assert bag(chosen.collect()) == bag([("B", "1", True), ("C", "0", False)])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from noticemill.functions import codes, dates, text
-from noticemill.functions.delimited import WHITE_SPACE, cell_text, raw_cells
+from noticemill.functions.delimited import WHITE_SPACE, cells
 from noticemill.functions.rules import Rule, first_match
 
 
@@ -25,7 +25,8 @@ def check(spark):
 
 
 def test_only_short_digit_codes_are_padded(check):
-    check(codes.package_code("a"), {"3": "003", "003": "003", "1234": "1234", "3A": "3A", "": "", "٣": "٣", "3\n": "3\n"})
+    unchanged = {code: code for code in ("003", "1234", "3A", "", "٣", "3\n")}
+    check(codes.package_code("a"), {"3": "003", **unchanged})
     check(codes.county_code("a"), {"8000": "08000", "123456": "123456", "n/a": "n/a", None: None})
     check(codes.segment_code("a"), {"": "000", "1": "001", "A": "A"})
 
@@ -78,14 +79,18 @@ def test_first_matching_rule_wins_and_null_does_not_match(check):
 def test_cells_agree_with_a_csv_reader_on_random_lines(spark):
     dice = random.Random(3)
     lines = {"".join(dice.choices('ab,,"""\\ \t\xa0', k=dice.randint(1, 12))) for _ in range(3000)}
-    cells = spark.createDataFrame([(line,) for line in lines], "line string").withColumn("cells", raw_cells("line"))
-    texts = F.array(*(cell_text("cells", position) for position in range(13)))
-    for line, size, parsed in cells.select("line", F.size("cells"), texts).collect():
-        expected = [cell.strip(WHITE_SPACE) for cell in next(csv.reader([line]))]
-        assert (size, parsed) == (len(expected), expected + [""] * (13 - size)), repr(line)
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    for line, parsed in rows.select("line", cells("line")).collect():
+        assert parsed == [cell.strip(WHITE_SPACE) for cell in next(csv.reader([line]))], repr(line)
 
 
-def test_a_very_long_quoted_cell_is_read_whole(spark):
+def test_a_very_long_quoted_cell_is_read_whole(check):
     cell = 'a,""' * 100_000
-    cells = spark.createDataFrame([(f'"{cell}",b',)], "line string").withColumn("cells", raw_cells("line"))
-    assert tuple(cells.select(cell_text("cells", 0), cell_text("cells", 1)).first()) == ('a,"' * 100_000, "b")
+    check(cells("a"), {f'"{cell}",b': ['a,"' * 100_000, "b"]})
+
+
+def test_date_pairs_rank_as_their_structs_do(spark):
+    days = (None, date(1, 1, 1), date(1969, 12, 31), date(1970, 1, 1), date(9999, 12, 31))
+    pairs = [(first, second) for first in days for second in days]
+    ranks = spark.createDataFrame(pairs, "a date, b date").select(dates.date_pair_rank("a", "b")).collect()
+    assert ranks == sorted(set(ranks))

@@ -24,7 +24,10 @@ def random_rows(seed, dates_per_row, count=400):
     dice = random.Random(seed)
     days = [None, *(date(2025, 1, 1) + timedelta(offset) for offset in range(25))]
     ids = dice.sample(range(-(2**17), 2**18), count)
-    rows = [(row_id, dice.choice([0, dice.choice([None, *range(60)])]), *dice.choices(days, k=dates_per_row)) for row_id in ids]
+    rows = [
+        (row_id, dice.choice([0, dice.choice([None, *range(60)])]), *dice.choices(days, k=dates_per_row))
+        for row_id in ids
+    ]
     return rows + dice.choices(rows, k=count // 4)
 
 

@@ -61,7 +61,8 @@ def test_verdicts(spark, source, job):
 
 
 def test_the_extract_reaches_the_same_verdicts(spark, source):
-    assert by_case(member_base(spark, source), "segment_id") == {name: segment for name, (segment, _) in VERDICTS.items()}
+    segments = {name: segment for name, (segment, _) in VERDICTS.items()}
+    assert by_case(member_base(spark, source), "segment_id") == segments
 
 
 def test_the_enrollments_own_segment_counts_only_without_a_span(spark, campaign):
@@ -73,8 +74,9 @@ def test_the_enrollments_own_segment_counts_only_without_a_span(spark, campaign)
 
 
 def test_only_accepted_enrollments_and_reinstatements_count(spark, campaign):
-    transactions = [("61", None, 5), ("80", "287", 5), ("80", "011,287", 5), ("80", None, 5), ("61", None, 4), ("51", "287", 5)]
-    for key, (code, reply, status) in enumerate(transactions):
+    counted = [("61", None, 5), ("80", "287", 5)]
+    ignored = [("80", "011,287", 5), ("80", None, 5), ("61", None, 4), ("51", "287", 5)]
+    for key, (code, reply, status) in enumerate(counted + ignored):
         campaign.span(key, "PBP", "001")
         values = {"trans_code": code, "reply_codes": reply, "trans_status": status}
         campaign.add("enrollment_txns", mem_cod_num=key, effective_date=MIDDLE, segment_id="003", **values)
