@@ -14,9 +14,13 @@ from noticemill.errors import JobError
 from noticemill.registry import GROUPS, JOBS, Job, destination_setting
 from noticemill.session import build_session
 from noticemill.settings import Settings
+from noticemill.sources.tables import CATALOG_PREFIX
 
 SWITCH_WORDS = {"true": True, "false": False}
 
+# Spark's default catalog forgets its tables when the process ends.
+LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="noticemill", description="Spark jobs of a plan withdrawal mailing.")
@@ -74,10 +78,10 @@ def _job_arguments(job: Job, arguments: argparse.Namespace) -> dict[str, object]
 
 
 def _list_jobs() -> None:
+    lines = []
     for group, jobs in GROUPS.items():
-        print(f"\n{group}")
-        for job in jobs:
-            print(f"  {job.__name__:28} {inspect.getdoc(job).splitlines()[0]}")
+        lines += ["", group, *(f"  {job.__name__:29} {inspect.getdoc(job).splitlines()[0]}" for job in jobs)]
+    print("\n".join(lines[1:]))
 
 
 def _describe(job: Job) -> None:
@@ -88,7 +92,8 @@ def _describe(job: Job) -> None:
 
 def _run(job: Job, arguments: argparse.Namespace) -> None:
     job_arguments = _job_arguments(job, arguments)
-    spark = SparkSession.getActiveSession() or build_session()
+    uses_catalog = destination_setting(job) == "database" or arguments.source.startswith(CATALOG_PREFIX)
+    spark = SparkSession.getActiveSession() or build_session(LASTING_CATALOG if uses_catalog else None)
     result = job(spark, arguments.source, **job_arguments)
     if arguments.save:
         result.write.mode("errorifexists").parquet(arguments.save)
