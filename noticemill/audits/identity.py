@@ -23,7 +23,8 @@ def linked_members(sources: Sources) -> DataFrame:
     """``person_key`` and ``group_size`` of the member keys that share an identifier with another.
 
     The holders of an identifier are linked to its smallest holder only, which connects them with
-    one edge each instead of one per pair.
+    one edge each instead of one per pair. The aggregates are saved before they are joined, because
+    adaptive execution splits a hot key only where both sides come straight from a shuffle.
     """
     scratch = Workspace(sources.spark)
     held = _identifiers(sources).where("identifier <> ''")

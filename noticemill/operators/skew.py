@@ -1,4 +1,4 @@
-"""Salting for windows, which Spark cannot split by itself when one key is hot."""
+"""Salting for what Spark cannot split by itself when one key is hot: windows, and joins to an aggregate."""
 
 from collections.abc import Sequence
 
@@ -21,6 +21,7 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str]):
+        self._key = list(key)
         all_slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
         self._bucket = f"pmod(xxhash64({', '.join(key)}), {all_slices * BUCKETS_PER_SLICE}) AS key_bucket"
         histogram = rows.selectExpr(self._bucket).groupBy("key_bucket").count()
@@ -43,3 +44,7 @@ class HotKeys:
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Add ``slice``, repeating each row in all slices of its key."""
         return self.with_slice_count(rows).selectExpr(*rows.columns, "explode(sequence(0, slices - 1)) AS slice")
+
+    def left_join(self, rows: DataFrame, row_id: str, one_per_key: DataFrame) -> DataFrame:
+        """Add the columns of ``one_per_key`` to ``rows``, with a hot key's rows spread by their id."""
+        return self.scatter(rows, row_id).join(self.replicate(one_per_key), [*self._key, "slice"], "left").drop("slice")

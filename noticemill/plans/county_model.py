@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.functions.text import cleaned
+from noticemill.operators.skew import HotKeys
 from noticemill.plans.enrollment import of_mailed_source
 from noticemill.plans.keys import MEMBER
 from noticemill.plans.locations import IS_PHYSICAL, member_county, pick_addresses
@@ -65,14 +66,14 @@ def fit(examples: DataFrame) -> DataFrame:
 
 
 def predict(model: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add ``suggested_scc`` to rows that have the place columns."""
+    """Add ``suggested_scc`` to rows that have the member key and the place columns."""
     answers = (
         _with_clues(examples.select(*PLACE).distinct())
         .join(model, ["level", "clue"])
         .groupBy(*PLACE)
         .agg(F.expr("min_by(suggested_scc, level) AS suggested_scc"))
     )
-    return examples.join(answers, PLACE, "left")
+    return HotKeys(examples, PLACE).left_join(examples, MEMBER, answers)
 
 
 def county_suggestion_model(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

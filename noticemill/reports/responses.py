@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.functions.rules import Rule, first_match
+from noticemill.operators.skew import HotKeys
 from noticemill.sources.inbox import body_lines, parse_mail_dates
 from noticemill.sources.tables import Sources
 
@@ -19,8 +20,9 @@ def first_mail_dates(inbox: DataFrame) -> DataFrame:
 
 def unconfirmed_records(sources: Sources) -> DataFrame:
     """The distinct ``member_id`` and ``record_id`` of the letters that have no mail date."""
-    letters = sources["sent_letters"].select("member_id", "record_id").distinct()
-    answered = letters.join(first_mail_dates(sources["inbox_lines"]), "record_id", "left")
+    letters = sources["sent_letters"].select("member_id", "record_id")
+    answers = first_mail_dates(sources["inbox_lines"])
+    answered = HotKeys(letters, ["record_id"]).left_join(letters.distinct(), "member_id", answers)
     return answered.where("mail_date IS NULL").select("member_id", "record_id")
 
 

@@ -106,6 +106,13 @@ def test_a_hot_key_is_cut_into_even_slices_and_others_are_not(spark):
     assert copies.where("count > 1").count() < 40_000 / 100
 
 
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark):
+    rows = spark.createDataFrame(random_rows(9, 1), POINTS)
+    names = spark.range(30).selectExpr("int(id) AS key", "'name ' || id AS name")
+    salted = HotKeys(rows, ["key"]).left_join(rows, "id", names)
+    assert bag(salted.collect()) == bag(rows.join(names, "key", "left").collect())
+
+
 def test_latest_per_key_ranks_null_last_and_takes_the_whole_row(spark):
     rows = [(1, None, 9, "undated"), (1, 5, 1, "older id"), (1, 5, 2, None), (2, None, 3, "only"), (2, None, 3, "only")]
     picks = latest_per_key(spark.createDataFrame(rows, "key int, day int, id int, note string"), ["key"], ["day", "id"])
