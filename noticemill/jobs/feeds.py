@@ -32,7 +32,7 @@ def receive_files(spark: SparkSession, source: str, *, inbox_dir: str, feed: str
     """Add the text files in ``inbox_dir`` to the source's ``inbox_lines``, where loads and streams find them.
 
     ``feed`` is 'maildates', 'inclusion' or 'materials'. Lines that the table holds are skipped, so
-    the folder need not be emptied. Returns the lines per file.
+    the folder need not be emptied, and a revised file needs a new name. Returns the lines per file.
     """
     if feed not in FEEDS:
         raise ValueError(f"feed must be one of {', '.join(FEEDS)}, not {feed!r}")

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticemill.errors import JobError
 from noticemill.jobs.corrections import apply_released_corrections
 from noticemill.jobs.deliveries import ROUTED_COLUMNS, Delivery
 from noticemill.jobs.ledger import Ledger, day_number, known_letters
@@ -33,7 +34,8 @@ def mailing_run(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 
     Everything for the vendor comes from one saved table, ``classified_extract``, so the files and
     the summary cannot disagree. The mailed members enter the ledger last. Every step replaces its
-    own earlier output, so a stopped run is simply started again. Returns one row per file written.
+    own earlier output, so a stopped run is simply started again for the same date. Nobody is left out
+    for an earlier letter. Returns one row per file written.
     """
     sources = Sources(spark, source)
     check_inputs(sources, settings, "sent_letters", "inbox_lines")
@@ -64,6 +66,7 @@ def daily_new_mailing(spark: SparkSession, source: str, settings: Settings = DEF
     The day's records are fixed in the table ``outbox`` before any file is written, and enter the
     ledger after all are. A run that stopped in between is finished from the outbox by the next
     run, on whatever day that is, so a letter goes out once even if the sources have moved on.
+    It refuses to run beside mailing files that neither table knows, since it would repeat their letters.
     Returns the rows added to the ledger for the run date: none if that day was already complete.
     """
     sources = Sources(spark, source)
@@ -80,6 +83,9 @@ def daily_new_mailing(spark: SparkSession, source: str, settings: Settings = DEF
 
     complete = ledger.run_dates()
     unfinished = {date.fromisoformat(str(batch)) for batch in outbox.batches()} - complete
+    unaccounted = workspace.file_days("mailing") - complete - unfinished
+    if unaccounted:
+        raise JobError(f"the mailing files of {min(unaccounted)} are not in the ledger; run mailing_run for that date")
     for day in sorted(unfinished):
         log.warning("finishing the run of %s, which stopped before its letters were in the ledger", day)
         send(day)

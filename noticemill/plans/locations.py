@@ -69,7 +69,7 @@ def with_county_code(members: DataFrame, spans: DataFrame) -> DataFrame:
         .groupBy(MEMBER)
         .agg(latest(["start_date", "span_id"], ["span_value"])["span_value"].alias("span_scc"))
     )
-    return members.join(newest, MEMBER, "left").withColumn("scc_code", F.coalesce("span_scc", "scc1"))
+    return members.join(newest.hint("merge"), MEMBER, "left").withColumn("scc_code", F.coalesce("span_scc", "scc1"))
 
 
 def counties(county_codes: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Everything the source system knows about each active member, in one row.
 
 Each history table is reduced to one row per join key before it is joined, so no join multiplies
-rows or meets a hot member. The lookups carry no broadcast hints: Spark broadcasts them while their
-measured size is under its threshold and shuffles them beyond it.
+rows or meets a hot member. That leaves them partitioned by member, so they are merged in one stage
+and never broadcast, however small they look. The lookups carry no hints: Spark broadcasts them while
+their size is under its threshold and shuffles them beyond it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ def with_required_rows(enrollment: DataFrame, sources: Sources, settings: Settin
     return (
         enrollment.join(statuses, "status_code", "left")
         .join(plans, ["plan_id", "pbp"], "left")
-        .join(demographics.selectExpr("*", "true AS has_demographics"), MEMBER, "left")
+        .join(demographics.selectExpr("*", "true AS has_demographics").hint("merge"), MEMBER, "left")
     )
 
 
@@ -73,7 +74,7 @@ def describe_members(sources: Sources, settings: Settings, plans: DataFrame | No
     members = with_required_rows(enrollment_with_segments(sources, settings, plans), sources, settings)
     return (
         with_county_code(members, sources["enrollment_spans"])
-        .join(address_pairs(sources["addresses"], settings), MEMBER, "left")
+        .join(address_pairs(sources["addresses"], settings).hint("merge"), MEMBER, "left")
         .join(counties(sources["county_codes"]), "scc_code", "left")
         .withColumns(
             {

@@ -128,7 +128,7 @@ def with_plan_segment(members: DataFrame, facts: DataFrame) -> DataFrame:
         return F.expr(f"max_by(segment, row_id) FILTER (WHERE {on_day}) AS {EVIDENCE[kind]}")
 
     return (
-        enrolled.join(decisive_facts(facts), F.expr(of_plan), "left")
+        enrolled.join(decisive_facts(facts).hint("merge"), F.expr(of_plan), "left")
         .selectExpr("*", "max(if(kind = 'PBP', struct(start_date, end_date), NULL)) OVER (PARTITION BY member) AS span")
         .selectExpr("*", last_day_inside("SEGC"), last_day_inside("TXN"))
         .groupBy("member")

@@ -32,6 +32,11 @@ class Workspace:
         """The folder for one day's files of one kind."""
         return f"{self.root}/files/{kind}/{day:%Y%m%d}"
 
+    def file_days(self, kind: str) -> set[date]:
+        """The days for which files of one kind have been published."""
+        days = FileSystem(self.spark, self.root).glob(f"{self.root}/files/{kind}", "[0-9]" * 8)
+        return set(map(date.fromisoformat, days))
+
     def stream_path(self, name: str) -> str:
         """The folder in which a stream keeps its progress."""
         return f"{self.root}/streams/{name}"

@@ -41,6 +41,11 @@ def test_every_history_table_is_aggregated_before_its_first_shuffle(spark, sampl
             assert re.findall("Exchange|partial_", "\n".join(lines[:position]))[-1] == "partial_"
 
 
+def test_no_table_that_grows_with_the_members_is_broadcast(spark, sample):
+    joins = re.findall(r"(\w+Join) \[(?:member|mem_cod_num)#", physical_plan(row_routing(spark, sample)))
+    assert joins == ["SortMergeJoin"] * 4
+
+
 def test_the_extract_needs_no_broadcast(spark, hostile, large_tables):
     routing = row_routing(spark, hostile)
     assert "Broadcast" not in physical_plan(routing)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from noticemill.errors import BadDateError, MismatchError, SchemaError
+from noticemill.errors import BadDateError, JobError, MismatchError, SchemaError
 from noticemill.jobs import deliveries
 from noticemill.jobs.deliveries import mailing_files
 from noticemill.jobs.feeds import export_ledger
@@ -153,6 +153,15 @@ def test_a_run_that_stopped_between_files_and_ledger_is_finished_the_next_day(sp
     }
 
 
+def test_a_daily_run_refuses_to_follow_an_initial_run_that_never_reached_the_ledger(spark, members, settings):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        stop_at(patch, Ledger, "record")
+        mailing_run(spark, members.source(), settings)
+    with pytest.raises(JobError, match="2025-10-01 are not in the ledger"):
+        daily_new_mailing(spark, members.source(), next_day(settings))
+    assert mailed_cards(settings) == {"20251001": ["M1", "M2"]}
+
+
 def test_the_initial_runs_letters_reach_the_daily_run_and_the_reports(spark, members, settings):
     source = members.source(without=["sent_letters"])
     deliver(source, "sent_letters", [])
