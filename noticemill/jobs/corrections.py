@@ -1,6 +1,6 @@
 """The way back from the error files: hand-corrected records are checked and queued for the next daily run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.functions.codes import county_code, package_code, record_id, segment_code
@@ -10,7 +10,14 @@ from noticemill.jobs.deliveries import error_layout
 from noticemill.jobs.ledger import known_letters
 from noticemill.plans.classification import PENDING_WITHOUT_SPAN, status_comment
 from noticemill.plans.keys import LETTER, MEMBER, PLAN_SEGMENT
-from noticemill.plans.vendor import FIELD_FORMATS, REQUIRED_FIELDS, VENDOR_FIELDS, breaks_format, build_routed_records
+from noticemill.plans.vendor import (
+    FIELD_FORMATS,
+    REQUIRED_FIELDS,
+    VENDOR_FIELDS,
+    VOCABULARIES,
+    breaks_format,
+    build_routed_records,
+)
 from noticemill.settings import DEFAULTS, Settings
 from noticemill.sinks.named_files import read_files
 from noticemill.sinks.stored_tables import KeyedTable
@@ -66,13 +73,18 @@ def _with_held_record(lines: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _malformed_fields() -> Column:
+    """The names of the fields that were typed in wrongly. The source's own values are mailed as they are."""
+    wrong = {field: F.expr(f"{breaks_format(field)} AND {field} <> held.{field}") for field in FIELD_FORMATS}
+    wrong |= {field: ~F.col(field).isin("", *words) for field, words in VOCABULARIES.items()}
+    return F.concat_ws(";", *(F.when(is_wrong, field) for field, is_wrong in wrong.items()))
+
+
 def judge_corrections(lines: DataFrame, records: DataFrame, letters: DataFrame, settings: Settings) -> DataFrame:
     """Give each distinct corrected line its member, what is still wrong with it, and an ``outcome``.
 
-    ``records`` are today's routed records and ``letters`` those already sent. Only values that were
-    typed in must fit the vendor's formats; the source's own are mailed as they are for everyone.
+    ``records`` are today's routed records and ``letters`` those already sent.
     """
-    typos = (f"if({breaks_format(field)} AND {field} <> held.{field}, '{field}', NULL)" for field in FIELD_FORMATS)
     sent = letters.select(*LETTER).distinct().withColumn("was_sent", F.lit(True))
     return (
         _with_held_record(_tidy(lines, settings), records)
@@ -80,7 +92,7 @@ def judge_corrections(lines: DataFrame, records: DataFrame, letters: DataFrame,
             {
                 MEMBER: F.col(f"held.{MEMBER}"),
                 "missing_fields": empty_field_names(*REQUIRED_FIELDS),
-                "malformed_fields": F.concat_ws(";", *map(F.expr, typos)),
+                "malformed_fields": _malformed_fields(),
             }
         )
         .join(sent, LETTER, "left")

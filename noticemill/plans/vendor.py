@@ -8,6 +8,7 @@ from noticemill.functions.text import cleaned, empty_field_names, joined, labell
 from noticemill.plans.classification import comment
 from noticemill.plans.extract import build_extract
 from noticemill.plans.keys import LETTER, MEMBER
+from noticemill.plans.members import ALTERNATE_FORMATS
 from noticemill.settings import DEFAULTS, Settings
 from noticemill.sources.tables import Sources
 
@@ -42,6 +43,13 @@ REQUIRED_FIELDS = tuple(field for field in VENDOR_FIELDS if field not in OPTIONA
 # The letter template for each record type of the materials list.
 TEMPLATES = {"MA-Only": "SAR_MA", "MAPD": "SAR_MAPD", "DSNP": "SAR_DSNP"}
 
+# The fields in which the vendor understands only certain words.
+VOCABULARIES = {
+    "language_name": ("ENGLISH", "SPANISH"),
+    "alternate_format": tuple(ALTERNATE_FORMATS.values()),
+    "record_type": tuple(TEMPLATES.values()),
+}
+
 # The patterns that the vendor expects whole fields to match.
 FIELD_FORMATS = {
     "member_id": "[A-Za-z0-9*]+",

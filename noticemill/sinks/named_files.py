@@ -43,11 +43,6 @@ class Layout:
     headings: Mapping[str, str]
     separator: str = ","
 
-    @property
-    def schema(self) -> str:
-        """The columns as all-text DDL."""
-        return ", ".join(f"{column} string" for column in self.headings)
-
     @property
     def csv_options(self) -> dict[str, object]:
         """Options under which Spark's CSV reader and writer change no value."""
@@ -84,8 +79,8 @@ class FileSet:
 class Tally(NamedTuple):
     """What a file holds, whatever the order of its records."""
 
-    records: int = 0
-    checksum: int = 0
+    records: int
+    checksum: int
 
 
 class StagedFiles:
@@ -147,7 +142,7 @@ class StagedFiles:
 
     def _read_parts(self) -> DataFrame:
         layout = self._set.layout
-        schema = f"{layout.schema}, part string"
+        schema = ", ".join(f"{column} string" for column in (*layout.headings, "part"))
         lines = self._spark.read.csv(self._parts, schema, multiLine=True, lineSep="\n", **layout.csv_options)
         return lines.withColumn("file_name", F.expr("substr(part, instr(part, '-') + 1)"))
 
@@ -160,12 +155,12 @@ class StagedFiles:
 
     def _body(self, records: DataFrame) -> DataFrame:
         """The records as text, each with its ``part``, named ``<number>-<file name>``, and its ``position`` there."""
-        # At most PARTS_PER_TASK files per task are large enough to be cut, which bounds this map.
-        large = [F.lit(item) for name, parts in self._part_counts().items() if parts > 1 for item in (name, parts)]
+        # At most PARTS_PER_TASK files per task are large enough to be cut, which bounds this lookup.
+        large = [{"file_name": name, "parts": parts} for name, parts in self._part_counts().items() if parts > 1]
         number = F.lit(0)
         if large:
-            parts = F.coalesce(F.try_element_at(F.create_map(large), "file_name"), F.lit(1))
-            number = F.pmod(F.xxhash64(*self._set.identity), parts)
+            records = records.join(self._spark.createDataFrame(pa.Table.from_pylist(large)), "file_name", "left")
+            number = F.pmod(F.xxhash64(*self._set.identity), F.expr("coalesce(parts, 1)"))
         return records.withColumn("part", F.concat_ws("-", number, "file_name")).selectExpr(
             "part",
             f"struct({', '.join(self._set.identity)}) AS position",
@@ -215,7 +210,9 @@ def write_files(file_set: FileSet) -> None:
 def read_files(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """The records of the files in ``folder``, with their ``file_name``. Empty cells are empty text.
 
+    Reading fails on a file whose header is not the layout's, so moved columns cannot go unnoticed.
     Cells may hold line breaks, so Spark cannot split a file. That suits files that people have edited by hand.
     """
-    records = spark.read.csv(folder, layout.schema, header=True, multiLine=True, **layout.csv_options)
-    return records.select(percent_decoded("_metadata.file_name").alias("file_name"), "*").fillna("")
+    headed = ", ".join(f"`{heading}` string" for heading in layout.headings.values())
+    records = spark.read.csv(folder, headed, header=True, enforceSchema=False, multiLine=True, **layout.csv_options)
+    return records.select(percent_decoded("_metadata.file_name"), "*").toDF("file_name", *layout.headings).fillna("")

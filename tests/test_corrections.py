@@ -45,6 +45,7 @@ def test_each_corrected_line_gets_its_verdict_and_the_released_are_mailed_once(s
         ("Repaired", {"Zip": " 01234 "}, "released"),
         ("Untouched", {}, "incomplete"),
         ("Mistyped", {"Zip": "1234"}, "malformed"),
+        ("Mistyped", {"Zip": "01234", "Record Type": "MAPD"}, "malformed"),
         ("Twice", {"Zip": "01234"}, "conflicting"),
         ("Twice", {"Zip": "56789"}, "conflicting"),
         ("Sent", {"Zip": "01234"}, "already_sent"),

@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from noticemill.errors import MismatchError
 from noticemill.sinks import named_files
@@ -59,6 +60,12 @@ def test_the_librarys_reader_gets_them_back_too(spark, file_set):
     assert bag(read_files(spark, files.folder, LAYOUT).collect()) == bag(rows)
 
 
+def test_a_file_with_moved_columns_is_refused(spark, tmp_path):
+    (tmp_path / "edited.csv").write_text("Second\tFirst Cell\nb\ta\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_files(spark, str(tmp_path), LAYOUT).collect()
+
+
 def test_a_large_file_is_written_in_parts_and_joined_by_tasks(file_set, small_parts, tmp_path, monkeypatch):
     stop_at(monkeypatch, FileSystem, "concat")
     with staged(file_set([("big.csv", "a", "b")] * 600 + [("small.csv", "a", "b")])) as files:
