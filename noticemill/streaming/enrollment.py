@@ -13,14 +13,15 @@ from noticemill.streaming.runner import StreamRun, first_arrivals
 
 
 def stream_current_enrollment(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep ``current_enrollment``, each active member's newest enrollment row, current as rows arrive.
+    """Keep ``current_enrollment/<run date>``, each active member's newest enrollment row, current as rows arrive.
 
     The stream's state is the best row per member, so a batch rewrites only the members it mentions.
-    The run date is part of that state: use a new ``output_dir`` for a new one.
+    Who is active depends on the run date, so a new date starts over with a table of its own.
     """
-    run = StreamRun("current_enrollment", spark, source, settings)
+    name = f"current_enrollment/{settings.run_date:%Y%m%d}"
+    run = StreamRun(name, spark, source, settings)
     picks = latest_active_rows(run.arrivals("members"), settings)
-    table = run.workspace.keyed_table("current_enrollment", picks.schema, [MEMBER])
+    table = run.workspace.keyed_table(name, picks.schema, [MEMBER])
     run.drain(picks, lambda changed, batch: table.upsert(batch, changed))
     return table.read()
 

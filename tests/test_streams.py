@@ -1,5 +1,8 @@
 """Streams end with the batch answer, however their rows are cut up, repeated or interrupted."""
 
+from dataclasses import replace
+from datetime import date
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -48,6 +51,16 @@ def test_a_stream_resumes_after_a_stop_between_its_write_and_its_checkpoint(spar
     assert assert_matches_sql(stream(spark, source, settings), stream.__name__, source) > 0
 
 
+def test_a_later_run_date_does_not_inherit_an_earlier_ones_picks(spark, campaign, settings):
+    campaign.member(1)
+    campaign.member(2, term_date="2025-10-15")
+    source = campaign.source(without=["members"])
+    deliver(source, "members", campaign.rows["members"])
+    assert stream_current_enrollment(spark, source, settings).count() == 2
+    later = stream_current_enrollment(spark, source, replace(settings, run_date=date(2025, 11, 1)))
+    assert by_key(later, "mem_cod_num", "member_id") == {1: "M1"}
+
+
 def test_an_answer_confirms_a_letter_that_is_logged_much_later(spark, campaign, settings):
     source = campaign.source(without=["sent_letters", "inbox_lines"])
     deliver(source, "inbox_lines", campaign.file("maildates", "a.txt", "EARLY\t2025-09-08", "OPEN\t2025-09-31"))
