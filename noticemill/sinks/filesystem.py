@@ -32,6 +32,10 @@ class FileSystem:
         """The name under which the operating system knows a path of a mounted file system."""
         return self._store.pathToFile(self._path(path)).getPath()
 
+    def uri(self, path: str) -> str:
+        """The full, percent-encoded address of a path, for libraries that do not share Hadoop's defaults."""
+        return self._store.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def size(self, path: str) -> int:
         """The length of a file in bytes."""
         return self._store.getFileStatus(self._path(path)).getLen()
