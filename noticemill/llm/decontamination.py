@@ -106,7 +106,9 @@ def _windows(texts: DataFrame) -> DataFrame:
     """Replace ``words`` by one row per run of ``length`` of them: its ``start``, its ``phrase`` and that one's hash."""
     last_start = F.size("words") - F.col("length")
     starts = F.when((F.col("length") > 0) & (last_start >= 0), F.sequence(F.lit(0), last_start))
-    phrases = texts.withColumn("start", F.explode(starts)).withColumn("phrase", F.expr("slice(words, start + 1, length)"))
+    phrases = texts.withColumn("start", F.explode(starts)).withColumn(
+        "phrase", F.expr("slice(words, start + 1, length)")
+    )
     return phrases.drop("words").withColumn("phrase_hash", F.xxhash64("phrase"))
 
 
@@ -123,7 +125,9 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, max_broadcast_byte
     row_bytes = f"aggregate(known_phrase || items, {_ROW_BYTES}L, (n, s) -> n + {_ELEMENT_BYTES} + octet_length(s))"
     lengths, size = known.selectExpr("collect_set(size(known_phrase))", f"coalesce(sum({row_bytes}), 0)").first()
 
-    texts = docs.select(*(key.alias(name) for name, key in _document_key().items()), _words(F.col("text")).alias("words"))
+    texts = docs.select(
+        *(key.alias(name) for name, key in _document_key().items()), _words(F.col("text")).alias("words")
+    )
     scanned = _windows(texts.withColumn("length", F.explode(F.lit(sorted(lengths) or [0]))))
     # IS TRUE keeps the words out of the join key, so that they are compared only where the hashes agree.
     verified = F.expr("phrase_hash = known_hash AND (phrase = known_phrase) IS TRUE")

@@ -60,9 +60,11 @@ def drop_licensed(docs: DataFrame, labels: Collection[str], templates: Templates
 
 
 def license_inventory(docs: DataFrame, by: str = "source", templates: Templates = TEMPLATES) -> DataFrame:
-    """The ``documents`` and their ``words`` per ``origin``, a value of the column ``by``, and ``label``; null is no match."""
+    """Count ``documents`` and ``words`` per ``origin`` (the column ``by``) and ``label`` (null for no match)."""
     scanned = docs.select(F.col(by).alias("origin"), license_scan("text", templates).alias("scan"))
-    labelled = scanned.select("origin", "scan.n_words", F.explode_outer(F.array_distinct("scan.matches.label")).alias("label"))
+    labelled = scanned.select(
+        "origin", "scan.n_words", F.explode_outer(F.array_distinct("scan.matches.label")).alias("label")
+    )
     return labelled.groupBy("origin", "label").agg(F.count("*").alias("documents"), F.sum("n_words").alias("words"))
 
 

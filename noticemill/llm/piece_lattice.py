@@ -146,7 +146,9 @@ class _BackwardTrie:
             base = free - min(children[ending], default=1)
             free = base + max(children[ending], default=0) + 1
             nodes.append((slot, parent, base, piece))
-            waiting += [(child, base + symbol, slot, ids.get(child, piece)) for symbol, child in children[ending].items()]
+            waiting += [
+                (child, base + symbol, slot, ids.get(child, piece)) for symbol, child in children[ending].items()
+            ]
         slots, *columns = np.array(nodes).T
         self._parent, self._base, self._piece = table = np.full((3, free + 1), -1, np.int32)
         table[:, slots] = columns

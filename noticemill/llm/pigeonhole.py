@@ -177,7 +177,9 @@ def _fit_partitions(fingerprints: DataFrame, count: int, partition_count: int, m
     blocks = [block for group in groups for block in _blocks(group)]
 
     def count_values(values: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.bincount(_block_values(values, block), minlength=1 << BLOCK_BITS) for block in blocks])
+        return np.concatenate(
+            [np.bincount(_block_values(values, block), minlength=1 << BLOCK_BITS) for block in blocks]
+        )
 
     histograms = iter(_total(fingerprints, len(blocks) << BLOCK_BITS, count_values).reshape(len(blocks), -1) / count)
     return [

@@ -109,7 +109,9 @@ def co_train(docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraini
     pages = docs.where("doc_id IS NOT NULL").select(
         "doc_id", utf8("text").alias("data"), _tags(docs, training.metadata).alias("tags")
     )
-    majorities = (F.round(F.nullif(F.avg(F.col(name).cast("double")), F.lit(0.5))).alias(name) for name in training.targets)
+    majorities = (
+        F.round(F.nullif(F.avg(F.col(name).cast("double")), F.lit(0.5))).alias(name) for name in training.targets
+    )
     usable = labels.groupBy("doc_id").agg(*majorities).dropna(how="all", subset=training.targets)
     labelled = _sample(usable.join(pages.select("doc_id").distinct(), "doc_id", "left_semi"), training.max_labelled)
     examples, used = _examples(pages, labelled), labelled.select("doc_id")
@@ -125,12 +127,16 @@ def co_train(docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraini
 
     for _ in range(training.rounds):
         unused = pages.join(F.broadcast(used), "doc_id", "left_anti")
-        offered = unused.select("doc_id", _has_pseudo_label(list(models.values()), training.confidence).alias("offered"))
+        offered = unused.select(
+            "doc_id", _has_pseudo_label(list(models.values()), training.confidence).alias("offered")
+        )
         chosen = _sample(offered.where("offered").select("doc_id").distinct(), training.max_pseudo_labelled)
         added = _examples(pages, chosen).select(list(VIEWS))
         if not len(added):
             break
-        lessons = {name: model.pseudo_labels(_as_features(added), training.confidence) for name, model in models.items()}
+        lessons = {
+            name: model.pseudo_labels(_as_features(added), training.confidence) for name, model in models.items()
+        }
         for target, pseudo_labels in lessons.items():
             taught[target] = np.vstack([taught[target], pseudo_labels])
             held_out[target] = np.append(held_out[target], np.full(len(added), np.nan))
@@ -167,7 +173,9 @@ def _views(data: pa.Array, tags: pa.Array) -> Iterator[list[Features]]:
 def _has_pseudo_label(models: Sequence[TwoViewModel], confidence: float) -> Column:
     @F.arrow_udf("boolean")
     def has_pseudo_label(data: pa.Array, tags: pa.Array) -> pa.Array:
-        labels = [np.hstack([model.pseudo_labels(views, confidence) for model in models]) for views in _views(data, tags)]
+        labels = [
+            np.hstack([model.pseudo_labels(views, confidence) for model in models]) for views in _views(data, tags)
+        ]
         return pa.array(np.isfinite(np.vstack(labels)).any(axis=1))
 
     return has_pseudo_label("data", "tags")

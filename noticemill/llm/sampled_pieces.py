@@ -47,7 +47,9 @@ class PieceTokenizer:
             frequencies = 1 / np.arange(1, len(scores) + 1)
             scores = np.log(frequencies / frequencies.sum())
         alphabet = {text for text in texts.values() if len(text) == 1}
-        self.pieces = {piece: (texts[piece], score) for piece, score in zip(ordinary, scores) if {*texts[piece]} <= alphabet}
+        self.pieces = {
+            piece: (texts[piece], score) for piece, score in zip(ordinary, scores) if {*texts[piece]} <= alphabet
+        }
         self._lattice = PieceLattice(self.pieces, byte_ids)
 
         spellings = {piece: text.encode() for piece, text in texts.items()} | {model.unk_id(): _REPLACEMENT}
@@ -75,7 +77,9 @@ class PieceTokenizer:
             for some in size_slices(sizes, _TEXT_BYTES_AT_ONCE):
                 prefixed = pc.if_else(sizes[some] > 0, pc.binary_replace_slice(texts[some], 0, 0, prefix), texts[some])
                 ids = lattice.sample(*byte_view(prefixed), seeds[some].to_numpy(), alpha)
-                results.append(pa.StructArray.from_arrays([ids, pc.equal(decode(ids), texts[some])], ["piece_ids", "lossless"]))
+                results.append(
+                    pa.StructArray.from_arrays([ids, pc.equal(decode(ids), texts[some])], ["piece_ids", "lossless"])
+                )
             return pa.concat_arrays(results)
 
         result = sampled(utf8(F.make_valid_utf8("text")), F.xxhash64(F.lit(seed), "doc_id"))
@@ -95,7 +99,9 @@ class PieceTokenizer:
             ids, no_piece = id_lists.flatten().fill_null(-1).to_numpy(), len(spellings) - 1
             data, offsets = byte_view(spellings.take(np.where((ids < 0) | (ids > no_piece), no_piece, ids)))
             texts = binary_array(data, offsets[offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())])
-            stripped = pc.if_else(pc.starts_with(texts, prefix), pc.binary_replace_slice(texts, 0, len(prefix), b""), texts)
+            stripped = pc.if_else(
+                pc.starts_with(texts, prefix), pc.binary_replace_slice(texts, 0, len(prefix), b""), texts
+            )
             return stripped.cast(pa.binary())
 
         return decode

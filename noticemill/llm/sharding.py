@@ -63,7 +63,7 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write ``docs`` as Parquet into a new ``folder``, with one ``shard=<n>`` inside per shard of :func:`assign_shards`.
+    """Write ``docs`` as Parquet into a new ``folder``, with a ``shard=<n>`` for each shard of :func:`assign_shards`.
 
     Several tasks may write one shard; its files, by name, hold the rows in the order of their ``slot``.
     Input columns named ``shard`` or ``slot`` are replaced. Rows of equal id and text count as copies.
@@ -71,14 +71,17 @@ def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
     keys = {"doc_id": F.col("doc_id"), "text_crc32": _checksum()}
     distinct = docs.drop("shard", "slot").groupBy(*(key.alias(name) for name, key in keys.items()))
     contents = distinct.agg(F.any_value(F.struct("*")).alias("content"))
-    placed = attach(assignment, {name: F.col(name) for name in keys}, contents).select("content.*", "row.shard", "row.slot")
+    joined = attach(assignment, {name: F.col(name) for name in keys}, contents)
+    placed = joined.select("content.*", "row.shard", "row.slot")
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
 
 
 def document_shards(spark: SparkSession, source: str) -> DataFrame:
     """Every document's place in 24 shards of near-equal bytes, cut by language, source and length."""
-    assignment = assign_shards(read_table(spark, source, "documents"), ["lang", "source", F.log1p("n_chars")], shards=24)
+    assignment = assign_shards(
+        read_table(spark, source, "documents"), ["lang", "source", F.log1p("n_chars")], shards=24
+    )
     return assignment.selectExpr(*_ROW_COLUMNS, "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
 
 
@@ -105,7 +108,9 @@ def _split_cells(cells: DataFrame, full_widths: dict[str, float], shard_bytes: f
     widths = F.array(*(_width(axis) / (full_width or 1.0) for axis, full_width in full_widths.items()))
     # There are no more cells than shards.
     widest = cells.groupBy("low").agg(F.array_position(widths, F.array_max(widths)).cast("int").alias("widest"))
-    along = cells.join(F.broadcast(widest), "low").withColumn("along", F.element_at(F.array(*full_widths), F.col("widest")))
+    along = cells.join(F.broadcast(widest), "low").withColumn(
+        "along", F.element_at(F.array(*full_widths), F.col("widest"))
+    )
     ordered = in_order(along, ["low", "along", *full_widths, "text_crc32", "doc_id", "size"], F.col("size"))
 
     # Cuts are set at multiples of the mean size counted from the very first row, so rounding does not add up.

@@ -68,7 +68,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id is the one that :func:`near_duplicate_groups` gives them."""
+    """The rows of ``docs``, with all their columns, that have the lowest id of their :func:`near_duplicate_groups`."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     surplus = groups.where("NOT doc_id <=> component_id").selectExpr("doc_id", "text_hash", "true AS surplus")
     keys = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}

@@ -81,7 +81,8 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BUCK
     """
     marked = _with_repeated_ranges(docs.select("doc_id", "text"), window, bucket_bytes)
     size = F.octet_length(utf8("row.text")).cast("long").alias("n_bytes")
-    return marked.select("row.doc_id", size, _cut(whole_characters=False).alias("cut")).select("doc_id", "n_bytes", "cut.*")
+    cut = marked.select("row.doc_id", size, _cut(whole_characters=False).alias("cut"))
+    return cut.select("doc_id", "n_bytes", "cut.*")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:

@@ -73,8 +73,8 @@ def _thompson_construction(markup: str) -> tuple[list[tuple], dict[int, list[int
         elif regions and part["sign"] in ("|", regions[-1][0]):
             skips[current].append(regions[-1][2])
             current = regions[-1][1] if part["sign"] == "|" else regions.pop()[2]
-        elif part["sign"]:
-            raise ValueError(f"unexpected {part['sign']!r} at character {part.start()} of {markup!r}")
+        elif part["sign"] or int(part["fewest"] or 0) > int(part["most"] or 0):
+            raise ValueError(f"unexpected {part[0]!r} at character {part.start()} of {markup!r}")
         else:
             words = split_words(part["wording"].encode()) if part["wording"] else [_ANY_WORD] * int(part["most"])
             fewest, after = int(part["fewest"] or len(words)), newest + len(words)

@@ -36,9 +36,14 @@ _ALL_THE_REST = 2**31 - 1
 
 
 def joined_fields(fields: Mapping[str, Column], separator: str = "\n") -> tuple[Column, Column]:
-    """The text that named fields make together, and its sections. A null field is empty; each owns the separator after it."""
+    """The text that named fields make together, and its sections.
+
+    A null field is empty. Each field owns the separator after it.
+    """
     ends = [separator] * (len(fields) - 1) + [""]
-    parts = {name: F.concat(F.coalesce(value, F.lit("")), F.lit(end)) for (name, value), end in zip(fields.items(), ends)}
+    parts = {
+        name: F.concat(F.coalesce(value, F.lit("")), F.lit(end)) for (name, value), end in zip(fields.items(), ends)
+    }
     return F.concat(*parts.values()), F.array(*(_section(name, part) for name, part in parts.items()))
 
 
@@ -77,7 +82,9 @@ def attribute_tokens(
             yield pa.concat_arrays([_count(encoding, token_bytes, texts[some], lengths[some], rule) for some in chunks])
 
     prepared = docs.select(
-        "doc_id", F.make_valid_utf8(F.coalesce(text, F.lit(""))).alias("text"), F.coalesce(sections, F.array()).alias("parts")
+        "doc_id", F.make_valid_utf8(
+            F.coalesce(text, F.lit(""))
+        ).alias("text"), F.coalesce(sections, F.array()).alias("parts")
     )
     lengths = F.array_append(F.col("parts.length"), _ALL_THE_REST)
     return prepared.select("doc_id", "parts", counted("text", lengths).alias("counts")).selectExpr(
@@ -85,7 +92,7 @@ def attribute_tokens(
         "counts.n_tokens",
         "counts.n_crossing",
         """zip_with(parts, slice(counts.tokens, 1, size(parts)),
-                    (part, tokens) -> struct(part.name AS name, part.length AS length, tokens AS tokens)) AS sections""",
+                    (part, n) -> struct(part.name AS name, part.length AS length, n AS tokens)) AS sections""",
         "element_at(counts.tokens, -1) AS unattributed",
     )
 
@@ -112,7 +119,9 @@ def _section(name: str, part: Column) -> Column:
     return F.struct(F.lit(name).alias("name"), F.length(part).alias("length"))
 
 
-def _count(encoding: tiktoken.Encoding, token_bytes: np.ndarray, texts: pa.Array, lengths: pa.Array, rule: str) -> pa.Array:
+def _count(
+    encoding: tiktoken.Encoding, token_bytes: np.ndarray, texts: pa.Array, lengths: pa.Array, rule: str
+) -> pa.Array:
     """Join tokens to sections, with the characters of all texts numbered through."""
     data, offsets = byte_view(texts)
     characters_before = offsets_of(data & 0xC0 != 0x80)
@@ -131,7 +140,8 @@ def _count(encoding: tiktoken.Encoding, token_bytes: np.ndarray, texts: pa.Array
     first, last = section_of_character.take(starts), section_of_character.take(ends - 1)
     crossing = np.flatnonzero(first != last)
     sections, shares = _allocate(starts[crossing], ends[crossing], first[crossing], last[crossing], bounds, rule)
-    tokens = np.bincount(first, first == last, len(text_of_section)) + np.bincount(sections, shares, len(text_of_section))
+    inside = np.bincount(first, first == last, len(text_of_section))
+    tokens = inside + np.bincount(sections, shares, len(text_of_section))
     columns = {
         "n_tokens": pa.array(map(len, ids), pa.int64()),
         "n_crossing": np.bincount(text_of_section[first[crossing]], minlength=len(texts)),

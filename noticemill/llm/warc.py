@@ -82,7 +82,9 @@ def write_archive(
     files.make_folder(f"{folder}/bundles")
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     write = partial(
-        _write_bundles, location=_bundles_uri(spark, folder), date=date, frame_bytes=frame_bytes, bundle_bytes=bundle_bytes
+        _write_bundles, location=_bundles_uri(
+            spark, folder
+        ), date=date, frame_bytes=frame_bytes, bundle_bytes=bundle_bytes
     )
     records = attach(contents, keys, lookup_side(revisits)).select("row.*", "refers_to")
     records.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(f"{folder}/index")
@@ -146,7 +148,8 @@ def _write_bundles(batches: Batches, location: str, date: str, frame_bytes: int,
             bundle.append(_record("warcinfo", f"<{bundle_id.urn}>", date, about, b"format: WARC File Format 1.1\r\n"))
             for page in chain([first_page], pages):
                 record_id, record = _page_record(date=date, **page)
-                index.append(dict(zip(INDEX.names, (record_id, page["page_id"], name, *bundle.append(record), len(record)))))
+                frame, offset = bundle.append(record)
+                index.append(dict(zip(INDEX.names, (record_id, page["page_id"], name, frame, offset, len(record)))))
                 if len(index) == _INDEX_ROWS_AT_ONCE:
                     yield pa.RecordBatch.from_pylist(index, INDEX)
                     index = []
@@ -181,7 +184,9 @@ def _record(kind: str, record_id: str, date: str, fields: Mapping[str, object],
     return _BLANK_LINE.join(["\r\n".join(lines).encode(), block, b""])
 
 
-def _page_record(page_id: int | None, url: bytes, payload: bytes, refers_to: int | None, date: str) -> tuple[str, bytes]:
+def _page_record(
+    page_id: int | None, url: bytes, payload: bytes, refers_to: int | None, date: str
+) -> tuple[str, bytes]:
     digest = _digest(payload)
     record_id = _record_id(page_id, digest)
     fields = {
