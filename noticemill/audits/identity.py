@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.operators.components import connected_components
+from noticemill.operators.skew import HotKeys
 from noticemill.plans.keys import MEMBER, PLAN_SEGMENT
 from noticemill.plans.vendor import build_routed_records
 from noticemill.settings import DEFAULTS, Settings
@@ -13,32 +14,30 @@ from noticemill.sources.tables import Sources
 IDENTIFIER = ["is_card", "identifier"]
 
 
-def _identifiers(sources: Sources) -> DataFrame:
-    """Every member key with each card id and beneficiary number stored for it, empty ones included."""
+def held_identifiers(sources: Sources) -> DataFrame:
+    """Every member key with each distinct card id and beneficiary number stored for it, saved as a table."""
     cards = sources["members"].selectExpr(MEMBER, "true AS is_card", "trim(member_id) AS identifier")
-    return cards.union(sources["enrollment_spans"].selectExpr(MEMBER, "false", "trim(hic)"))
+    held = cards.union(sources["enrollment_spans"].selectExpr(MEMBER, "false", "trim(hic)"))
+    return Workspace(sources.spark).save("identifiers", held.distinct())
 
 
-def linked_members(sources: Sources) -> DataFrame:
-    """``person_key`` and ``group_size`` of the member keys that share an identifier with another.
+def linked_members(identifiers: DataFrame) -> DataFrame:
+    """``person_key`` and ``group_size`` of the member keys that share one of the :func:`held_identifiers`.
 
     The holders of an identifier are linked to its smallest holder only, which connects them with
-    one edge each instead of one per pair. The aggregates are saved before they are joined, because
-    adaptive execution splits a hot key only where both sides come straight from a shuffle.
+    one edge each instead of one per pair.
     """
-    scratch = Workspace(sources.spark)
-    held = _identifiers(sources).where("identifier <> ''")
+    scratch, held = Workspace(identifiers.sparkSession), identifiers.where("identifier <> ''")
     shared = (
         held.groupBy(*IDENTIFIER)
         .agg(F.min(MEMBER).alias("smallest"), F.max(MEMBER).alias("greatest"))
         .where("smallest < greatest")
     )
-    edges = held.join(scratch.save("shared", shared), IDENTIFIER).selectExpr(f"{MEMBER} AS a", "smallest AS b")
-    components = connected_components(edges)
+    edges = HotKeys(held, IDENTIFIER).left_join(held, MEMBER, shared).selectExpr(f"{MEMBER} AS a", "smallest AS b")
+    components = scratch.save("components", connected_components(edges))
     people = components.groupBy("component").agg(F.expr("min(node) AS person_key"), F.expr("count(*) AS group_size"))
-    return components.join(scratch.save("people", people), "component").selectExpr(
-        f"node AS {MEMBER}", "person_key", "group_size"
-    )
+    named = HotKeys(components, ["component"]).left_join(components, "node", people)
+    return named.selectExpr(f"node AS {MEMBER}", "person_key", "group_size")
 
 
 def member_identity_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -47,12 +46,11 @@ def member_identity_groups(spark: SparkSession, source: str) -> DataFrame:
     One row per member key. ``person_key`` is the smallest key of its group, and a key without links is
     a group of one.
     """
-    sources = Sources(spark, source)
+    identifiers = held_identifiers(Sources(spark, source))
     return (
-        _identifiers(sources)
-        .select(MEMBER)
+        identifiers.select(MEMBER)
         .distinct()
-        .join(linked_members(sources), MEMBER, "left")
+        .join(linked_members(identifiers), MEMBER, "left")
         .selectExpr(MEMBER, f"coalesce(person_key, {MEMBER}) AS person_key", "coalesce(group_size, 1) AS group_size")
     )
 
@@ -66,7 +64,7 @@ def people_with_several_letters(spark: SparkSession, source: str, settings: Sett
     return (
         build_routed_records(sources, settings)
         .where("route = 'mail'")
-        .join(linked_members(sources), MEMBER)
+        .join(linked_members(held_identifiers(sources)), MEMBER)
         .groupBy("person_key")
         .agg(
             F.count("*").alias("letter_count"),

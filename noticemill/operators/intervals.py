@@ -114,19 +114,20 @@ def overlapping_intervals(intervals: DataFrame, key: Sequence[str], interval_id:
     more than the days of a key, the blocks of a day or the ids of a block.
     """
     proper = intervals.where("start_date <= end_date")
-    counted = HotKeys(proper, key).with_slice_count(proper)
-    ordinary = _covered_until(counted.where("slices = 1").distinct(), key, ["start_date", interval_id])
-
-    hot = counted.where("slices > 1").withColumn("id_block", F.shiftright(interval_id, ID_BLOCK_BITS))
-    day, block = [*key, "start_date"], [*key, "start_date", "id_block"]
-    blocks = hot.groupBy(*block).agg(F.expr("max(end_date) AS end_date"))
-    days = blocks.groupBy(*day).agg(F.expr("max(end_date) AS end_date"))
-    before_days = _covered_until(days, key, ["start_date"])
-    before_blocks = _covered_until(blocks, day, ["id_block"], before_days)
-    sliced = _covered_until(hot.distinct(), block, [interval_id], before_blocks)
-
-    columns = [*intervals.columns, "covered_until"]
-    return ordinary.select(*columns).union(sliced.select(*columns))
+    levels = {
+        "hot_day": F.expr("if(slices > 1, start_date, NULL)"),
+        "hot_block": F.expr(f"if(slices > 1, shiftright({interval_id}, {ID_BLOCK_BITS}), NULL)"),
+    }
+    leveled = HotKeys(proper, key).with_slice_count(proper).withColumns(levels)
+
+    day, block = [*key, "hot_day"], [*key, "hot_day", "hot_block"]
+    extent = (F.expr("min(start_date) AS start_date"), F.expr("max(end_date) AS end_date"))
+    blocks = leveled.where("slices > 1").groupBy(*block).agg(*extent)
+    before_days = _covered_until(blocks.groupBy(*day).agg(*extent), key, ["hot_day"])
+    before_blocks = _covered_until(blocks, day, ["hot_block"], before_days)
+    return _covered_until(leveled.distinct(), block, ["start_date", interval_id], before_blocks).select(
+        *intervals.columns, "covered_until"
+    )
 
 
 def _covered_until(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noticemill.session import shuffle_partitions
@@ -25,7 +25,8 @@ class HotKeys:
         all_slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
         self._bucket = f"pmod(xxhash64({', '.join(key)}), {all_slices * BUCKETS_PER_SLICE}) AS key_bucket"
         histogram = rows.selectExpr(self._bucket).groupBy("key_bucket").count()
-        total = histogram.agg(F.sum("count")).scalar()
+        # The partition setting bounds the histogram, so one task may add it up.
+        total = F.sum("count").over(Window.partitionBy(F.col("key_bucket") < 0))
         needed = histogram.select("key_bucket", F.ceil(F.col("count") / total * all_slices).alias("slices"))
         # Fewer than all_slices buckets can each hold more than one all_slices-th of the rows,
         # so this side is bounded by the partition setting, whatever the size of the data.

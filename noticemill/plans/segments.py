@@ -7,11 +7,10 @@ that is not blank among
 2. the SEGD span that starts with that SEGC span, or with the package span if there is none,
 3. the accepted enrollment transaction dated last inside the package span,
 
-and otherwise '000'. Spans and transactions are brought into one shape, called facts here, and
-reduced to one per kind, day and segment, so that even a catch-all member has no more of them than
-the calendar and the code lists allow. Where one plan per member is asked for, the member is joined
-to its facts. Where a member may bring many spans, spans and facts are sorted along a timeline
-instead of being paired.
+and otherwise '000'. Spans and transactions are brought into one shape, called facts here. The latest
+package span of a plan is joined to its evidence, with a catch-all member's evidence spread over many
+tasks by its day, and aggregates pick what decides. Where all of a member's spans are asked for, spans
+and evidence are sorted along a timeline instead of being paired.
 """
 
 from collections.abc import Sequence
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from noticemill.functions.codes import first_segment
 from noticemill.functions.dates import date_pair_rank
 from noticemill.functions.rules import Rule, first_match
+from noticemill.operators.picks import latest
 from noticemill.operators.skew import HotKeys
 from noticemill.plans.keys import MEMBER, MEMBER_PLAN
 from noticemill.sources.tables import Sources
@@ -109,50 +109,62 @@ def _verdict() -> dict[str, Column]:
     return {"segment_id": first_segment(*EVIDENCE.values()), "segment_source": source}
 
 
-def with_plan_segment(members: DataFrame, facts: DataFrame) -> DataFrame:
-    """Resolve the segment of one plan per member: the ``plan_id`` and ``pbp`` of their row in ``members``.
+def latest_packages(facts: DataFrame) -> DataFrame:
+    """The ``span_start`` and ``span_end`` of each member's latest package span in every plan."""
+    return facts.where("kind = 'PBP'").groupBy(*MEMBER_PLAN).agg(
+        F.expr("max(start_date) AS span_start"),
+        F.max_by("end_date", date_pair_rank("start_date", "end_date")).alias("span_end"),
+    )
+
+
+def pair_with_evidence(spans: DataFrame, facts: DataFrame) -> DataFrame:
+    """Join rows that have a plan, a ``span_start`` and a ``span_end`` to the facts that may name their segment.
 
-    Adds ``has_span``, ``span_start``, ``span_end``, ``segment_id`` and ``segment_source``. The join,
-    the windows and the aggregate share one shuffle and one sort, by member.
+    The facts of one ``day`` stay in one ``slice``, since a SEGD span counts only together with its day's SEGC span.
     """
-    enrolled = members.selectExpr(f"{MEMBER} AS member", "struct(*) AS enrollment")
-    # IS TRUE keeps the plan out of the join keys, so that the rows stay partitioned by member alone.
-    of_plan = f"member = {MEMBER} AND (plan_id = enrollment.plan_id AND (pbp IS NULL OR pbp = enrollment.pbp)) IS TRUE"
+    evidence = facts.where("kind <> 'PBP'").selectExpr(
+        *TIMELINE, "kind", "pbp", "start_date AS day", "row_id", "segment"
+    )
+    hot = HotKeys(evidence, TIMELINE)
+    scattered = hot.scatter(evidence, "day").withColumnsRenamed(
+        {name: f"fact_{name}" for name in (*MEMBER_PLAN, "slice")}
+    )
+    same_slice = " AND ".join(f"{name} = fact_{name}" for name in (*TIMELINE, "slice"))
+    in_time = "day >= span_start AND (day <= span_end OR (kind = 'SEGD' AND day = span_start))"
+    relevant = F.expr(f"{same_slice} AND (fact_pbp IS NULL OR fact_pbp = pbp) AND {in_time}")
+    return hot.replicate(spans).join(scattered.hint("merge"), relevant, "left")
+
+
+def _with_verdict(spans: DataFrame, facts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``segment_id`` and ``segment_source`` to ``spans``, which has one row per ``key``."""
+    packed = spans.selectExpr(*MEMBER_PLAN, "span_start", "span_end", "struct(*) AS span")
+    carried = F.expr("any_value(span) AS span")
+    of_day = (latest(["day", "row_id"], ["segment"], f"kind = '{kind}'").alias(name) for kind, name in EVIDENCE.items())
+    daily = pair_with_evidence(packed, facts).groupBy(*TIMELINE, "slice", "pbp", "day").agg(carried, *of_day)
+    # The span's first day competes with a null SEGC span, and so wins only if no day has one.
+    anchor = latest(["segc"], ["segd"], "segc IS NOT NULL OR day = span.span_start").alias("anchor")
+    picked = daily.groupBy(*key).agg(carried, anchor, F.expr("max(txn) AS txn"))
+    named = picked.selectExpr(
+        *(column if column in key else f"span.{column}" for column in spans.columns),
+        *("anchor.segc.segment AS segc", "anchor.segd.segment AS segd", "txn.segment AS txn"),
+    )
+    return named.withColumns(_verdict()).drop(*EVIDENCE.values())
 
-    def last_day_inside(kind: str) -> str:
-        inside = f"kind = '{kind}' AND start_date >= span.start_date AND start_date <= span.end_date"
-        return f"max(if({inside}, start_date, NULL)) OVER (PARTITION BY member) AS {EVIDENCE[kind]}_day"
 
-    def segment_on(day: str, kind: str) -> Column:
-        on_day = f"kind = '{kind}' AND start_date = {day}"
-        return F.expr(f"max_by(segment, row_id) FILTER (WHERE {on_day}) AS {EVIDENCE[kind]}")
+def with_plan_segment(members: DataFrame, facts: DataFrame) -> DataFrame:
+    """Resolve the segment of one plan per member: the ``plan_id`` and ``pbp`` of their row in ``members``.
 
-    return (
-        enrolled.join(decisive_facts(facts).hint("merge"), F.expr(of_plan), "left")
-        .selectExpr("*", "max(if(kind = 'PBP', struct(start_date, end_date), NULL)) OVER (PARTITION BY member) AS span")
-        .selectExpr("*", last_day_inside("SEGC"), last_day_inside("TXN"))
-        .groupBy("member")
-        .agg(
-            F.expr("any_value(enrollment) AS enrollment"),
-            F.expr("any_value(span) AS span"),
-            segment_on("segc_day", "SEGC"),
-            segment_on("coalesce(segc_day, span.start_date)", "SEGD"),
-            segment_on("txn_day", "TXN"),
-        )
-        .withColumns(_verdict())
-        .selectExpr(
-            *(f"member AS {MEMBER}" if column == MEMBER else f"enrollment.{column}" for column in members.columns),
-            *("span IS NOT NULL AS has_span", "span.start_date AS span_start", "span.end_date AS span_end"),
-            *("segment_id", "segment_source"),
-        )
-    )
+    Adds ``has_span``, ``span_start``, ``span_end``, ``segment_id`` and ``segment_source``, and leaves
+    the rows partitioned by member.
+    """
+    packages = latest_packages(facts).selectExpr("*", "true AS has_span").hint("merge")
+    spans = members.join(packages, MEMBER_PLAN, "left").withColumn("has_span", F.isnotnull("has_span"))
+    return _with_verdict(spans, facts, [MEMBER])
 
 
 def resolve_facts(facts: DataFrame) -> DataFrame:
     """The segment of each member's latest package span in every plan."""
-    return _sweep(decisive_facts(facts), TIMELINE).selectExpr(
-        *MEMBER_PLAN, "start_date AS span_start", "end_date AS span_end", "segment_id", "segment_source"
-    )
+    return _with_verdict(latest_packages(facts), facts, MEMBER_PLAN)
 
 
 def _sweep(facts: DataFrame, timeline: Sequence[str]) -> DataFrame:

@@ -20,9 +20,9 @@ def first_mail_dates(inbox: DataFrame) -> DataFrame:
 
 def unconfirmed_records(sources: Sources) -> DataFrame:
     """The distinct ``member_id`` and ``record_id`` of the letters that have no mail date."""
-    letters = sources["sent_letters"].select("member_id", "record_id")
+    letters = sources["sent_letters"].select("member_id", "record_id").distinct()
     answers = first_mail_dates(sources["inbox_lines"])
-    answered = HotKeys(letters, ["record_id"]).left_join(letters.distinct(), "member_id", answers)
+    answered = HotKeys(letters, ["record_id"]).left_join(letters, "member_id", answers)
     return answered.where("mail_date IS NULL").select("member_id", "record_id")
 
 

@@ -3,11 +3,12 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from noticemill.plans.members import member_base
-from noticemill.plans.segments import segment_history, segment_resolution
+from noticemill.plans.segments import latest_packages, pair_with_evidence, segment_history, segment_resolution
 from tests.builder import Campaign
-from tests.checks import by_key
+from tests.checks import by_key, session_options
 
 FIRST, MIDDLE, LAST = date(2025, 1, 1), date(2025, 6, 1), date(2025, 12, 31)
 BEFORE, AFTER = date(2024, 12, 31), date(2026, 1, 1)
@@ -82,3 +83,21 @@ def test_only_accepted_enrollments_and_reinstatements_count(spark, campaign):
         campaign.add("enrollment_txns", mem_cod_num=key, effective_date=MIDDLE, segment_id="003", **values)
     segments = by_key(segment_resolution(spark, campaign.source()), "mem_cod_num", "segment_id")
     assert {key for key, segment in segments.items() if segment == "003"} == {0, 1}
+
+
+def test_a_member_with_a_third_of_the_facts_is_spread_over_many_tasks(spark):
+    facts = spark.range(30_000).selectExpr(
+        "if(id % 3 = 0, 0, id div 30) AS mem_cod_num",
+        "'X1000' AS plan_id",
+        "if(id % 30 = 1, 'PBP', 'TXN') AS kind",
+        "'001' AS pbp",
+        "date_add(DATE '2016-01-01', int(id)) AS start_date",
+        "DATE '2199-12-31' AS end_date",
+        "id AS row_id",
+        "'001' AS segment",
+    )
+    options = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_options(spark, options):
+        paired = pair_with_evidence(latest_packages(facts), facts).withColumn("task", F.spark_partition_id())
+        loads = by_key(paired.groupBy("task").agg(F.expr("count_if(mem_cod_num = 0) AS hot")), "task", "hot").values()
+    assert sum(loads) > 10_000 and max(loads) < sum(loads) / 6
