@@ -6,11 +6,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemill.errors import BadDateError
-from noticemill.functions.dates import date_problem, leading_day
+from noticemill.functions.dates import leading_day
 from noticemill.functions.rules import Rule, first_match
 from noticemill.operators.picks import latest, latest_per_key
-from noticemill.plans.enrollment import DATE_TEXTS, ENROLLMENT_ORDER, NO_END, active_rows, pick_enrollment
+from noticemill.plans.enrollment import (
+    ENROLLMENT_ORDER,
+    NO_END,
+    active_rows,
+    bad_dates,
+    pick_enrollment,
+    refuse_bad_dates,
+)
 from noticemill.plans.keys import MEMBER
 from noticemill.plans.locations import IS_PHYSICAL, IS_PHYSICAL_OR_MAILING
 from noticemill.plans.members import HAS_REQUIRED_ROWS, with_required_rows
@@ -26,27 +32,6 @@ PROFILED_COLUMNS = {
 }
 
 
-def bad_dates(members: DataFrame) -> DataFrame:
-    """One row per enrollment row and date column whose text cannot be read."""
-    texts = ", ".join(f"'{column}', {column}" for column in DATE_TEXTS)
-    return (
-        members.selectExpr("enrollment_id", MEMBER, f"stack({len(DATE_TEXTS)}, {texts}) AS (field_name, raw_text)")
-        .select("enrollment_id", "field_name", MEMBER, "raw_text", date_problem("raw_text").alias("problem"))
-        .where("problem IS NOT NULL")
-        .distinct()
-    )
-
-
-def refuse_bad_dates(found: DataFrame) -> None:
-    """Raise if ``found``, a result of :func:`bad_dates`, has any row."""
-    example = found.first()
-    if example is not None:
-        raise BadDateError(
-            f"enrollment {example.enrollment_id} has the unreadable {example.field_name} {example.raw_text!r}; "
-            "bad_date_quarantine lists all such rows"
-        )
-
-
 def bad_date_quarantine(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save the enrollment rows whose date text cannot be read as the table ``bad_date_quarantine``.
 

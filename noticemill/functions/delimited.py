@@ -1,4 +1,4 @@
-"""Cells of a comma-separated line.
+"""Cells of a comma- or tab-separated line.
 
 ``from_csv`` pads and cuts a line to its schema, so it cannot say how many cells the line had, and
 it treats stray quotes differently from the spreadsheets that the uploads come from.
@@ -23,6 +23,13 @@ def cells(line_column: str) -> Column:
     return F.transform(raw, lambda cell: F.btrim(_unquoted(cell), F.lit(WHITE_SPACE)))
 
 
+def tab_cells(line_column: str, fewest: int, most: int) -> Column:
+    """A tab-separated record's cells, unquoted. Null if they are too few or too many, or a quote is not closed."""
+    line, cell = F.concat(F.lit("\t"), line_column), f'\t("{_QUOTED_TEXT}"|(?!")[^\t]*+)'
+    is_readable = line.rlike(rf"^(?:{cell}){{{fewest},{most}}}\z")
+    return F.when(is_readable, F.transform(F.regexp_extract_all(line, F.lit(cell), 1), _unquoted))
+
+
 def _unquoted(cell: Column) -> Column:
     inside, after = (F.regexp_extract(cell, f'(?s)^"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
     return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)

@@ -1,155 +1,121 @@
 """The way back from the error files: hand-corrected records are checked and queued for the next daily run."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemill.functions.codes import county_code, package_code, record_id, segment_code
-from noticemill.functions.rules import Rule, first_match
-from noticemill.functions.text import cleaned, empty_field_names
-from noticemill.jobs.deliveries import error_layout
+from noticemill.functions.codes import record_id
+from noticemill.jobs.deliveries import ROUTED_COLUMNS, error_layout
 from noticemill.jobs.ledger import known_letters
-from noticemill.plans.classification import PENDING_WITHOUT_SPAN, status_comment
-from noticemill.plans.keys import LETTER, MEMBER, PLAN_SEGMENT
-from noticemill.plans.vendor import (
-    FIELD_FORMATS,
-    REQUIRED_FIELDS,
-    VENDOR_FIELDS,
-    VOCABULARIES,
-    breaks_format,
-    build_routed_records,
-)
+from noticemill.plans.corrections import ORIGIN_COLUMNS, check_lines, judge_corrections, parse_correction_lines
+from noticemill.plans.extract import EXTRACT_INPUTS
+from noticemill.plans.keys import LETTER, MEMBER
+from noticemill.plans.vendor import VENDOR_FIELDS, build_routed_records
 from noticemill.settings import DEFAULTS, Settings
 from noticemill.sinks.named_files import read_files
-from noticemill.sinks.stored_tables import KeyedTable
 from noticemill.sinks.workspace import Workspace
 from noticemill.sources.tables import Sources
 
-# The files carry no member key, so a line is traced to the one record that shares one of these with it.
-BY_CARD = [*PLAN_SEGMENT, "member_id"]
-BY_NAME = [*PLAN_SEGMENT, "scc_code", "first_name", "last_name"]
 
-# The first reason that applies keeps a line from being released.
-OBSTACLES = (
-    Rule("held IS NULL", "unknown_member"),
-    Rule("startswith(held.standing, 'Do not report')", "withheld"),
-    Rule("was_sent", "already_sent"),
-    Rule("missing_fields <> ''", "incomplete"),
-    Rule("malformed_fields <> ''", "malformed"),
-    Rule(f"held.standing = '{PENDING_WITHOUT_SPAN}'", "awaiting_span"),
-)
-
-
-def _released_records(workspace: Workspace) -> KeyedTable:
-    schema = ", ".join([f"{MEMBER} bigint", *(f"{field} string" for field in VENDOR_FIELDS)])
-    return workspace.keyed_table("released_records", schema, LETTER)
+class ReleaseQueue:
+    """The table ``released_records``: the corrected records that the daily run may mail."""
+
+    def __init__(self, workspace: Workspace):
+        schema = ", ".join([f"{MEMBER} bigint", *(f"{field} string" for field in VENDOR_FIELDS)])
+        self._table = workspace.keyed_table("released_records", schema, LETTER)
+
+    def add(self, verdicts: DataFrame) -> None:
+        """Queue the released ones among judged lines."""
+        released = verdicts.where("outcome = 'released'").select(MEMBER, *VENDOR_FIELDS)
+        self._table.upsert(self._table.next_version(), released)
+
+    def members(self) -> DataFrame | None:
+        """The distinct keys of the queued members; None if nothing has ever been judged."""
+        return self._table.read().select(MEMBER).distinct() if self._table.next_version() else None
+
+    def apply(self, routed: DataFrame, settings: Settings) -> DataFrame:
+        """Add ``is_released`` to routed records, and turn the released ones still in error into mailing records.
+
+        Those are marked ``is_corrected``. The source has the last word: its values win if it has been
+        repaired in the meantime, and a release lapses if the member's status no longer allows a letter.
+        """
+        if self._table.next_version() == 0:
+            return routed.withColumns({"is_released": F.lit(False), "is_corrected": F.lit(False)})
+        released = self._table.read().withColumn("record_id", record_id("member_id", settings.run_date))
+        fields = [field for field in VENDOR_FIELDS if field not in LETTER]
+        corrections = released.select(*LETTER, F.struct(*fields, F.lit("mail").alias("route")).alias("correction"))
+        return (
+            routed.join(corrections, LETTER, "left")
+            .withColumn("is_released", F.expr("correction IS NOT NULL AND startswith(standing, 'Valid')"))
+            .withColumn("is_corrected", F.expr("is_released AND route = 'error'"))
+            .withColumns({name: F.expr(f"if(is_corrected, correction.{name}, {name})") for name in (*fields, "route")})
+        )
 
 
-def _tidy(lines: DataFrame, settings: Settings) -> DataFrame:
-    """Undo what a spreadsheet does to codes, and derive the record id afresh instead of trusting a typed one."""
-    repaired = {
-        "pbp": package_code("pbp"),
-        "segment_id": segment_code("segment_id"),
-        "scc_code": county_code("scc_code"),
-        "record_id": F.when(F.col("member_id") == "", "").otherwise(record_id("member_id", settings.run_date)),
-    }
-    tidied = lines.withColumns({field: cleaned(field) for field in VENDOR_FIELDS}).withColumns(repaired)
-    return tidied.groupBy(*VENDOR_FIELDS).agg(F.expr("min(file_name) AS file_name"))
+def saved_routed_records(sources: Sources, settings: Settings) -> DataFrame:
+    """Today's routed records in a scratch table, for a job that reads them several times."""
+    routed = build_routed_records(sources, settings).selectExpr(*ROUTED_COLUMNS, "standing", "eff_day")
+    return Workspace(sources.spark).save("routed_records", routed)
 
 
-def _with_held_record(lines: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``held``: the record that a line corrects, or null if none or several could be meant."""
+def release_corrections(
+    lines: DataFrame, records: DataFrame, sources: Sources, workspace: Workspace, settings: Settings
+) -> DataFrame:
+    """Judge corrected lines, save the verdicts as ``correction_verdicts``, queue the released ones, and return all."""
+    judged = judge_corrections(lines, records, known_letters(sources, workspace), sources, settings)
+    verdicts = workspace.save("correction_verdicts", judged)
+    ReleaseQueue(workspace).add(verdicts)
+    return verdicts
 
-    def sole_holders(key: list[str], name: str) -> DataFrame:
-        record = f"struct({MEMBER}, standing, {', '.join(FIELD_FORMATS)})"
-        return records.groupBy(*key).agg(F.expr(f"if(count(*) = 1, max({record}), NULL) AS {name}"))
 
-    held = """
-        CASE WHEN member_id <> '' AND by_card IS NOT NULL THEN by_card
-             WHEN by_name.member_id IN ('', member_id) THEN by_name END"""
+def _as_one_delivery(records: DataFrame) -> DataFrame:
+    """The distinct records of some files as lines, each known by a hash of its fields."""
     return (
-        lines.join(sole_holders(BY_CARD, "by_card"), BY_CARD, "left")
-        .join(sole_holders(BY_NAME, "by_name"), BY_NAME, "left")
-        .withColumn("held", F.expr(held))
+        records.groupBy(*VENDOR_FIELDS)
+        .agg(F.expr("min(file_name) AS file_name"))
+        .withColumn("line_id", F.xxhash64(*VENDOR_FIELDS))
+        .selectExpr("*", "bigint(NULL) AS line_no", "CAST(NULL AS timestamp_ntz) AS received_at")
     )
 
 
-def _malformed_fields() -> Column:
-    """The names of the fields that were typed in wrongly. The source's own values are mailed as they are."""
-    wrong = {field: F.expr(f"{breaks_format(field)} AND {field} <> held.{field}") for field in FIELD_FORMATS}
-    wrong |= {field: ~F.col(field).isin("", *words) for field, words in VOCABULARIES.items()}
-    return F.concat_ws(";", *(F.when(is_wrong, field) for field, is_wrong in wrong.items()))
-
+def load_corrected_errors(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Load hand-corrected error lines into the vendor's 22 fields, and mark those that are still not usable.
 
-def judge_corrections(lines: DataFrame, records: DataFrame, letters: DataFrame, settings: Settings) -> DataFrame:
-    """Give each distinct corrected line its member, what is still wrong with it, and an ``outcome``.
-
-    ``records`` are today's routed records and ``letters`` those already sent.
+    ``line_check`` is 'unreadable' (not 22 to 24 cells, or an unclosed quote), 'incomplete', 'bad_format'
+    or 'ok'. Saves ``corrected_errors``, and the unreadable lines' text in ``corrected_error_quarantine``.
     """
-    sent = letters.select(*LETTER).distinct().withColumn("was_sent", F.lit(True))
-    return (
-        _with_held_record(_tidy(lines, settings), records)
-        .withColumns(
-            {
-                MEMBER: F.col(f"held.{MEMBER}"),
-                "missing_fields": empty_field_names(*REQUIRED_FIELDS),
-                "malformed_fields": _malformed_fields(),
-            }
-        )
-        .join(sent, LETTER, "left")
-        .withColumn("outcome", first_match(OBSTACLES, "released"))
-        .selectExpr("file_name", MEMBER, *VENDOR_FIELDS, "missing_fields", "malformed_fields", "outcome")
+    lines = check_lines(parse_correction_lines(Sources(spark, source)["correction_lines"]))
+    workspace = Workspace(spark, settings.output_dir)
+    unreadable_text = "if(line_check = 'unreadable', line_text, NULL) AS line_text"
+    loaded = workspace.save(
+        "corrected_errors", lines.selectExpr(*ORIGIN_COLUMNS, "line_check", *VENDOR_FIELDS, unreadable_text)
     )
-
-
-def _without_conflicts(judged: DataFrame) -> DataFrame:
-    """Hold back the members for whom several different lines would be released."""
-    contested = judged.where("outcome = 'released'").groupBy(MEMBER, "outcome").count().where("count > 1")
-    marked = judged.join(contested, [MEMBER, "outcome"], "left")
-    return marked.withColumn("outcome", F.expr("if(count > 1, 'conflicting', outcome)")).selectExpr(*judged.columns)
-
-
-def release_corrections(sources: Sources, lines: DataFrame, settings: Settings) -> DataFrame:
-    """Judge corrected error-file lines, queue those that pass for the next daily run, and return the verdicts."""
-    workspace, scratch = Workspace(sources.spark, settings.output_dir), Workspace(sources.spark)
-    routed = build_routed_records(sources, settings).withColumn("standing", status_comment(settings))
-    identifying = dict.fromkeys([MEMBER, "standing", *BY_CARD, *BY_NAME, *FIELD_FORMATS])
-    records = scratch.save("records", routed.selectExpr(*identifying))
-    letters = known_letters(sources, workspace)
-    verdicts = _without_conflicts(scratch.save("judged", judge_corrections(lines, records, letters, settings)))
-
-    queue = _released_records(workspace)
-    queue.upsert(queue.next_version(), verdicts.where("outcome = 'released'").selectExpr(MEMBER, *VENDOR_FIELDS))
-    return verdicts
+    workspace.save(
+        "corrected_error_quarantine", loaded.where("line_text IS NOT NULL").select(*ORIGIN_COLUMNS, "line_text")
+    )
+    return loaded.drop("line_text")
 
 
 def corrected_error_release(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS, *, corrected_dir: str
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, *, corrected_dir: str | None = None
 ) -> DataFrame:
-    """Read hand-corrected error files, validate them again and release the repaired records into the next mailing.
-
-    ``outcome`` is 'released', or else 'unknown_member', 'withheld', 'already_sent', 'incomplete',
-    'malformed', 'awaiting_span' or 'conflicting'. No field can repair an enrollment status, so
-    'withheld' and 'awaiting_span' last until the source system changes it.
-    """
-    lines = read_files(spark, corrected_dir, error_layout(settings))
-    return release_corrections(Sources(spark, source), lines, settings)
-
-
-def apply_released_corrections(routed: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
-    """Add ``is_released`` to routed records, and turn the released ones that are still in error into mailing records.
-
-    The source has the last word: its values win if it has been repaired in the meantime, and a
-    release lapses if the member's status no longer allows a letter.
+    """Validate hand-corrected error lines again and release the repaired records into the next mailing.
+
+    The lines are those of ``correction_lines``, or of the edited files in ``corrected_dir``, which count as
+    one delivery. ``outcome`` is the first that applies of:
+
+    - 'unreadable', or 'unknown_member' if no one record has the line's card id or name in its plan segment;
+    - 'identity_conflict': the name or card id was changed, or the card id entered is another member's;
+    - 'withheld', 'already_sent' and 'not_in_error': the member needs no correction;
+    - 'incomplete', 'malformed', 'unlisted_county' and 'unknown_material': the line needs more;
+    - 'awaiting_span': no field can repair an enrollment that is still pending;
+    - 'conflicting' or 'superseded': the member's latest delivery disagrees with itself, or has a later line;
+    - 'released'.
     """
-    queue = _released_records(workspace)
-    if queue.next_version() == 0:
-        return routed.withColumn("is_released", F.lit(False))
-    released = queue.read().withColumn("record_id", record_id("member_id", settings.run_date))
-    fields = [field for field in VENDOR_FIELDS if field not in LETTER]
-    corrections = released.select(*LETTER, F.struct(*fields, F.lit("mail").alias("route")).alias("correction"))
-    is_released = F.isnotnull("correction") & status_comment(settings).startswith("Valid")
-    applied = {
-        column: F.expr(f"if(route = 'error' AND is_released, correction.{column}, {column})")
-        for column in (*fields, "route")
-    }
-    return routed.join(corrections, LETTER, "left").withColumn("is_released", is_released).withColumns(applied)
+    sources = Sources(spark, source)
+    sources.check([*EXTRACT_INPUTS, "sent_letters"])
+    if corrected_dir:
+        lines = _as_one_delivery(read_files(spark, corrected_dir, error_layout(settings)))
+    else:
+        lines = parse_correction_lines(sources["correction_lines"])
+    workspace = Workspace(spark, settings.output_dir)
+    return release_corrections(lines, saved_routed_records(sources, settings), sources, workspace, settings)

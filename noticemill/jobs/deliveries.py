@@ -1,25 +1,29 @@
 """The files that a run hands over: mailing files, error files and the two reports."""
 
 from contextlib import ExitStack
+from datetime import date
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemill.jobs.preflight import check_inputs
+from noticemill.errors import JobError
 from noticemill.plans.keys import MEMBER, PLAN, PLAN_SEGMENT
 from noticemill.plans.vendor import VENDOR_FIELDS, build_routed_records
 from noticemill.reports.mailing import count_mailed
 from noticemill.reports.responses import unconfirmed_records
 from noticemill.session import concurrently
 from noticemill.settings import DEFAULTS, Settings
-from noticemill.sinks.named_files import FileSet, Layout, check_files, staged, write_files
+from noticemill.sinks.named_files import FileSet, Layout, check_files, staged, storable_name, write_files
+from noticemill.sinks.stored_tables import BatchTable
 from noticemill.sinks.workspace import Workspace
 from noticemill.sources.tables import Sources
 
+ERROR_SUFFIX = "_error"
 ERROR_FIELDS = {**VENDOR_FIELDS, "comments": "comments", "missing_fields": "missing_fields"}
 ROUTED_COLUMNS = (MEMBER, *ERROR_FIELDS, "route")
+OUTBOX_SCHEMA = ", ".join([f"{MEMBER} bigint", *(f"{name} string" for name in (*ERROR_FIELDS, "route", "record_kind"))])
 SUMMARY_LAYOUT = Layout({column: column for column in (*PLAN_SEGMENT, "member_count")})
 MISSING_DATE_LAYOUT = Layout({column: column for column in ("member_id", "record_id")})
 MANIFEST_SCHEMA = pa.schema({"file_name": pa.string(), "file_kind": pa.string(), "record_count": pa.int64()})
@@ -28,7 +32,8 @@ MANIFEST_SCHEMA = pa.schema({"file_name": pa.string(), "file_kind": pa.string(),
 def vendor_file_name(settings: Settings, suffix: str = "") -> Column:
     """The name of the day's file for a record's plan segment, or for its plan if files are not split by segment."""
     group = PLAN_SEGMENT if settings.file_per_segment else PLAN
-    return F.concat_ws("_", F.lit(settings.file_prefix), *group, F.lit(f"{settings.run_date:%Y%m%d}{suffix}.csv"))
+    ending = F.lit(f"{settings.run_date:%Y%m%d}{suffix}.csv")
+    return storable_name(F.concat_ws("_", F.lit(settings.file_prefix), *group, ending))
 
 
 def error_layout(settings: Settings) -> Layout:
@@ -36,6 +41,24 @@ def error_layout(settings: Settings) -> Layout:
     return Layout(ERROR_FIELDS, settings.field_separator)
 
 
+def day_number(day: date) -> int:
+    """A run date as the batch number yyyyMMdd."""
+    return int(f"{day:%Y%m%d}")
+
+
+def open_outbox(workspace: Workspace) -> BatchTable:
+    """The table in which each daily run fixes its records, under its :func:`day_number`."""
+    return workspace.batch_table("outbox", OUTBOX_SCHEMA)
+
+
+def workspace_without_daily_run(spark: SparkSession, settings: Settings) -> Workspace:
+    """The output folder for files on the whole scope, which must not replace a daily run's files of their date."""
+    workspace = Workspace(spark, settings.output_dir)
+    if day_number(settings.run_date) in open_outbox(workspace).batches():
+        raise JobError(f"the files of {settings.run_date} belong to a daily run; take another date or output folder")
+    return workspace
+
+
 class Delivery:
     """The file sets of one run date, each in a folder of its kind."""
 
@@ -52,7 +75,8 @@ class Delivery:
 
     def errors(self, routed: DataFrame) -> FileSet:
         """The files for manual correction."""
-        records = routed.where("route = 'error'").withColumn("file_name", vendor_file_name(self._settings, "_error"))
+        name = vendor_file_name(self._settings, ERROR_SUFFIX)
+        records = routed.where("route = 'error'").withColumn("file_name", name)
         return FileSet(self._folder("error"), error_layout(self._settings), records, [MEMBER])
 
     def summary(self, counts: DataFrame) -> FileSet:
@@ -104,8 +128,7 @@ def mailing_files(spark: SparkSession, source: str, settings: Settings = DEFAULT
 
     The files are read back and checked against the table ``mailing_records`` before they get their names.
     """
-    sources, workspace = Sources(spark, source), Workspace(spark, settings.output_dir)
-    check_inputs(sources, settings)
+    sources, workspace = Sources(spark, source), workspace_without_daily_run(spark, settings)
     mailed = build_routed_records(sources, settings).where("route = 'mail'")
     records = workspace.save("mailing_records", mailed.selectExpr(MEMBER, *VENDOR_FIELDS, "route"))
     files = Delivery(workspace, settings).mailing(records)
@@ -118,8 +141,7 @@ def error_files(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 
     The files are read back and checked against the table ``error_records`` before they get their names.
     """
-    sources, workspace = Sources(spark, source), Workspace(spark, settings.output_dir)
-    check_inputs(sources, settings)
+    sources, workspace = Sources(spark, source), workspace_without_daily_run(spark, settings)
     faulty = build_routed_records(sources, settings).where("route = 'error'")
     files = Delivery(workspace, settings).errors(workspace.save("error_records", faulty.selectExpr(*ROUTED_COLUMNS)))
     write_files(files)
@@ -131,7 +153,7 @@ def summary_report(spark: SparkSession, source: str, settings: Settings = DEFAUL
 
     One dated CSV file, written even if it is empty. Error and withheld records do not count.
     """
-    workspace = Workspace(spark, settings.output_dir)
+    workspace = workspace_without_daily_run(spark, settings)
     counts = workspace.save("summary", count_mailed(build_routed_records(Sources(spark, source), settings)))
     write_files(Delivery(workspace, settings).summary(counts))
     return counts

@@ -1,19 +1,21 @@
 """Saving the extract, classifying the saved table, and building it in two stages."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemill.plans.classification import classify
+from noticemill.errors import SchemaError
+from noticemill.jobs.transfers import evaluate_query
+from noticemill.plans.classification import classify, comment
 from noticemill.plans.extract import EXTRACT_COLUMNS, LIVES_IN_COUNTY_STATE, build_extract, in_scope, with_letters
-from noticemill.plans.lists import letter_materials, service_areas
-from noticemill.plans.locations import state_pairs
-from noticemill.plans.members import BASE_COLUMNS, build_member_base
+from noticemill.plans.keys import SERVICE_AREA
+from noticemill.plans.lists import clean_inclusion_rows, letter_materials
+from noticemill.plans.members import BASE_COLUMNS
 from noticemill.session import concurrently
 from noticemill.settings import DEFAULTS, Settings
-from noticemill.sinks.catalog import open_database, save_table
+from noticemill.sinks.catalog import open_database, publish_table, save_table
 from noticemill.sinks.workspace import Workspace
 from noticemill.sources.tables import Sources
 
@@ -39,20 +41,35 @@ def classify_extract(
     return classify(Workspace(spark, settings.output_dir).load("mailing_extract"), settings)
 
 
-def _save_tables(spark: SparkSession, database: str, tables: Mapping[str, DataFrame]) -> None:
-    concurrently(spark, *(partial(save_table, rows, f"{database}.{name}") for name, rows in tables.items()))
+def _fetched_tables(sources: Sources, settings: Settings) -> dict[str, DataFrame]:
+    """The first stage, which the warehouse evaluates. It sees neither hand-kept list."""
 
+    def fetch(query: str, columns: Sequence[str], split_by: str | None = None) -> DataFrame:
+        rows = evaluate_query(sources, settings, query, split_by)
+        # Many warehouses report column names in capitals.
+        names = [name.lower() for name in rows.columns]
+        if missing := [column for column in columns if column not in names]:
+            raise SchemaError(f"the result of {query!r} lacks {', '.join(missing)}")
+        return rows.toDF(*names)
 
-def stage_members(sources: Sources, database: str, settings: Settings) -> None:
-    """First stage: save ``member_base`` and ``state_pairs`` in the catalog. Reads neither hand-kept list."""
-    base = build_member_base(sources, settings).selectExpr(*BASE_COLUMNS, "status_code")
-    _save_tables(sources.spark, database, {"member_base": base, "state_pairs": state_pairs(sources["county_codes"])})
+    stage = settings.first_stage
+    base_columns = BASE_COLUMNS if settings.status_whitelist is None else (*BASE_COLUMNS, "status_code")
+    return {
+        "member_base": fetch(stage.member_base_query, base_columns, stage.split_by),
+        "state_pairs": fetch(stage.state_pairs_query, ("state_code", "state_name")),
+    }
 
 
-def stage_lists(sources: Sources, database: str) -> None:
-    """Save the cleaned ``inclusion_list`` and ``material_list`` in the catalog."""
-    areas, materials = service_areas(sources["inclusion"]), letter_materials(sources["materials"])
-    _save_tables(sources.spark, database, {"inclusion_list": areas, "material_list": materials})
+def stage_tables(sources: Sources, settings: Settings, fetch: bool = True) -> str:
+    """Save the cleaned lists and, with ``fetch``, the first stage's results in the catalog. Returns their database."""
+    tables = {
+        **(_fetched_tables(sources, settings) if fetch else {}),
+        "inclusion_list": clean_inclusion_rows(sources["inclusion"]).select(*SERVICE_AREA, "state_code").distinct(),
+        "material_list": letter_materials(sources["materials"]),
+    }
+    database = open_database(sources.spark, settings.database)
+    concurrently(sources.spark, *(partial(save_table, rows, f"{database}.{name}") for name, rows in tables.items()))
+    return database
 
 
 def complete_extract(spark: SparkSession, database: str, settings: Settings) -> DataFrame:
@@ -72,14 +89,21 @@ def hybrid_extract(
 ) -> DataFrame:
     """Build the extract in two stages, so that a change to the lists needs no second visit to the source tables.
 
-    Without ``rebuild``, only the lists are read again, and ``member_base`` and ``state_pairs`` are
-    taken from the database as an earlier call or a ``warehouse_snapshot`` left them.
+    The warehouse, or without one Spark, evaluates the settings' ``first_stage``. Without ``rebuild``, only the
+    lists are read again, and ``member_base`` and ``state_pairs`` are taken as an earlier call left them.
 
     It differs from ``mailing_extract`` in one column: a member who lives in their county's state has
     that state's name as ``plan_state`` even if no material matches.
     """
-    sources = Sources(spark, source)
-    database = open_database(spark, settings.database)
-    first_stage = [partial(stage_members, sources, database, settings)] if rebuild else []
-    concurrently(spark, *first_stage, partial(stage_lists, sources, database))
-    return complete_extract(spark, database, settings)
+    return complete_extract(spark, stage_tables(Sources(spark, source), settings, fetch=rebuild), settings)
+
+
+def warehouse_extract_run(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Fetch the member base from the warehouse, finish and classify the extract, and publish it as a catalog table.
+
+    The rows are those of ``hybrid_extract`` with their ``comments``. They replace the settings' ``extract_table``
+    through a landing table, so its readers get the complete earlier version during a run and after a failed one.
+    """
+    database = stage_tables(Sources(spark, source), settings)
+    classified = complete_extract(spark, database, settings).withColumn("comments", comment(settings))
+    return publish_table(classified, f"{database}.{settings.extract_table}")

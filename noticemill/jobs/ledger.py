@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noticemill.jobs.deliveries import vendor_file_name
+from noticemill.jobs.deliveries import day_number, vendor_file_name
 from noticemill.settings import Settings
 from noticemill.sinks.workspace import Workspace
 from noticemill.sources.schemas import schema_of
@@ -14,11 +14,6 @@ from noticemill.sources.tables import Sources
 HISTORY_BATCH = 0
 
 
-def day_number(day: date) -> int:
-    """A run date as the batch number yyyyMMdd."""
-    return int(f"{day:%Y%m%d}")
-
-
 class Ledger:
     """The table ``ledger``: a copy of the letters sent before it was opened, and one batch per run since."""
 
@@ -46,5 +41,10 @@ class Ledger:
 
 
 def known_letters(sources: Sources, workspace: Workspace) -> DataFrame:
-    """The ledger's letters and the source's, which may have gained some since the ledger was opened. Rows repeat."""
-    return sources["sent_letters"].unionByName(Ledger(workspace).letters())
+    """The source's letters and those of the campaign's runs. Rows repeat once the ledger has been exported.
+
+    The ledger's copy of the history is not read, since the source only ever gains letters.
+    """
+    ledger = Ledger(workspace)
+    run_dates = sorted(ledger.run_dates())
+    return sources["sent_letters"].unionByName(ledger.letters(run_dates)) if run_dates else sources["sent_letters"]

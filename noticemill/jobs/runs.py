@@ -1,32 +1,42 @@
-"""The two entry points of a campaign: the initial mailing and the daily run that follows it."""
+"""The entry points of a campaign: the initial mailing and the daily runs that follow it."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.errors import JobError
-from noticemill.jobs.corrections import apply_released_corrections
-from noticemill.jobs.deliveries import ROUTED_COLUMNS, Delivery
-from noticemill.jobs.ledger import Ledger, day_number, known_letters
-from noticemill.jobs.preflight import check_inputs
+from noticemill.jobs.corrections import ReleaseQueue, release_corrections, saved_routed_records
+from noticemill.jobs.deliveries import (
+    ERROR_SUFFIX,
+    ROUTED_COLUMNS,
+    Delivery,
+    day_number,
+    open_outbox,
+    vendor_file_name,
+    workspace_without_daily_run,
+)
+from noticemill.jobs.ledger import Ledger, known_letters
 from noticemill.plans.classification import classify
-from noticemill.plans.extract import build_extract
+from noticemill.plans.corrections import parse_correction_lines
+from noticemill.plans.extract import EXTRACT_INPUTS, build_extract
 from noticemill.plans.keys import MEMBER
-from noticemill.plans.vendor import build_routed_records, route_records
+from noticemill.plans.vendor import VENDOR_FIELDS, build_routed_records, route_records
 from noticemill.reports.mailing import without_letter
 from noticemill.reports.responses import unconfirmed_records
 from noticemill.session import concurrently
 from noticemill.settings import DEFAULTS, Settings
+from noticemill.sinks.named_files import FileSet
 from noticemill.sinks.workspace import Workspace
 from noticemill.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
-OUTBOX_SCHEMA = ", ".join(f"{column} {'bigint' if column == MEMBER else 'string'}" for column in ROUTED_COLUMNS)
+RECORD_KIND = "CASE WHEN is_corrected THEN 'corrected' WHEN route = 'mail' THEN 'new' ELSE route END AS record_kind"
 
 
 def mailing_run(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,8 +48,8 @@ def mailing_run(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
     for an earlier letter. Returns one row per file written.
     """
     sources = Sources(spark, source)
-    check_inputs(sources, settings, "sent_letters", "inbox_lines")
-    workspace = Workspace(spark, settings.output_dir)
+    sources.check([*EXTRACT_INPUTS, "sent_letters", "inbox_lines"])
+    workspace = workspace_without_daily_run(spark, settings)
     classified, unconfirmed = concurrently(
         spark,
         partial(workspace.save, "classified_extract", classify(build_extract(sources, settings), settings)),
@@ -52,33 +62,45 @@ def mailing_run(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
     return manifest
 
 
-def due_records(sources: Sources, workspace: Workspace, settings: Settings) -> DataFrame:
-    """The unsent mailing and error records of this year's enrollees and of members whose correction was released."""
-    routed = apply_released_corrections(build_routed_records(sources, settings), workspace, settings)
-    is_new = F.year("eff_day") == settings.run_date.year
-    candidates = routed.where("route <> 'withheld'").where(is_new | F.col("is_released"))
-    return without_letter(candidates, known_letters(sources, workspace)).selectExpr(*ROUTED_COLUMNS)
+def _enrolled_this_year(settings: Settings) -> Column:
+    return F.year("eff_day").eqNullSafe(settings.run_date.year)
 
 
-def daily_new_mailing(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Send letters to the members who enrolled this year and have had none for their plan segment.
+def concerns_daily_run(settings: Settings) -> Column:
+    """Whether the daily run looks at a record: one of this year's enrollees, or one whose correction was released."""
+    return _enrolled_this_year(settings) | F.col("is_released")
 
-    The day's records are fixed in the table ``outbox`` before any file is written, and enter the
-    ledger after all are. A run that stopped in between is finished from the outbox by the next
-    run, on whatever day that is, so a letter goes out once even if the sources have moved on.
-    It refuses to run beside mailing files that neither table knows, since it would repeat their letters.
-    Returns the rows added to the ledger for the run date: none if that day was already complete.
-    """
-    sources = Sources(spark, source)
-    check_inputs(sources, settings, "sent_letters")
-    workspace = Workspace(spark, settings.output_dir)
-    outbox = workspace.batch_table("outbox", OUTBOX_SCHEMA)
-    ledger = Ledger(workspace)
+
+def daily_candidates(sources: Sources, workspace: Workspace, settings: Settings) -> DataFrame:
+    """The routed records of the members who may concern the daily run. Nobody else's segment or address is joined."""
+    released = ReleaseQueue(workspace).members()
+
+    def among(enrollment: DataFrame) -> DataFrame:
+        if released is None:
+            return enrollment.where(_enrolled_this_year(settings))
+        marked = enrollment.join(released.withColumn("is_released", F.lit(True)), MEMBER, "left")
+        return marked.where(concerns_daily_run(settings)).drop("is_released")
+
+    return build_routed_records(sources, settings, among)
+
+
+def due_records(routed: DataFrame, sources: Sources, workspace: Workspace, settings: Settings) -> DataFrame:
+    """The unsent mailing and error records that concern the daily run, with their ``record_kind``."""
+    candidates = ReleaseQueue(workspace).apply(routed, settings).where("route <> 'withheld'")
+    due = without_letter(candidates.where(concerns_daily_run(settings)), known_letters(sources, workspace))
+    return due.selectExpr(*ROUTED_COLUMNS, RECORD_KIND)
+
+
+def _run_day(
+    sources: Sources, workspace: Workspace, settings: Settings, routed: Callable[[], DataFrame], **reports: FileSet
+) -> bool:
+    """Finish any stopped daily run, then send what is due among ``routed()``. False if the day was already complete."""
+    outbox, ledger = open_outbox(workspace), Ledger(workspace)
     ledger.take_over(sources["sent_letters"])
 
     def send(day: date) -> None:
         records, of_day = outbox.read([day_number(day)]), replace(settings, run_date=day)
-        Delivery(workspace, of_day).send(records)
+        Delivery(workspace, of_day).send(records, **(reports if day == settings.run_date else {}))
         ledger.record(records, of_day)
 
     complete = ledger.run_dates()
@@ -91,8 +113,53 @@ def daily_new_mailing(spark: SparkSession, source: str, settings: Settings = DEF
         send(day)
     if settings.run_date in complete:
         log.info("the run of %s is already complete", settings.run_date)
-        return ledger.letters([])
+        return False
     if settings.run_date not in unfinished:
-        outbox.write(day_number(settings.run_date), due_records(sources, workspace, settings))
+        outbox.write(day_number(settings.run_date), due_records(routed(), sources, workspace, settings))
         send(settings.run_date)
-    return ledger.letters([settings.run_date])
+    return True
+
+
+def daily_new_mailing(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Send letters to the members who enrolled this year and have had none for their plan segment.
+
+    The day's records are fixed in the table ``outbox`` before any file is written, and enter the
+    ledger after all are. A run that stopped in between is finished from the outbox by the next
+    run, on whatever day that is, so a letter goes out once even if the sources have moved on.
+    It refuses to run beside mailing files that neither table knows, since it would repeat their letters.
+    Returns the rows added to the ledger for the run date: none if that day was already complete.
+    """
+    sources, workspace = Sources(spark, source), Workspace(spark, settings.output_dir)
+    sources.check([*EXTRACT_INPUTS, "sent_letters"])
+    candidates = daily_candidates(sources, workspace, settings)
+    has_run = _run_day(sources, workspace, settings, lambda: candidates)
+    return Ledger(workspace).letters([settings.run_date] if has_run else [])
+
+
+def daily_cycle_run(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run a whole campaign day: corrections and vendor answers in; letters, error files, ledger and reports out.
+
+    It is ``corrected_error_release``, ``daily_new_mailing`` and ``missing_mail_date_report`` on one reading of
+    the sources, and restarts as the daily run does. Returns the day's records with their ``file_name`` and
+    ``record_kind``, which is 'new', 'corrected' or 'error'. Repeating a complete day only returns them again.
+    """
+    sources, workspace = Sources(spark, source), Workspace(spark, settings.output_dir)
+    sources.check([*EXTRACT_INPUTS, "sent_letters", "inbox_lines", "correction_lines"])
+    records, unconfirmed = concurrently(
+        spark,
+        partial(saved_routed_records, sources, settings),
+        partial(Workspace(spark).save, "missing_mail_dates", unconfirmed_records(sources)),
+    )
+
+    def with_corrections_released() -> DataFrame:
+        release_corrections(parse_correction_lines(sources["correction_lines"]), records, sources, workspace, settings)
+        return records
+
+    report = Delivery(workspace, settings).missing_mail_dates(unconfirmed)
+    _run_day(sources, workspace, settings, with_corrections_released, missing_mail_date=report)
+
+    outbox = open_outbox(workspace)
+    written = outbox.read([batch for batch in outbox.batches() if batch == day_number(settings.run_date)])
+    error_file_name = vendor_file_name(settings, ERROR_SUFFIX)
+    file_name = F.when(F.col("route") == "mail", vendor_file_name(settings)).otherwise(error_file_name)
+    return written.select(MEMBER, "record_kind", file_name.alias("file_name"), *VENDOR_FIELDS)

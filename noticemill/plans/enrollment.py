@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemill.functions.dates import leading_day
+from noticemill.errors import BadDateError
+from noticemill.functions.dates import date_problem, leading_day
 from noticemill.operators.picks import latest_per_key
 from noticemill.plans.keys import MEMBER
 from noticemill.settings import DEFAULTS, Settings
@@ -23,6 +24,27 @@ def of_mailed_source(rows: DataFrame, settings: Settings) -> DataFrame:
     return rows.where(F.col("src_data_key") == settings.source_system)
 
 
+def bad_dates(members: DataFrame) -> DataFrame:
+    """One row per enrollment row and date column whose text cannot be read."""
+    texts = ", ".join(f"'{column}', {column}" for column in DATE_TEXTS)
+    return (
+        members.selectExpr("enrollment_id", MEMBER, f"stack({len(DATE_TEXTS)}, {texts}) AS (field_name, raw_text)")
+        .select("enrollment_id", "field_name", MEMBER, "raw_text", date_problem("raw_text").alias("problem"))
+        .where("problem IS NOT NULL")
+        .distinct()
+    )
+
+
+def refuse_bad_dates(found: DataFrame) -> None:
+    """Raise if ``found``, a result of :func:`bad_dates`, has any row."""
+    example = found.first()
+    if example is not None:
+        raise BadDateError(
+            f"enrollment {example.enrollment_id} has the unreadable {example.field_name} {example.raw_text!r}; "
+            "bad_date_quarantine lists all such rows"
+        )
+
+
 def active_rows(members: DataFrame, settings: Settings) -> DataFrame:
     """The mailed source's rows that end after the run date. An unreadable term date is not active."""
     active = leading_day("term_date") > settings.run_date
@@ -38,7 +60,12 @@ def latest_active_rows(members: DataFrame, settings: Settings) -> DataFrame:
 
 
 def pick_enrollment(members: DataFrame, settings: Settings) -> DataFrame:
-    """Each member's newest active row, with its dates as ``eff_day`` and ``term_day``."""
+    """Each member's newest active row, with its dates as ``eff_day`` and ``term_day``.
+
+    With ``strict_dates`` it raises at once if a date of the mailed source cannot be read.
+    """
+    if settings.strict_dates:
+        refuse_bad_dates(bad_dates(of_mailed_source(members, settings)))
     days = {"eff_day": leading_day("current_eff_date"), "term_day": leading_day("term_date")}
     return latest_active_rows(members, settings).withColumns(days).drop(*DATE_TEXTS)
 

@@ -1,23 +1,31 @@
 """The mailing extract: the members in scope, each with the materials of their letter."""
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.functions.codes import record_id
+from noticemill.functions.text import non_blank
 from noticemill.plans.enrollment import NO_END
 from noticemill.plans.keys import MEMBER, PLAN_SEGMENT, SERVICE_AREA
 from noticemill.plans.lists import affected_plans, clean_inclusion_rows, letter_materials
 from noticemill.plans.locations import counties
-from noticemill.plans.members import BASE_COLUMNS, build_member_base
+from noticemill.plans.members import (
+    BASE_COLUMNS,
+    BASE_INPUTS,
+    HAS_REQUIRED_ROWS,
+    Narrowing,
+    build_member_base,
+    locate_members,
+    with_particulars,
+)
 from noticemill.settings import DEFAULTS, Settings
 from noticemill.sources.tables import Sources
 
-EXTRACT_INPUTS = (
-    *("members", "member_info", "member_status", "plan_catalog", "enrollment_spans", "enrollment_txns"),
-    *("addresses", "county_codes", "inclusion", "materials"),
-)
+EXTRACT_INPUTS = (*BASE_INPUTS, "inclusion", "materials")
 EXTRACT_COLUMNS = (
     *BASE_COLUMNS,
     *("physical_state", "plan_state", "record_id", "record_type", "material_id", "replacement_id"),
@@ -34,29 +42,55 @@ OF_COUNTY_STATE = "state_key = upper(county_state_name)"
 OF_STATE_OR_DEFAULT = f"if({LIVES_IN_COUNTY_STATE}, {OF_COUNTY_STATE}, is_default)"
 
 
-def passes_switches(settings: Settings) -> Column:
-    """Whether a member passes the optional filters. They judge the current enrollment, never an older one."""
-    passes = F.lit(True)
+def switch_conditions(settings: Settings) -> dict[str, Column]:
+    """What each optional filter that is on demands, by the outcome of the members who fail it.
+
+    They judge the current enrollment, never an older one.
+    """
+    conditions = {}
     if settings.exclude_employer_groups:
-        passes &= ~F.col("pbp").startswith(EMPLOYER_GROUP_PREFIX)
+        conditions["employer_group"] = ~F.col("pbp").startswith(EMPLOYER_GROUP_PREFIX)
     if settings.status_whitelist is not None:
-        passes &= F.col("status_code").isin(*settings.status_whitelist)
+        conditions["status_not_whitelisted"] = F.col("status_code").isin(*settings.status_whitelist)
     if settings.exclude_future_disenrollments:
-        passes &= F.expr(f"term_day IS NULL OR term_day >= {NO_END}")
+        conditions["future_disenrollment"] = F.expr(f"term_day IS NULL OR term_day >= {NO_END}")
     if settings.require_address_in_state:
-        passes &= F.expr(LIVES_IN_COUNTY_STATE)
-    return passes
+        conditions["address_out_of_state"] = F.expr(LIVES_IN_COUNTY_STATE)
+    if settings.require_listed_state:
+        conditions["state_not_listed"] = F.expr("state_check <> 'unlisted'")
+    return conditions
+
+
+def with_state_check(members: DataFrame, areas: DataFrame, key: Sequence[str] = SERVICE_AREA) -> DataFrame:
+    """Add ``state_check``: whether cleaned inclusion rows have the member's home state 'listed' for their area.
+
+    Otherwise it is 'unlisted', or 'no_state' if the physical address names none.
+    """
+    listed = areas.selectExpr(*key, "state_code AS home_state", "'listed' AS state_check").distinct()
+    checked = members.withColumn("home_state", non_blank("phy_state")).join(listed, [*key, "home_state"], "left")
+    verdict = "coalesce(state_check, if(home_state IS NULL, 'no_state', 'unlisted')) AS state_check"
+    return checked.selectExpr(*members.columns, verdict)
+
 
+def _passing_switches(
+    members: DataFrame, areas: DataFrame, settings: Settings, key: Sequence[str] = SERVICE_AREA
+) -> DataFrame:
+    if settings.require_listed_state:
+        members = with_state_check(members, areas, key)
+    return reduce(DataFrame.where, switch_conditions(settings).values(), members)
 
-def in_scope(base: DataFrame, areas: DataFrame, settings: Settings) -> DataFrame:
-    """The members who pass the switches and whose plan segment and county are listed."""
-    return base.where(passes_switches(settings)).join(areas, SERVICE_AREA, "left_semi")
 
+def in_scope(base: DataFrame, areas: DataFrame, settings: Settings, key: Sequence[str] = SERVICE_AREA) -> DataFrame:
+    """The members whose plan segment and county are among the cleaned inclusion rows, and who pass the switches."""
+    return _passing_switches(base.join(areas, list(key), "left_semi"), areas, settings, key)
 
-def members_in_scope(sources: Sources, settings: Settings) -> DataFrame:
+
+def members_in_scope(sources: Sources, settings: Settings, among: Narrowing | None = None) -> DataFrame:
     """The members of the extract, for uses that do not need their materials."""
     areas = clean_inclusion_rows(sources["inclusion"])
-    return in_scope(build_member_base(sources, settings, affected_plans(areas)), areas, settings)
+    located = locate_members(sources, settings, affected_plans(areas), among).where(HAS_REQUIRED_ROWS)
+    listed = with_particulars(located.join(areas, SERVICE_AREA, "left_semi"), sources, settings)
+    return _passing_switches(listed, areas, settings)
 
 
 def with_letters(members: DataFrame, materials: DataFrame, states: DataFrame, settings: Settings) -> DataFrame:
@@ -89,10 +123,29 @@ def with_material(members: DataFrame, materials: DataFrame, choice: str = OF_STA
     return members.join(offered, F.expr(f"{same_segment} AND {choice}"), "left")
 
 
-def build_extract(sources: Sources, settings: Settings) -> DataFrame:
-    """The extract with its working columns. Rows with missing data stay, to be classified later."""
+def build_extract(sources: Sources, settings: Settings, among: Narrowing | None = None) -> DataFrame:
+    """The extract with its working columns. Rows with missing data stay, to be classified later.
+
+    ``among`` narrows the current enrollments before anything is joined to them.
+    """
+    sources.check(EXTRACT_INPUTS)
     materials = letter_materials(sources["materials"])
-    return with_letters(members_in_scope(sources, settings), materials, sources["county_codes"], settings)
+    return with_letters(members_in_scope(sources, settings, among), materials, sources["county_codes"], settings)
+
+
+def listed_state_extract(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, *, apply_rule: bool = True
+) -> DataFrame:
+    """Preview the extract under the full inclusion rule: the member's home state must be listed, as their county is.
+
+    ``state_check`` is 'listed', or 'no_state' for a member without a home state, who stays like anyone with
+    missing data. Without ``apply_rule`` the 'unlisted' stay too. ``require_listed_state`` applies the rule to the runs.
+    """
+    sources = Sources(spark, source)
+    extract = build_extract(sources, replace(settings, require_listed_state=apply_rule))
+    if not apply_rule:
+        extract = with_state_check(extract, clean_inclusion_rows(sources["inclusion"]))
+    return extract.selectExpr(*EXTRACT_COLUMNS, "state_check")
 
 
 def extract_with_switches(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -129,7 +182,7 @@ def with_earlier_rules(base: DataFrame, sources: Sources, settings: Settings) ->
     located = base.drop(*county.columns).join(county, F.expr("scc1 = scc_code"), "left")
     # The list is matched on the code as entered, even where the county table does not know it.
     areas = clean_inclusion_rows(sources["inclusion"]).withColumnRenamed("scc_code", "scc1")
-    listed = located.where(passes_switches(settings)).join(areas, [*PLAN_SEGMENT, "scc1"], "left_semi")
+    listed = in_scope(located, areas, settings, [*PLAN_SEGMENT, "scc1"])
     extract = with_material(listed, letter_materials(sources["materials"]), OF_COUNTY_STATE)
     return extract.withColumns(
         {

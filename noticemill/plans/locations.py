@@ -79,11 +79,6 @@ def counties(county_codes: DataFrame) -> DataFrame:
     )
 
 
-def state_pairs(county_codes: DataFrame) -> DataFrame:
-    """The distinct pairs of state code and state name."""
-    return county_codes.select("state_code", "state_name").distinct()
-
-
 def current_addresses(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Pick each member's latest physical and mailing address and compose its ZIP+4.
 

@@ -6,6 +6,8 @@ and never broadcast, however small they look. The lookups carry no hints: Spark
 their size is under its threshold and shuffles them beyond it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,10 @@ from noticemill.sources.tables import Sources
 # Accessibility codes that ask for a letter in another format.
 ALTERNATE_FORMATS = {1: "Braille", 2: "Large Print", 3: "Audio CD", 4: "Data CD"}
 
+BASE_INPUTS = (
+    *("members", "member_info", "member_status", "plan_catalog"),
+    *("enrollment_spans", "enrollment_txns", "addresses", "county_codes"),
+)
 BASE_COLUMNS = (
     *(MEMBER, "member_id", "eff_day", "term_day", "current_status"),
     *("first_name", "last_name", "oec_county", "scc1", "scc2"),
@@ -33,6 +39,8 @@ BASE_COLUMNS = (
 
 HAS_REQUIRED_ROWS = "has_demographics AND has_status AND has_plan"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def with_required_rows(enrollment: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
     """Add demographics, status and plan name, without which a member is not mailed.
@@ -53,13 +61,18 @@ def with_required_rows(enrollment: DataFrame, sources: Sources, settings: Settin
     )
 
 
-def enrollment_with_segments(sources: Sources, settings: Settings, plans: DataFrame | None = None) -> DataFrame:
+def enrollment_with_segments(
+    sources: Sources, settings: Settings, plans: DataFrame | None = None, among: Narrowing | None = None
+) -> DataFrame:
     """The current enrollments with their ``own_segment`` and the ``segment_id`` that spans and transactions give.
 
     ``plans``, rows of ``plan_id`` and ``pbp``, narrows the result to their members. The history of
-    other plans is then dropped as it is read, before anything is shuffled.
+    other plans is then dropped as it is read, before anything is shuffled. ``among`` narrows the
+    enrollments as soon as they are picked.
     """
     enrollment, facts = pick_enrollment(sources["members"], settings), all_facts(sources)
+    if among is not None:
+        enrollment = among(enrollment)
     if plans is not None:
         enrollment = enrollment.join(plans, ["plan_id", "pbp"], "left_semi")
         # Segment spans name no package, so they stay if their contract does.
@@ -69,24 +82,34 @@ def enrollment_with_segments(sources: Sources, settings: Settings, plans: DataFr
     return resolved.withColumn("own_segment", first_segment("own_segment"))
 
 
-def describe_members(sources: Sources, settings: Settings, plans: DataFrame | None = None) -> DataFrame:
-    """Every active member, or every one in ``plans``, with the base columns and the working columns behind them."""
-    members = with_required_rows(enrollment_with_segments(sources, settings, plans), sources, settings)
+def locate_members(
+    sources: Sources, settings: Settings, plans: DataFrame | None = None, among: Narrowing | None = None
+) -> DataFrame:
+    """The rows of :func:`enrollment_with_segments` with their required rows, plan segment and county code."""
+    sources.check(BASE_INPUTS)
+    members = with_required_rows(enrollment_with_segments(sources, settings, plans, among), sources, settings)
+    plan_segment = {"contract_id": F.col("plan_id"), "segment_id": F.expr("if(has_span, segment_id, own_segment)")}
+    return with_county_code(members, sources["enrollment_spans"]).withColumns(plan_segment)
+
+
+def with_particulars(located: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
+    """Complete the base columns of located members. The addresses are wide, so filter before this."""
+    preferences = {
+        "language_text": F.expr("coalesce(language_code, 'ENG')"),
+        "alternate_format": labelled("accessibility_format", ALTERNATE_FORMATS),
+    }
     return (
-        with_county_code(members, sources["enrollment_spans"])
-        .join(address_pairs(sources["addresses"], settings).hint("merge"), MEMBER, "left")
+        located.join(address_pairs(sources["addresses"], settings).hint("merge"), MEMBER, "left")
         .join(counties(sources["county_codes"]), "scc_code", "left")
-        .withColumns(
-            {
-                "contract_id": F.col("plan_id"),
-                "segment_id": F.expr("if(has_span, segment_id, own_segment)"),
-                "language_text": F.expr("coalesce(language_code, 'ENG')"),
-                "alternate_format": labelled("accessibility_format", ALTERNATE_FORMATS),
-            }
-        )
+        .withColumns(preferences)
     )
 
 
+def describe_members(sources: Sources, settings: Settings, plans: DataFrame | None = None) -> DataFrame:
+    """Every active member, or every one in ``plans``, with the base columns and the working columns behind them."""
+    return with_particulars(locate_members(sources, settings, plans), sources, settings)
+
+
 def build_member_base(sources: Sources, settings: Settings, plans: DataFrame | None = None) -> DataFrame:
     """The rows of :func:`describe_members` that have demographics, a known status and a known plan."""
     return describe_members(sources, settings, plans).where(HAS_REQUIRED_ROWS)

@@ -5,42 +5,57 @@ from pyspark.sql import functions as F
 
 from noticemill.functions.rules import Rule, first_match
 from noticemill.plans.classification import comment
-from noticemill.plans.extract import passes_switches, with_letters
-from noticemill.plans.keys import MEMBER, PLAN_SEGMENT, SERVICE_AREA
-from noticemill.plans.lists import letter_materials, service_areas
+from noticemill.plans.extract import switch_conditions, with_letters, with_state_check
+from noticemill.plans.keys import MEMBER, PLAN, PLAN_SEGMENT, SERVICE_AREA
+from noticemill.plans.lists import clean_inclusion_rows, letter_materials, service_areas
 from noticemill.plans.members import describe_members
 from noticemill.plans.vendor import route_records
 from noticemill.settings import DEFAULTS, Settings
 from noticemill.sources.tables import Sources
 
-# The first hurdle that a member fails. Those who clear them all have their route as outcome.
+# The hurdles before the switches. Members who clear these and the switches have their route as outcome.
 HURDLES = (
     Rule("has_demographics IS NULL", "no_demographics"),
     Rule("has_status IS NULL", "no_status"),
     Rule("has_plan IS NULL", "no_plan"),
-    Rule("is_in_scope IS NOT TRUE", "not_listed"),
+    Rule("is_listed IS NULL", "not_listed"),
 )
 
 
 def trace_members(sources: Sources, settings: Settings) -> DataFrame:
-    """Every active member's card id, plan segment and ``outcome``, from one pass that drops nobody."""
+    """Every active member's card id, plan segment and ``outcome``, from one pass that drops nobody.
+
+    The switches narrow the list, so a member whom only a switch stops counts as 'not_listed'.
+    ``exact_outcome`` names the switch.
+    """
     areas = service_areas(sources["inclusion"]).selectExpr(*SERVICE_AREA, "true AS is_listed")
     members = describe_members(sources, settings).join(areas, SERVICE_AREA, "left")
+    if settings.require_listed_state:
+        members = with_state_check(members, clean_inclusion_rows(sources["inclusion"]))
     lettered = with_letters(members, letter_materials(sources["materials"]), sources["county_codes"], settings)
+    failures = (F.when(~passes.eqNullSafe(True), outcome) for outcome, passes in switch_conditions(settings).items())
     classified = lettered.withColumns(
         {
-            "is_in_scope": F.col("is_listed") & passes_switches(settings),
+            "hurdle": first_match(HURDLES),
+            "switch": F.coalesce(*failures, F.lit(None)),
             "comments": comment(settings),
             "as_stored": F.struct("member_id", *PLAN_SEGMENT),
         }
     )
-    outcome = F.coalesce(first_match(HURDLES), "route")
-    return route_records(classified).select(MEMBER, "as_stored.*", outcome.alias("outcome"))
+    return route_records(classified).selectExpr(
+        MEMBER,
+        "as_stored.*",
+        "coalesce(hurdle, if(switch IS NULL, route, 'not_listed')) AS outcome",
+        "coalesce(hurdle, switch, route) AS exact_outcome",
+    )
 
 
 def member_outcomes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Say for every active member whether they get a letter or what stops it, for answering enquiries.
 
-    ``outcome`` is 'no_demographics', 'no_status', 'no_plan', 'not_listed', 'withheld', 'error' or 'mail'.
+    ``outcome`` is the first that applies of 'no_demographics', 'no_status', 'no_plan' and 'not_listed';
+    of 'employer_group', 'status_not_whitelisted', 'future_disenrollment', 'address_out_of_state' and
+    'state_not_listed', if their switches are on; and of 'withheld', 'error' and 'mail'.
     """
-    return trace_members(Sources(spark, source), settings).drop("segment_id")
+    traced = trace_members(Sources(spark, source), settings)
+    return traced.selectExpr(MEMBER, "member_id", *PLAN, "exact_outcome AS outcome")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from noticemill.functions.rules import Rule, first_match
 from noticemill.functions.text import cleaned, empty_field_names, joined, labelled
-from noticemill.plans.classification import comment
+from noticemill.plans.classification import comment, status_comment
 from noticemill.plans.extract import build_extract
 from noticemill.plans.keys import LETTER, MEMBER
-from noticemill.plans.members import ALTERNATE_FORMATS
+from noticemill.plans.members import ALTERNATE_FORMATS, Narrowing
 from noticemill.settings import DEFAULTS, Settings
 from noticemill.sources.tables import Sources
 
@@ -101,9 +101,10 @@ def route_records(classified: DataFrame) -> DataFrame:
     )
 
 
-def build_routed_records(sources: Sources, settings: Settings) -> DataFrame:
-    """The extract, classified, shaped for the vendor and routed."""
-    return route_records(build_extract(sources, settings).withColumn("comments", comment(settings)))
+def build_routed_records(sources: Sources, settings: Settings, among: Narrowing | None = None) -> DataFrame:
+    """The extract, classified, shaped for the vendor and routed. ``standing`` is the comment on the status alone."""
+    comments = {"comments": comment(settings), "standing": status_comment(settings)}
+    return route_records(build_extract(sources, settings, among).withColumns(comments))
 
 
 def vendor_records(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

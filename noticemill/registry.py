@@ -20,7 +20,7 @@ from noticemill.plans import (
     uploads,
     vendor,
 )
-from noticemill.reports import mailing, membership, responses, scope
+from noticemill.reports import follow_up, mailing, membership, responses, scope
 from noticemill.streaming import enrollment as enrollment_streams
 from noticemill.streaming import responses as response_streams
 
@@ -30,6 +30,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
     "Runs and their files": (
         runs.mailing_run,
         runs.daily_new_mailing,
+        runs.daily_cycle_run,
         deliveries.mailing_files,
         deliveries.error_files,
         deliveries.summary_report,
@@ -48,6 +49,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
     "The extract under other rules": (
         extract.extract_with_switches,
         extract.extract_by_written_rules,
+        extract.listed_state_extract,
         extract.demographic_county_extract,
         classification.classify_voided_ids,
         scope.extract_variant_comparison,
@@ -67,12 +69,14 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         loads.load_materials_csv,
         loads.materials_load_counts,
         loads.load_mail_dates,
+        corrections.load_corrected_errors,
         uploads.inclusion_upload_impact,
         uploads.material_upload_impact,
         merges.materials_upsert,
         merges.ledger_mail_date_merge,
     ),
     "Warehouse and catalog": (
+        extracts.warehouse_extract_run,
         transfers.warehouse_snapshot,
         transfers.warehouse_bulk_load,
         transfers.staged_publish,
@@ -82,7 +86,8 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         mailing.fallout_summary,
         mailing.print_orders,
         mailing.count_reconciliation,
-        mailing.missed_members,
+        follow_up.notice_delivery_status,
+        follow_up.missed_members,
         mailing.letters_no_longer_due,
         mailing.duplicate_letters,
         scope.service_area_membership,

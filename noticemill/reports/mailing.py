@@ -109,18 +109,6 @@ def count_reconciliation(spark: SparkSession, source: str, settings: Settings =
     )
 
 
-def missed_members(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the members who are due a letter for their plan segment and have had none.
-
-    The daily run only writes to this year's enrollees, so where ``daily_run_sends`` is false the
-    member stays without a letter unless someone steps in.
-    """
-    sources = Sources(spark, source)
-    due = build_routed_records(sources, settings).where("route = 'mail'").select(*LETTER, "member_id", "eff_day")
-    is_new = F.year("eff_day").eqNullSafe(settings.run_date.year)
-    return without_letter(due, sources["sent_letters"]).withColumn("daily_run_sends", is_new)
-
-
 def letters_no_longer_due(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List letters already sent that today's extract would not send, since they may need a retraction.
 

@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-SESSION_OPTIONS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The streams never expire a key, so their state belongs on disk rather than on the heap.
+# The streams never expire a key, so their state belongs on disk rather than on the heap.
+STATE_STORE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+SESSION_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     # The extract alone generates more classes than the default cache holds, and most jobs share them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -65,6 +68,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/noticemill-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, give these values to the options that the session's owner has not set."""
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost blocks are recomputed from lineage."""

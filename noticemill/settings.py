@@ -55,6 +55,22 @@ class Snapshot:
     split_by: str | None = None
 
 
+@dataclass(frozen=True)
+class FirstStage:
+    """What the warehouse evaluates for an extract that is built in two stages.
+
+    Attributes:
+        member_base_query: Gives the columns of the job ``member_base`` for the run date, and ``status_code``
+            if there is a whitelist. ``:run_date`` in it is replaced by that date.
+        state_pairs_query: Gives the distinct ``state_code`` and ``state_name``.
+        split_by: Numeric column by which the member base is fetched in parallel.
+    """
+
+    member_base_query: str = "SELECT * FROM member_base;"
+    state_pairs_query: str = "SELECT DISTINCT state_code, state_name FROM county_codes;"
+    split_by: str | None = "mem_cod_num"
+
+
 @dataclass(frozen=True)
 class Settings:
     """Dates, switches and locations of a run. The defaults describe the campaign for plan year 2026.
@@ -68,6 +84,8 @@ class Settings:
         status_whitelist: Keep only members with these status codes; None keeps all.
         exclude_future_disenrollments: Leave out members whose current enrollment has an end date.
         require_address_in_state: Leave out members whose physical address is not in their county's state.
+        require_listed_state: Leave out members whose physical address is in a state that the inclusion
+            list does not name for their plan segment and county.
         withhold_only_voided_ids: Withhold a not-enrolled member only if their card id ends in XX.
         keep_open_ended: Count an enrollment without a term date as active.
         own_source_addresses: Pick addresses among the mailed source's rows only, so that a newer
@@ -82,6 +100,8 @@ class Settings:
         database: Catalog database for jobs that publish tables by name. None takes a new one.
         warehouse: Connection to the outside warehouse, if there is one.
         snapshot: The query that ``warehouse_snapshot`` copies.
+        first_stage: The queries with which ``hybrid_extract`` and ``warehouse_extract_run`` begin.
+        extract_table: The catalog table that ``warehouse_extract_run`` publishes.
     """
 
     run_date: date = date(2025, 10, 1)
@@ -93,6 +113,7 @@ class Settings:
     status_whitelist: tuple[str, ...] | None = None
     exclude_future_disenrollments: bool = False
     require_address_in_state: bool = False
+    require_listed_state: bool = False
     withhold_only_voided_ids: bool = False
     keep_open_ended: bool = False
     own_source_addresses: bool = False
@@ -107,6 +128,8 @@ class Settings:
     database: str | None = None
     warehouse: Warehouse | None = None
     snapshot: Snapshot = Snapshot()
+    first_stage: FirstStage = FirstStage()
+    extract_table: str = "classified_extract"
 
     def __post_init__(self) -> None:
         # A quoted 'false' would switch a rule on, and a time of day would shift the date comparisons.
@@ -123,7 +146,7 @@ class Settings:
         """Read settings from a TOML file whose keys are the attribute names. ``fallbacks`` replace the defaults."""
         values = {**fallbacks, **tomllib.loads(Path(path).read_text(encoding="utf-8"))}
         try:
-            for name, section in (("warehouse", Warehouse), ("snapshot", Snapshot)):
+            for name, section in (("warehouse", Warehouse), ("snapshot", Snapshot), ("first_stage", FirstStage)):
                 if name in values:
                     values[name] = section(**values[name])
             if isinstance(values.get("status_whitelist"), list):

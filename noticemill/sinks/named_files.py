@@ -15,9 +15,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemill.errors import MismatchError
@@ -32,6 +33,20 @@ log = logging.getLogger(__name__)
 PARTS_PER_TASK = 4
 MIN_PART_RECORDS = 20_000
 
+# Characters that separate folders or that file systems refuse.
+UNSTORABLE = "/\\:\0"
+
+
+def storable_name(name: Column) -> Column:
+    """A file name with ``UNSTORABLE`` characters, and the percent sign itself, written as escapes such as ``%2F``."""
+    return _escaped(name, f"%{UNSTORABLE}")
+
+
+def _escaped(name: Column, characters: str) -> Column:
+    for character in characters:
+        name = F.replace(name, F.lit(character), F.lit(quote(character, safe="")))
+    return name
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -62,8 +77,8 @@ class FileSet:
 
     Attributes:
         records: The layout's columns and the columns in ``identity``. Unless ``single_name`` is
-            given, ``file_name`` says where each record goes. They are read twice, so they should
-            come from a saved table.
+            given, ``file_name``, a :func:`storable_name`, says where each record goes. They are read
+            twice, so they should come from a saved table.
         identity: Columns, never null, that tell the records of a file apart. They give the records
             an order that is the same on every attempt.
         single_name: Name of the set's only file, which is written even without records.
@@ -99,9 +114,11 @@ class StagedFiles:
 
         Raises unless the parts, read back, hold the very records that were given.
         """
-        records, name = self._set.records, self._set.single_name
-        if name:
-            records = records.withColumn("file_name", F.lit(name))
+        name = self._set.single_name
+        # This changes no storable name, and keeps any other from pointing out of the folder.
+        records = self._set.records.withColumn(
+            "file_name", _escaped(F.lit(name) if name else F.col("file_name"), UNSTORABLE)
+        )
         given = self._tallies(records)
         self._counts = ({name: 0} if name else {}) | {file: tally.records for file, tally in given.items()}
         if self._counts:
@@ -173,10 +190,10 @@ class StagedFiles:
         return self._spark.createDataFrame(pa.table({"part": [f"0-{name}" for name in self._counts], **headings}))
 
     def _parts_by_file(self) -> dict[str, list[str]]:
-        """Each file's parts, in order. Names keep Spark's escaping, so none can point out of the folder."""
+        """Each file's parts, in order. Spark escapes punctuation in the names of their folders."""
         numbered = defaultdict(list)
         for path in self._files.glob(self._parts, "part=*/part-*"):
-            number, _, name = path.partition("/")[0].removeprefix("part=").partition("-")
+            number, _, name = unquote(path.partition("/")[0]).removeprefix("part=").partition("-")
             numbered[name].append((int(number), f"{self._parts}/{path}"))
         return {name: [path for _, path in sorted(parts)] for name, parts in numbered.items()}
 

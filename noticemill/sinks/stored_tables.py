@@ -7,7 +7,7 @@ one writer at a time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -75,15 +75,13 @@ class BatchTable:
         return f"{self._path}/batch={batch}"
 
 
-class KeyedTable:
-    """A table with one row per key, updated in numbered versions. Keys are never null.
+class _VersionedTable:
+    """A last whole snapshot and the batches of changes since, under one series of version numbers.
 
-    An upsert writes only the rows it changes; readers lay them over the last whole snapshot. A
-    version is always derived from those before it, so writing it a second time changes nothing.
+    A version is always derived from those before it, so writing it a second time changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]):
-        self._key = list(key)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
         self._changes = BatchTable(spark, f"{path}/changes", schema)
 
@@ -91,6 +89,28 @@ class KeyedTable:
         """The version after the last complete one; 0 for a new table."""
         return max(self._snapshots.batches() + self._changes.batches(), default=-1) + 1
 
+    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
+        snapshot = self._snapshots.batches(before)[-1:]
+        return snapshot, [batch for batch in self._changes.batches(before) if batch > max(snapshot, default=-1)]
+
+    def _snapshot_is_due(self, version: int) -> bool:
+        return len(self._live_batches(before=version)[1]) >= CHANGES_PER_SNAPSHOT
+
+
+class KeyedTable(_VersionedTable):
+    """A table with one row per key, updated in numbered versions. Keys are never null.
+
+    An upsert writes only the rows it changes; readers lay them over the last whole snapshot. A row
+    that fails the SQL condition ``live`` deletes its key.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], live: str = "true"
+    ):
+        super().__init__(spark, path, schema)
+        self._key = list(key)
+        self._live = live
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from ``before`` a version. Later versions do not disturb the DataFrame."""
         snapshot, changes = self._live_batches(before)
@@ -100,7 +120,7 @@ class KeyedTable:
         if len(changes) > 1:
             changed = latest_per_key(changed, self._key, ["batch"])
         changed = changed.drop("batch")
-        return self._overlay(self._snapshots.read(snapshot), changed) if snapshot else changed
+        return self._overlay(self._snapshots.read(snapshot), changed) if snapshot else changed.where(self._live)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
@@ -108,16 +128,33 @@ class KeyedTable:
 
     def upsert(self, version: int, rows: DataFrame) -> None:
         """Update the keys of ``rows`` that exist and insert the others."""
-        _, changes = self._live_batches(before=version)
-        if len(changes) < CHANGES_PER_SNAPSHOT:
-            self._changes.write(version, rows)
-        else:
+        if self._snapshot_is_due(version):
             with cached(rows):
                 self.replace(version, self._overlay(self.read(before=version), rows))
-
-    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batches(before)[-1:]
-        return snapshot, [batch for batch in self._changes.batches(before) if batch > max(snapshot, default=-1)]
+        else:
+            self._changes.write(version, rows)
 
     def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        return rows.join(changed, self._key, "left_anti").unionByName(changed).selectExpr(*rows.columns)
+        unchanged = rows.join(changed, self._key, "left_anti")
+        return unchanged.unionByName(changed.where(self._live)).selectExpr(*rows.columns)
+
+
+class CompactedTable(_VersionedTable):
+    """A table that only gains rows, and whose snapshots are what ``compact`` makes of all rows so far."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, compact: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path, schema)
+        self._compact = compact
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those from ``before`` a version."""
+        snapshot, changes = self._live_batches(before)
+        appended = self._changes.read(changes)
+        return self._snapshots.read(snapshot).union(appended) if snapshot else appended
+
+    def append(self, version: int, rows: DataFrame) -> None:
+        """Add ``rows``, themselves compacted."""
+        if self._snapshot_is_due(version):
+            self._snapshots.write(version, self._compact(self.read(before=version).unionByName(rows)))
+        else:
+            self._changes.write(version, self._compact(rows))

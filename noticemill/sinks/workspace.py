@@ -57,6 +57,6 @@ class Workspace:
         """Open an append-only table, which need not exist yet."""
         return BatchTable(self.spark, self.table_path(name), schema)
 
-    def keyed_table(self, name: str, schema: StructType | str, key: Sequence[str]) -> KeyedTable:
+    def keyed_table(self, name: str, schema: StructType | str, key: Sequence[str], live: str = "true") -> KeyedTable:
         """Open a table that takes upserts, which need not exist yet."""
-        return KeyedTable(self.spark, self.table_path(name), schema, key)
+        return KeyedTable(self.spark, self.table_path(name), schema, key, live)

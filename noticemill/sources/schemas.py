@@ -58,6 +58,13 @@ TABLES: dict[str, dict[str, str]] = {
         "received_at": "timestamp_ntz",
         "line_text": "string",
     },
+    "correction_lines": {
+        "line_id": "bigint",
+        "file_name": "string",
+        "line_no": "bigint",
+        "received_at": "timestamp_ntz",
+        "line_text": "string",
+    },
     "member_status": _text("status_code", "status_description"),
     "plan_catalog": _text("plan_id", "pbp_id", "product_name"),
     "county_codes": _text("scc_code", "county_name", "state_code", "state_name"),

@@ -30,8 +30,9 @@ class Sources:
     """The tables of a ``source``, which is a folder or, written as ``catalog:<database>``, a catalog database.
 
     In a folder each table is ``<name>.parquet``, a file or a folder of files. ``sources["members"]``
-    reads one with its declared schema. Its files are listed once, so all parts of a job see the same
-    ones. A DataFrame passed under a table's name stands in for it.
+    reads one with its declared schema, and raises if a column is missing or of another type, which would
+    otherwise quietly empty a mailing. Its files are listed once, so all parts of a job see the same ones.
+    A DataFrame passed under a table's name stands in for it.
     """
 
     def __init__(self, spark: SparkSession, source: str, **tables: DataFrame):
@@ -57,17 +58,9 @@ class Sources:
             return self.spark.read.parquet(self.path(table))
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table not in self._opened:
-            self._opened[table] = self._open(table)
+        self.check([table])
         return self._opened[table]
 
-    def _open(self, table: str) -> DataFrame:
-        if self._in_catalog:
-            declared = (f"CAST({column} AS {kind}) AS {column}" for column, kind in TABLES[table].items())
-            return self.as_stored(table).selectExpr(*declared)
-        with _reading(table):
-            return self.spark.read.schema(schema_of(table)).parquet(self.path(table))
-
     def stored_before(self, day: date) -> Sources:
         """The tables as they stood on the morning of ``day``. Rows that do not say when they were stored stay."""
         known = F.isnull("date_created") | (F.col("date_created").cast("date") < day)
@@ -75,28 +68,38 @@ class Sources:
         return Sources(self.spark, self._source, **{**self._tables, **history})
 
     def check(self, tables: Iterable[str]) -> None:
-        """Raise one error that names everything wrong with the tables' columns.
-
-        A declared schema reads a missing column as null, which would quietly empty a mailing, so
-        jobs that write for the vendor call this first.
-        """
-        found = concurrently(self.spark, *(partial(self._problems, table) for table in tables))
+        """Open several tables at once, and raise one error that names everything wrong with their columns."""
+        unopened = [table for table in tables if table not in self._opened]
+        found = concurrently(self.spark, *(partial(self._open, table) for table in unopened))
         problems = [problem for of_table in found for problem in of_table]
         if problems:
             raise SchemaError("; ".join(problems))
 
-    def _problems(self, table: str) -> list[str]:
+    def _open(self, table: str) -> list[str]:
+        """Make a table available if it has all declared columns, and otherwise say what is wrong with it."""
         try:
             stored = self.as_stored(table)
         except SchemaError as error:
             return [str(error)]
         # Parquet's two kinds of timestamp both read as the declared one.
         actual = {column: "timestamp_ntz" if kind == "timestamp" else kind for column, kind in stored.dtypes}
-        return [
+        problems = [
             f"{table}.{column} should be {kind} but is {actual.get(column, 'missing')}"
             for column, kind in TABLES[table].items()
             if actual.get(column) != kind
         ]
+        if not problems:
+            self._opened[table] = self._as_declared(table, stored)
+        return problems
+
+    def _as_declared(self, table: str, stored: DataFrame) -> DataFrame:
+        if stored.dtypes == list(TABLES[table].items()):
+            return stored
+        if self._in_catalog:
+            return stored.selectExpr(
+                *(f"CAST({column} AS {kind}) AS {column}" for column, kind in TABLES[table].items())
+            )
+        return self.spark.read.schema(schema_of(table)).parquet(self.path(table))
 
 
 def text_table(spark: SparkSession, table: str, rows: DataFrame | Iterable[Sequence[str | None]]) -> DataFrame:

@@ -8,9 +8,18 @@ from noticemill.plans.enrollment import active_rows, latest_active_rows
 from noticemill.plans.keys import MEMBER, MEMBER_PLAN, PLAN
 from noticemill.plans.lists import affected_plans, clean_inclusion_rows
 from noticemill.plans.segments import TIMELINE, decisive_facts, resolve_facts, span_facts, transaction_facts
+from noticemill.session import cached
 from noticemill.settings import DEFAULTS, Settings
+from noticemill.sinks.stored_tables import CompactedTable
+from noticemill.sinks.workspace import Workspace
 from noticemill.streaming.runner import StreamRun, first_arrivals
 
+RESOLVED_SEGMENTS_SCHEMA = """mem_cod_num bigint, plan_id string, pbp string, span_start date, span_end date,
+    segment_id string, segment_source string, txn_digest bigint"""
+# After each batch's version of the resolved segments there is room for those that changed transactions cause.
+VERSIONS_PER_BATCH = 1_000_000
+MAX_MEMBERS_IN_FILTER = 200
+
 
 def stream_current_enrollment(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep ``current_enrollment/<run date>``, each active member's newest enrollment row, current as rows arrive.
@@ -47,23 +56,44 @@ def stream_new_enrollees(spark: SparkSession, source: str, settings: Settings =
 def stream_segment_resolution(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep ``resolved_segments`` current as spans arrive, in any order.
 
-    A segment span may matter only once a later package span arrives, so each batch's decisive facts
-    are kept in ``span_facts``. A batch resolves again just the members and contracts it mentions.
-    The transactions are those that the first call found.
+    A segment span may matter only once a later package span arrives, so the decisive facts are kept in
+    ``span_facts``, compacted and sorted by member. A batch resolves again just the members and contracts it
+    mentions. The transactions are read anew on every call. Each stored row has a digest of those that it was
+    resolved with, and the call ends by resolving again the rows whose digest is out of date.
     """
     run = StreamRun("segment_resolution", spark, source, settings)
-    given = decisive_facts(transaction_facts(run.sources["enrollment_txns"]))
-    fixed = run.workspace.batch_table("transaction_facts", given.schema)
-    if not fixed.batches():
-        fixed.write(0, given)
-    txns = fixed.read()
-    facts = run.workspace.batch_table("span_facts", txns.schema)
-    segments = run.workspace.keyed_table("resolved_segments", resolve_facts(txns).schema, MEMBER_PLAN)
+    txns = transaction_facts(run.sources["enrollment_txns"])
+    facts = CompactedTable(spark, run.workspace.table_path("span_facts"), txns.schema, _clustered_facts)
+    segments = run.workspace.keyed_table("resolved_segments", RESOLVED_SEGMENTS_SCHEMA, MEMBER_PLAN)
+
+    def resolve(version: int, timelines: DataFrame) -> None:
+        members = [member for (member,) in timelines.select(MEMBER).take(MAX_MEMBERS_IN_FILTER + 1)]
+        if not members:
+            return
+        # A short list of members reaches the files as a filter, which skips nearly all of the sorted facts.
+        listed = F.col(MEMBER).isin(members) if len(members) <= MAX_MEMBERS_IN_FILTER else F.lit(True)
+        known = facts.read().unionByName(txns).where(listed)
+        with cached(known.join(timelines.distinct(), TIMELINE, "left_semi")) as relevant:
+            digests = _transaction_digests(relevant.where("kind = 'TXN'"))
+            segments.upsert(version, resolve_facts(relevant).join(digests, TIMELINE, "left"))
 
     def store(arrived: DataFrame, batch: int) -> None:
-        facts.write(batch, decisive_facts(arrived))
-        mentioned = facts.read([batch]).select(*TIMELINE).distinct()
-        segments.upsert(batch, resolve_facts(facts.read().unionByName(txns).join(mentioned, TIMELINE, "left_semi")))
+        with cached(arrived):
+            facts.append(batch, arrived)
+            resolve(batch * VERSIONS_PER_BATCH, arrived.select(*TIMELINE))
 
+    is_resumed = segments.next_version() > 0
     run.drain(span_facts(run.arrivals("enrollment_spans")), store)
-    return segments.read()
+    if is_resumed:
+        current = _transaction_digests(txns).withColumnRenamed("txn_digest", "current_digest")
+        outdated = segments.read().join(current, TIMELINE, "left").where("NOT txn_digest <=> current_digest")
+        resolve(segments.next_version(), Workspace(spark).save("outdated", outdated.select(*TIMELINE)))
+    return segments.read().drop("txn_digest")
+
+
+def _clustered_facts(facts: DataFrame) -> DataFrame:
+    return decisive_facts(facts).sortWithinPartitions(MEMBER)
+
+
+def _transaction_digests(txns: DataFrame) -> DataFrame:
+    return txns.groupBy(*TIMELINE).agg(F.expr("sum(hash(row_id, pbp, start_date, segment)) AS txn_digest"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticemill.operators.skew import HotKeys
 from noticemill.plans.keys import MEMBER, PLAN_SEGMENT
 from noticemill.session import cached
 from noticemill.settings import DEFAULTS, Settings
@@ -21,7 +22,9 @@ def stream_mail_dates(spark: SparkSession, source: str, settings: Settings = DEF
     The other response lines go to ``mail_date_quarantine`` with their text and what is wrong with them.
     """
     run = StreamRun("mail_dates", spark, source, settings)
-    lines = parse_mail_dates(first_arrivals(body_lines(run.arrivals("inbox_lines"), "maildates")))
+    parsed = parse_mail_dates(body_lines(run.arrivals("inbox_lines"), "maildates"))
+    # Only the quarantine needs a line's text, so the state is spared that of all usable lines.
+    lines = first_arrivals(parsed.withColumn("line_text", F.expr("if(line_status = 'ok', NULL, line_text)")))
     usable = run.workspace.batch_table("usable_mail_dates", lines.select(*LINE_KEY, "record_id", "mail_date").schema)
     quarantine = run.workspace.batch_table("mail_date_quarantine", lines.drop("record_id", "mail_date").schema)
 
@@ -38,7 +41,7 @@ def stream_missing_mail_dates(spark: SparkSession, source: str, settings: Settin
     """Keep ``open_records``, the sent records without a mail date, current as letters and answers arrive.
 
     An answer can arrive before its letter is logged, so the stream's state remembers every confirmed
-    id. A batch learns from it about the ids it mentions, and touches nothing but the open list.
+    id. A batch learns from it about the ids it mentions, and writes only the records that it opens or closes.
     """
     run = StreamRun("missing_mail_dates", spark, source, settings)
     key = ["member_id", "record_id"]
@@ -46,16 +49,22 @@ def stream_missing_mail_dates(spark: SparkSession, source: str, settings: Settin
     answers = parse_mail_dates(body_lines(run.arrivals("inbox_lines"), "maildates")).where("line_status = 'ok'")
     mentions = letters.selectExpr("record_id", "false AS is_answer").union(answers.selectExpr("record_id", "true"))
     confirmed = mentions.groupBy("record_id").agg(F.expr("bool_or(is_answer) AS is_confirmed")).where("is_confirmed")
-    open_records = run.workspace.keyed_table("open_records", letters.schema, key)
+    schema = letters.withColumn("is_confirmed", F.lit(True)).schema
+    open_records = run.workspace.keyed_table("open_records", schema, key, live="is_confirmed IS NULL")
 
     def store(news: DataFrame, batch: int) -> None:
         with cached(news):
-            logged = open_records.read(before=batch).union(news.where("is_confirmed IS NULL").select(*letters.columns))
-            waiting = logged.groupBy(*key).agg(F.expr("min(file_date) AS file_date"))
-            open_records.replace(batch, waiting.join(news.where("is_confirmed"), "record_id", "left_anti"))
+            mentioned = news.select("record_id").distinct()
+            stored = open_records.read(before=batch).join(mentioned, "record_id", "left_semi")
+            logged = stored.unionByName(news.where("is_confirmed IS NULL"))
+            touched = logged.groupBy(*key).agg(F.expr("min(file_date) AS file_date"))
+            closing = news.where("is_confirmed").select("record_id", "is_confirmed")
+            open_records.upsert(batch, HotKeys(touched, ["record_id"]).left_join(touched, "member_id", closing))
 
     run.drain(letters.unionByName(confirmed, allowMissingColumns=True), store)
-    return open_records.read().withColumn("days_open", F.datediff(F.lit(settings.run_date), "file_date"))
+    return open_records.read().select(
+        *letters.columns, F.datediff(F.lit(settings.run_date), "file_date").alias("days_open")
+    )
 
 
 def stream_sent_summary(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,7 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemill.session import shuffle_partitions
+from noticemill.session import STATE_STORE_OPTIONS, default_options, shuffle_partitions
 from noticemill.settings import Settings
 from noticemill.sinks.filesystem import FileSystem
 from noticemill.sinks.stored_tables import BatchTable
@@ -36,6 +36,8 @@ class StreamRun:
         if FileSystem(self._spark, folder).is_file(folder):
             folder = self._as_folder(table)
         backlog = len(self._spark.read.schema(schema).parquet(folder).inputFiles())
+        if backlog:
+            self.sources.check([table])
         files_per_batch = min(max(ceil(backlog / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
         return self._spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -46,7 +48,8 @@ class StreamRun:
         must write under that number.
         """
         writer = stream.writeStream.outputMode("update").foreachBatch(store)
-        query = writer.option("checkpointLocation", f"{self._path}/checkpoint").trigger(availableNow=True).start()
+        with default_options(self._spark, STATE_STORE_OPTIONS):
+            query = writer.option("checkpointLocation", f"{self._path}/checkpoint").trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from noticemill.plans.vendor import VENDOR_FIELDS
 from noticemill.sources.schemas import TABLES
 
 ARROW_TYPES = {
@@ -22,6 +23,7 @@ ROW_IDS = {
     "enrollment_spans": "span_id",
     "enrollment_txns": "txn_id",
     "addresses": "address_id",
+    "correction_lines": "line_id",
 }
 
 PLAN_SEGMENT = {"contract_id": "X1000", "pbp": "001", "segment_id": "001"}
@@ -48,6 +50,7 @@ USUAL_VALUES = {
     },
     "sent_letters": {**PLAN_SEGMENT, "file_name": "first.csv", "file_date": date(2025, 9, 2)},
     "inbox_lines": {"received_at": datetime(2025, 9, 10)},
+    "correction_lines": {"file_name": "corrected.csv", "line_no": 2, "received_at": datetime(2025, 9, 10)},
     "inclusion": {**PLAN_SEGMENT, "state_code": "AA", "county_name": "Alder", "scc_code": "01001"},
     "materials": {
         **PLAN_SEGMENT,
@@ -58,6 +61,14 @@ USUAL_VALUES = {
         "replacement_id": "INSERT_A",
     },
 }
+# The vendor's record of a member who has only usual values.
+USUAL_RECORD = {
+    **dict.fromkeys(VENDOR_FIELDS, ""),
+    **{"first_name": "Ada", "last_name": "Quill", "addr1": "1 Elm St", "city": "Alphaville", "state_code": "AA"},
+    **{"zip": "01234", **PLAN_SEGMENT, "plan_name": "Harbor HMO", "scc_code": "01001", "language_name": "ENGLISH"},
+    **{"county_name": "Alder", "physical_state": "AA", "plan_state": "Alphastate", "record_type": "SAR_MAPD"},
+    **{"material_id": "LETTER_A", "replacement_id": "INSERT_A"},
+}
 
 
 def arrow_table(table, rows):
@@ -123,6 +134,11 @@ class Campaign(Tables):
         usual = {"mem_cod_num": key, "member_id": f"M{key}", "record_id": f"M{key}_SAR_20250902"}
         return self.add("sent_letters", **{**usual, **values})
 
+    def correction(self, card, day=10, **fields):
+        """A line that a clerk hands back on a day of September: the usual record, but for the given fields."""
+        text = "\t".join({**USUAL_RECORD, "member_id": card, **fields}.values())
+        return self.add("correction_lines", line_text=text, received_at=datetime(2025, 9, day))["line_id"]
+
     def file(self, feed, name, *lines, **values):
         """A delivered file with a header and the given lines."""
         return [

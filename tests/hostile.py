@@ -7,7 +7,7 @@ third of the history. The text is deliberately corrupted; none of it is real.
 import random
 from datetime import date, datetime
 
-from tests.builder import Tables
+from tests.builder import USUAL_RECORD, Tables
 
 CATCH_ALL = 7
 AWKWARD_TEXTS = (
@@ -52,6 +52,7 @@ def hostile_tables(seed, members=240):
         rows = tables.rows[table]
         rows += dice.choices(rows, k=len(rows) // 5)
         dice.shuffle(rows)
+    _add_corrections(dice, tables, keys)
     return tables
 
 
@@ -191,3 +192,21 @@ def _add_letters_and_files(dice, tables, keys):
             file = {"file_name": f"{feed}_{number}.txt", "feed": feed, "received_at": received}
             for line_no in range(1, length + 1):
                 tables.add("inbox_lines", **file, line_no=line_no, line_text=line())
+
+
+def _add_corrections(dice, tables, keys):
+    for _ in range(len(keys) * 8):
+        record = USUAL_RECORD | {
+            "member_id": dice.mostly([f"M{dice.mostly(keys, [CATCH_ALL], 0.67)}"], ["", "M0", "NEW"]),
+            "first_name": dice.mostly(["Ada", "ADA"], ["", "Bo"]),
+            "pbp": dice.choice(["1", *PACKAGES]),
+            "segment_id": dice.choice(["", *SEGMENTS]),
+            "scc_code": dice.choice(["1001", *COUNTIES]),
+            "material_id": dice.mostly(["L1"], ["L2", "L9"]),
+            "replacement_id": dice.choice(["R1", "R2"]),
+        }
+        cells = [dice.mostly([cell], UPLOAD_CELLS + ('"tab\there"', "two\nlines"), 0.99) for cell in record.values()]
+        cells = [*cells, "done", "", "extra"][: dice.mostly([22, 23, 24], [0, 21, 25], 0.95)]
+        origin = {"line_no": dice.mostly([2, 3], [1], 0.95), "received_at": dice.choice(STORED[1:])}
+        tables.add("correction_lines", **origin, line_text="\t".join(cells))
+    tables.rows["correction_lines"] += dice.choices(tables.rows["correction_lines"], k=len(keys))

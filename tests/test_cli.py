@@ -23,8 +23,8 @@ def test_every_job_is_listed_and_explained(capsys):
 
 
 def test_a_job_describes_its_options(capsys):
-    assert main(["describe", "corrected_error_release"]) == 0
-    assert "--option corrected_dir=...  required" in capsys.readouterr().out
+    assert main(["describe", "receive_files"]) == 0
+    assert "--option inbox_dir=...  required" in capsys.readouterr().out
 
 
 def test_the_command_line_overrides_the_settings_file(spark, campaign, tmp_path, capsys):

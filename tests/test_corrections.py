@@ -5,10 +5,12 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
-from noticemill.jobs.corrections import corrected_error_release
+from noticemill.jobs.corrections import corrected_error_release, load_corrected_errors
 from noticemill.jobs.deliveries import error_files
+from noticemill.jobs.ledger import Ledger
 from noticemill.jobs.runs import daily_new_mailing
-from tests.checks import bag, mailed_cards, read_folder
+from noticemill.sinks.workspace import Workspace
+from tests.checks import bag, by_key, mailed_cards, read_folder
 
 
 def hand_in(settings, folder, edits):
@@ -78,3 +80,58 @@ def test_what_the_source_learns_after_a_release_wins(spark, campaign, settings,
     daily_new_mailing(spark, campaign.source(), replace(settings, run_date=date(2025, 10, 2)))
     [(header, *lines)] = read_folder(Path(settings.output_dir, "files/mailing/20251002")).values()
     assert [(line[0], line[header.index("Zip")]) for line in lines] == [("M1", "22222")]
+
+
+def test_foreign_card_ids_materials_and_counties_reach_neither_a_file_nor_the_ledger(spark, campaign, settings):
+    campaign.member(1, member_id=None, info={"first_name": "Ann"})
+    campaign.member(2, info={"first_name": "Bob"}, mail={"zip": None})
+    campaign.member(3, info={"first_name": "Cy"}, mail={"zip": None})
+    campaign.member(4, info={"first_name": "Di"})
+    campaign.member(5, pbp="002")
+    cases = {
+        campaign.correction("M2", first_name="Ann"): (1, "identity_conflict"),
+        campaign.correction("M5", first_name="Ann"): (1, "identity_conflict"),
+        campaign.correction("M2", first_name="Cy"): (3, "identity_conflict"),
+        campaign.correction("M2", first_name="Eve"): (2, "identity_conflict"),
+        campaign.correction("M3", first_name="Cy", material_id="NO_SUCH"): (3, "unknown_material"),
+        campaign.correction("M3", first_name="Cy", replacement_id="NO_SUCH"): (3, "unknown_material"),
+        campaign.correction("M3", first_name="CY", scc_code="99999"): (3, "unlisted_county"),
+        campaign.correction("M4", first_name="Di", addr1="Elsewhere"): (4, "not_in_error"),
+    }
+    source = campaign.source()
+    assert by_key(corrected_error_release(spark, source, settings), "line_id", "mem_cod_num", "outcome") == cases
+
+    daily_new_mailing(spark, source, settings)
+    [(_, *lines)] = read_folder(Path(settings.output_dir, "files/mailing/20251001")).values()
+    assert [line[:4] for line in lines] == [["M4", "Di", "Quill", "1 Elm St"]]
+    assert by_key(Ledger(Workspace(spark, settings.output_dir)).letters(), "mem_cod_num", "member_id") == {4: "M4"}
+
+
+def test_only_a_members_latest_delivery_counts(spark, campaign, settings):
+    for key in (1, 2, 3):
+        campaign.member(key, mail={"zip": None})
+    cases = {
+        campaign.correction("M1", day=5, zip="11111"): "superseded",
+        campaign.correction("M1", day=6, zip="22222"): "released",
+        campaign.correction("M2", day=5): "superseded",
+        campaign.correction("M2", day=6, zip=""): "incomplete",
+        campaign.correction("M3", day=5): "superseded",
+        campaign.correction("M3", day=5, record_id="OLD"): "released",
+    }
+    assert by_key(corrected_error_release(spark, campaign.source(), settings), "line_id", "outcome") == cases
+
+
+def test_lines_are_unquoted_and_padded_and_the_unreadable_are_set_aside(spark, campaign, settings):
+    cases = {
+        campaign.correction("M1", addr1='" a\t""b""\n"', pbp=" 1", segment_id=""): ("ok", 'a\t"b"\n', "001", "000"),
+        campaign.correction("M1", addr1='5" pipe', replacement_id="I\tnote\t"): ("ok", '5" pipe', "001", "001"),
+        campaign.correction("M1", addr1=" ", zip="1"): ("incomplete", "", "001", "001"),
+        campaign.correction("M1", pbp="0001"): ("bad_format", "1 Elm St", "0001", "001"),
+    }
+    # Deliberately corrupted: an unclosed quote, text after a closing one, and 25 cells.
+    unreadable = [campaign.correction("M1", addr1=text) for text in ('"open', '"a" b', "\t\t\t")]
+    loaded = load_corrected_errors(spark, campaign.source(), settings)
+    cases |= dict.fromkeys(unreadable, ("unreadable", None, None, None))
+    assert by_key(loaded, "line_id", "line_check", "addr1", "pbp", "segment_id") == cases
+    quarantine = Workspace(spark, settings.output_dir).load("corrected_error_quarantine")
+    assert sorted(by_key(quarantine, "line_id", "line_text")) == unreadable

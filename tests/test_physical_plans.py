@@ -4,10 +4,19 @@ import re
 
 import pytest
 
+from noticemill.audits.identity import member_identity_groups
+from noticemill.audits.spans import span_overlaps
+from noticemill.jobs.runs import daily_candidates
 from noticemill.plans.enrollment import current_enrollment
 from noticemill.plans.members import member_base
+from noticemill.plans.segments import segment_history, segment_resolution
+from noticemill.plans.span_matches import span_segc_match
 from noticemill.plans.vendor import row_routing
+from noticemill.reports.responses import unconfirmed_records
 from noticemill.reports.scope import excluded_members
+from noticemill.settings import DEFAULTS
+from noticemill.sinks.workspace import Workspace
+from noticemill.sources.tables import Sources
 from tests.checks import assert_matches_sql, physical_plan, session_options
 
 
@@ -23,6 +32,12 @@ def scans(plan, table):
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 
 
+def final_plan(rows):
+    """The plan as it ran, in which a shuffle or broadcast that is used again shows its scan only once."""
+    rows.collect()
+    return physical_plan(rows).partition("== Initial Plan ==")[0]
+
+
 def test_filters_and_column_lists_reach_the_scan(spark, sample, large_tables):
     [scan] = scans(physical_plan(current_enrollment(spark, sample)), "members")
     assert "EqualTo(src_data_key,210)" in scan and "date_created" not in scan
@@ -32,21 +47,55 @@ def test_a_report_that_needs_no_address_reads_none(spark, sample, large_tables):
     assert scans(physical_plan(excluded_members(spark, sample)), "addresses") == []
 
 
-def test_every_history_table_is_aggregated_before_its_first_shuffle(spark, sample, large_tables):
+def test_every_history_table_is_aggregated_or_salted_before_its_first_shuffle(spark, sample, large_tables):
     lines = physical_plan(member_base(spark, sample)).splitlines()
+    salted = []
     for table in ("members", "member_info", "addresses", "enrollment_spans", "enrollment_txns"):
         positions = [lines.index(scan) for scan in scans("\n".join(lines), table)]
         assert positions
         for position in positions:
-            assert re.findall("Exchange|partial_", "\n".join(lines[:position]))[-1] == "partial_"
+            step = re.findall("Exchange hashpartitioning.*|partial_", "\n".join(lines[:position]))[-1]
+            if step != "partial_":
+                salted.append(step)
+    assert len(salted) == 2 and all("fact_slice" in step for step in salted)
 
 
 def test_no_table_that_grows_with_the_members_is_broadcast(spark, sample):
     joins = re.findall(r"(\w+Join) \[(?:member|mem_cod_num)#", physical_plan(row_routing(spark, sample)))
-    assert joins == ["SortMergeJoin"] * 4
+    assert joins == ["SortMergeJoin"] * 5
 
 
-def test_the_extract_needs_no_broadcast(spark, hostile, large_tables):
+def test_the_extract_needs_no_broadcast_but_the_bounded_list_of_hot_buckets(spark, hostile, large_tables):
     routing = row_routing(spark, hostile)
-    assert "Broadcast" not in physical_plan(routing)
+    assert set(re.findall(r"Broadcast\w+Join \W*(\w+)", physical_plan(routing))) == {"key_bucket"}
     assert_matches_sql(routing, "row_routing", hostile)
+
+
+@pytest.mark.parametrize("job", [span_overlaps, span_segc_match, segment_history, segment_resolution])
+def test_the_spans_are_scanned_at_most_three_times(spark, hostile, large_tables, job):
+    assert len(scans(final_plan(job(spark, hostile)), "enrollment_spans")) in (1, 2, 3)
+
+
+def test_unconfirmed_records_scan_the_letters_once(spark, hostile, large_tables):
+    assert len(scans(final_plan(unconfirmed_records(Sources(spark, hostile))), "sent_letters")) == 1
+
+
+def test_identity_groups_scan_each_source_once(spark, sample, large_tables, monkeypatch):
+    plans, save = [], Workspace.save
+    monkeypatch.setattr(
+        Workspace, "save", lambda self, name, rows: plans.append(physical_plan(rows)) or save(self, name, rows)
+    )
+    plans.append(physical_plan(member_identity_groups(spark, sample)))
+    assert [len(scans("\n".join(plans), table)) for table in ("members", "enrollment_spans")] == [1, 1]
+
+
+def test_the_daily_run_drops_older_enrollees_before_any_join_to_the_history(spark, sample):
+    plan = physical_plan(daily_candidates(Sources(spark, sample), Workspace(spark), DEFAULTS))
+    steps = re.findall(r"SortMergeJoin|Filter.*year\(|FileScan", plan)
+    assert "year(" in steps[steps.index("FileScan") - 1]
+
+
+def test_addresses_are_joined_only_to_members_of_listed_areas(spark, sample, large_tables):
+    plan = physical_plan(row_routing(spark, sample))
+    joins = re.findall(r"Join \[mem_cod_num|scc_code#\d+\], LeftSemi", plan)
+    assert "LeftSemi" in joins[1]

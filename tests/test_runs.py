@@ -9,11 +9,12 @@ import pytest
 
 from noticemill.errors import BadDateError, JobError, MismatchError, SchemaError
 from noticemill.jobs import deliveries
-from noticemill.jobs.deliveries import mailing_files
+from noticemill.jobs.corrections import ReleaseQueue, corrected_error_release
+from noticemill.jobs.deliveries import error_files, mailing_files, summary_report
 from noticemill.jobs.feeds import export_ledger
 from noticemill.jobs.ledger import Ledger
-from noticemill.jobs.runs import daily_new_mailing, mailing_run
-from noticemill.reports.mailing import missed_members
+from noticemill.jobs.runs import daily_cycle_run, daily_new_mailing, mailing_run
+from noticemill.reports.follow_up import missed_members, notice_delivery_status
 from noticemill.sinks.named_files import StagedFiles
 from noticemill.sinks.workspace import Workspace
 from noticemill.sources.tables import Sources
@@ -171,3 +172,91 @@ def test_the_initial_runs_letters_reach_the_daily_run_and_the_reports(spark, mem
         assert bag(export_ledger(spark, source, settings).collect()) == bag([(settings.run_date, 2)])
     assert Sources(spark, source)["sent_letters"].count() == 2
     assert missed_members(spark, source).isEmpty()
+
+
+def test_missed_members_knows_the_campaigns_letters_and_predicts_the_next_daily_run(spark, members, settings):
+    mailing_run(spark, members.source(), settings)
+    assert missed_members(spark, members.source(), settings).isEmpty()
+
+    members.member(5)
+    members.member(6, current_eff_date="2019-01-01")
+    members.member(7, current_eff_date="2019-01-01", mail=None)
+    members.correction("M7")
+    source, tomorrow = members.source(), next_day(settings)
+    corrected_error_release(spark, source, tomorrow)
+    missed = missed_members(spark, source, tomorrow)
+    assert by_key(missed, "mem_cod_num", "daily_run_sends") == {5: True, 6: False, 7: True}
+    assert by_key(daily_new_mailing(spark, source, tomorrow), "mem_cod_num", "member_id") == {5: "M5", 7: "M7"}
+
+
+def test_file_names_with_punctuation_are_reported_as_they_are_on_disk(spark, campaign, settings):
+    segments = {"0#1": "0#1", "0'1": "0'1", "0/1": "0%2F1", "0%2F1": "0%252F1", "a: *é": "a%3A *é"}
+    for key, segment in enumerate(segments):
+        campaign.add("inclusion", segment_id=segment)
+        campaign.add("materials", segment_id=segment)
+        campaign.member(key, segment_id=segment)
+    names = [MAILING.replace("001_2025", f"{stored}_2025") for stored in segments.values()]
+
+    manifest = mailing_run(spark, campaign.source(), settings).where("file_kind = 'mailing'")
+    assert by_key(manifest, "file_name", "record_count") == dict.fromkeys(names, 1)
+    letters = Ledger(Workspace(spark, settings.output_dir)).letters()
+    assert by_key(letters, "mem_cod_num", "file_name") == dict(enumerate(names))
+    records = mailing_files(spark, campaign.source(), settings)
+    assert by_key(records, "segment_id", "file_name") == dict(zip(segments, names))
+    assert read_folder(Path(settings.output_dir, "files/mailing/20251001")).keys() == set(names)
+
+
+def test_no_job_on_the_whole_scope_replaces_a_daily_runs_files(spark, members, settings):
+    daily_new_mailing(spark, members.source(), settings)
+    before = file_contents(settings.output_dir)
+    for job in (mailing_files, error_files, summary_report, mailing_run):
+        with pytest.raises(JobError, match="belong to a daily run"):
+            job(spark, members.source(), settings)
+    assert file_contents(settings.output_dir) == before
+
+
+@pytest.fixture
+def busy_day(members):
+    """Beside the usual members: one corrected, one corrected badly, one already mailed and one overlooked."""
+    members.member(5, current_eff_date="2019-01-01", mail=None)
+    members.correction("M5", record_id="M5_SAR_20250902")
+    members.member(6, mail=None)
+    members.correction("M6", zip="123")
+    members.member(7)
+    members.letter(7)
+    members.file("maildates", "a.txt", "M7_SAR_20250902\t2025-09-08")
+    members.member(8, current_eff_date="2019-01-01")
+    return members.source()
+
+
+def test_every_member_due_has_a_delivery_status(spark, busy_day):
+    assert by_key(notice_delivery_status(spark, busy_day), "mem_cod_num", "notice_status", "first_mail_date") == {
+        1: ("queued", None),
+        2: ("at_vendor", None),
+        3: ("awaiting_correction", None),
+        5: ("queued", None),
+        6: ("correction_held", None),
+        7: ("mailed", date(2025, 9, 8)),
+        8: ("missed", None),
+    }
+
+
+def test_a_campaign_day_survives_stops_and_repeats(spark, busy_day, settings):
+    for step in ((ReleaseQueue, "apply"), (Ledger, "record")):
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+            stop_at(patch, *step)
+            daily_cycle_run(spark, busy_day, settings)
+    written = {1: ("new", MAILING), 3: ("error", ERRORS), 5: ("corrected", MAILING), 6: ("error", ERRORS)}
+    assert by_key(daily_cycle_run(spark, busy_day, settings), "mem_cod_num", "record_kind", "file_name") == written
+
+    files = file_contents(settings.output_dir)
+    mailed = [RECORD.format(card=card, name="Ada") for card in ("M1", "M5")]
+    expected = INITIAL_FILES | {f"mailing/20251001/{MAILING}": [HEADER, *mailed]}
+    for path in expected.keys() - {f"error/20251001/{ERRORS}"}:
+        assert files[f"files/{path}"].decode().splitlines() == expected[path]
+    workspace = Workspace(spark, settings.output_dir)
+    assert by_key(Ledger(workspace).letters(), "mem_cod_num", "member_id").keys() == {1, 2, 5, 7}
+    assert by_key(workspace.load("correction_verdicts"), "mem_cod_num", "outcome") == {5: "released", 6: "malformed"}
+
+    assert by_key(daily_cycle_run(spark, busy_day, settings), "mem_cod_num", "record_kind", "file_name") == written
+    assert file_contents(settings.output_dir) == files

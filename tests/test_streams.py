@@ -2,10 +2,13 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from noticemill.session import STATE_STORE_OPTIONS
+from noticemill.sinks import stored_tables
 from noticemill.sinks.stored_tables import BatchTable
 from noticemill.sinks.workspace import Workspace
 from noticemill.streaming import runner
@@ -79,3 +82,38 @@ def test_a_single_file_is_read_again_when_it_has_changed(spark, campaign, settin
     assert by_key(usable, "record_id", "file_name") == {"A": "a.txt", "C": "b.txt"}
     quarantine = spark.read.parquet(Workspace(spark, settings.output_dir).table_path("mail_date_quarantine"))
     assert by_key(quarantine, "line_text", "line_status") == {"B\tsoon": "bad_date"}
+
+
+def test_a_resumed_stream_sees_new_and_withdrawn_transactions(spark, campaign, settings, monkeypatch):
+    monkeypatch.setattr(stored_tables, "CHANGES_PER_SNAPSHOT", 1)
+
+    def resume(*new_members):
+        source = campaign.source(without=["enrollment_spans"])
+        if new_members:
+            deliver(source, "enrollment_spans", [campaign.span(key, "PBP", "001") for key in new_members])
+        segments = stream_segment_resolution(spark, source, settings)
+        assert_matches_sql(segments, "segment_resolution", source)
+        return by_key(segments, "mem_cod_num", "segment_id")
+
+    assert resume(1) == {1: "000"}
+    for key in (1, 2):
+        campaign.add("enrollment_txns", mem_cod_num=key, effective_date=date(2025, 6, 1), segment_id="007")
+    assert resume(2) == {1: "007", 2: "007"}
+    campaign.rows["enrollment_txns"].pop()
+    assert resume() == {1: "007", 2: "000"}
+    assert resume(3) == {1: "007", 2: "000", 3: "000"}
+
+
+def test_a_batch_writes_only_the_records_it_opens_or_closes_and_keeps_its_state_on_disk(spark, campaign, settings):
+    source = campaign.source(without=["sent_letters", "inbox_lines"])
+    deliver(source, "inbox_lines", [])
+    deliver(source, "sent_letters", [campaign.letter(key, record_id=f"R{key}") for key in range(20)])
+    stream_missing_mail_dates(spark, source, settings)
+    deliver(source, "inbox_lines", campaign.file("maildates", "a.txt", "R3\t2025-09-08"))
+    deliver(source, "sent_letters", [campaign.letter(20, record_id="NEW")])
+    assert stream_missing_mail_dates(spark, source, settings).count() == 20
+
+    changes = spark.read.parquet(f"{settings.output_dir}/tables/open_records/changes/batch=1")
+    assert by_key(changes, "record_id", "is_confirmed") == {"R3": True, "NEW": None}
+    assert "RocksDB" in Path(settings.output_dir, "streams/missing_mail_dates/checkpoint/offsets/0").read_text()
+    assert not any(spark.conf.get(name, None) for name in STATE_STORE_OPTIONS)
