@@ -1,6 +1,6 @@
 """Spark jobs that find the members of withdrawn health plans, write their letters' files and follow them up."""
 
-from noticemill.settings import Settings, Snapshot, Warehouse
+from noticemill.settings import FirstStage, Settings, Snapshot, Warehouse
 from noticemill.sources.tables import Sources
 
-__all__ = ["Settings", "Snapshot", "Sources", "Warehouse"]
+__all__ = ["FirstStage", "Settings", "Snapshot", "Sources", "Warehouse"]
