@@ -34,7 +34,7 @@ def assign_shards(
 
     A dimension's width is measured against that of the whole input. Numbers and times count as they
     are; other values are categories, placed by their hash. Null and non-finite values sort first. Null
-    text has no bytes and no checksum. Repeated rows and rows without an id get slots of their own.
+    text counts as empty. Repeated rows and rows without an id get slots of their own.
     Shards stay empty if rows are too few or too large to fill all. Other columns are ignored.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1 or not dimensions:
@@ -86,7 +86,7 @@ def document_shards(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _checksum() -> Column:
-    return F.crc32(F.col("text").cast("binary"))
+    return F.crc32(utf8("text"))
 
 
 def _coordinate(docs: DataFrame, dimension: str | Column) -> Column:

@@ -18,7 +18,7 @@ POINTS = "doc_id long, text string, x double, y double"
 
 def assert_balanced(assignment, rows, shards):
     described = [
-        (doc_id, len(encoded(text)) + 8, None if text is None else zlib.crc32(encoded(text))) for doc_id, text in rows
+        (doc_id, len(encoded(text)) + 8, zlib.crc32(encoded(text))) for doc_id, text in rows
     ]
     assert tuples(row[:3] for row in assignment) == tuples(described)
     sizes = [row.size for row in assignment]
