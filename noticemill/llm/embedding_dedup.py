@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -65,10 +65,9 @@ def near_duplicate_vectors(
     (largest_group,) = points.groupBy("space").count().agg(F.max("count")).first()
     passes = range(passes_needed(largest_group or 1, min_cosine, window, recall))
 
-    links = points.selectExpr("vec_id AS a", "vec_id AS b").limit(0)
-    for first in passes[::PASSES_AT_ONCE]:
-        found = _window_links(points, passes[first : first + PASSES_AT_ONCE], min_cosine, window, seed)
-        links = links.union(materialize(found))
+    sweeps = (passes[first : first + PASSES_AT_ONCE] for first in passes[::PASSES_AT_ONCE])
+    found = [materialize(_window_links(points, sweep, min_cosine, window, seed)) for sweep in sweeps]
+    links = reduce(DataFrame.union, found)
     members = materialize(_members(points, connected_components(links), min_cosine))
     results = members.select("vec_id", "component_id").join(_link_counts(members, min_cosine, tile_rows), "vec_id")
 

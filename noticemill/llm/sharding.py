@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from noticemill.llm.corpus import attach, read_table, utf8
-from noticemill.llm.distribution import in_order, materialize
+from noticemill.llm.distribution import MAX_BROADCAST_ROWS, in_order, materialize
 
 # What a row takes besides its text: the id.
 ROW_OVERHEAD_BYTES = 8
@@ -50,6 +50,8 @@ def assign_shards(
     )
     total_bytes, *full_widths = points.agg(F.coalesce(F.sum("size"), F.lit(0)), *map(_width, axes)).first()
     shards = shards or max(math.ceil(total_bytes / target_bytes), 1)
+    if shards > MAX_BROADCAST_ROWS:
+        raise ValueError(f"{shards} shards are too many, since every task is sent one row for each")
 
     cells = points.withColumns({"low": F.lit(0), "high": F.lit(shards)})
     for _ in range(max((shards - 1).bit_length(), 1)):

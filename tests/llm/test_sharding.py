@@ -81,3 +81,8 @@ def test_no_documents(table):
 def test_the_size_must_be_given_once(table, size):
     with pytest.raises(ValueError, match="either"):
         assign_shards(table([], POINTS), ["x"], **size)
+
+
+def test_more_shards_than_can_be_broadcast_are_refused(table):
+    with pytest.raises(ValueError, match="too many"):
+        assign_shards(table([(1, "a" * 2_000_000, 0.0, 0.0)], POINTS), ["x"], target_bytes=1)
