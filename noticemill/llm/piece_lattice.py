@@ -18,7 +18,7 @@ import pyarrow as pa
 
 from noticemill.llm.arrays import binary_array, byte_view, mixed, ranges, size_slices
 
-_WORD_BYTES_AT_ONCE = 1 << 21
+_WORD_BYTES_AT_ONCE = 5 << 18
 _COUNTER_STEP = 0x9E3779B97F4A7C15
 _NO_PIECE = -1
 

@@ -42,6 +42,7 @@ from noticemill.llm.suffix_fragments import (
     gram_cells,
     gram_hashes,
     repeated_runs,
+    rows_by_digit,
 )
 from noticemill.session import shuffle_partitions
 
@@ -209,18 +210,21 @@ def _cut_and_deal(batches: Batches, cutter: Cutter, fan_outs: Sequence[int], lim
 
 
 def _deal(bucket: int, pieces: Iterable[Fragments], fan_outs: Sequence[int], limit: float) -> Batches:
-    """One radix pass: split a bucket by the next digit of the signature, after settling the copies at hand."""
-    compressor = zstandard.ZstdCompressor(level=2)
-    for fragments in gathered(pieces, limit):
-        doc_ids = fragments.places[:, DOC_ID]
-        is_copy = doc_ids > doc_ids[fragments.first_copies()]
-        yield _found_ranges(fragments.places[is_copy], fragments.window)
+    """One radix pass: split a bucket by the next digit of the signature, one load of ``limit`` bytes at a time."""
+    return chain.from_iterable(map(partial(_deal_load, bucket, fan_outs), gathered(pieces, limit)))
 
-        fragments = fragments.take(np.flatnonzero(~is_copy))
-        remaining_digits = fragments.places[:, SIGNATURE] % (math.prod(fan_outs) * LOCAL_FAN_OUT)
-        fragments.places[:, SIGNATURE], digits = np.divmod(remaining_digits, fan_outs[0])
-        blocks = [(bucket * fan_outs[0] + digit, *part.pack(compressor)) for digit, part in fragments.split(digits)]
-        yield _pass_rows(**dict(zip(("bucket", "places", "texts"), zip(*blocks))))
+
+def _deal_load(bucket: int, fan_outs: Sequence[int], load: Fragments) -> list[pa.RecordBatch]:
+    """The ranges of the fragments that copy an earlier document's in this load, and a block of the rest per digit."""
+    remaining_digits = load.places[:, SIGNATURE] % (math.prod(fan_outs) * LOCAL_FAN_OUT)
+    load.places[:, SIGNATURE], digits = np.divmod(remaining_digits, fan_outs[0])
+    compressor, is_copy, blocks = zstandard.ZstdCompressor(level=2), np.zeros(len(digits), bool), []
+    for digit, rows in rows_by_digit(digits):
+        part = load.take(rows)
+        is_copy[rows] = part.places[:, DOC_ID] > part.places[part.first_copies(), DOC_ID]
+        blocks.append((bucket * fan_outs[0] + digit, *part.take(np.flatnonzero(~is_copy[rows])).pack(compressor)))
+    buckets, places, texts = zip(*blocks)
+    return [_found_ranges(load.places[is_copy], load.window), _pass_rows(bucket=buckets, places=places, texts=texts)]
 
 
 def _sort_or_refine(bucket: int, blocks: Iterator[Fragments], cutter: Cutter, limit: float) -> Batches:
@@ -231,7 +235,7 @@ def _sort_or_refine(bucket: int, blocks: Iterator[Fragments], cutter: Cutter, li
         yield from _deal(bucket, finer, [REFINEMENT_FAN_OUT], limit)
     else:
         (whole,) = first_loads
-        runs = [repeated_runs(part) for _, part in whole.split(whole.places[:, SIGNATURE])]
+        runs = [repeated_runs(whole.take(rows)) for _, rows in rows_by_digit(whole.places[:, SIGNATURE])]
         yield _found_ranges(np.vstack(runs), whole.window)
 
 
@@ -276,7 +280,8 @@ def _cut(whole_characters: bool) -> Column:
         spans = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays([starts, ends], type=_SPAN))
         return pa.StructArray.from_arrays([spans, pa.array(kept, pa.binary())], type=_CUT)
 
-    return cut(utf8("row.text"), "found")
+    # Otherwise a filter on the result would be pushed below it, and run it again in further workers.
+    return cut.asNondeterministic()(utf8("row.text"), "found")
 
 
 def _outside(text: memoryview, starts: list[int], ends: list[int], whole_characters: bool) -> bytes:

@@ -51,12 +51,6 @@ class Fragments:
         """The fragments of these row numbers."""
         return Fragments(self.places.take(rows, axis=0), self.texts.take(rows, axis=0))
 
-    def split(self, digits: np.ndarray) -> Iterator[tuple[int, Fragments]]:
-        """The fragments of each digit."""
-        order = np.argsort(digits.astype(np.uint16), kind="stable")
-        for rows in filter(len, np.split(order, run_starts(digits[order]))):
-            yield int(digits[rows[0]]), self.take(rows)
-
     def unpadded(self) -> np.ndarray:
         """The texts end to end."""
         return self.texts[_prefix_masks(self.sizes, self.texts.shape[1])]
@@ -91,6 +85,13 @@ def _prefix_masks(sizes: np.ndarray, width: int) -> np.ndarray:
     return np.tri(width + 1, width, -1, dtype=bool).take(sizes, axis=0)
 
 
+def rows_by_digit(digits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each digit that occurs, with the numbers of its rows."""
+    order = np.argsort(digits.astype(np.uint16), kind="stable")
+    for rows in filter(len, np.split(order, run_starts(digits[order]))):
+        yield int(digits[rows[0]]), rows
+
+
 def gathered(pieces: Iterable[Fragments], limit: float) -> Iterator[Fragments]:
     """Join pieces until they hold more than ``limit`` bytes of text, again and again."""
     held: list[Fragments] = []
