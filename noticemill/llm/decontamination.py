@@ -106,9 +106,8 @@ def _windows(texts: DataFrame) -> DataFrame:
     """Replace ``words`` by one row per run of ``length`` of them: its ``start``, its ``phrase`` and that one's hash."""
     last_start = F.size("words") - F.col("length")
     starts = F.when((F.col("length") > 0) & (last_start >= 0), F.sequence(F.lit(0), last_start))
-    phrases = texts.withColumn("start", F.explode(starts)).withColumn(
-        "phrase", F.expr("slice(words, start + 1, length)")
-    )
+    phrase = F.slice("words", F.col("start") + 1, F.col("length"))
+    phrases = texts.withColumn("start", F.explode(starts)).withColumn("phrase", phrase)
     return phrases.drop("words").withColumn("phrase_hash", F.xxhash64("phrase"))
 
 

@@ -159,11 +159,8 @@ def _members(points: DataFrame, components: DataFrame, min_cosine: float) -> Dat
     def norm(vector: str) -> str:
         return f"aggregate({vector}, 0D, (norm, x) -> hypot(norm, x))"
 
-    linked = materialize(
-        points.join(
-            components.withColumnRenamed("node", "vec_id"), "vec_id"
-        ).withColumn("norm", F.expr(norm("embedding")))
-    )
+    joined = points.join(components.withColumnRenamed("node", "vec_id"), "vec_id")
+    linked = materialize(joined.withColumn("norm", F.expr(norm("embedding"))))
     by_axis = linked.select("component", "vec_id", "norm", F.posexplode("embedding").alias("axis", "x"))
     means = by_axis.groupBy("component", "axis").agg(F.expr("avg(x / norm) AS x"), F.min("vec_id").alias("lowest"))
     centres = means.groupBy("component").agg(

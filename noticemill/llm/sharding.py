@@ -81,9 +81,8 @@ def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
 
 def document_shards(spark: SparkSession, source: str) -> DataFrame:
     """Every document's place in 24 shards of near-equal bytes, cut by language, source and length."""
-    assignment = assign_shards(
-        read_table(spark, source, "documents"), ["lang", "source", F.log1p("n_chars")], shards=24
-    )
+    docs = read_table(spark, source, "documents")
+    assignment = assign_shards(docs, ["lang", "source", F.log1p("n_chars")], shards=24)
     return assignment.selectExpr(*_ROW_COLUMNS, "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
 
 
@@ -110,9 +109,8 @@ def _split_cells(cells: DataFrame, full_widths: dict[str, float], shard_bytes: f
     widths = F.array(*(_width(axis) / (full_width or 1.0) for axis, full_width in full_widths.items()))
     # There are no more cells than shards.
     widest = cells.groupBy("low").agg(F.array_position(widths, F.array_max(widths)).cast("int").alias("widest"))
-    along = cells.join(F.broadcast(widest), "low").withColumn(
-        "along", F.element_at(F.array(*full_widths), F.col("widest"))
-    )
+    coordinate = F.element_at(F.array(*full_widths), F.col("widest"))
+    along = cells.join(F.broadcast(widest), "low").withColumn("along", coordinate)
     ordered = in_order(along, ["low", "along", *full_widths, "text_crc32", "doc_id", "size"], F.col("size"))
 
     # Cuts are set at multiples of the mean size counted from the very first row, so rounding does not add up.

@@ -82,9 +82,9 @@ def attribute_tokens(
             yield pa.concat_arrays([_count(encoding, token_bytes, texts[some], lengths[some], rule) for some in chunks])
 
     prepared = docs.select(
-        "doc_id", F.make_valid_utf8(
-            F.coalesce(text, F.lit(""))
-        ).alias("text"), F.coalesce(sections, F.array()).alias("parts")
+        "doc_id",
+        F.make_valid_utf8(F.coalesce(text, F.lit(""))).alias("text"),
+        F.coalesce(sections, F.array()).alias("parts"),
     )
     lengths = F.array_append(F.col("parts.length"), _ALL_THE_REST)
     return prepared.select("doc_id", "parts", counted("text", lengths).alias("counts")).selectExpr(

@@ -78,14 +78,10 @@ def write_archive(
     eligible = contents.where(F.length("payload") >= min_revisit_bytes)
     revisits = _revisits(materialize(eligible.select(*(key.alias(name) for name, key in keys.items()))))
 
-    files = FileSystem(spark, folder)
-    files.make_folder(f"{folder}/bundles")
+    FileSystem(spark, folder).make_folder(f"{folder}/bundles")
+    location = _bundles_uri(spark, folder)
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
-    write = partial(
-        _write_bundles, location=_bundles_uri(
-            spark, folder
-        ), date=date, frame_bytes=frame_bytes, bundle_bytes=bundle_bytes
-    )
+    write = partial(_write_bundles, location=location, date=date, frame_bytes=frame_bytes, bundle_bytes=bundle_bytes)
     records = attach(contents, keys, lookup_side(revisits)).select("row.*", "refers_to")
     records.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(f"{folder}/index")
     return read_index(spark, folder)

@@ -34,9 +34,8 @@ def segmentations(text, pieces):
 def test_the_sentencepiece_library_decodes_the_corpus_back(spark, corpus, stored, library):
     encoded = sampled_segmentations(spark, corpus).collect()
     assert all(row.lossless and row.n_pieces == len(row.piece_ids) for row in encoded)
-    assert tuples(
-        (row.doc_id, library.decode(row.piece_ids)) for row in encoded
-    ) == tuples(stored("documents", "doc_id", "text"))
+    decoded = [(row.doc_id, library.decode(row.piece_ids)) for row in encoded]
+    assert tuples(decoded) == tuples(stored("documents", "doc_id", "text"))
 
 
 def test_odd_rows_make_the_round_trip(tokenizer, table, odd_docs):

@@ -33,9 +33,8 @@ def pages(table):
 
 
 def test_the_query_on_the_corpus(spark, corpus, stored):
-    assert tuples(
-        archived_pages(spark, corpus).select(*REPORTED)
-    ) == tuples(expected(stored("pages", "page_id", "html")))
+    report = archived_pages(spark, corpus).select(*REPORTED)
+    assert tuples(report) == tuples(expected(stored("pages", "page_id", "html")))
 
 
 @pytest.mark.parametrize("min_revisit_bytes", [0, 1])
