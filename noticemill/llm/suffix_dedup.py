@@ -221,8 +221,12 @@ def _deal_load(bucket: int, fan_outs: Sequence[int], load: Fragments) -> list[pa
     compressor, is_copy, blocks = zstandard.ZstdCompressor(level=2), np.zeros(len(digits), bool), []
     for digit, rows in rows_by_digit(digits):
         part = load.take(rows)
-        is_copy[rows] = part.places[:, DOC_ID] > part.places[part.first_copies(), DOC_ID]
-        blocks.append((bucket * fan_outs[0] + digit, *part.take(np.flatnonzero(~is_copy[rows])).pack(compressor)))
+        firsts = part.first_copies()
+        own_place, first_place = part.places[:, : START + 1], part.places[firsts, : START + 1]
+        is_copy[rows] = own_place[:, DOC_ID] > first_place[:, DOC_ID]
+        of_repeated_row = (own_place == first_place).all(axis=1) & (firsts != np.arange(len(rows)))
+        forwarded = part.take(np.flatnonzero(~is_copy[rows] & ~of_repeated_row))
+        blocks.append((bucket * fan_outs[0] + digit, *forwarded.pack(compressor)))
     buckets, places, texts = zip(*blocks)
     return [_found_ranges(load.places[is_copy], load.window), _pass_rows(bucket=buckets, places=places, texts=texts)]
 

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from noticemill.llm import suffix_dedup
@@ -113,3 +114,14 @@ def test_boilerplate_that_is_known_as_common_does_not_gather_its_surroundings():
 
 def test_passes_grow_with_the_logarithm_of_the_corpus():
     assert [plan_fan_outs(buckets) for buckets in (0.1, 400, 10_000, 4e7)] == [[1], [400], [100, 100], [342] * 3]
+
+
+@pytest.mark.parametrize("doc_ids", [range(200), [7] * 200], ids=["copies", "repeated rows"])
+def test_a_pass_forwards_a_hot_text_once(doc_ids):
+    def forwarded_bytes(ids):
+        batch = pa.record_batch({"doc_id": ids, "version": [0] * len(ids), "data": [prose(1, 60).encode()] * len(ids)})
+        cutter = Cutter(50, 16, np.zeros(1 << GRAM_CELL_BITS, bool))
+        blocks = pa.Table.from_batches(suffix_dedup._cut_and_deal([batch], cutter, [4], 1 << 20))["texts"]
+        return sum(map(len, blocks.drop_null().to_pylist()))
+
+    assert forwarded_bytes(doc_ids) == forwarded_bytes([7])
