@@ -9,7 +9,7 @@ that is not blank among
 
 and otherwise '000'. Spans and transactions are brought into one shape, called facts here. The latest
 package span of a plan is joined to its evidence, with a catch-all member's evidence spread over many
-tasks by its day, and aggregates pick what decides. Where all of a member's spans are asked for, spans
+tasks, and aggregates pick what decides. Where all of a member's spans are asked for, spans
 and evidence are sorted along a timeline instead of being paired.
 """
 
@@ -120,15 +120,14 @@ def latest_packages(facts: DataFrame) -> DataFrame:
 def pair_with_evidence(spans: DataFrame, facts: DataFrame) -> DataFrame:
     """Join rows that have a plan, a ``span_start`` and a ``span_end`` to the facts that may name their segment.
 
-    The facts of one ``day`` stay in one ``slice``, since a SEGD span counts only together with its day's SEGC span.
+    A hot member's facts are spread by their ids. Only SEGD spans and blank SEGC spans go by their ``day``,
+    since the former count when one of the latter wins on the same day.
     """
-    evidence = facts.where("kind <> 'PBP'").selectExpr(
-        *TIMELINE, "kind", "pbp", "start_date AS day", "row_id", "segment"
-    )
+    evidence = facts.where("kind <> 'PBP'").drop("end_date").withColumnRenamed("start_date", "day")
     hot = HotKeys(evidence, TIMELINE)
-    scattered = hot.scatter(evidence, "day").withColumnsRenamed(
-        {name: f"fact_{name}" for name in (*MEMBER_PLAN, "slice")}
-    )
+    salt = "if(kind = 'TXN' OR (kind = 'SEGC' AND trim(segment) <> ''), row_id, unix_date(day))"
+    own_names = {name: f"fact_{name}" for name in (*MEMBER_PLAN, "slice")}
+    scattered = hot.scatter(evidence, salt).withColumnsRenamed(own_names)
     same_slice = " AND ".join(f"{name} = fact_{name}" for name in (*TIMELINE, "slice"))
     in_time = "day >= span_start AND (day <= span_end OR (kind = 'SEGD' AND day = span_start))"
     relevant = F.expr(f"{same_slice} AND (fact_pbp IS NULL OR fact_pbp = pbp) AND {in_time}")

@@ -43,9 +43,8 @@ def test_each_switch_has_its_own_outcome_and_narrows_the_list(spark, campaign):
         7: "not_listed",
     }
     assert by_key(row_routing(spark, source, settings), MEMBER, "route") == {1: "mail"}
-    assert by_key(
-        extract_funnel(spark, source, settings), "stage_name", "member_count", "lost_count"
-    )["included"] == (1, 6)
+    funnel = by_key(extract_funnel(spark, source, settings), "stage_name", "member_count", "lost_count")
+    assert funnel["included"] == (1, 6)
     assert by_key(letters_no_longer_due(spark, source, settings), MEMBER, "lapse_reason") == {4: "not_listed"}
 
 
