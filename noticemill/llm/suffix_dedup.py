@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -128,28 +129,36 @@ def _with_repeated_ranges(docs: DataFrame, window: int, bucket_bytes: int) -> Da
 def _repeated_ranges(texts: DataFrame, total_bytes: int, window: int, bucket_bytes: int) -> DataFrame:
     gram = max(window // 3, 1)
     cutter = Cutter(window, gram, _common_grams(texts, total_bytes, gram))
-    fragment_bytes = total_bytes * (1 + 2 * (window - 1) / (window - gram + 2))
-    fan_outs, limit = plan_fan_outs(fragment_bytes / bucket_bytes), 2 * bucket_bytes
-    schema = from_arrow_schema(_PASS_SCHEMA)
+    buckets = total_bytes * (1 + 2 * (window - 1) / (window - gram + 2)) / bucket_bytes
+    # The files of all passes lie on disk together. Sorting a share of the suffixes at a time makes up for that.
+    sweeps = len(plan_fan_outs(buckets))
+    fan_outs, limit = plan_fan_outs(buckets / sweeps), 2 * bucket_bytes
 
     # Every pass reads in a fixed order, so that a repeated task puts out exactly what its first attempt did.
-    first_pass = partial(_cut_and_deal, cutter=cutter, fan_outs=fan_outs, limit=limit)
-    rows = texts.sortWithinPartitions("doc_id", "version").mapInArrow(first_pass, schema)
+    ordered, found = texts.sortWithinPartitions("doc_id", "version"), []
+    for sweep in range(sweeps):
+        own_share = replace(cutter, share=sweep, shares=sweeps)
+        first_pass = partial(_cut_and_deal, cutter=own_share, fan_outs=fan_outs, limit=limit)
+        dealt = ordered.mapInArrow(first_pass, from_arrow_schema(_PASS_SCHEMA))
+        found += _remaining_passes(dealt, cutter, fan_outs, limit)
+    return reduce(DataFrame.union, found)
+
+
+def _remaining_passes(rows: DataFrame, cutter: Cutter, fan_outs: Sequence[int], limit: int) -> Iterator[DataFrame]:
+    """Finish the sort that a first pass has begun, and yield the saved tables of the ranges that it finds."""
     for done in range(1, len(fan_outs)):
         # A bucket that is only dealt further need not be whole in one task.
-        slices = math.ceil(4 * shuffle_partitions(texts.sparkSession) / math.prod(fan_outs[:done]))
-        rows = _next_pass(rows, window, partial(_deal, fan_outs=fan_outs[done:], limit=limit), slices)
+        slices = math.ceil(4 * shuffle_partitions(rows.sparkSession) / math.prod(fan_outs[:done]))
+        rows = _next_pass(rows, cutter.window, partial(_deal, fan_outs=fan_outs[done:], limit=limit), slices)
 
-    results = []
     for refinements_left in range(MAX_REFINEMENTS, -1, -1):
         cutter = cutter.finer()
         sort = partial(_sort_or_refine, cutter=cutter, limit=limit if refinements_left else math.inf)
-        saved = materialize(_next_pass(rows, window, sort))
-        results.append(saved.where("bucket IS NULL"))
+        saved = materialize(_next_pass(rows, cutter.window, sort))
+        yield saved.where("bucket IS NULL")
         rows = saved.where("bucket IS NOT NULL")
         if rows.isEmpty():
-            break
-    return reduce(DataFrame.union, results)
+            return
 
 
 def plan_fan_outs(buckets: float) -> list[int]:

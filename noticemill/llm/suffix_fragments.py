@@ -136,11 +136,14 @@ class Cutter:
     Attributes:
         common: Which gram cells are frequent. Their grams sign a window only if it holds no other, so
             that boilerplate does not draw all the different texts around it into one bucket.
+        share: Which of so many ``shares`` of the signatures to keep.
     """
 
     window: int
     gram: int
     common: np.ndarray
+    share: int = 0
+    shares: int = 1
 
     def finer(self) -> Cutter:
         """A cutter with longer grams, which tells apart more of the windows that this one signs alike."""
@@ -155,13 +158,14 @@ class Cutter:
             edges = offsets[slice(*np.searchsorted(offsets, [low, low + len(piece)]))] - low
             starts, counts = _runs(signatures, np.concatenate([edges, edges - self.window + 1]))
             owners = np.searchsorted(offsets, low + starts, "right") - 1
-            inside = np.flatnonzero(low + starts + self.window <= offsets[owners + 1])
-            starts, counts, owners = starts[inside], counts[inside], owners[inside]
+            digits, share = np.divmod(mixed(signatures[starts]) >> 1, self.shares)
+            kept = np.flatnonzero((low + starts + self.window <= offsets[owners + 1]) & (share == self.share))
+            starts, counts, owners = starts[kept], counts[kept], owners[kept]
 
             places = origins.take(owners, axis=0)
             places[:, START] += low + starts - offsets[owners]
             places[:, SUFFIXES] = counts
-            places[:, SIGNATURE] = mixed(signatures[starts]) >> 1
+            places[:, SIGNATURE] = digits[kept]
             texts = sliding_window_view(np.pad(piece, (0, width)), width)[starts]
             texts *= _prefix_masks(counts + self.window - 1, width)
             yield Fragments(places, texts)

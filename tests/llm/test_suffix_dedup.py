@@ -56,14 +56,14 @@ def test_other_windows(table, window):
 
 
 def test_several_passes_and_refined_hot_buckets_change_nothing(table, monkeypatch):
-    monkeypatch.setattr(suffix_dedup, "MAX_FAN_OUT", 8)
+    monkeypatch.setattr(suffix_dedup, "MAX_FAN_OUT", 32)
     monkeypatch.setattr(suffix_dedup, "STEERING_SAMPLE_BYTES", 0)
     saved, materialize = [], suffix_dedup.materialize
     monkeypatch.setattr(suffix_dedup, "materialize", lambda rows: saved.append(None) or materialize(rows))
     hot = [(1000 + n, f"{prose(n, 8)} {prose('notice', 20)} {prose(-n, 8)}") for n in range(60)]
     rows = [*patchwork(1, 60), *hot, (5000, "=" * 9000), (5001, "=" * 8000)]
     assert tuples(find_repeats(table(rows), bucket_bytes=600)) == tuples(brute_force.repeats(rows, 50))
-    assert len(saved) > 1
+    assert len(saved) > 2, "each of the two sweeps saves one table, and a refinement another"
 
 
 def test_one_byte_short_of_the_window_is_no_repeat_and_none_crosses_documents(table):
