@@ -51,6 +51,8 @@ WINDOW = 50
 BUCKET_BYTES = 8 << 20
 # A pass deals a few megabytes at a time into at most this many blocks, which leaves them large enough to compress.
 MAX_FAN_OUT = 512
+# Buckets reach tasks by their hash, so there must be more of them than tasks to keep most tasks busy.
+MIN_BUCKETS_PER_TASK = 2
 # What is still too large after so many refinements is one window that single documents repeat within themselves.
 MAX_REFINEMENTS = 4
 REFINEMENT_FAN_OUT = 128
@@ -129,7 +131,8 @@ def _with_repeated_ranges(docs: DataFrame, window: int, bucket_bytes: int) -> Da
 def _repeated_ranges(texts: DataFrame, total_bytes: int, window: int, bucket_bytes: int) -> DataFrame:
     gram = max(window // 3, 1)
     cutter = Cutter(window, gram, _common_grams(texts, total_bytes, gram))
-    buckets = total_bytes * (1 + 2 * (window - 1) / (window - gram + 2)) / bucket_bytes
+    fragment_bytes = total_bytes * (1 + 2 * (window - 1) / (window - gram + 2))
+    buckets = buckets_needed(fragment_bytes, bucket_bytes, shuffle_partitions(texts.sparkSession))
     # The files of all passes lie on disk together. Sorting a share of the suffixes at a time makes up for that.
     sweeps = len(plan_fan_outs(buckets))
     fan_outs, limit = plan_fan_outs(buckets / sweeps), 2 * bucket_bytes
@@ -161,6 +164,11 @@ def _remaining_passes(rows: DataFrame, cutter: Cutter, fan_outs: Sequence[int],
             return
 
 
+def buckets_needed(fragment_bytes: float, bucket_bytes: int, tasks: int) -> float:
+    """Enough buckets for each to fit a task, and for all tasks to have work as far as that takes no further pass."""
+    return max(fragment_bytes / bucket_bytes, min(MIN_BUCKETS_PER_TASK * tasks, MAX_FAN_OUT))
+
+
 def plan_fan_outs(buckets: float) -> list[int]:
     """The fan-outs of the fewest passes that make at least so many buckets."""
     passes = max(math.ceil(math.log(max(buckets, 1), MAX_FAN_OUT)), 1)

@@ -9,7 +9,13 @@ import pytest
 
 from noticemill.llm import suffix_dedup
 from noticemill.llm.arrays import offsets_of
-from noticemill.llm.suffix_dedup import find_repeats, plan_fan_outs, remove_repeats, repeated_text_report
+from noticemill.llm.suffix_dedup import (
+    buckets_needed,
+    find_repeats,
+    plan_fan_outs,
+    remove_repeats,
+    repeated_text_report,
+)
 from noticemill.llm.suffix_fragments import (
     GRAM_CELL_BITS,
     PLACE_COLUMNS,
@@ -125,3 +131,8 @@ def test_a_pass_forwards_a_hot_text_once(doc_ids):
         return sum(map(len, blocks.drop_null().to_pylist()))
 
     assert forwarded_bytes(doc_ids) == forwarded_bytes([7])
+
+
+def test_more_tasks_get_more_buckets_but_no_further_pass():
+    assert [plan_fan_outs(buckets_needed(100, 10, tasks)) for tasks in (2, 100, 10_000)] == [[10], [200], [512]]
+    assert buckets_needed(10**7, 10, 10_000) == 10**6
