@@ -4,6 +4,10 @@ Each pass hashes every vector by 64 random hyperplanes and sorts by the concaten
 vectors at a small angle near each other. Every vector is compared with a bounded window of its
 predecessors, and the verified pairs of all passes are united into components.
 
+The passes are enough for a linked pair to share its leading bits in one of them. Where vectors have a common
+direction, the *run* that shares those bits can be longer than the window. Such a run is compared in full, tile
+by tile, so the chance of finding a pair does not depend on the vectors around it.
+
 A window cannot show all links of a large group, so links are then counted exactly, inside each
 component. Its *core*, the vectors within half the linking angle of its centre, are all linked with each
 other and need no comparison. Only the others are compared with the component, tile by tile.
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 
 from noticemill.llm.arrays import run_starts, unite, whole_groups
 from noticemill.llm.corpus import read_table
-from noticemill.llm.distribution import in_order, materialize, tiled
+from noticemill.llm.distribution import in_order, lookup_side, materialize, tiled
 from noticemill.operators.components import connected_components
 from noticemill.operators.skew import HotKeys
 from noticemill.session import shuffle_partitions
@@ -36,6 +40,10 @@ TILE_ROWS = 1024
 WINDOWS_PER_BLOCK = 4
 # So many passes are shuffled together, which bounds the disk in use to a few times the input.
 PASSES_AT_ONCE = 4
+# Tiles of crowded runs are so many times as wide as others, which repeats their vectors less often.
+CROWD_TILE_FACTOR = 8
+# So many rows of such a tile are compared at a time, which bounds a task's memory.
+ROWS_AT_ONCE = 128
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -53,7 +61,7 @@ def near_duplicate_vectors(
     Returns, per row: ``vec_id``, ``n_links`` to other vectors, ``component_id``, the lowest id that links
     lead to, and ``kept``, whether that is its own. Cosines are computed in double precision, and no pair
     below the threshold is linked. Passes are as many as should find a lone pair right at the threshold
-    with probability ``recall``. Within a component no link is missed.
+    with probability ``recall``, however clustered its label is. Within a component no link is missed.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero, or holds a
     null or non-finite value. Vectors of different lengths do not link. Rows with the same id count as one
@@ -66,9 +74,14 @@ def near_duplicate_vectors(
     passes = range(passes_needed(largest_group or 1, min_cosine, window, recall))
 
     sweeps = (passes[first : first + PASSES_AT_ONCE] for first in passes[::PASSES_AT_ONCE])
-    found = [materialize(_window_links(points, sweep, min_cosine, window, seed)) for sweep in sweeps]
-    links = reduce(DataFrame.union, found)
-    members = materialize(_members(points, connected_components(links), min_cosine))
+    orders = [_sorted_passes(points, sweep, seed) for sweep in sweeps]
+    found = [materialize(_window_links(points, order, min_cosine, window)) for order in orders]
+    components = connected_components(reduce(DataFrame.union, found))
+    if bits := prefix_bits(largest_group or 1, window):
+        components = materialize(components)
+        crowds = _crowds(points, reduce(DataFrame.union, orders), components, bits, window)
+        components = _united(components, _crowd_links(points, crowds, min_cosine, tile_rows))
+    members = materialize(_members(points, components, min_cosine))
     results = members.select("vec_id", "component_id").join(_link_counts(members, min_cosine, tile_rows), "vec_id")
 
     return vectors.select("vec_id").join(results, "vec_id", "left").selectExpr(
@@ -79,11 +92,16 @@ def near_duplicate_vectors(
     )
 
 
+def prefix_bits(group_size: int, window: int) -> int:
+    """The leading bits that cut evenly spread vectors into runs of half a window at most."""
+    return math.ceil(math.log2(2 * group_size / window)) if group_size > window else 0
+
+
 def passes_needed(group_size: int, min_cosine: float, window: int, recall: float) -> int:
-    """A pair meets in a pass if it agrees in enough leading bits to leave about half a window of vectors."""
+    """A pair meets in a pass if it agrees in the :func:`prefix_bits`, be it in a window or in a crowded run."""
     if group_size <= window:
         return 1
-    meets = (1 - math.acos(min_cosine) / math.pi) ** math.log2(2 * group_size / window)
+    meets = (1 - math.acos(min_cosine) / math.pi) ** prefix_bits(group_size, window)
     return math.ceil(math.log(1 - recall) / math.log1p(-min(meets, 0.9)))
 
 
@@ -124,12 +142,16 @@ def _projection_hashes(passes: range, seed: int) -> Column:
     return hashes("embedding")
 
 
-def _window_links(points: DataFrame, passes: range, min_cosine: float, window: int, seed: int) -> DataFrame:
-    """Run some passes. The sort carries no vectors; they are joined to their places and shuffled once."""
+def _sorted_passes(points: DataFrame, passes: range, seed: int) -> DataFrame:
+    """Each vector's ``hash`` and ``position`` in some passes. The sort carries no vectors."""
     hashed = points.select("vec_id", "space", F.posexplode(_projection_hashes(passes, seed)).alias("pass", "hash"))
-    keyed = hashed.withColumn("tie_break", F.xxhash64("vec_id", F.col("pass") + passes.start))
-    order = in_order(keyed, ["pass", "space", "hash", "tie_break", "vec_id"])
+    numbered = hashed.withColumn("pass", F.col("pass") + passes.start)
+    keyed = numbered.withColumn("tie_break", F.xxhash64("vec_id", "pass"))
+    return in_order(keyed, ["pass", "space", "hash", "tie_break", "vec_id"])
+
 
+def _window_links(points: DataFrame, order: DataFrame, min_cosine: float, window: int) -> DataFrame:
+    """Compare along the ``order``. The vectors are joined to their places and shuffled once."""
     block_rows = WINDOWS_PER_BLOCK * window
     blocks = f"explode(sequence(position div {block_rows}, (position + {window}) div {block_rows})) AS block"
     placed = order.select("vec_id", "position").join(points, "vec_id").selectExpr("*", blocks)
@@ -153,6 +175,68 @@ def _compare_windows(batches: Batches, min_cosine: float, window: int) -> Batche
         yield pa.record_batch({"a": roots[roots != ids], "b": ids[roots != ids]})
 
 
+def _crowds(points: DataFrame, order: DataFrame, components: DataFrame, bits: int, window: int) -> DataFrame:
+    """The members of each ``run`` in which the windows may have missed a link between two components.
+
+    Every member is asked. One outside the run's largest component also ``asks``, so that a mass of copies is not
+    compared with itself. A space whose runs hold more pairs than it does itself becomes a single run, and so is
+    searched exactly.
+    """
+    prefix = f"shiftrightunsigned(hash, {HASH_BITS - bits})"
+    by_prefix = order.selectExpr("vec_id", "space", "false AS whole", f"xxhash64(space, pass, {prefix}) AS run")
+    by_space = points.selectExpr("vec_id", "space", "true AS whole", "xxhash64(space) AS run")
+    joined = by_prefix.union(by_space).join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    places = joined.withColumn("component", F.coalesce("component", "vec_id"))
+
+    key = ["space", "whole", "run"]
+    shares = places.groupBy(*key, "component").agg(F.count("*").alias("share"))
+    runs = shares.groupBy(*key).agg(F.sum("share").alias("size"), F.expr("max(struct(share, component)) AS largest"))
+    unsettled = runs.where(f"size > {window + 1} AND size > largest.share")
+    crowded = materialize(unsettled.withColumn("pairs", F.expr("double(size) * (size - largest.share)")))
+    cheaper = crowded.groupBy("space").agg(F.expr("sum(if(whole, pairs, -pairs)) <= 0 AS whole"))
+    chosen = lookup_side(crowded.join(cheaper, ["space", "whole"]).select(*key, "largest"))
+    sides = "explode(if(component <> largest.component, array(true, false), array(false))) AS asks"
+    return materialize(places.join(chosen, key).selectExpr("vec_id", "component", "run", sides))
+
+
+def _crowd_links(points: DataFrame, crowds: DataFrame, min_cosine: float, tile_rows: int) -> Iterator[DataFrame]:
+    """The links between components in the crowds, found in waves that each need about the disk of a sweep."""
+    if crowds.isEmpty():
+        return
+    tiles = tiled(crowds, "run", "asks", "vec_id", CROWD_TILE_FACTOR * tile_rows)
+    tasks = shuffle_partitions(points.sparkSession)
+    # A wave is never too small to give each task a tile of the usual size.
+    wave_rows = max(PASSES_AT_ONCE * points.count(), 2 * CROWD_TILE_FACTOR * TILE_ROWS * tasks)
+    waves = math.ceil(tiles.count() / wave_rows)
+    link = partial(_link_in_tiles, min_cosine=min_cosine)
+    for wave in range(waves):
+        placed = tiles.where(f"pmod(xxhash64(run, tile), {waves}) = {wave}").join(points, "vec_id")
+        dealt = placed.repartition(tasks, "run", "tile").sortWithinPartitions("run", "tile", "space")
+        yield materialize(dealt.mapInArrow(link, "a long, b long"))
+
+
+def _link_in_tiles(batches: Batches, min_cosine: float) -> Batches:
+    """Return a spanning forest of the components that each tile's verified pairs connect."""
+    for tile in _each_group(batches, ["run", "tile", "space"]):
+        units, asks = _unit_rows(tile["embedding"]), tile["asks"].to_numpy()
+        names, components = np.unique(tile["component"].to_numpy(), return_inverse=True)
+        asking, asked, asked_components = np.flatnonzero(asks), units[~asks].T, components[~asks]
+        lowest = np.arange(len(names))
+        for first in range(0, len(asking), ROWS_AT_ONCE):
+            rows = asking[first : first + ROWS_AT_ONCE]
+            a, b = np.nonzero(units[rows] @ asked >= min_cosine)
+            lowest = unite(lowest, components[rows[a]], asked_components[b])
+        roots = names[lowest]
+        yield pa.record_batch({"a": roots[roots != names], "b": names[roots != names]})
+
+
+def _united(components: DataFrame, found: Iterator[DataFrame]) -> DataFrame:
+    """The components after adding further links."""
+    further = [links for links in found if not links.isEmpty()]
+    known = components.selectExpr("node AS a", "component AS b")
+    return connected_components(reduce(DataFrame.union, further, known)) if further else components
+
+
 def _members(points: DataFrame, components: DataFrame, min_cosine: float) -> DataFrame:
     """The linked vectors with their ``component_id``, and whether they lie ``outside_core``."""
 

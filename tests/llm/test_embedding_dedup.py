@@ -3,7 +3,9 @@
 import math
 
 import numpy as np
+import pytest
 
+from noticemill.llm import embedding_dedup
 from noticemill.llm.embedding_dedup import embedding_duplicates, near_duplicate_vectors
 from tests.llm import brute_force
 from tests.llm.texts import tuples, with_clashing_columns
@@ -15,6 +17,13 @@ def expected(rows):
     return tuples((vec_id, links, low, vec_id == low) for vec_id, links, low in brute_force.vector_groups(rows, 0.93))
 
 
+def clustered_pairs(dice, pairs, shared):
+    """Pairs at a cosine of 0.931 around one direction, so that strangers have a cosine of about ``shared``."""
+    planes, own = np.linalg.qr(dice.normal(size=(pairs, 63, 2)))[0], (0.931 - shared) / (1 - shared)
+    apart = np.vstack([planes[:, :, 0], planes @ [own, math.sqrt(1 - own**2)]])
+    return np.hstack([np.full((2 * pairs, 1), math.sqrt(shared)), math.sqrt(1 - shared) * apart])
+
+
 def test_the_query_on_the_corpus(spark, corpus, stored):
     assert tuples(embedding_duplicates(spark, corpus)) == expected(stored("embeddings", "vec_id", "embedding", "label"))
 
@@ -39,6 +48,26 @@ def test_lone_pairs_at_the_threshold_are_found_as_often_as_promised(table):
     assert all(row.component_id == row.vec_id - pairs and row.n_links == 1 for row in dropped)
 
 
+@pytest.mark.parametrize(
+    ("clusters", "pairs", "window"), [(1, 3000, 32), (6, 500, 8)], ids=["one direction", "six directions"]
+)
+def test_pairs_in_a_large_clustered_label_are_found_as_often_as_promised(table, clusters, pairs, window):
+    dice = np.random.default_rng(2)
+    vectors = np.vstack([np.roll(clustered_pairs(dice, pairs, 0.85), axis, axis=1) for axis in range(clusters)])
+    rows = [(vec_id, vector.tolist(), 0) for vec_id, vector in enumerate(vectors)]
+    found = near_duplicate_vectors(table(rows, VECTORS), window=window, tile_rows=64).collect()
+    due = {vec_id: links for vec_id, links, _ in brute_force.vector_groups(rows, 0.93)}
+    assert all(row.n_links <= due[row.vec_id] for row in found)
+    assert sum(row.n_links for row in found) >= 0.999 * sum(due.values())
+
+
+def test_a_crowd_that_the_windows_have_united_is_not_searched_again(table, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_link_in_tiles", lambda batches, min_cosine: 1 / 0)
+    vectors = 1 + 0.02 * np.random.default_rng(3).normal(size=(100, 16))
+    rows = [(vec_id, vector.tolist(), 0) for vec_id, vector in enumerate(vectors)]
+    assert tuples(near_duplicate_vectors(table(rows, VECTORS), window=32)) == expected(rows)
+
+
 def test_odd_rows(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, -math.inf]]
     rows = [
